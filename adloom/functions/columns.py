@@ -18,9 +18,13 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if a client put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], what: str = "input") -> None:
@@ -40,17 +44,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def row_fingerprint(df: DataFrame, ignore: Iterable[str] = ()) -> Column:
-    """A 32-byte SHA-256 digest that is equal for equal rows, nulls and NaN included.
+    """A 128-bit digest that is equal for equal rows, with null equal to null and NaN to NaN.
 
-    Shuffling the digest instead of a wide row makes duplicate detection cheap.
+    Shuffling the digest instead of a wide row makes duplicate detection cheap. Among a trillion
+    rows, the chance that any two different ones share a digest is about one in 10^15.
     """
     ignored = set(ignore)
-    # Adding zero turns -0.0 into 0.0, as grouping does.
-    fields = [
-        (named(name) + 0.0).alias(name) if kind in ("double", "float") else named(name)
-        for name, kind in df.dtypes
-        if name not in ignored
-    ]
-    microseconds = "yyyyMMddHHmmssSSSSSS"
-    options = {"timestampNTZFormat": microseconds, "timestampFormat": microseconds, "timeZone": "UTC"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*fields), options), 256))
+    # The hash skips nulls, so each value is preceded by whether it is one.
+    values = ", ".join(f"{_quoted(name)} IS NULL, {_quoted(name)}" for name in df.columns if name not in ignored)
+    return F.expr(f"named_struct('high', xxhash64(1, {values}), 'low', xxhash64(2, {values}))")

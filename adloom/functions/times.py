@@ -66,7 +66,7 @@ def elapsed_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def hour_number(time: ColumnOrName) -> Column:
     """Hours since 1970: a cheap bucket that never falls as time goes on."""
-    return elapsed_hours(timestamp_literal(_EPOCH), time)
+    return F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)
 
 
 def strict_date(text: ColumnOrName) -> Column:

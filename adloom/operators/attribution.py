@@ -108,24 +108,35 @@ def middle_weight(touch_count: ColumnOrName) -> Column:
     return F.when(between > 0, F.try_divide(F.lit(MIDDLE_WEIGHT), between)).otherwise(0.0)
 
 
+def position_weight(position: Column, count: Column) -> Column:
+    at_end = (position == 1) | (position == count)
+    return F.when(count == 1, 1.0).when(at_end, end_weight(count)).otherwise(middle_weight(count))
+
+
+def model_credits(value: Column, position: Column, count: Column) -> dict[str, Column]:
+    """Under each of the ``MODELS``, the part of a path's value that the touch at a position gets."""
+    return {
+        "first_touch": F.when(position == 1, value).otherwise(0.0),
+        "last_touch": F.when(position == count, value).otherwise(0.0),
+        "even_touch": value / count,
+        "weighted": value * position_weight(position, count),
+    }
+
+
 def credit_touches(sequences: DataFrame, as_of: date) -> DataFrame:
     """The ledger: each touch's share of the amount under the four models, whatever the deal's stage.
 
     Under every model an opportunity's credits add up to its amount. ``days_before_close`` runs to
     ``as_of`` for deals that are still open.
     """
-    count, amount = F.col("touch_count"), or_zero("amount")
-    is_first, is_last = F.col("touch_sequence") == 1, F.col("touch_sequence") == count
-    weight = F.when(count == 1, 1.0).when(is_first | is_last, end_weight(count)).otherwise(middle_weight(count))
+    position, count = F.col("touch_sequence"), F.col("touch_count")
+    credits = model_credits(or_zero("amount"), position, count)
     touch = ["touchpoint_id", "opportunity_id", "campaign_id", *CHANNEL, "touch_date", "touch_sequence", "touch_count"]
     return sequences.select(
         *touch,
         F.datediff(F.coalesce("close_date", F.lit(as_of)), "touch_date").alias("days_before_close"),
-        weight.alias("position_weight"),
-        F.when(is_first, amount).otherwise(0.0).alias("first_touch_influence"),
-        F.when(is_last, amount).otherwise(0.0).alias("last_touch_influence"),
-        (amount / count).alias("even_touch_influence"),
-        (amount * weight).alias("weighted_influence"),
+        position_weight(position, count).alias("position_weight"),
+        *[credit.alias(f"{model}_influence") for model, credit in credits.items()],
     )
 
 

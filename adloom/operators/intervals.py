@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.columns import ColumnOrName
 from adloom.functions.times import hour_number, interval
+from adloom.operators.joins import tiled_join
 from adloom.operators.sequencing import Measures, accumulate
 
 # The order of timeline rows at one instant, which makes both ends of a span inclusive.
@@ -32,18 +33,21 @@ def event_spans(events: DataFrame, time: str, days: int) -> DataFrame:
     return events.withColumns({"span_start": start, "span_end": start + interval(timedelta(days=days))})
 
 
-def presence_spans(events: DataFrame, keys: Sequence[str], time: str, days: int) -> DataFrame:
-    """Disjoint spans during which each combination of ``keys`` has an event in the last ``days`` days.
+def period_spans(events: DataFrame, keys: Sequence[str], time: str, days: int) -> DataFrame:
+    """Spans during which each combination of ``keys`` has an event in the last ``days`` days.
 
-    Counting the spans around an instant therefore counts distinct values. The spans of all events in
-    one period overlap, so a period is reduced to its first and last time before anything is sorted.
+    The spans of all events in one period overlap, so they reduce to one, from the first and last time.
     """
-    periods = events.groupBy(*keys, period_number(time, days).alias("period")).agg(
+    return events.groupBy(*keys, period_number(time, days).alias("period")).agg(
         F.min(time).alias("span_start"), (F.max(time) + interval(timedelta(days=days))).alias("span_end")
     )
+
+
+def presence_spans(events: DataFrame, keys: Sequence[str], time: str, days: int) -> DataFrame:
+    """``period_spans`` cut so that they are disjoint; counting those around an instant counts distinct keys."""
     next_start = F.lead("span_start").over(Window.partitionBy(*keys).orderBy("period"))
     end = F.least("span_end", next_start - interval(timedelta(microseconds=1)))
-    return periods.select(*keys, "span_start", end.alias("span_end"))
+    return period_spans(events, keys, time, days).select(*keys, "span_start", end.alias("span_end"))
 
 
 def by_period(spans: DataFrame, days: int) -> DataFrame:
@@ -52,6 +56,17 @@ def by_period(spans: DataFrame, days: int) -> DataFrame:
     return spans.withColumn("period", F.explode(periods))
 
 
+def join_covering_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str], time: str, days: int) -> DataFrame:
+    """Pair each point with the spans of its key that contain its ``time``, where the pairs themselves are needed.
+
+    Only rows of one period meet, and a large key is spread over tiles.
+    """
+    dated = points.withColumn("period", period_number(time, days))
+    pairs = tiled_join(dated, by_period(spans, days), [*keys, "period"])
+    covered = F.col(time).between(F.col("span_start"), F.col("span_end"))
+    return pairs.where(covered).drop("period", "span_start", "span_end")
+
+
 def totals_at_points(
     points: DataFrame,
     spans: DataFrame,

@@ -56,6 +56,12 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, nulls_match: bool = False)
     return lookup_join(df, keys.distinct(), keys.columns, "left_semi", nulls_match)
 
 
+def split_by_keys(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose key is in the table of distinct ``keys``, and all the others."""
+    inside, outside = (lookup_join(df, keys, keys.columns, how, nulls_match=True) for how in ("semi", "anti"))
+    return inside, outside
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -1,36 +1,31 @@
-"""What each user saw and clicked in the days before converting.
-
-No aggregate here joins conversions to their touches. Each sweeps a user's timeline instead (see
-``adloom.operators.intervals``), so a robot with a third of all events costs only its own rows.
-"""
+"""The conversion path model: what each user saw and clicked in the days before converting."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import exact, exact_total, from_micros, total
-from adloom.functions.text import UNKNOWN, join_sorted
+from adloom.functions.numbers import exact_total, from_micros
+from adloom.functions.text import UNKNOWN, distinct_value_list, join_sorted
 from adloom.functions.times import elapsed_hours, timestamp_literal
-from adloom.operators.attribution import MODELS, end_weight, middle_weight
 from adloom.operators.campaigns import enrich_campaign
-from adloom.operators.events import USER, converter_touches, dedupe_conversions, merge_conversions
+from adloom.operators.events import USER, dedupe_conversions, merge_conversions
 from adloom.operators.intervals import (
     by_period,
     event_spans,
     period_number,
+    period_spans,
     presence_spans,
     totals_at_points,
-    totals_over_spans,
 )
-from adloom.operators.joins import lookup_join, tiled_join
+from adloom.operators.joins import lookup_join
+from adloom.operators.journeys import DEFAULT_LOOKBACK, Journeys, Lookback, measure_journeys
 from adloom.sources.schemas import Schema, typed
-from adloom.sources.scratch import materialize, materialize_all
 
-LOOKBACK_DAYS = 60
 CLICK_PATH, VIEW_PATH, CONVERSION_ONLY = "Click path", "View path", "Conversion only"
 # The last whole day since the first impression that falls into each latency bucket.
 LATENCY_BUCKETS = {0: "< 1 day", 5: "1-5 days", 10: "6-10 days", 20: "11-20 days", 30: "21-30 days"}
@@ -55,54 +50,74 @@ PATH_MODEL: Schema = {
 
 _KINDS = ("impression", "click")
 # Touch columns whose distinct values are counted, or listed, per conversion.
-_COUNTED = {"campaign_id": "touched_campaign_count", "creative_id": "touched_creative_count"}
+_COUNTED = {"touch_campaign_id": "touched_campaign_count", "creative_id": "touched_creative_count"}
 _LISTED = {"supply_inventory_type": "supply_inventory_type_list", "device_type": "device_type_list"}
-
-
-def _value_spans(touches: DataFrame, columns: Sequence[str], days: int) -> DataFrame:
-    """The spans during which each ``value`` of each ``attribute`` is in its user's lookback window."""
-    pairs = [F.struct(F.lit(name).alias("attribute"), F.col(name).alias("value")) for name in columns]
-    values = touches.select(USER, "event_at", F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
-    return presence_spans(values, [USER, "attribute", "value"], "event_at", days)
+_VALUE_KEY = (USER, "attribute", "value")
 
 
 def touch_history(
-    conversions: DataFrame, touches: DataFrame, days: int = LOOKBACK_DAYS, variety: bool = True
+    conversions: DataFrame, staged: DataFrame, lookback: Lookback = DEFAULT_LOOKBACK, variety: bool = True
 ) -> DataFrame:
     """Add to merged conversions the number, cost and first and last times of the touches before them.
 
     With ``variety``, the distinct campaigns and creatives are counted too, and inventory and device
-    types listed. Both inputs are read several times.
+    types listed.
     """
+    methods = (partial(method, variety=variety) for method in (_paired_history, _swept_history))
+    history = measure_journeys(conversions, staged, lookback, *methods)
+    # Each of the merged conversion rows is charged with all the touches.
+    finished = {"pre_conversion_media_cost": from_micros(F.col("touch_cost").cast("double") * F.col("merged_rows"))}
+    if variety:
+        touched = F.col("impression_touch_count") + F.col("click_touch_count") > 0
+        finished |= {name: F.when(touched, F.col(name)).otherwise(UNKNOWN) for name in _LISTED.values()}
+    return history.withColumns(finished).drop("touch_cost")
+
+
+def _paired_history(journeys: Journeys, variety: bool) -> DataFrame:
+    measures = {"touch_cost": F.sum("cost_micros")}
+    for kind in _KINDS:
+        time = F.when(F.col(f"has_{kind}"), F.col("event_at"))
+        measures[f"{kind}_touch_count"] = F.count(time)
+        measures[f"first_{kind}_at"], measures[f"last_{kind}_at"] = F.min(time), F.max(time)
+    if variety:
+        measures |= {count: F.size(F.collect_set(name)).cast("bigint") for name, count in _COUNTED.items()}
+        measures |= {listing: distinct_value_list(name) for name, listing in _LISTED.items()}
+    # Every conversion also takes part on its own, so that those without touches are kept.
+    rows = journeys.pairs().unionByName(journeys.conversions, allowMissingColumns=True)
+    return rows.groupBy(*journeys.conversions.columns).agg(*[value.alias(name) for name, value in measures.items()])
+
+
+def _swept_history(journeys: Journeys, variety: bool) -> DataFrame:
+    conversions, touches, days = journeys
     measures = {"touch_cost": F.col("cost_micros")}
     for kind in _KINDS:
         measures[f"{kind}_touch_count"] = F.col(f"has_{kind}").cast("bigint")
-        for end in ("first", "last"):
-            measures[f"{end}_{kind}_at"] = F.when(F.col(f"has_{kind}"), F.col("event_at"))
+    sums = list(measures)
+    firsts, lasts = ({f"{end}_{kind}_at": kind for kind in _KINDS} for end in ("first", "last"))
+    times = firsts | lasts
+    measures |= {name: F.when(F.col(f"has_{kind}"), F.col("event_at")) for name, kind in times.items()}
     spans = event_spans(touches, "event_at", days).withColumns(measures)
-    sums = ["touch_cost", *[f"{kind}_touch_count" for kind in _KINDS]]
     if variety:
         ones = {count: (F.col("attribute") == name).cast("bigint") for name, count in _COUNTED.items()}
-        counted = _value_spans(touches, list(_COUNTED), days).withColumns(ones)
+        counted = presence_spans(_values(touches, _COUNTED), _VALUE_KEY, "event_at", days).withColumns(ones)
         spans, sums = spans.unionByName(counted, allowMissingColumns=True), [*sums, *ones]
 
-    firsts, lasts = ([f"{end}_{kind}_at" for kind in _KINDS] for end in ("first", "last"))
-    history = totals_at_points(conversions, spans, [USER], "conversion_at", sums, firsts, lasts)
-    in_window = {
-        name: F.when(F.col(f"{kind}_touch_count") > 0, F.col(name))
-        for names in (firsts, lasts)
-        for kind, name in zip(_KINDS, names)
-    }
-    # Each of the merged conversion rows is charged with all the touches.
-    cost = from_micros(F.col("touch_cost").cast("double") * F.col("merged_rows"))
-    history = history.withColumns({**in_window, "pre_conversion_media_cost": cost}).drop("touch_cost")
+    history = totals_at_points(conversions, spans, [USER], "conversion_at", sums, list(firsts), list(lasts))
+    in_window = {name: F.when(F.col(f"{kind}_touch_count") > 0, F.col(name)) for name, kind in times.items()}
+    history = history.withColumns(in_window)
     return _with_value_lists(history, touches, days) if variety else history
 
 
+def _values(touches: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """One row per touch and ``attribute`` among the columns that has a ``value``."""
+    pairs = [F.struct(F.lit(name).alias("attribute"), F.col(name).alias("value")) for name in columns]
+    return touches.select(USER, "event_at", F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
+
+
 def _with_value_lists(conversions: DataFrame, touches: DataFrame, days: int) -> DataFrame:
     """A user's period holds at most two spans per distinct value, so it is about the size of the lists."""
     periods = (
-        by_period(_value_spans(touches, list(_LISTED), days), days)
+        by_period(period_spans(_values(touches, _LISTED), _VALUE_KEY, "event_at", days), days)
         .groupBy(USER, "period")
         .agg(F.collect_list(F.struct("attribute", "value", "span_start", "span_end")).alias("spans"))
     )
@@ -112,8 +127,7 @@ def _with_value_lists(conversions: DataFrame, touches: DataFrame, days: int) ->
             covers = F.col("conversion_at").between(span["span_start"], span["span_end"])
             return covers & (span["attribute"] == attribute)
 
-        values = F.filter("spans", is_current)["value"]
-        return F.when(F.size(values) > 0, join_sorted(values)).otherwise(UNKNOWN)
+        return join_sorted(F.array_distinct(F.filter("spans", is_current)["value"]))
 
     dated = conversions.withColumn("period", period_number("conversion_at", days))
     lists = {column: listed(attribute) for attribute, column in _LISTED.items()}
@@ -139,20 +153,17 @@ def conversion_latency(history: DataFrame) -> DataFrame:
     return timed.withColumn("impression_to_conversion_bucket", bucket.otherwise("> 30 days"))
 
 
-def _with_touches(conversions: DataFrame, staged: DataFrame) -> list[DataFrame]:
-    """The conversions and the touches of all users who converted, both stored for repeated reading."""
-    return materialize_all(conversions, converter_touches(staged, staged.where("has_conversion")))
-
-
-def trace_paths(staged: DataFrame, days: int = LOOKBACK_DAYS, variety: bool = True) -> DataFrame:
+def trace_paths(staged: DataFrame, lookback: Lookback = DEFAULT_LOOKBACK, variety: bool = True) -> DataFrame:
     """Each deduplicated conversion with its touch history, timing and path type."""
-    conversions, touches = _with_touches(merge_conversions(dedupe_conversions(staged)), staged)
-    return conversion_latency(classify_conversion_path(touch_history(conversions, touches, days, variety)))
+    history = touch_history(merge_conversions(dedupe_conversions(staged)), staged, lookback, variety)
+    return conversion_latency(classify_conversion_path(history))
 
 
-def path_model(staged: DataFrame, campaigns: DataFrame, built_at: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
+def path_model(
+    staged: DataFrame, campaigns: DataFrame, built_at: datetime, lookback: Lookback = DEFAULT_LOOKBACK
+) -> DataFrame:
     """The conversion path model: ``trace_paths`` with the campaign's attributes and the time of the build."""
-    paths = enrich_campaign(trace_paths(staged, days), campaigns)
+    paths = enrich_campaign(trace_paths(staged, lookback), campaigns)
     return paths.withColumn("updated_timestamp", timestamp_literal(built_at)).select(*PATH_MODEL)
 
 
@@ -171,102 +182,3 @@ def summarize_latency(paths: DataFrame) -> DataFrame:
     )
     channel_total = F.sum("conversions").over(Window.partitionBy("channel"))
     return cells.withColumn("share_of_channel", F.col("conversions") / channel_total)
-
-
-def _distinct_conversions(staged: DataFrame) -> DataFrame:
-    """The surviving conversions of known users, exact copies counted once."""
-    known = dedupe_conversions(staged).where(F.col(USER).isNotNull())
-    return known.select("source_event_id", USER, "campaign_id", "conversion_at", "conversion_value").distinct()
-
-
-def credit_touching_campaigns(staged: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Split each conversion's value among its touches under the four models, totalled per campaign.
-
-    A first sweep finds each conversion's number of touches and its two end touches. A second one lets
-    every touch gather its even and its middle share from the conversions after it. The end touches
-    then receive what their position is worth beyond a middle share.
-    """
-    conversions, touches = _with_touches(_distinct_conversions(staged), staged)
-    touch = F.struct("event_at", "event_id", "campaign_id")
-    spans = event_spans(touches, "event_at", days)
-    counted = spans.withColumns({"length": F.lit(1), "first": touch, "last": touch})
-    points = conversions.select(USER, "conversion_at", "conversion_value")
-    paths = totals_at_points(points, counted, [USER], "conversion_at", ["length"], ["first"], ["last"])
-    paths = materialize(paths.where(F.col("length") > 0))
-
-    value, length = F.col("conversion_value"), F.col("length")
-    shares = {
-        "served": F.lit(1),
-        "even_touch_value": exact(value / length),
-        "weighted_value": exact(value * middle_weight(length)),
-    }
-    # A campaign's disjoint spans meet each conversion once, which counts its distinct conversions.
-    campaign_spans = presence_spans(touches, [USER, "campaign_id"], "event_at", days)
-    all_spans = spans.withColumn("is_touch", F.lit(True)).unionByName(
-        campaign_spans.withColumn("is_touch", F.lit(False)), allowMissingColumns=True
-    )
-    gathered = totals_over_spans(
-        all_spans, paths.withColumns(shares), [USER], "conversion_at", list(shares), ["campaign_id", "is_touch"]
-    )
-    is_touch = F.col("is_touch")
-    credits = gathered.select(
-        "campaign_id",
-        F.when(is_touch, F.col("served")).alias("touches"),
-        F.when(~is_touch, F.col("served")).alias("conversions"),
-        *[F.when(is_touch, F.col(name)).alias(name) for name in ("even_touch_value", "weighted_value")],
-    )
-    for end in ("first", "last"):
-        bonus = paths.select(
-            f"{end}.campaign_id",
-            exact(value).alias(f"{end}_touch_value"),
-            exact(value * (end_weight(length) - middle_weight(length))).alias("weighted_value"),
-        )
-        credits = credits.unionByName(bonus, allowMissingColumns=True)
-    campaigns = credits.groupBy("campaign_id").agg(
-        total("touches").alias("touches"),
-        total("conversions").alias("conversions"),
-        *[exact_total(f"{model}_value").alias(f"{model}_value") for model in MODELS],
-    )
-    return campaigns.where(F.col("touches") > 0)
-
-
-def _join_covering_spans(conversions: DataFrame, spans: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
-    """Only rows of one period meet, and a large key is spread over tiles."""
-    dated = conversions.withColumn("period", period_number("conversion_at", days))
-    pairs = tiled_join(dated, by_period(spans, days), [*keys, "period"])
-    covered = F.col("conversion_at").between(F.col("span_start"), F.col("span_end"))
-    return pairs.where(covered).drop("period", "span_start", "span_end")
-
-
-def campaign_assists(staged: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """For each two campaigns, the conversions of one whose users the other had touched.
-
-    A conversion meets each assisting campaign exactly once, through that campaign's disjoint spans.
-    The campaign's touches and clicks in the window are then counted by a sweep.
-    """
-    conversions, touches = _with_touches(_distinct_conversions(staged), staged)
-    helper, closer = "assisting_campaign_id", "converting_campaign_id"
-    touches = touches.withColumnRenamed("campaign_id", helper).where(F.col(helper).isNotNull())
-    conversions = conversions.withColumnRenamed("campaign_id", closer).where(F.col(closer).isNotNull())
-
-    met = _join_covering_spans(conversions, presence_spans(touches, [USER, helper], "event_at", days), [USER], days)
-    assists = materialize(met.where(F.col(helper) != F.col(closer)).drop("source_event_id"))
-    counts = {"touches": F.lit(1), "clicks": F.col("has_click").cast("int")}
-    spans = event_spans(touches, "event_at", days).withColumns(counts)
-    counted = totals_at_points(assists, spans, [USER, helper], "conversion_at", list(counts))
-    return counted.groupBy(helper, closer).agg(
-        F.count("*").alias("assisted_conversions"),
-        F.count_if(F.col("clicks") > 0).alias("click_assisted_conversions"),
-        exact_total("conversion_value").alias("assisted_value"),
-        F.sum("touches").alias("touches"),
-    )
-
-
-def join_lookback_touches(conversions: DataFrame, touches: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Pair each conversion with its user's touches in the lookback, for callers who need the pairs.
-
-    The inputs have ``conversion_at`` and ``event_at`` respectively, and all columns that they share
-    are equality keys. Both are read twice.
-    """
-    keys = [name for name in conversions.columns if name in touches.columns]
-    return _join_covering_spans(conversions, event_spans(touches, "event_at", days), keys, days)

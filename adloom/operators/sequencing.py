@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import ColumnOrName
+from adloom.operators.joins import split_by_keys
+from adloom.sources.scratch import materialize
 
 # Column name to F.sum, F.min or F.max: an aggregate that can be applied to its own results.
 Measures = Mapping[str, Callable[[str], Column]]
+# A key with up to this many rows is sorted in one piece.
+MAX_WINDOW_ROWS = 100_000
 
 
 def accumulate(
@@ -67,12 +71,24 @@ def number_rows(
     block: Column,
     order: Sequence[ColumnOrName],
     number: str,
-    count: str | None = None,
+    count: str,
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
-    """Add each row's ``number`` within ``keys``, from 1, and optionally the key's row ``count``."""
-    one = F.lit(1).cast("bigint")
-    if count is None:
-        return accumulate(df.withColumn(number, one), keys, block, order, {number: F.sum})
-    ones = df.withColumns({number: one, count: one})
+    """Add each row's ``number`` within ``keys``, from 1 by ``block`` and ``order``, and the key's ``count``.
+
+    Ordinary keys go through a plain window and larger ones through ``accumulate``. Finding out whether
+    there are any runs a job, so ``df`` should be stored.
+    """
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        whole = Window.partitionBy(*keys)
+        position = F.row_number().over(whole.orderBy(block, *order)).cast("bigint")
+        return rows.withColumns({number: position, count: F.count("*").over(whole)})
+
+    hot = df.groupBy(*keys).count().where(F.col("count") > max_window_rows).drop("count")
+    if hot.isEmpty():
+        return by_window(df)
+    large, ordinary = split_by_keys(df, materialize(hot))
+    ones = large.withColumns(dict.fromkeys([number, count], F.lit(1)))
     from_both_ends = accumulate(ones, keys, block, order, {number: F.sum}, {count: F.sum})
-    return from_both_ends.withColumn(count, F.col(number) + F.col(count) - 1)
+    return by_window(ordinary).union(from_both_ends.withColumn(count, F.col(number) + F.col(count) - 1))

@@ -12,15 +12,9 @@ from adloom.functions.times import timestamp_literal
 from adloom.operators.campaigns import enrich_campaign
 from adloom.operators.events import CONVERSION_KEY, USER, dedupe_conversions, stage_events
 from adloom.operators.joins import restrict_to_keys
-from adloom.operators.paths import (
-    LOOKBACK_DAYS,
-    PATH_MODEL,
-    campaign_assists,
-    credit_touching_campaigns,
-    path_model,
-    summarize_latency,
-    trace_paths,
-)
+from adloom.operators.journeys import DEFAULT_LOOKBACK, Lookback
+from adloom.operators.path_credit import campaign_assists, credit_touching_campaigns
+from adloom.operators.paths import PATH_MODEL, path_model, summarize_latency, trace_paths
 from adloom.plans.defaults import utc_now
 from adloom.sources.loads import UpsertTable
 from adloom.sources.scratch import materialize, output_folder
@@ -38,31 +32,31 @@ def deduped_conversions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def conversion_paths(
-    spark: SparkSession, source: Source, output_dir: str | None = None, lookback_days: int = LOOKBACK_DAYS
+    spark: SparkSession, source: Source, output_dir: str | None = None, lookback: Lookback = DEFAULT_LOOKBACK
 ) -> DataFrame:
     """Build the path model: each conversion with its touch history, timing, path type and campaign.
 
     The model replaces the table ``output_dir/conversion_paths``, which later reports read.
     """
     campaigns = load(spark, source, "dim_campaigns")
-    model = path_model(clean_marketing_events(spark, source), campaigns, utc_now(), lookback_days)
+    model = path_model(clean_marketing_events(spark, source), campaigns, utc_now(), lookback)
     return rebuild_table(model, f"{output_folder(spark, output_dir)}/conversion_paths")
 
 
-def conversion_latency_report(spark: SparkSession, source: Source, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def conversion_latency_report(spark: SparkSession, source: Source, lookback: Lookback = DEFAULT_LOOKBACK) -> DataFrame:
     """Show per channel and path type how long conversions take and how many touches they need."""
-    paths = trace_paths(clean_marketing_events(spark, source), lookback_days, variety=False)
+    paths = trace_paths(clean_marketing_events(spark, source), lookback, variety=False)
     return summarize_latency(enrich_campaign(paths, load(spark, source, "dim_campaigns")))
 
 
-def conversion_touch_credit(spark: SparkSession, source: Source, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def conversion_touch_credit(spark: SparkSession, source: Source, lookback: Lookback = DEFAULT_LOOKBACK) -> DataFrame:
     """Split each conversion's value among its touches under four models, and total it per campaign."""
-    return credit_touching_campaigns(clean_marketing_events(spark, source), lookback_days)
+    return credit_touching_campaigns(clean_marketing_events(spark, source), lookback)
 
 
-def cross_campaign_assists(spark: SparkSession, source: Source, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def cross_campaign_assists(spark: SparkSession, source: Source, lookback: Lookback = DEFAULT_LOOKBACK) -> DataFrame:
     """Find which campaigns touched users before they converted under another campaign."""
-    return campaign_assists(clean_marketing_events(spark, source), lookback_days)
+    return campaign_assists(clean_marketing_events(spark, source), lookback)
 
 
 def path_table(spark: SparkSession, path: str) -> UpsertTable:

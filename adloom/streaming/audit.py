@@ -44,7 +44,7 @@ ALERTS = {
 class HourlyTotals(StreamJob):
     """Totals per account and UTC hour, in which a redelivered row counts once.
 
-    The state remembers a 32-byte digest per event, spread evenly whatever the account, and each batch
+    The state remembers a 16-byte digest per event, spread evenly whatever the account, and each batch
     upserts only the hours that it changed.
     """
 

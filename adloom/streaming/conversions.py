@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from adloom.functions.times import elapsed_seconds, timestamp_literal
 from adloom.operators.events import DEDUPE_GROUP, USER, conversion_firings, counts_once, first_firing, stage_events
 from adloom.operators.joins import restrict_to_keys
-from adloom.operators.paths import LOOKBACK_DAYS, join_lookback_touches
+from adloom.operators.journeys import LOOKBACK_DAYS, join_lookback_touches
 from adloom.sources.loads import IS_LIVE, AppendTable, UpsertTable
 from adloom.sources.log_store import union_tagged
 from adloom.sources.schemas import typed
