@@ -93,3 +93,13 @@ def from_epoch_micros(number: ColumnOrName) -> Column:
 def format_seconds(time: ColumnOrName) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, the fraction cut off."""
     return F.substring_index(as_column(time).cast("string"), ".", 1)
+
+
+def zone_safe_bucket(time: ColumnOrName) -> Column:
+    """A coarser UTC time that falls into the same local hour as ``time`` in every zone.
+
+    Since 2012, all offsets from UTC and all clock changes have kept to whole quarter hours.
+    """
+    time = as_column(time)
+    quarter = start_of_hour(time) + F.make_dt_interval(mins=F.floor(F.minute(time) / 15) * 15)
+    return F.when(time >= timestamp_literal(date(2012, 1, 1)), quarter).otherwise(time)

@@ -29,8 +29,8 @@ def _is_iana_zone(spark: SparkSession, name: str) -> Column:
     """Spark fails on a zone that it does not know, so the JVM's own list decides."""
     java = spark._jvm.java
     known = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
-    # Java adds the SystemV zones to IANA's list, and treats three of IANA's as mere abbreviations.
-    zones = [zone for zone in known if not zone.startswith("SystemV/")] + ["EST", "MST", "HST"]
+    # Java adds the SystemV zones to IANA's list, and understands five of IANA's without listing them.
+    zones = [zone for zone in known if not zone.startswith("SystemV/")] + ["EST", "MST", "HST", "GMT+0", "GMT-0"]
     return F.array_contains(F.split(F.lit(" ".join(zones)), " "), F.col(name))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import ColumnOrName, require_columns
-from adloom.functions.numbers import from_micros, or_zero, total
+from adloom.functions.numbers import exact_total, from_micros, or_zero, total
 from adloom.operators.joins import lookup_join, tiled_join
 from adloom.operators.selection import filter_local_dates, local_date
 from adloom.sources.scratch import materialize
@@ -285,6 +285,19 @@ def overexposure(shown: DataFrame, cap: int) -> DataFrame:
     )
 
 
+def cap_savings(shown: DataFrame, caps: Sequence[int]) -> DataFrame:
+    """Per line item and ``cap``, the impressions beyond it, valued at each user's own average cost."""
+    users = shown.groupBy(*LINE_ITEM, USER).agg(F.sum("has_won").alias("imps"), F.sum("cost").alias("cost"))
+    excess = F.greatest(F.col("imps") - F.col("cap"), F.lit(0))
+    trials = users.withColumn("cap", F.explode(F.lit(sorted(set(caps))))).groupBy(*LINE_ITEM, "cap")
+    return trials.agg(
+        F.count_if(excess > 0).alias("capped_users"),
+        F.sum(excess).alias("saved_impressions"),
+        (F.sum(excess) / F.sum("imps")).alias("saved_share"),
+        exact_total(from_micros("cost") * excess / F.col("imps")).alias("saved_cost"),
+    )
+
+
 def auction_outcomes(log: DataFrame) -> DataFrame:
     """The auctions that led to a click or conversion, with ``clicked`` and ``converted`` flags."""
     clicked, converted = F.col("has_click") == 1, F.col("has_conv") == 1

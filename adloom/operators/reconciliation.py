@@ -74,19 +74,17 @@ def metric_variances(totals: DataFrame) -> DataFrame:
     return totals.withColumns(columns)
 
 
-def _is_off(metric: str, threshold_pct: float) -> Column:
-    appeared = (F.col(f"log_{metric}") == 0) & (F.col(f"{metric}_diff") != 0)
-    return (F.abs(f"{metric}_pct") > threshold_pct) | appeared
+def is_discrepancy(threshold_pct: float) -> Column:
+    """Whether a metric of an audit row is off by more than the threshold, or has stats but was never logged."""
+    off = [F.abs(f"{metric}_pct") > threshold_pct for metric in METRICS]
+    unlogged = [(F.col(f"log_{metric}") == 0) & (F.col(f"{metric}_diff") != 0) for metric in METRICS]
+    return any_of(off + unlogged)
 
 
 def flag_discrepancies(variances: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD_PCT) -> DataFrame:
-    """Flag rows where a metric is off by more than the threshold, or has stats but was never logged."""
-    return variances.withColumns(
-        {
-            "stats_missing": F.col("stats_imps").isNull(),
-            "automation_flag": any_of(_is_off(metric, threshold_pct) for metric in METRICS),
-        }
-    )
+    """Add ``automation_flag``, and ``stats_missing`` for the rows that could not be compared."""
+    flags = {"stats_missing": F.col("stats_imps").isNull(), "automation_flag": is_discrepancy(threshold_pct)}
+    return variances.withColumns(flags)
 
 
 def reconcile(log: DataFrame, stats: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD_PCT) -> DataFrame:

@@ -25,7 +25,8 @@ WITH logged AS (
     FROM metrics
 ), wide AS (
     SELECT audit_date, advertiser_id, shard,
-           map_from_entries(list((metric, {log: log::BIGINT, stats: stats::BIGINT, diff: diff::BIGINT, pct: pct}))) AS m,
+           map_from_entries(list((metric, {log: log::BIGINT, stats: stats::BIGINT, diff: diff::BIGINT, pct: pct})))
+               AS m,
            bool_and(stats IS NULL) AS stats_missing,
            coalesce(bool_or(abs(pct) > 0.5 OR log = 0 AND diff <> 0), false) AS automation_flag
     FROM gaps GROUP BY ALL

@@ -8,7 +8,8 @@ WITH logged AS (
            sum(imp) AS imps, sum(click) AS clicks, sum(cost) AS cost
     FROM campaign_stats GROUP BY ALL
 )
-SELECT coalesce(l.advertiser_id, s.advertiser_id) AS advertiser_id, coalesce(l.campaign_id, s.campaign_id) AS campaign_id,
+SELECT coalesce(l.advertiser_id, s.advertiser_id) AS advertiser_id,
+       coalesce(l.campaign_id, s.campaign_id) AS campaign_id,
        coalesce(l.hour_start, s.hour_start) AS hour_start,
        CASE WHEN s.hour_start IS NULL THEN 'log_only' WHEN l.hour_start IS NULL THEN 'stats_only' ELSE 'both' END
            AS found_in,

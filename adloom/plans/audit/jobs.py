@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import row_fingerprint
-from adloom.functions.numbers import from_micros, total
+from adloom.functions.numbers import exact_total, from_micros, total
 from adloom.functions.times import ONE_DAY, elapsed_seconds, interval, start_of_hour, timestamp_literal
 from adloom.operators.reconciliation import (
     DEFAULT_THRESHOLD_PCT,
     SEVERITIES,
+    TRAFFIC_METRICS,
     Severity,
     audit_as_received,
     compare_audits,
     discrepancy_summary,
     grade_incidents,
+    is_discrepancy,
     reconcile,
     traffic_disagrees,
     traffic_totals,
@@ -144,6 +146,25 @@ def discrepancy_daily_summary(
     return discrepancy_summary(reconcile(log, stats, threshold_pct))
 
 
+def audit_threshold_sensitivity(
+    spark: SparkSession, source: Source, thresholds_pct: Sequence[float] = (0.1, 0.25, 0.5, 1.0, 5.0)
+) -> DataFrame:
+    """Show how many rows and accounts the audit would flag at other thresholds, before tightening it."""
+    audit = reconcile(load(spark, source, "ad_log"), load(spark, source, "campaign_stats"))
+    trials = [
+        F.struct(F.lit(float(threshold)).alias("threshold_pct"), is_discrepancy(threshold).alias("flagged"))
+        for threshold in thresholds_pct
+    ]
+    flagged = F.col("flagged")
+    by_threshold = audit.select("advertiser_id", "cost_diff", F.inline(F.array(*trials))).groupBy("threshold_pct")
+    return by_threshold.agg(
+        F.count("*").alias("audited_rows"),
+        F.count_if(flagged).alias("flagged_rows"),
+        F.count_distinct(F.when(flagged, F.col("advertiser_id"))).alias("flagged_accounts"),
+        exact_total(F.when(~flagged, F.abs("cost_diff"))).alias("unflagged_cost_gap"),
+    )
+
+
 def discrepancy_hour_drilldown(
     spark: SparkSession, source: Source, threshold_pct: float = DEFAULT_THRESHOLD_PCT
 ) -> DataFrame:
@@ -151,12 +172,9 @@ def discrepancy_hour_drilldown(
     grain = {"campaign_id": F.col("campaign_id"), "hour_start": start_of_hour("time")}
     hours = traffic_totals(load(spark, source, "ad_log"), load(spark, source, "campaign_stats"), grain)
     found_in = F.when(F.col("stats_rows") == 0, "log_only").when(F.col("log_rows") == 0, "stats_only").otherwise("both")
-    return (
-        hours.where(traffic_disagrees(threshold_pct))
-        .withColumn("log_rows", found_in)
-        .withColumnRenamed("log_rows", "found_in")
-        .drop("stats_rows")
-    )
+    metrics = [f"{side}_{metric}" for metric in TRAFFIC_METRICS for side in ("log", "stats")]
+    disputed = hours.where(traffic_disagrees(threshold_pct))
+    return disputed.select("advertiser_id", *grain, found_in.alias("found_in"), *metrics)
 
 
 def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:

@@ -27,6 +27,7 @@ WITH report AS (
 SELECT * EXCLUDE (flags),
        (100 - coalesce(list_sum(list_where([20, 20, 20, 15, 15, 10], flags)), 0))::INT AS reporting_health_score,
        coalesce(['Missing goal', 'Delivery without spend', 'Spend without delivery', 'Conversion count gap',
-                 'Budget pacing gap', 'Rate outlier'][list_position(flags, true)], 'Looks clean') AS primary_health_note,
+                 'Budget pacing gap', 'Rate outlier'][list_position(flags, true)], 'Looks clean')
+                     AS primary_health_note,
        coalesce(list_position(flags, true), 999) AS primary_health_note_sort
 FROM report

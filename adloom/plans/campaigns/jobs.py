@@ -11,6 +11,7 @@ from adloom.operators.campaigns import enrich_campaign
 from adloom.operators.delivery import (
     CAMPAIGN_DAY,
     PACING_RULE,
+    conversions_daily,
     dark_stretches,
     delivery_daily,
     delivery_health_flags,
@@ -56,6 +57,11 @@ def campaign_day_delivery(spark: SparkSession, source: Source) -> DataFrame:
     return delivery_daily(load(spark, source, "daily_delivery"))
 
 
+def daily_conversions(spark: SparkSession, source: Source) -> DataFrame:
+    """Total deduplicated conversions per campaign and day, including days on which nothing was delivered."""
+    return conversions_daily(trace_paths(clean_marketing_events(spark, source), variety=False))
+
+
 def budget_pacing(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each campaign's running spend with the elapsed share of its flight, day by day."""
     paced = pace_budgets(campaign_day_delivery(spark, source), load(spark, source, "dim_campaigns"))

@@ -14,7 +14,8 @@ WITH paths AS (
            string_agg(DISTINCT device_type, ' / ' ORDER BY device_type) AS devices
     FROM deduped_conversions c
     LEFT JOIN (FROM clean_marketing_events WHERE has_impression OR has_click) t
-      ON t.anonymous_user_id = c.anonymous_user_id AND event_at BETWEEN conversion_at - INTERVAL 60 DAYS AND conversion_at
+      ON t.anonymous_user_id = c.anonymous_user_id
+          AND event_at BETWEEN conversion_at - INTERVAL 60 DAYS AND conversion_at
     GROUP BY ALL
 )
 SELECT conversion_event_id, anonymous_user_id, conversion_tracker_id, p.campaign_id, campaign_name, account_id, channel,

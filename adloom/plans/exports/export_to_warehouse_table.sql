@@ -6,8 +6,10 @@ WITH shapes AS (
     FROM ad_log
 ), parsed AS (
     SELECT *,
-           if(regexp_full_match(local_visit_timestamp, shape), try_cast(local_visit_timestamp AS TIMESTAMP), NULL) AS visit_at,
-           if(regexp_full_match(email_event_timestamp, shape), try_cast(email_event_timestamp AS TIMESTAMP), NULL) AS email_at,
+           if(regexp_full_match(local_visit_timestamp, shape), try_cast(local_visit_timestamp AS TIMESTAMP), NULL)
+               AS visit_at,
+           if(regexp_full_match(email_event_timestamp, shape), try_cast(email_event_timestamp AS TIMESTAMP), NULL)
+               AS email_at,
            make_timestamp(if(imp BETWEEN low AND high, imp, NULL)) AS imp_at,
            make_timestamp(if(click BETWEEN low AND high, click, NULL)) AS click_at
     FROM shapes

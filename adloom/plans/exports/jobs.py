@@ -9,16 +9,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import from_micros, plain_decimal, total
-from adloom.functions.times import ONE_DAY, UTC, local_day_start_utc, start_of_hour, timestamp_literal, to_local
+from adloom.functions.numbers import exact_total, from_micros, or_zero, plain_decimal, total
+from adloom.functions.text import is_present
+from adloom.functions.times import ONE_DAY, UTC, local_day_start_utc, timestamp_literal, to_local, zone_safe_bucket
 from adloom.operators.enrichment import enrich_audience, enrich_dma, enrich_lookups
-from adloom.operators.entities import account_zones, hierarchy_names, of_kind, with_account_zone
+from adloom.operators.entities import account_zones, audience_dimension, hierarchy_names, of_kind, with_account_zone
 from adloom.operators.layout import Layout, localize_time, shape_log
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy_policy
 from adloom.operators.selection import filter_entities, filter_local_dates
 from adloom.plans.defaults import AS_OF, REPORTING_ZONE
 from adloom.plans.exports.recurring import Scope, receipts_in
-from adloom.plans.exports.requests import Destination, ExportRequest, run_export
+from adloom.plans.exports.requests import Destination, ExportRequest, read_archive, run_export
 from adloom.sources.loads import LOAD
 from adloom.sources.scratch import output_folder
 from adloom.sources.tables import Source, Table, load
@@ -129,6 +130,26 @@ def incremental_export_runs(
     return receipts.select("advertiser_id", run_number, "run_mode", "end_date", "row_count", "cost")
 
 
+def export_archive_audit(
+    spark: SparkSession, source: Source, output_dir: str | None = None, run_date: date = AS_OF
+) -> DataFrame:
+    """Make a full delivery, read all archived CSV back, and check each file's rows and cost against its receipt."""
+    folder = output_folder(spark, output_dir)
+    request = ExportRequest(STANDARD_LAYOUT, Scope(repull=True), sample=False)
+    delivered = log_level_export(spark, source, folder, request, run_date)
+    files = read_archive(spark, f"{folder}/archive", delivered.schema)
+    found = files.groupBy(F.col("for_account").alias("advertiser_id"), "date_range").agg(
+        F.count("*").alias("file_rows"), exact_total("cost").alias("file_cost")
+    )
+    receipts = receipts_in(spark, f"{folder}/archive").read()
+    promised = receipts.groupBy("advertiser_id", F.concat_ws("_", "start_date", "end_date").alias("date_range")).agg(
+        F.max_by("row_count", LOAD).alias("receipt_rows"), F.max_by("cost", LOAD).alias("receipt_cost")
+    )
+    same_rows = F.col("file_rows").eqNullSafe(F.col("receipt_rows"))
+    same_cost = F.round(or_zero("file_cost") - or_zero("receipt_cost"), 6) == 0
+    return promised.join(found, ["advertiser_id", "date_range"], "full").withColumn("is_intact", same_rows & same_cost)
+
+
 def privacy_safe_log(spark: SparkSession, source: Source, policy: PrivacyPolicy = DEFAULT_POLICY) -> DataFrame:
     """The whole log under the privacy policy: secret columns gone, identifiers masked, postal codes cut."""
     return apply_privacy_policy(load(spark, source, "ad_log"), policy)
@@ -158,6 +179,14 @@ def hierarchy_name_map(spark: SparkSession, source: Source, level: str = "native
     return hierarchy_names(load(spark, source, "ad_entities"), level)
 
 
+def audience_directory(spark: SparkSession, source: Source) -> DataFrame:
+    """List every audience code with its name and its log rows, showing unused audiences and unnamed codes."""
+    log = load(spark, source, "ad_log").where(is_present("matched_cseg_and_rt"))
+    usage = log.groupBy("matched_cseg_and_rt").agg(F.count("*").alias("log_rows"))
+    audiences = audience_dimension(load(spark, source, "ad_entities"))
+    return audiences.join(usage, "matched_cseg_and_rt", "full").fillna(0, ["log_rows"])
+
+
 def log_lookup_enrichment(spark: SparkSession, source: Source) -> DataFrame:
     """Name each log row's audience, market, conversion, network and deal, hiding others' deal ids."""
     columns = """
@@ -276,13 +305,15 @@ def audience_market_spend(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def local_daypart_delivery(spark: SparkSession, source: Source) -> DataFrame:
-    """Report each account's delivery, spend and time on site by weekday and hour in its own time zone."""
+    """Report each account's delivery, spend and time on site by weekday and hour in its own time zone.
+
+    The log is totalled by quarter hour first, so that only the totals are converted.
+    """
     zones = account_zones(load(spark, source, "ad_entities"))
-    # Zones differ from UTC by whole quarter hours, so the log can be totalled before zones are looked up.
-    quarter = start_of_hour("request_time") + F.make_dt_interval(mins=F.floor(F.minute("request_time") / 15) * 15)
     sums = {name: F.col(name) for name in ("has_won", "has_click", "cost", "cost_usd")}
     sums["seconds_on_site"] = plain_decimal("total_time_on_site")
-    quarters = load(spark, source, "ad_log").groupBy("advertiser_id", quarter.alias("request_time"))
+    log = load(spark, source, "ad_log")
+    quarters = log.groupBy("advertiser_id", zone_safe_bucket("request_time").alias("request_time"))
     totals = quarters.agg(*[total(value).alias(name) for name, value in sums.items()])
     local = localize_time(with_account_zone(totals, zones), F.col("zone_id"))
     weekday, hour = F.weekday("request_time") + 1, F.hour("request_time")

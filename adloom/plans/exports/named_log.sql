@@ -3,7 +3,8 @@
 WITH codes AS (SELECT kind, code, name, display_name FROM ad_entities WHERE code <> '')
 SELECT l.*, timezone(z.zone_id, timezone('UTC', request_time)) AS local_time, h.* EXCLUDE (advertiser_id, campaign_id),
        if(EXISTS (FROM codes WHERE kind = 'custom_segment' AND code = matched_cseg_and_rt),
-          (SELECT min(coalesce(display_name, name)) FROM codes WHERE kind = 'custom_segment' AND code = matched_cseg_and_rt),
+          (SELECT min(coalesce(display_name, name)) FROM codes
+              WHERE kind = 'custom_segment' AND code = matched_cseg_and_rt),
           (SELECT min(name) FROM codes WHERE kind = 'rt_segment' AND code = matched_cseg_and_rt)) AS audience,
        (SELECT min(name) FROM codes WHERE kind = 'market' AND code = dma) AS dma_name,
        (SELECT min(name) FROM codes WHERE kind = 'tracker' AND code = conv_tracker_id) AS conversion_name,

@@ -20,6 +20,8 @@ from adloom.operators.joins import lookup_join
 from adloom.operators.selection import filter_entities, filter_local_dates, local_date, sample_rows
 from adloom.sources.loads import AppendTable
 from adloom.sources.log_store import filter_utc_range
+from adloom.sources.partitions import cluster_for_writing
+from adloom.sources.scratch import materialize
 
 SAMPLE, BACKFILL, DAILY = "sample", "backfill", "daily"
 SAMPLE_ROWS = 20
@@ -102,6 +104,12 @@ def _backfill_start(log: DataFrame, scope: Scope, delivered: DataFrame, last: da
     return scope.start_date or earliest - ONE_DAY
 
 
+def settle_rows(rows: DataFrame) -> DataFrame:
+    """Store a run's finished rows, clustered by account, so that all its outputs agree and none shuffles."""
+    by_account = cluster_for_writing(rows.withColumn("_account", F.col(DELIVERY)["advertiser_id"]), ["_account"])
+    return materialize(by_account.drop("_account"))
+
+
 def record_run(receipts: AppendTable, rows: DataFrame) -> None:
     """Complete a run by writing a receipt for each ``DELIVERY`` among the rows that it wrote."""
     deliveries = rows.select(f"{DELIVERY}.*").groupBy("advertiser_id", "run_mode", "start_date", "end_date")

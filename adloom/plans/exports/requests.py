@@ -5,14 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adloom.operators.layout import Layout, shape_log
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy
-from adloom.plans.exports.recurring import DELIVERY, Scope, incremental_extract, receipts_in, record_run
-from adloom.sources.delimited import write_csv_folders
-from adloom.sources.scratch import materialize
+from adloom.plans.exports.recurring import DELIVERY, Scope, incremental_extract, receipts_in, record_run, settle_rows
+from adloom.sources.delimited import read_delimited, write_csv_folders
 from adloom.sources.tables import Table
 from adloom.sources.warehouse import write_string_table, write_table
 
@@ -73,6 +73,12 @@ def _write_account_folders(rows: DataFrame, root: str, sample: bool) -> None:
     write_csv_folders(labelled, f"{root}/{'samples' if sample else 'deliveries'}", by=list(folders))
 
 
+def read_archive(spark: SparkSession, archive_dir: str, columns: StructType) -> DataFrame:
+    """All deliveries of an archive whose layout has these ``columns``, with ``for_account`` and ``date_range``."""
+    schema = StructType(list(columns)).add("for_account", "long").add("date_range", "string")
+    return read_delimited(spark, f"{archive_dir}/deliveries", schema)
+
+
 def run_export(
     log: DataFrame,
     entities: DataFrame,
@@ -89,7 +95,7 @@ def run_export(
     receipts = receipts_in(log.sparkSession, archive_dir)
     sample = not receipts.loads() if request.sample is None else request.sample
     due = incremental_extract(log, entities, request.scope, receipts, run_date, sample)
-    rows = materialize(shape_log(due, request.layout, entities, F.col("zone_id"), policy, carry=[DELIVERY]))
+    rows = settle_rows(shape_log(due, request.layout, entities, F.col("zone_id"), policy, carry=[DELIVERY]))
     _write_account_folders(rows, archive_dir, sample)
     if request.destination is not None and not rows.isEmpty():
         request.destination.deliver(rows, sample)

@@ -14,7 +14,9 @@ from adloom.operators.attribution import LOST, WON
 from adloom.operators.checks import (
     MAX_AGE_DAYS,
     Check,
+    ForeignKey,
     Freshness,
+    NoMissingValues,
     RequiredField,
     RevenueReconciliation,
     RowCountDrop,
@@ -65,6 +67,17 @@ CRM_CHECKS = (
     RevenueReconciliation("opportunities", "amount", billing_table="revenue_source"),
     RowCountDrop("opportunities", "updated_at"),
 )
+WAREHOUSE_CHECKS = (
+    UniqueKey("dim_campaigns", "campaign_id"),
+    UniqueKey("marketing_events", "event_id"),
+    NoMissingValues("dim_campaigns", "campaign_name"),
+    NoMissingValues("marketing_events", "anonymous_user_id"),
+    ForeignKey("dim_campaigns", "account_id", "crm_accounts", "account_id"),
+    ForeignKey("marketing_events", "campaign_id", "dim_campaigns", "campaign_id"),
+    ForeignKey("daily_delivery", "campaign_id", "dim_campaigns", "campaign_id"),
+    Freshness("marketing_events", "loaded_at"),
+    Freshness("daily_delivery", "activity_date"),
+)
 
 PRIMARY_KEYS = {
     "crm_accounts": "account_id",
@@ -129,6 +142,13 @@ def reporting_health_monitor(
     return run_monitor(tables, checks, as_of, output_folder(spark, output_dir))
 
 
+def warehouse_health_monitor(
+    spark: SparkSession, source: Source, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Check keys, blanks, parents and freshness of the tables that the campaign reports are built from."""
+    return reporting_health_monitor(spark, source, output_dir, as_of, WAREHOUSE_CHECKS)
+
+
 def revenue_mismatches(spark: SparkSession, source: Source, tolerance: float = REVENUE_TOLERANCE) -> DataFrame:
     """List the opportunities whose reported amount differs from the billed one by more than the tolerance."""
     opportunities, billing = load(spark, source, "opportunities"), load(spark, source, "revenue_source")

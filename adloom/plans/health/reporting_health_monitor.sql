@@ -29,7 +29,8 @@ WITH keyed AS (
     UNION ALL
     SELECT 'revenue_reconciliation', 'opportunities', 'amount', count(*) FROM revenue_mismatches
     UNION ALL
-    SELECT 'row_count_drop', 'opportunities', 'updated_at', coalesce(max(rows), 0) FROM days WHERE rows * 5 < previous * 4
+    SELECT 'row_count_drop', 'opportunities', 'updated_at', coalesce(max(rows), 0) FROM days
+               WHERE rows * 5 < previous * 4
 ), results AS (
     SELECT *, failed_rows > 0 AS failed FROM counted
     UNION ALL BY NAME

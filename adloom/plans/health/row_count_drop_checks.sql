@@ -9,5 +9,6 @@ WITH times(table_name, time) AS (
 )
 SELECT *, lag(row_count) OVER (PARTITION BY table_name ORDER BY snapshot_date) AS previous_count,
        (previous_count - row_count) / previous_count AS drop_share,
-       if(row_count * 5 < previous_count * 4, 'fail', 'pass') AS status, if(status = 'fail', row_count, 0) AS failed_rows
+       if(row_count * 5 < previous_count * 4, 'fail', 'pass') AS status,
+       if(status = 'fail', row_count, 0) AS failed_rows
 FROM days

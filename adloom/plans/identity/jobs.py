@@ -18,6 +18,7 @@ from adloom.operators.identity import (
     assign_partner_ids,
     attach_partner_id,
     cluster_people,
+    fill_rates,
     flatten_identity_graph,
     newest_snapshot,
     resolve_device_chains,
@@ -48,6 +49,11 @@ def _snapshot(spark: SparkSession, source: Source) -> DataFrame:
     return newest_snapshot(load(spark, source, "identity_graph"))
 
 
+def _known_devices(spark: SparkSession, source: Source, seed: int) -> DataFrame:
+    people = assign_devices(_snapshot(spark, source), seed=seed)
+    return attach_partner_id(people, load(spark, source, "partner_crosswalk"), seed)
+
+
 def _snapshot_folders(spark: SparkSession, source: Source, graph_root: str | None) -> str:
     """The given snapshot folders, or else the graph table published as such."""
     if graph_root is None:
@@ -109,8 +115,6 @@ def identity_fill_rates(
     spark: SparkSession, source: Source, target: float = PARTNER_FILL_TARGET, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Measure per account how many deliverable events resolve to a person and to a partner id."""
-    people = assign_devices(_snapshot(spark, source), seed=seed)
-    devices = attach_partner_id(people, load(spark, source, "partner_crosswalk"), seed)
     events = filter_activity(load(spark, source, "ad_log")).groupBy("advertiser_id", *DEVICE_COLUMNS).count()
     by_request, by_associated = (F.col("match_source") == column for column in DEVICE_COLUMNS)
     kinds = {
@@ -122,7 +126,7 @@ def identity_fill_rates(
     }
     rows = F.col("total_rows")
     return (
-        resolve_identity(events, devices)
+        resolve_identity(events, _known_devices(spark, source, seed))
         .groupBy("advertiser_id")
         .agg(*[total(F.when(applies, F.col("count"))).alias(name) for name, applies in kinds.items()])
         .withColumn("person_fill_rate", (rows - F.col("rows_without_person")) / rows)
@@ -131,6 +135,13 @@ def identity_fill_rates(
     )
 
 
+def identity_hop_fill_rates(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Follow all deliverable events from their device ids to a person and a partner id, to see where most are lost."""
+    events = resolve_identity(filter_activity(load(spark, source, "ad_log")), _known_devices(spark, source, seed))
+    logged = events.withColumns({column: F.nullif(column, F.lit("")) for column in DEVICE_COLUMNS})
+    return fill_rates(logged, [*DEVICE_COLUMNS, "person_id", "partner_id"])
+
+
 def identity_collision_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Show how often one device belongs to several people, and one person has several partner ids."""
     hops = {

@@ -21,7 +21,7 @@ from adloom.operators.identity import (
 from adloom.operators.layout import Layout, shape_log
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy
 from adloom.operators.selection import filter_activity
-from adloom.plans.exports.recurring import DELIVERY, Scope, incremental_extract, receipts_in, record_run
+from adloom.plans.exports.recurring import DELIVERY, Scope, incremental_extract, receipts_in, record_run, settle_rows
 from adloom.session import run_together
 from adloom.sources.delimited import read_crosswalk, write_psv_gz
 from adloom.sources.scratch import materialize
@@ -104,7 +104,7 @@ def run_partner_export(
 
     people = assign_devices(read_latest_snapshot(spark, graph_root), shape(entities=None), seed).drop("candidates")
     devices = materialize(attach_partner_id(people, partner_ids, seed))
-    stitched = materialize(resolve_identity(shape(entities=entities), devices).drop(*DEVICE_COLUMNS))
+    stitched = settle_rows(resolve_identity(shape(entities=entities), devices).drop(*DEVICE_COLUMNS))
     export = project_partner_export(stitched)
 
     files = export.withColumn("for_account", F.col("advertiser_id"))

@@ -7,7 +7,8 @@ WITH ledger AS (
 )
 SELECT touchpoint_id, opportunity_id, touch_sequence, touch_count, weighted_influence,
        amount * CASE WHEN touch_sequence > early THEN NULL WHEN early <= 2 THEN 1 / early
-                     WHEN touch_sequence IN (1, early) THEN 0.4 ELSE 0.2 / (early - 2) END AS previous_weighted_influence,
+                     WHEN touch_sequence IN (1, early) THEN 0.4 ELSE 0.2 / (early - 2) END
+                         AS previous_weighted_influence,
        CASE WHEN touch_sequence > early THEN 'inserted' WHEN touch_count > early THEN 'updated' ELSE 'unchanged' END
            AS change_type
 FROM ledger

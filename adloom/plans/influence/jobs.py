@@ -24,12 +24,12 @@ from adloom.operators.attribution import (
     touch_sequences,
 )
 from adloom.operators.joins import restrict_to_keys
-from adloom.operators.markov import path_steps, removal_effects
+from adloom.operators.markov import path_steps, removal_effects, step_probabilities
 from adloom.operators.ordering import order_report
 from adloom.plans.defaults import AS_OF
 from adloom.session import run_together
 from adloom.sources.loads import UpsertTable
-from adloom.sources.scratch import output_folder
+from adloom.sources.scratch import materialize, output_folder
 from adloom.sources.tables import Source, load, rebuild_table
 
 logger = logging.getLogger(__name__)
@@ -87,6 +87,11 @@ def touchpoint_audit(spark: SparkSession, source: Source, output_dir: str | None
     return _write_audit(*_touches_and_deals(spark, source), output_folder(spark, output_dir))
 
 
+def touchpoint_issue_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the faulty marketing touches by issue, to see which fault to fix at its source first."""
+    return issue_counts(audit_touchpoints(*_touches_and_deals(spark, source)))
+
+
 def touchpoint_credit_ledger(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """List the valid touches in sequence, each with its first-touch, last-touch, even and weighted credit."""
     return credit_touches(touch_sequences(*_touches_and_deals(spark, source)), as_of)
@@ -107,17 +112,25 @@ def ledger_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def merge_touches(
-    ledger: UpsertTable, touches: DataFrame, changed: DataFrame, deals: DataFrame, load_number: int, as_of: date
+    ledger: UpsertTable,
+    touches: DataFrame,
+    deals: DataFrame,
+    load_number: int,
+    as_of: date,
+    changed: DataFrame | None = None,
 ) -> None:
-    """Restate the credit of the opportunities named in ``changed``, from all ``touches`` loaded so far.
+    """Restate the opportunities named in ``changed``, or else all, from the ``touches`` loaded so far.
 
     One new touch shifts every credit of its opportunity and no other, so only those rows are written.
     A load that has been applied is skipped.
     """
-    if ledger.is_pending(load_number):
-        affected = partial(restrict_to_keys, keys=changed.select("opportunity_id"))
-        credited = credit_touches(touch_sequences(affected(touches), affected(deals)), as_of)
-        ledger.restate(credited, affected, load_number)
+    if not ledger.is_pending(load_number):
+        return
+    if changed is None:
+        ledger.replace(credit_touches(touch_sequences(touches, deals), as_of), load_number)
+        return
+    affected = partial(restrict_to_keys, keys=materialize(changed.select("opportunity_id").distinct()))
+    ledger.restate(credit_touches(touch_sequences(touches, affected(deals)), as_of), affected, load_number)
 
 
 def influence_ledger_refresh(
@@ -131,8 +144,8 @@ def influence_ledger_refresh(
     touches, deals = _touches_and_deals(spark, source)
     ledger = ledger_table(spark, f"{output_folder(spark, output_dir)}/ledger")
     is_early = any_of([F.col("touch_date") < second_load_from])
-    merge_touches(ledger, touches.where(is_early), touches.where(is_early), deals, 1, as_of)
-    merge_touches(ledger, touches, touches.where(~is_early), deals, 2, as_of)
+    merge_touches(ledger, touches.where(is_early), deals, 1, as_of)
+    merge_touches(ledger, touches, deals, 2, as_of, changed=touches.where(~is_early))
 
     previous = ledger.read(before=2).select(
         *ledger.keys,
@@ -150,3 +163,9 @@ def markov_channel_attribution(spark: SparkSession, source: Source) -> DataFrame
     """Credit won revenue to channels by how much the chance of winning falls when each one is removed."""
     touches, deals = _touches_and_deals(spark, source)
     return removal_effects(path_steps(touch_sequences(touches, deals), deals))
+
+
+def channel_transitions(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how opportunities move from the start through channels to a win or a loss, step by step."""
+    touches, deals = _touches_and_deals(spark, source)
+    return step_probabilities(materialize(path_steps(touch_sequences(touches, deals), deals).drop("amount")))

@@ -1,6 +1,7 @@
 -- Each line item's reach on and up to each of its dates.
 -- uses: user_impressions
-SELECT advertiser_id, line_item_id, day AS local_date, (sum(has_won) FILTER (i.local_date = day))::BIGINT AS impressions,
+SELECT advertiser_id, line_item_id, day AS local_date,
+       (sum(has_won) FILTER (i.local_date = day))::BIGINT AS impressions,
        count(DISTINCT uniq_imp_id) FILTER (i.local_date = day) AS daily_reach,
        count(DISTINCT uniq_imp_id) - count(DISTINCT uniq_imp_id) FILTER (i.local_date < day) AS new_users,
        count(DISTINCT uniq_imp_id) AS cumulative_reach, sum(has_won)::BIGINT AS cumulative_impressions,

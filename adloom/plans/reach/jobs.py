@@ -91,6 +91,11 @@ def line_item_reach_summary(spark: SparkSession, source: Source, zone: str = REP
     return named.select(*LINE_ITEM, "line_item_name", *ranked.drop(*LINE_ITEM).columns)
 
 
+def campaign_activity_summary(spark: SparkSession, source: Source, zone: str = REPORTING_ZONE) -> DataFrame:
+    """Give each campaign's reach, impressions and first and last date, to spot-check a flight's dates."""
+    return reach.reach_frequency(_shown(spark, source, ["campaign_id"]), ["advertiser_id", "campaign_id"], zone)
+
+
 def frequency_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """Count, per line item, the users who saw exactly each number of impressions."""
     return reach.users_by_frequency(reach.user_frequency(_shown(spark, source), LINE_ITEM), LINE_ITEM)
@@ -116,6 +121,14 @@ def exact_frequency_table(
     return table
 
 
+def window_exact_frequency(
+    spark: SparkSession, source: Source, zone: str = REPORTING_ZONE, windows: Sequence[DateWindow] = FLIGHT_WINDOWS
+) -> DataFrame:
+    """Count the users at each exact exposure count, per line item and for each week and flight total."""
+    users = reach.windowed_user_frequency(_shown(spark, source), LINE_ITEM, windows, zone)
+    return reach.exact_frequency(users, [*LINE_ITEM, "window_label"])
+
+
 def trailing_week_frequency(
     spark: SparkSession,
     source: Source,
@@ -162,6 +175,11 @@ def overexposed_users(spark: SparkSession, source: Source, cap: int = 20) -> Dat
     return reach.overexposure(_shown(spark, source), cap)
 
 
+def frequency_cap_savings(spark: SparkSession, source: Source, caps: Sequence[int] = (3, 5, 10, 20, 50)) -> DataFrame:
+    """Show per line item how many impressions and how much spend each frequency cap would have freed."""
+    return reach.cap_savings(_shown(spark, source), caps)
+
+
 def ad_fatigue_curve(spark: SparkSession, source: Source, last_number: int = 50) -> DataFrame:
     """Show how click and conversion rates change from a user's first exposure to a line item to later ones."""
     return reach.fatigue_curve(load(spark, source, "ad_log"), last_number)

@@ -1,16 +1,7 @@
 -- Users with at least 1 to 50 impressions per line item and window.
--- uses: user_impressions
-WITH windows(window_label, first, last) AS (
-    VALUES ('Weekly (7/30-8/5)', '2025-07-30', '2025-08-05'), ('Weekly (8/6-8/12)', '2025-08-06', '2025-08-12'),
-           ('Weekly (8/13-8/19)', '2025-08-13', '2025-08-19'), ('Weekly (8/20-8/26)', '2025-08-20', '2025-08-26'),
-           ('Weekly (8/27-9/2)', '2025-08-27', '2025-09-02'), ('Weekly (9/3-9/5)', '2025-09-03', '2025-09-05'),
-           ('Total (7/30-8/19)', '2025-07-30', '2025-08-19'), ('Total (7/30-9/05)', '2025-07-30', '2025-09-05')
-), users AS (
-    SELECT advertiser_id, line_item_id AS cg_id, window_label, uniq_imp_id, sum(has_won) AS imps
-    FROM user_impressions JOIN windows ON local_date BETWEEN first::DATE AND last::DATE GROUP BY ALL
-)
-SELECT advertiser_id, cg_id, name AS cg_name, window_label, count(*) AS reach, avg(imps) AS avg_imp_per_user,
-       sum(imps)::BIGINT AS impressions,
+-- uses: window_users
+SELECT advertiser_id, u.line_item_id AS cg_id, name AS cg_name, window_label, count(*) AS reach,
+       avg(imps) AS avg_imp_per_user, sum(imps)::BIGINT AS impressions,
        count(*) FILTER (imps >= 1) AS reach_1_plus, count(*) FILTER (imps >= 2) AS reach_2_plus,
        count(*) FILTER (imps >= 3) AS reach_3_plus, count(*) FILTER (imps >= 4) AS reach_4_plus,
        count(*) FILTER (imps >= 5) AS reach_5_plus, count(*) FILTER (imps >= 6) AS reach_6_plus,
@@ -36,5 +27,6 @@ SELECT advertiser_id, cg_id, name AS cg_name, window_label, count(*) AS reach, a
        count(*) FILTER (imps >= 45) AS reach_45_plus, count(*) FILTER (imps >= 46) AS reach_46_plus,
        count(*) FILTER (imps >= 47) AS reach_47_plus, count(*) FILTER (imps >= 48) AS reach_48_plus,
        count(*) FILTER (imps >= 49) AS reach_49_plus, count(*) FILTER (imps >= 50) AS reach_50_plus
-FROM users LEFT JOIN ad_entities ON kind = 'line_item' AND entity_id = cg_id AND user_id = advertiser_id
+FROM window_users u
+LEFT JOIN ad_entities ON kind = 'line_item' AND entity_id = u.line_item_id AND user_id = advertiser_id
 GROUP BY ALL

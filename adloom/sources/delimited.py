@@ -35,7 +35,10 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_csv_folders(df: DataFrame, root: str, by: Sequence[str]) -> None:
-    """Write CSV parts with headers into one folder per value of ``by``, replacing those folders."""
+    """Write CSV parts with headers into one folder per value of ``by``, replacing those folders.
+
+    Unless ``df`` is clustered by those columns, every task writes a part into every folder.
+    """
     partition_writer(df, by).options(**_WRITE_OPTIONS, header="true").csv(root)
 
 
@@ -60,7 +63,8 @@ def write_psv_gz(df: DataFrame, folder: str, name: str, per: str | None = None)
     """Write ``NAME.psv.gz``: one gzip pipe-separated file with a header, replacing an earlier one.
 
     With ``per``, a column of whole numbers, each of its values gets a file in the subfolder
-    ``per=VALUE``, and the column itself is left out. ``df`` is then read twice.
+    ``per=VALUE``, and the column itself is left out. ``df`` is then read twice, and should be stored
+    and clustered by that column.
     """
     _write_whole_files(df, folder, f"{name}.psv.gz", sep="|", per=per)
 
@@ -94,7 +98,7 @@ def _write_whole_files(
     compressed = name.endswith(".gz")
     staging = f"{scratch_folder(spark, 'file')}/parts"
     if per:
-        writer = df.hint("rebalance", per).write.partitionBy(per)
+        writer = df.write.partitionBy(per)
         targets = df.select(per).distinct().select(F.concat(F.lit(f"/{per}="), per).alias("subfolder"))
         targets = targets.repartition(spark.sparkContext.defaultParallelism, "subfolder")
     else:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.operators.joins import lookup_join
 from adloom.sources.files import exists, numbered_folders
 from adloom.sources.schemas import Schema, ddl
 from adloom.sources.tables import empty_table
@@ -110,16 +111,19 @@ class UpsertTable:
         """The table as it is, or as it was before a load.
 
         ``narrow`` may filter on the keys. It runs before versions are compared, so the other keys
-        are never shuffled.
+        are never shuffled; nor is the full copy, as long as the changes to it are small.
         """
-        copy, changes = self._current_loads(before)
-        rows = self._copies.read(copy)
-        if not changes:
-            return narrow(rows).select(*self.schema)
-        rows = narrow(rows.withColumn(IS_LIVE, F.lit(True)).unionByName(self._changes.read(changes)))
+        copy, later = self._current_loads(before)
+        unchanged = narrow(self._copies.read(copy)).select(*self.schema)
+        if not later:
+            return unchanged
+        changes = narrow(self._changes.read(later))
         values = [name for name in self.schema if name not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(F.max(F.struct(LOAD, IS_LIVE, *values)).alias("newest"))
-        return newest.select(*self.keys, "newest.*").where(IS_LIVE).select(*self.schema)
+        newest = changes.groupBy(*self.keys).agg(F.max(F.struct(LOAD, IS_LIVE, *values)).alias("newest"))
+        changed = newest.select(*self.keys, "newest.*").where(IS_LIVE).select(*self.schema)
+        if not copy:
+            return changed
+        return lookup_join(unchanged, newest.drop("newest"), self.keys, "anti", nulls_match=True).union(changed)
 
     def upserted_by(self, load: int) -> DataFrame:
         """The rows that one load inserted or updated."""

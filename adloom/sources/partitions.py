@@ -11,18 +11,14 @@ from pyspark.sql import functions as F
 from adloom.sources.files import list_names
 
 
-def partition_writer(df: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
-    """A writer that replaces the partitions found in ``df`` and leaves all others alone.
+def cluster_for_writing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring the rows of a small partition into one task, and spread those of a hot one over many."""
+    return df.hint("rebalance", *columns)
 
-    Rebalancing gives a small partition one file and spreads a hot one over many tasks. The new files
-    become visible only when the job commits.
-    """
-    return (
-        df.hint("rebalance", *columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*columns)
-    )
+
+def partition_writer(df: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
+    """A writer that replaces the partitions found in ``df``, when the job commits, and leaves all others alone."""
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
 
 
 def replace_date_partitions(df: DataFrame, path: str, column: str, dates: Collection[date]) -> DataFrame:
@@ -34,7 +30,8 @@ def replace_date_partitions(df: DataFrame, path: str, column: str, dates: Collec
     spark = df.sparkSession
     stored = set(list_names(spark, path)) & {f"{column}={day}" for day in dates}
     old_files = {folder: list_names(spark, f"{path}/{folder}") for folder in stored}
-    partition_writer(df.where(F.col(column).isin(list(dates))), [column]).parquet(path)
+    rows = cluster_for_writing(df.where(F.col(column).isin(list(dates))), [column])
+    partition_writer(rows, [column]).parquet(path)
     for folder, files in old_files.items():
         # Every write names its files anew, so the same names mean that this date got no rows.
         if list_names(spark, f"{path}/{folder}") == files:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.sources.files import numbered_folders
+from adloom.sources.partitions import partition_writer
 from adloom.sources.schemas import IDENTITY_GRAPH, Schema, ddl
 
 LEVELS = ("year", "month", "day", "hour")
@@ -16,13 +17,7 @@ SNAPSHOT: Schema = {name: kind for name, kind in IDENTITY_GRAPH.items() if name
 
 def write_snapshots(graph: DataFrame, root: str) -> None:
     """Publish each snapshot in the graph table as its own folder, replacing an earlier copy."""
-    (
-        graph.withColumnsRenamed(dict(zip(LEVEL_COLUMNS, LEVELS)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*LEVELS)
-        .parquet(root)
-    )
+    partition_writer(graph.withColumnsRenamed(dict(zip(LEVEL_COLUMNS, LEVELS))), LEVELS).parquet(root)
 
 
 def latest_snapshot_folder(spark: SparkSession, root: str, levels: Sequence[str] = LEVELS) -> str:

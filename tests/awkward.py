@@ -12,7 +12,7 @@ from datetime import date, datetime, timedelta
 from adloom.operators.privacy import DEFAULT_POLICY
 
 NAN = float("nan")
-TEXTS = [None, "", " ", "\t\n", " padded ", "a,b", 'say "hi"', "x|y", "two\nlines", "cr\r\nlf", "back\\", "Ünï", "ﬁ", "😀"]
+TEXTS = [None, "", " ", "\t\n", " padded ", "a,b", 'say "hi"', "x|y", "two\nlines", "cr\r\nlf", "back\\", "Ü😀", "ﬁ"]
 INVENTORY = [None, "", "video", " video ", "Video", "display", "😀", "ﬁ"]
 DEVICES = [None, "", " d1", *(f"d{n}" for n in range(60))]
 CAMPAIGNS = [None, "", " c1", "c1", "c1", "c1", *(f"c{n}" for n in range(2, 10))]
@@ -73,6 +73,7 @@ def _ad_log(rng: random.Random) -> list[dict]:
     hours = [0, 3, 4, 10, 18.25, 18.5, 22]
     ticks = [timedelta(0), timedelta(microseconds=-1), timedelta(microseconds=1), timedelta(minutes=20)]
     money = [None, 0, 50, 150, 250, 1_000_000, -30]
+    codes = [None, "", "k1", "k2", "K1", "k3"]
     clock_texts = ["2025-08-01 10:00:00", "2025-09-07T00:30:00"]
     bad_clocks = [None, "", "2025-08-32 10:00:00", "2025-08-01 24:00:00", "2025-08-01 10:00", "2025-08-01 10:00:00\n"]
     rows = _draw(
@@ -90,7 +91,7 @@ def _ad_log(rng: random.Random) -> list[dict]:
         uniq_imp_id=[None, "", "u1 ", *["robot"] * 14, *(f"u{n}" for n in range(10))],
         request_duid_sha256=DEVICES[:30],
         most_associated_duid_sha256=[None] * 100 + DEVICES[:30],
-        **dict.fromkeys(["matched_cseg_and_rt", "dma", "conv_tracker_id", "deal_id"], [None, "", "k1", "k2", "K1", "k3"]),
+        **dict.fromkeys(["matched_cseg_and_rt", "dma", "conv_tracker_id", "deal_id"], codes),
         supply_inventory_type=INVENTORY,
         **dict.fromkeys(["device_type", "page", "user_agent", "device_id", "last_ip"], TEXTS),
         country=[None, "", "us", "us", "us", "US", " us", "ca", "de", "br"],
