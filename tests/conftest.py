@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         # The tests are many short queries, for which the JVM's optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with a clock change in the reported weeks, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/Santiago",

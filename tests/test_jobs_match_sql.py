@@ -1,5 +1,6 @@
 """Every job returns what the SQL statement beside it returns, on realistic, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,6 +13,11 @@ JOBS = jobs()
 UNSTATED_COLUMNS = ("updated_timestamp", "detail")
 
 
+def run_job(spark, folder, name):
+    result = JOBS[name](spark, folder)
+    return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def runs(request, spark):
     """A folder of tables and the selected jobs' results on it. Small jobs mostly wait, so several run at once."""
@@ -19,14 +25,15 @@ def runs(request, spark):
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     names = [case["name"] for case in cases if case["runs"] == request.param]
     with ThreadPoolExecutor(max_workers=6) as pool:
-        yield folder, {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+        yield folder, {name: pool.submit(run_job, spark, folder, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job(runs, name):
     folder, results = runs
-    actual = results[name].result()
+    actual, plan = results[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     if name in statement_names():
         stated = [column for column in actual.column_names if column not in UNSTATED_COLUMNS]
         assert_same_table(actual.select(stated), expected_result(folder, name))
