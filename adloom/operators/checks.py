@@ -70,6 +70,23 @@ class AggregateCheck(Check):
         return tables[self.table].agg(self.finding(tables[self.table], as_of))
 
 
+@dataclass(frozen=True)
+class RowCheck(Check):
+    """A check that finds the very rows that fail, so that they can be handed to whoever fixes them."""
+
+    detail: ClassVar[str]
+
+    @abstractmethod
+    def failing_rows(self, tables: Tables) -> DataFrame:
+        """One row per failure."""
+
+    def count(self, failing_rows: DataFrame) -> DataFrame:
+        return failing_rows.agg(_finding(F.count("*"), self.detail, F.count("*")))
+
+    def run(self, tables: Tables, as_of: date) -> DataFrame:
+        return self.count(self.failing_rows(tables))
+
+
 @dataclass(frozen=True)
 class AbsentColumn(AggregateCheck):
     """Stands in for every check that needs a column which its table does not have."""
@@ -149,28 +166,27 @@ class NoMissingValues(Check):
 
 
 @dataclass(frozen=True)
-class ForeignKey(Check):
+class ForeignKey(RowCheck):
     """Every row's key is filled and known to the parent table."""
 
     name = "referential_integrity"
+    detail = "Rows without a parent: %d."
     parent_table: str
     parent_column: str
 
     def needs(self) -> list[tuple[str, str]]:
         return [*super().needs(), (self.parent_table, self.parent_column)]
 
-    def run(self, tables: Tables, as_of: date) -> DataFrame:
-        parents = {self.column: tables[self.parent_table].select(self.parent_column)}
-        orphans = find_orphans(tables[self.table].groupBy(self.column).count(), parents)
-        rows = total("count")
-        return orphans.agg(_finding(rows, "Rows without a parent in %s: %d.", F.lit(self.parent_table), rows))
+    def failing_rows(self, tables: Tables) -> DataFrame:
+        return find_orphans(tables[self.table], {self.column: tables[self.parent_table].select(self.parent_column)})
 
 
 @dataclass(frozen=True)
-class RevenueReconciliation(Check):
+class RevenueReconciliation(RowCheck):
     """Each opportunity's amount agrees with what was billed, to within ``tolerance``."""
 
     name = "revenue_reconciliation"
+    detail = "Amounts that differ from billing: %d."
     billing_table: str
     tolerance: float = REVENUE_TOLERANCE
 
@@ -178,14 +194,10 @@ class RevenueReconciliation(Check):
         reported = [(self.table, name) for name in (self.column, "opportunity_id", "account_id", "stage_name")]
         return [*reported, (self.billing_table, "opportunity_id"), (self.billing_table, "amount_source")]
 
-    def mismatches(self, tables: Tables) -> DataFrame:
+    def failing_rows(self, tables: Tables) -> DataFrame:
         reported = tables[self.table].withColumn("amount", named(self.column))
         return mismatching_amounts(reported, tables[self.billing_table], self.tolerance)
 
-    def run(self, tables: Tables, as_of: date) -> DataFrame:
-        rows = total("copies")
-        return self.mismatches(tables).agg(_finding(rows, "Amounts that differ from billing: %d.", rows))
-
 
 @dataclass(frozen=True)
 class RowCountDrop(Check):
@@ -204,7 +216,7 @@ class RowCountDrop(Check):
         return row_count_drops(history, self.max_drop).agg(finding)
 
 
-def runnable_checks(tables: Tables, checks: Sequence[Check]) -> list[Check]:
+def _runnable(tables: Tables, checks: Sequence[Check]) -> list[Check]:
     """The checks, with an ``AbsentColumn`` failure in place of each one that lacks a column."""
     resolved = []
     for check in checks:
@@ -213,8 +225,11 @@ def runnable_checks(tables: Tables, checks: Sequence[Check]) -> list[Check]:
     return resolved
 
 
-def run_checks(tables: Tables, checks: Sequence[Check], as_of: date) -> DataFrame:
-    """One row per check: its name, table and column, ``status``, ``failed_rows`` and ``detail``."""
+def run_checks(tables: Tables, checks: Sequence[Check], as_of: date, failures_dir: str | None = None) -> DataFrame:
+    """One row per check: its name, table and column, ``status``, ``failed_rows`` and ``detail``.
+
+    With ``failures_dir``, the rows that fail a ``RowCheck`` are written to ``CHECK/TABLE/COLUMN`` in it.
+    """
     if not checks:
         raise ValueError("there are no checks to run")
 
@@ -224,12 +239,17 @@ def run_checks(tables: Tables, checks: Sequence[Check], as_of: date) -> DataFram
 
     shared_scans: dict[str, list[Column]] = {}
     results = []
-    for check in runnable_checks(tables, checks):
+    for check in _runnable(tables, checks):
         if isinstance(check, AggregateCheck):
             finding = check.finding(tables[check.table], as_of)
             shared_scans.setdefault(check.table, []).append(result(check, finding))
+            continue
+        if isinstance(check, RowCheck) and failures_dir:
+            path = f"{failures_dir}/{check.name}/{check.table}/{check.column}"
+            found = check.count(rebuild_table(check.failing_rows(tables), path))
         else:
-            results.append(check.run(tables, as_of).select(F.array(result(check, F.col("finding")))))
+            found = check.run(tables, as_of)
+        results.append(found.select(F.array(result(check, F.col("finding")))))
     results += [tables[table].agg(F.array(*findings)) for table, findings in shared_scans.items()]
     rows = reduce(DataFrame.union, results).toDF("results").select(F.inline("results"))
     return rows.select("check_name", "table_name", "column_name", "finding.*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adloom.functions.columns import named, row_fingerprint
 from adloom.functions.numbers import amount_or_zero, or_zero
 from adloom.functions.text import is_blank
-from adloom.operators.joins import lookup_join, tiled_join
+from adloom.operators.joins import lookup_join, repeat_rows, tiled_join
 
 PASS, FAIL = "pass", "fail"
 MAX_ROW_COUNT_DROP = 0.20
@@ -121,8 +121,8 @@ def mismatching_amounts(
 ) -> DataFrame:
     """Reported against billed amounts that differ by more than ``tolerance``; a missing amount is 0.
 
-    Every reported row is compared with every billed row of its id. Equal rows are collapsed first, and
-    ``copies`` says how many pairs a result row stands for, so a flood of copies is never multiplied out.
+    Every reported row is compared with every billed row of its id. Equal rows are compared once and
+    repeated only if they mismatch, so a flood of copies that agree is never multiplied out.
     """
     key = "opportunity_id"
     deal = [key, "account_id", "stage_name"]
@@ -137,10 +137,11 @@ def mismatching_amounts(
         unbilled.withColumns({"amount_source": F.lit(0.0), "billed_rows": F.lit(1)})
     )
     difference = F.col("amount_reporting") - F.col("amount_source")
-    return pairs.where(F.abs(difference) > tolerance).select(
+    mismatches = pairs.where(F.abs(difference) > tolerance).select(
         *deal,
         "amount_reporting",
         "amount_source",
         difference.alias("revenue_difference"),
         (F.col("reported_rows") * F.col("billed_rows")).alias("copies"),
     )
+    return repeat_rows(mismatches, "copies")

@@ -25,10 +25,8 @@ from adloom.operators.checks import (
     ValidValues,
     health_score,
     run_checks,
-    runnable_checks,
 )
 from adloom.operators.entities import of_kind
-from adloom.operators.joins import repeat_rows
 from adloom.operators.privacy import apply_privacy_policy
 from adloom.operators.profiling import (
     FAIL,
@@ -111,17 +109,10 @@ FEED_TIMES = {
 def run_monitor(tables: Tables, checks: Sequence[Check], as_of: date, output_dir: str) -> DataFrame:
     """Run the checks, log the score and the failures, and return the results with that score.
 
-    The results go to ``output_dir/check_results``, and the rows behind a revenue reconciliation to
-    ``output_dir/revenue_mismatches/TABLE``.
+    The results go to ``output_dir/check_results``, and the rows that fail a revenue or foreign key
+    check to ``output_dir/failures``.
     """
-    results = run_checks(tables, checks, as_of)
-    outputs = {"check_results": results}
-    for check in runnable_checks(tables, checks):
-        if isinstance(check, RevenueReconciliation):
-            outputs[f"revenue_mismatches/{check.table}"] = repeat_rows(check.mismatches(tables), "copies")
-    writes = [partial(rebuild_table, df, f"{output_dir}/{name}") for name, df in outputs.items()]
-    results, *_ = run_together(results.sparkSession, *writes)
-
+    results = rebuild_table(run_checks(tables, checks, as_of, f"{output_dir}/failures"), f"{output_dir}/check_results")
     passed, failed, score = health_score(results).first()
     logger.info("Health score %.1f: %d checks passed and %d failed", score, passed, failed)
     for row in results.where(F.col("status") == FAIL).take(len(checks)):
@@ -152,7 +143,7 @@ def warehouse_health_monitor(
 def revenue_mismatches(spark: SparkSession, source: Source, tolerance: float = REVENUE_TOLERANCE) -> DataFrame:
     """List the opportunities whose reported amount differs from the billed one by more than the tolerance."""
     opportunities, billing = load(spark, source, "opportunities"), load(spark, source, "revenue_source")
-    return repeat_rows(mismatching_amounts(opportunities, billing, tolerance), "copies")
+    return mismatching_amounts(opportunities, billing, tolerance)
 
 
 def missing_value_profile(

@@ -80,7 +80,8 @@ def test_the_monitor_delivers_the_mismatching_revenue_rows(spark, tmp_path):
     }
     results = run_monitor(tables, [RevenueReconciliation("deals", "amount", "billing")], AS_OF, str(tmp_path))
     assert rows_of(results, "status", "failed_rows", "health_score") == [("fail", 2, 0.0)]
-    assert values_of(spark.read.parquet(f"{tmp_path}/revenue_mismatches/deals"), "amount_source") == [101.01, 101.01]
+    mismatches = spark.read.parquet(f"{tmp_path}/failures/revenue_reconciliation/deals/amount")
+    assert values_of(mismatches, "amount_source") == [101.01, 101.01]
 
 
 def test_orphans_are_delivered_under_the_privacy_policy(spark, awkward, tmp_path):
