@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adloom.functions.columns import require_columns
-from adloom.session import set_defaults
+from adloom.session import is_local, set_defaults, temporary_defaults
 from adloom.sources.files import exists, is_folder
 from adloom.sources.schemas import SCHEMAS
 from adloom.sources.tables import Source, conform, locate
@@ -24,6 +24,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 MAX_FILES_PER_BATCH = 10_000
+MIN_CLUSTER_PARTITIONS = 200
 
 
 def stream_table(
@@ -72,10 +73,17 @@ class StreamJob(ABC):
         """The result so far. It can be read while the query runs."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and then stop, or keep looking ``every`` interval, such as "1 minute"."""
+        """Process what has arrived and then stop, or keep looking ``every`` interval, such as "1 minute".
+
+        The first start fixes the number of state partitions for good. It is the session's number of
+        shuffle partitions if that was chosen, and otherwise follows the cores.
+        """
         set_defaults(self.spark, STATE_SETTINGS)
         writer = self.writer(*streams).option("checkpointLocation", f"{self.output_dir}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = cores if is_local(self.spark) else max(cores, MIN_CLUSTER_PARTITIONS)
+        with temporary_defaults(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""
