@@ -99,6 +99,20 @@ def resolve_identity(log: DataFrame, devices: DataFrame, columns: Sequence[str]
     return log.withColumns(added).drop(*matches.values())
 
 
+def stitch_rows(
+    rows: DataFrame, log: DataFrame, snapshot: DataFrame, crosswalk: DataFrame, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Both hops for wide ``rows`` that were derived from ``log``, at the cost of a single lookup.
+
+    The hops are made for the log's distinct combinations of device ids, which are far fewer and narrower
+    than its rows, and with only that part of the graph which they name.
+    """
+    combinations = log.select(*DEVICE_COLUMNS).distinct()
+    devices = attach_partner_id(assign_devices(snapshot, combinations, seed), crosswalk, seed)
+    resolved = materialize(resolve_identity(combinations, devices).where(F.col("person_id").isNotNull()))
+    return lookup_join(rows, resolved, DEVICE_COLUMNS, nulls_match=True)
+
+
 def fill_rates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, how many rows have a value and how many lack one, from a single pass."""
     rows = F.count("*")

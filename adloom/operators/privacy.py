@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from adloom.functions.columns import SchemaError, any_of, named
 from adloom.functions.times import UTC, start_of_hour, to_local
 
+_RESTRICTION_INPUTS = ("country", "network_id", "device_dnt")
+
 
 @dataclass(frozen=True)
 class PrivacyPolicy:
@@ -75,6 +77,10 @@ class PrivacyPolicy:
     postal_codes: tuple[str, ...] = ("zipcode", "full_zipcode")
     coordinates: tuple[str, ...] = ("device_geo_lat", "device_geo_long")
 
+    def deciding_columns(self) -> list[str]:
+        """The log columns that the rules look at, which a pull must read even if it does not deliver them."""
+        return [*_RESTRICTION_INPUTS, "region", "ip_address_sha256", *self.conversion_flags]
+
     def reasons(self) -> dict[str, Column]:
         """The reasons for restricting a row, each true or false and never null."""
         return {
@@ -93,7 +99,6 @@ class PrivacyPolicy:
 
 
 DEFAULT_POLICY = PrivacyPolicy()
-_RESTRICTION_INPUTS = ("country", "network_id", "device_dnt")
 
 
 def _matching(log: DataFrame, names: tuple[str, ...], needs: tuple[str, ...] = ()) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import ColumnOrName
-from adloom.functions.times import ONE_DAY, local_day_start_utc, to_local
+from adloom.functions.times import ONE_DAY, local_day_start_utc, timestamp_literal, to_local
 from adloom.operators.joins import restrict_to_keys
 from adloom.sources.log_store import filter_utc_range
 
@@ -42,14 +42,17 @@ def filter_entities(
 def filter_local_dates(log: DataFrame, first: date | None, last: date | None, zone: Column | str) -> DataFrame:
     """Rows from the start of the local date ``first`` to the very end of ``last``; None is open.
 
-    No zone is a full day from UTC, so the scan is narrowed to that margin even if ``zone`` is a
-    column. For a constant zone the exact bounds reach the scan too.
+    For a constant zone the exact bounds reach the scan. No zone is a full day from UTC, so if ``zone`` is
+    a column, the scan is narrowed to that margin and only the rows within it need their own zone.
     """
+    time, varies = F.col("request_time"), F.lit(isinstance(zone, Column))
     log = filter_utc_range(log, first and first - ONE_DAY, last and last + 2 * ONE_DAY)
     if first is not None:
-        log = log.where(F.col("request_time") >= local_day_start_utc(first, zone))
+        surely = varies & (time >= timestamp_literal(first + ONE_DAY))
+        log = log.where(surely | (time >= local_day_start_utc(first, zone)))
     if last is not None:
-        log = log.where(F.col("request_time") < local_day_start_utc(last + ONE_DAY, zone))
+        surely = varies & (time < timestamp_literal(last))
+        log = log.where(surely | (time < local_day_start_utc(last + ONE_DAY, zone)))
     return log
 
 

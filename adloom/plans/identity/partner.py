@@ -10,21 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.operators.identity import (
-    DEFAULT_SEED,
-    DEVICE_COLUMNS,
-    assign_devices,
-    attach_partner_id,
-    fill_rates,
-    resolve_identity,
-)
+from adloom.operators.identity import DEFAULT_SEED, DEVICE_COLUMNS, fill_rates, stitch_rows
 from adloom.operators.layout import Layout, shape_log
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy
 from adloom.operators.selection import filter_activity
 from adloom.plans.exports.recurring import DELIVERY, Scope, incremental_extract, receipts_in, record_run, settle_rows
 from adloom.session import run_together
 from adloom.sources.delimited import read_crosswalk, write_psv_gz
-from adloom.sources.scratch import materialize
 from adloom.sources.snapshots import read_latest_snapshot
 from adloom.sources.tables import rebuild_table
 
@@ -102,9 +94,9 @@ def run_partner_export(
     layout = Layout([*_LOG_COLUMNS, *DEVICE_COLUMNS])
     shape = partial(shape_log, due, layout, zone=F.col("zone_id"), policy=policy, carry=[DELIVERY])
 
-    people = assign_devices(read_latest_snapshot(spark, graph_root), shape(entities=None), seed).drop("candidates")
-    devices = materialize(attach_partner_id(people, partner_ids, seed))
-    stitched = settle_rows(resolve_identity(shape(entities=entities), devices).drop(*DEVICE_COLUMNS))
+    snapshot = read_latest_snapshot(spark, graph_root)
+    stitched = stitch_rows(shape(entities=entities), shape(entities=None), snapshot, partner_ids, seed)
+    stitched = settle_rows(stitched.drop(*DEVICE_COLUMNS))
     export = project_partner_export(stitched)
 
     files = export.withColumn("for_account", F.col("advertiser_id"))

@@ -10,8 +10,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Lets adaptive execution split a hot join partition even if the next step must then shuffle again.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Adaptive execution splits a join partition as soon as it is twice the usual size and worth a task of its
+# own, even if the next step must then shuffle again.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 SESSION_SETTINGS = {
     **SKEW_SETTINGS,

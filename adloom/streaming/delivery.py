@@ -23,7 +23,7 @@ from adloom.operators.layout import localize_time, micros_to_currency
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy_policy
 from adloom.operators.selection import filter_activity
 from adloom.sources.loads import AppendTable
-from adloom.sources.schemas import ddl, typed
+from adloom.sources.schemas import AD_LOG, ddl, typed
 from adloom.sources.scratch import materialize
 from adloom.streaming.runner import StreamJob
 
@@ -65,6 +65,10 @@ class MaskedDelivery(StreamJob):
     def folder(self) -> str:
         return f"{self.output_dir}/delivery"
 
+    def log_columns(self) -> list[str]:
+        """All that the stream needs to read of the log."""
+        return [name for name in AD_LOG if name in MASKED_ROWS or name in self.policy.deciding_columns()]
+
     def writer(self, log: DataFrame) -> DataStreamWriter:
         masked = with_account_zone(apply_privacy_policy(log, self.policy), account_zones(self.entities))
         local = localize_time(masked, F.col("zone_id")).withColumn("local_date", F.to_date("request_time"))

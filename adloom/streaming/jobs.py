@@ -51,7 +51,7 @@ def stream_masked_delivery(
     """Deliver privacy-masked log rows continuously, in each account's local time and exactly once."""
     folder = output_folder(spark, output_dir)
     job = MaskedDelivery(spark, folder, load(spark, source, "ad_entities"))
-    return job.catch_up(stream_table(spark, source, "ad_log", folder, batches))
+    return job.catch_up(stream_table(spark, source, "ad_log", folder, batches, job.log_columns()))
 
 
 def stream_conversion_dedupe(
