@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import ColumnOrName, as_column
 
 MICROS_PER_UNIT = 1e6
 EXACT_TYPE = "decimal(38,18)"
+_OUTSIZED = 1e10
 
 
 def nan_to_null(number: ColumnOrName) -> Column:
@@ -41,9 +42,16 @@ def exact(amount: ColumnOrName) -> Column:
     return as_column(amount).cast(EXACT_TYPE)
 
 
-def exact_total(amount: ColumnOrName) -> Column:
-    """Aggregate: a sum of floating-point amounts that does not depend on the order of the rows."""
-    return or_zero(F.sum(exact(amount)).cast("double"))
+def exact_total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate: a sum of floating-point amounts in which refunds cancel and the order of rows is irrelevant.
+
+    Outsized amounts, which could overflow a decimal sum, are added in floating point.
+    """
+    amount = as_column(amount)
+    is_usual = F.abs(amount) < _OUTSIZED
+    sums = [F.sum(exact(F.when(is_usual, amount))), F.sum(F.when(~is_usual, amount))]
+    usual, outsized = (or_zero((part if over is None else part.over(over)).cast("double")) for part in sums)
+    return usual + outsized
 
 
 def plain_decimal(text: ColumnOrName) -> Column:

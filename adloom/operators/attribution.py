@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -97,6 +98,13 @@ def touch_sequences(touches: DataFrame, deals: DataFrame) -> DataFrame:
     return sequence_touches(materialize(dedupe_touches(join_valid_touches(touches, deals))))
 
 
+def normalize_weights(df: DataFrame, keys: Sequence[str], weight: str, share: str) -> DataFrame:
+    """Add each weight's ``share`` of its group's total, null if that is 0. Groups may be of any size."""
+    totals = df.groupBy(*keys).agg(exact_total(weight).alias("_total"))
+    joined = lookup_join(df, totals, keys, nulls_match=True)
+    return joined.withColumn(share, F.try_divide(weight, "_total")).drop("_total")
+
+
 def end_weight(touch_count: ColumnOrName) -> Column:
     """The position weight of each end of a path. A lone touch is both ends, and so gets it twice."""
     return F.when(as_column(touch_count) > 2, END_WEIGHT).otherwise(0.5)

@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import exact, exact_total, nan_to_null, total
+from adloom.functions.numbers import exact_total, nan_to_null, total
 from adloom.functions.text import distinct_value_list, label
 from adloom.functions.times import start_of_week, timestamp_literal
 from adloom.operators.campaigns import NO_GOAL, clean_campaigns, enrich_campaign
@@ -113,7 +113,7 @@ def join_delivery_to_conversions(daily: DataFrame, conversions: DataFrame) -> Da
 
 def cumulative_spend(daily: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("campaign_id").orderBy("activity_date")
-    return daily.withColumn("cumulative_media_cost", F.sum(exact("media_cost")).over(so_far).cast("double"))
+    return daily.withColumn("cumulative_media_cost", exact_total("media_cost", over=so_far))
 
 
 def pace_budgets(daily: DataFrame, campaigns: DataFrame) -> DataFrame:

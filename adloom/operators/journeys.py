@@ -16,7 +16,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import exact
 from adloom.functions.times import interval
 from adloom.operators.events import USER
 from adloom.operators.intervals import event_spans, join_covering_spans
@@ -66,7 +65,7 @@ def converter_touches(staged: DataFrame) -> DataFrame:
         restrict_to_keys(touches, staged.where("has_conversion").select(USER))
         .fillna(False, ["has_impression", "has_click"])
         .groupBy(*facts, "has_impression", "has_click")
-        .agg(F.sum(exact("cost_micros")).alias("cost_micros"))
+        .agg((F.max("cost_micros") * F.count("*")).alias("cost_micros"))
     )
 
 
@@ -76,8 +75,9 @@ def measure_journeys(
     """Apply ``paired`` to the ordinary users and ``swept`` to the others, and stack the results."""
     conversions, touches = materialize_all(conversions, converter_touches(staged))
     events = conversions.select(USER, F.lit(True).alias("converts")).union(touches.select(USER, F.lit(False)))
-    pairs = F.count_if("converts").cast("double") * F.count_if(~F.col("converts"))
-    busy = events.groupBy(USER).agg(pairs.alias("pairs")).where(F.col("pairs") > lookback.max_pairs).select(USER)
+    pairs = F.count_if("converts").cast("double") * F.greatest(F.count_if(~F.col("converts")), F.lit(1))
+    sizes = events.where(F.col(USER).isNotNull()).groupBy(USER).agg(pairs.alias("pairs"))
+    busy = sizes.where(F.col("pairs") > lookback.max_pairs).select(USER)
     if busy.isEmpty():
         return paired(Journeys(conversions, touches, lookback.days))
     busy = materialize(busy)

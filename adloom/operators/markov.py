@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.numbers import exact_total, or_zero
-from adloom.operators.attribution import WON
+from adloom.operators.attribution import WON, normalize_weights
 from adloom.operators.joins import lookup_join, tiled_join
 from adloom.sources.scratch import materialize
 
@@ -52,9 +52,7 @@ def path_steps(sequences: DataFrame, deals: DataFrame) -> DataFrame:
 
 def step_probabilities(steps: DataFrame) -> DataFrame:
     """Add each step's ``probability``: its share of all steps that leave its source."""
-    leaving = steps.groupBy("source").agg(F.sum("steps").alias("leaving"))
-    shares = lookup_join(steps, leaving, "source").withColumn("probability", F.col("steps") / F.col("leaving"))
-    return shares.drop("leaving")
+    return normalize_weights(steps, ["source"], "steps", "probability")
 
 
 def removal_effects(steps: DataFrame, direct_states: int = DIRECT_STATES) -> DataFrame:

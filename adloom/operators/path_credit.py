@@ -47,7 +47,7 @@ def _paired_credits(journeys: Journeys) -> DataFrame:
     served = numbered.groupBy(*_CONVERSION, TOUCHING).agg(
         F.count("*").alias("touches"),
         F.lit(1).alias("conversions"),
-        *[F.sum(exact(credit)).alias(model) for model, credit in credits.items()],
+        *[F.sum(credit).alias(model) for model, credit in credits.items()],
     )
     return served.drop(*_CONVERSION)
 

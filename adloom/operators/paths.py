@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import exact_total, from_micros
+from adloom.functions.numbers import exact, exact_total, from_micros
 from adloom.functions.text import UNKNOWN, distinct_value_list, join_sorted
 from adloom.functions.times import elapsed_hours, timestamp_literal
 from adloom.operators.campaigns import enrich_campaign
@@ -74,7 +74,7 @@ def touch_history(
 
 
 def _paired_history(journeys: Journeys, variety: bool) -> DataFrame:
-    measures = {"touch_cost": F.sum("cost_micros")}
+    measures = {"touch_cost": exact_total("cost_micros")}
     for kind in _KINDS:
         time = F.when(F.col(f"has_{kind}"), F.col("event_at"))
         measures[f"{kind}_touch_count"] = F.count(time)
@@ -89,7 +89,7 @@ def _paired_history(journeys: Journeys, variety: bool) -> DataFrame:
 
 def _swept_history(journeys: Journeys, variety: bool) -> DataFrame:
     conversions, touches, days = journeys
-    measures = {"touch_cost": F.col("cost_micros")}
+    measures = {"touch_cost": exact("cost_micros")}
     for kind in _KINDS:
         measures[f"{kind}_touch_count"] = F.col(f"has_{kind}").cast("bigint")
     sums = list(measures)

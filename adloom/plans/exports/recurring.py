@@ -114,5 +114,5 @@ def record_run(receipts: AppendTable, rows: DataFrame) -> None:
     """Complete a run by writing a receipt for each ``DELIVERY`` among the rows that it wrote."""
     deliveries = rows.select(f"{DELIVERY}.*").groupBy("advertiser_id", "run_mode", "start_date", "end_date")
     cost = F.when(F.col("run_mode") != SAMPLE, from_micros(F.sum("cost")))
-    run_number = max(receipts.loads(), default=0) + 1
+    run_number = max(receipts.loads(newest=1), default=0) + 1
     receipts.append(deliveries.agg(F.count("*").alias("row_count"), cost.alias("cost")), run_number)

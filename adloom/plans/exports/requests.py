@@ -93,7 +93,7 @@ def run_export(
     written, so the archive and the client get the very same ones.
     """
     receipts = receipts_in(log.sparkSession, archive_dir)
-    sample = not receipts.loads() if request.sample is None else request.sample
+    sample = not receipts.loads(newest=1) if request.sample is None else request.sample
     due = incremental_extract(log, entities, request.scope, receipts, run_date, sample)
     rows = settle_rows(shape_log(due, request.layout, entities, F.col("zone_id"), policy, carry=[DELIVERY]))
     _write_account_folders(rows, archive_dir, sample)

@@ -6,8 +6,10 @@ was stopped halfway is therefore invisible, and writing it again under the same
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +33,12 @@ class AppendTable:
     path: str
     schema: Schema
 
-    def loads(self, before: int | None = None) -> list[int]:
-        """The numbers of the completed loads, ascending."""
+    def loads(self, before: float = math.inf, after: float = -math.inf, newest: int | None = None) -> list[int]:
+        """The numbers of the completed loads within the bounds, or of just the ``newest`` few, ascending."""
         folders = numbered_folders(self.spark, self.path, LOAD)
-        wanted = sorted(number for number in folders if before is None or number < before)
-        return [number for number in wanted if exists(self.spark, f"{folders[number]}/_SUCCESS")]
+        candidates = sorted((number for number in folders if after < number < before), reverse=True)
+        completed = (number for number in candidates if exists(self.spark, f"{folders[number]}/_SUCCESS"))
+        return sorted(islice(completed, newest))
 
     def append(self, rows: DataFrame, load: int) -> None:
         rows.select(*self.schema).write.mode("overwrite").parquet(self._folder(load))
@@ -107,7 +110,7 @@ class UpsertTable:
         withdrawn = self.read(before=load, narrow=scope).select(*self.keys, F.lit(False).alias(IS_LIVE))
         self.upsert(rows.withColumn(IS_LIVE, F.lit(True)).unionByName(withdrawn, allowMissingColumns=True), load)
 
-    def read(self, before: int | None = None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+    def read(self, before: float = math.inf, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The table as it is, or as it was before a load.
 
         ``narrow`` may filter on the keys. It runs before versions are compared, so the other keys
@@ -129,6 +132,7 @@ class UpsertTable:
         """The rows that one load inserted or updated."""
         return self._changes.read([load]).where(IS_LIVE).select(*self.schema)
 
-    def _current_loads(self, before: int | None) -> tuple[list[int], list[int]]:
-        copy = self._copies.loads(before)[-1:]
-        return copy, [load for load in self._changes.loads(before) if not copy or load > copy[0]]
+    def _current_loads(self, before: float) -> tuple[list[int], list[int]]:
+        """The newest full copy, if there is one, and the changes since."""
+        copy = self._copies.loads(before, newest=1)
+        return copy, self._changes.loads(before, after=max(copy, default=-math.inf))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import SchemaError, named, require_columns
+from adloom.functions.times import from_epoch_micros
 from adloom.session import run_together
 from adloom.sources.schemas import SCHEMAS, Schema
 
@@ -50,11 +51,13 @@ def conform(df: DataFrame, schema: Schema) -> DataFrame:
 
     Undeclared columns are kept, so a log with several hundred of them can be exported whole.
     """
-    casts = {
-        name: F.col(name).try_cast(schema[name])
-        for name, kind in df.dtypes
-        if schema.get(name, kind) != kind
-    }
+
+    def declared(name: str, kind: str) -> Column:
+        # Casting a zoned timestamp would give its wall time in the session's zone rather than in UTC.
+        value = from_epoch_micros(F.unix_micros(name)) if kind == "timestamp" else F.col(name)
+        return value.try_cast(schema[name])
+
+    casts = {name: declared(name, kind) for name, kind in df.dtypes if schema.get(name, kind) != kind}
     return df.withColumns(casts) if casts else df
 
 

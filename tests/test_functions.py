@@ -45,6 +45,12 @@ def test_exact_total_cancels_refunds(spark):
     assert rows_of(amounts.agg(numbers.exact_total("x"))) == [(0.0,)]
 
 
+@pytest.mark.parametrize("outsized", [1e12, 1e300, float("inf")])
+def test_exact_total_survives_outsized_amounts(spark, outsized):
+    amounts = frame(spark, {"x": "double"}, [(0.5,), (outsized,)])
+    assert rows_of(amounts.agg(numbers.exact_total("x"))) == [(outsized + 0.5,)]
+
+
 def test_fingerprints_tell_exactly_the_different_rows_apart(spark):
     schema = {"a": "string", "b": "string", "x": "double"}
     different = [("a", None, 0.0), (None, "a", 0.0), ("a", "", 0.0), ("", "a", 0.0), ("a", None, float("nan"))]

@@ -15,7 +15,7 @@ from adloom.sources.log_store import scan_event_log, store_event_log, union_tagg
 from adloom.sources.partitions import replace_date_partitions
 from adloom.sources.scratch import materialize
 from adloom.sources.snapshots import latest_snapshot_folder, read_latest_snapshot, write_snapshots
-from adloom.sources.tables import Table, load, read_table
+from adloom.sources.tables import Table, conform, load, read_table
 from adloom.sources.warehouse import is_time_like, normalize_time_columns, write_string_table, write_table
 from tests.awkward import TEXTS
 from tests.support import frame, rows_of, values_of
@@ -34,6 +34,11 @@ def test_tables_are_read_under_their_declared_types(spark, tmp_path):
         load(spark, {"partner_crosswalk": table}, "partner_crosswalk")
 
 
+def test_zoned_timestamps_are_read_as_utc(spark):
+    zoned = spark.sql("SELECT TIMESTAMP '2025-09-07 03:30:00Z' AS at")
+    assert rows_of(conform(zoned, {"at": "timestamp_ntz"})) == [(datetime(2025, 9, 7, 3, 30),)]
+
+
 def test_a_database_table_keeps_its_password_out_of_logs():
     # The address and the password are made up for the test.
     table = Table.jdbc("jdbc:mysql://db.example/names", "entities", password="made-up")
