@@ -9,13 +9,24 @@ from pyspark.sql import functions as F
 
 from adloom.operators.entities import (
     HIERARCHY,
-    audience_dimension,
-    code_names,
-    deal_dimension,
+    audience_names,
+    deal_names,
     hierarchy_names,
+    market_names,
+    network_names,
     of_kind,
+    tracker_names,
 )
-from adloom.operators.joins import lookup_join
+from adloom.operators.joins import lookup_all, lookup_join
+
+# Each code column of the log, and the lookup that names it.
+CODE_LOOKUPS = {
+    "matched_cseg_and_rt": audience_names,
+    "dma": market_names,
+    "conv_tracker_id": tracker_names,
+    "network_id": network_names,
+    "deal_id": deal_names,
+}
 
 
 def finest_level(columns: Collection[str]) -> str | None:
@@ -23,76 +34,43 @@ def finest_level(columns: Collection[str]) -> str | None:
     return next((level for level in reversed(HIERARCHY) if level in columns), None)
 
 
+def level_keys(level: str) -> tuple[str, ...]:
+    """The log columns that identify an entity. A creative can run in several campaigns, so it needs both ids."""
+    return ("campaign_id", level) if level == "nativead_id" else (level,)
+
+
 def hierarchy_lookup(entities: DataFrame, level: str) -> DataFrame:
-    """The name map as one struct, ``names``, per value of the log's id columns for ``level``.
+    """The name map as one struct, ``_branch``, per value of the ``level_keys``.
 
-    A creative can run in several campaigns, so it is looked up together with its campaign. At the
-    upper levels the lowest branch stands for an entity whose campaigns disagree about its parents.
+    Where the campaigns of an upper entity disagree about its parents, the lowest branch stands for it.
     """
     names = hierarchy_names(entities, level)
     key, branch = F.col(HIERARCHY[level][0]).alias(level), F.struct(*names.columns)
     if level == "nativead_id":
-        return names.select("campaign_id", key, branch.alias("names"))
-    return names.groupBy(key).agg(F.min(branch).alias("names"))
+        return names.select("campaign_id", key, branch.alias("_branch"))
+    return names.groupBy(key).agg(F.min(branch).alias("_branch"))
 
 
-def enrich_hierarchy(log: DataFrame, entities: DataFrame, level: str | None = None) -> DataFrame:
-    """Add ids and names from the account down to ``level``, by default the finest id in the log.
+def enrich_log(log: DataFrame, entities: DataFrame, level: str | None = None) -> DataFrame:
+    """Add the name for each code in the log, after the ids and names from the account down to ``level``.
 
-    Where the log and the name map have a column of the same name, the log's is kept.
+    Where the log and the name map have a column of the same name, the log's is kept. ``deal_id`` is
+    emptied unless the client brought the deal and so knows it; the deal's name stays.
     """
-    level = level or finest_level(log.columns)
+    present = log.columns
+    lookups = {} if level is None else {level_keys(level): hierarchy_lookup(entities, level)}
+    lookups |= {(code,): lookup(entities) for code, lookup in CODE_LOOKUPS.items() if code in present}
+    named = lookup_all(log, lookups)
+    if "deal_id" in present:
+        shown = F.when(F.col("is_own_deal"), F.col("deal_id")).otherwise("")
+        named = named.withColumn("deal_id", shown).drop("is_own_deal")
     if level is None:
-        return log
-    lookup = hierarchy_lookup(entities, level)
-    added = [name for name in lookup.schema["names"].dataType.names if name not in log.columns]
-    joined = lookup_join(log, lookup, lookup.columns[:-1])
-    return joined.withColumns({name: F.col("names")[name] for name in added}).drop("names")
-
-
-def enrich_audience(log: DataFrame, entities: DataFrame, with_segment_id: bool = False) -> DataFrame:
-    audiences = audience_dimension(entities)
-    lookup = audiences if with_segment_id else audiences.drop("custom_segment_id")
-    return lookup_join(log, lookup, "matched_cseg_and_rt")
-
-
-def enrich_dma(log: DataFrame, entities: DataFrame) -> DataFrame:
-    return lookup_join(log, code_names(entities, "market", "dma", "dma_name"), "dma")
-
-
-def enrich_conversion_tracker(log: DataFrame, entities: DataFrame) -> DataFrame:
-    return lookup_join(log, code_names(entities, "tracker", "conv_tracker_id", "conversion_name"), "conv_tracker_id")
-
-
-def enrich_network(log: DataFrame, entities: DataFrame) -> DataFrame:
-    return lookup_join(log, of_kind(entities, "network", network_id="entity_id", network_name="name"), "network_id")
-
-
-def enrich_deal(log: DataFrame, entities: DataFrame) -> DataFrame:
-    """Add ``deal_name``, and empty ``deal_id`` unless the client brought the deal and so knows it."""
-    shown = F.when(F.col("is_own_deal"), F.col("deal_id")).otherwise("")
-    return lookup_join(log, deal_dimension(entities), "deal_id").withColumn("deal_id", shown).drop("is_own_deal")
+        return named
+    branch = [f"_branch.{name}" for name in named.schema["_branch"].dataType.names if name not in present]
+    return named.select(*present, *branch, *named.drop(*present, "_branch").columns)
 
 
 def enrich_line_item(df: DataFrame, entities: DataFrame) -> DataFrame:
     """Add ``line_item_name``, but only for a line item that the row's own account holds."""
     names = of_kind(entities, "line_item", advertiser_id="user_id", line_item_id="entity_id", line_item_name="name")
     return lookup_join(df, names, ["advertiser_id", "line_item_id"])
-
-
-_LOOKUPS = {
-    "matched_cseg_and_rt": enrich_audience,
-    "dma": enrich_dma,
-    "conv_tracker_id": enrich_conversion_tracker,
-    "network_id": enrich_network,
-    "deal_id": enrich_deal,
-}
-
-
-def enrich_lookups(log: DataFrame, entities: DataFrame) -> DataFrame:
-    """Add the audience, market, conversion, network and deal name for each such code in the log."""
-    present = log.columns
-    for code, enrich in _LOOKUPS.items():
-        if code in present:
-            log = enrich(log, entities)
-    return log

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.text import is_present
 from adloom.functions.times import UTC
-from adloom.operators.joins import lookup_join
+from adloom.operators.joins import lookup_join, measured
 
 # The hierarchy from the top: each level's id column in the log, and its columns in the name map.
 # The log's advertiser_id is the account, whereas the map's advertiser_id is the sub-advertiser.
@@ -48,7 +48,8 @@ def account_zones(entities: DataFrame) -> DataFrame:
 
 def with_account_zone(log: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the ``zone_id`` that each row's account reports in, from ``account_zones``; UTC by default."""
-    return lookup_join(log, zones.select("advertiser_id", "zone_id"), "advertiser_id").fillna(UTC, ["zone_id"])
+    lookup = measured(zones.select("advertiser_id", "zone_id"))
+    return lookup_join(log, lookup, "advertiser_id").fillna(UTC, ["zone_id"])
 
 
 def hierarchy_names(entities: DataFrame, level: str = "nativead_id") -> DataFrame:
@@ -85,12 +86,24 @@ def hierarchy_names(entities: DataFrame, level: str = "nativead_id") -> DataFram
     return names if level == "nativead_id" else names.distinct()
 
 
-def code_names(entities: DataFrame, kind: str, key: str, name: str) -> DataFrame:
+def _code_names(entities: DataFrame, kind: str, key: str, name: str) -> DataFrame:
     """One ``name`` per code of a kind, as column ``key``. Of several names the lowest is taken."""
     rows = of_kind(entities, kind, **{key: "code", name: "name"}).where(is_present(key))
     return rows.groupBy(key).agg(F.min(name).alias(name))
 
 
+def market_names(entities: DataFrame) -> DataFrame:
+    return _code_names(entities, "market", "dma", "dma_name")
+
+
+def tracker_names(entities: DataFrame) -> DataFrame:
+    return _code_names(entities, "tracker", "conv_tracker_id", "conversion_name")
+
+
+def network_names(entities: DataFrame) -> DataFrame:
+    return of_kind(entities, "network", network_id="entity_id", network_name="name")
+
+
 def audience_dimension(entities: DataFrame) -> DataFrame:
     """One ``audience`` per segment code. A custom segment hides a retargeting one with the same code."""
     is_custom = F.col("kind") == "custom_segment"
@@ -102,7 +115,11 @@ def audience_dimension(entities: DataFrame) -> DataFrame:
     )
 
 
-def deal_dimension(entities: DataFrame) -> DataFrame:
+def audience_names(entities: DataFrame) -> DataFrame:
+    return audience_dimension(entities).drop("custom_segment_id")
+
+
+def deal_names(entities: DataFrame) -> DataFrame:
     """Per deal code, its ``deal_name`` and whether the client brought the deal itself."""
     deals = entities.where(F.col("kind").isin("deal", "own_deal") & is_present("code"))
     return deals.groupBy(F.col("code").alias("deal_id")).agg(

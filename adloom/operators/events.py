@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.numbers import amount_or_zero, nan_to_null
 from adloom.functions.text import keyword, label
+from adloom.operators.joins import repeat_rows
 
 USER = "anonymous_user_id"
 ID_COLUMNS = """
@@ -55,27 +56,40 @@ def conversion_firings(staged: DataFrame) -> DataFrame:
     )
 
 
-def counts_once() -> Column:
-    return F.col("conversion_count_type") == "once"
+def conversion_slots(staged: DataFrame) -> DataFrame:
+    """Deduplicate conversions in a single aggregation, over a table or a stream.
+
+    Every firing competes for its group's one shared ``slot``, which the earliest wins, ties going to the
+    lowest id. A firing that is not of the count-once type also has a slot of its own. ``copies`` is how
+    often a slot's holder counts: once per exact copy in its own slot, and in the shared slot only if it
+    has no other.
+    """
+    firings = conversion_firings(staged)
+    counts_once, shared = F.col("conversion_count_type") == "once", F.lit(None).cast("string")
+    slots = F.when(counts_once, F.array(shared)).otherwise(F.array(shared, "source_event_id"))
+    order = ("conversion_at", "source_event_id")
+    firing = F.struct(*order, *[name for name in firings.columns if name not in (*DEDUPE_GROUP, *order)])
+    copies = F.when(F.col("slot").isNotNull(), F.col("claims")).when(counts_once, 1).otherwise(0)
+    return (
+        firings.withColumn("slot", F.explode(slots))
+        .groupBy(*DEDUPE_GROUP, "slot")
+        .agg(F.min(firing).alias("holder"), F.count("*").alias("claims"))
+        .select("*", "holder.*")
+        .select(*firings.columns, "slot", copies.alias("copies"))
+    )
 
 
-def first_firing(firings: DataFrame, *also_by: str) -> DataFrame:
-    """The earliest firing in each dedupe group, ties going to the lowest id. Works on streams too."""
-    keys, order = (*DEDUPE_GROUP, *also_by), ("conversion_at", "source_event_id")
-    rest = [name for name in firings.columns if name not in (*keys, *order)]
-    earliest = firings.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("first"))
-    return earliest.select(*keys, "first.*")
+def surviving_conversions(staged: DataFrame) -> DataFrame:
+    """One row per conversion event that counts, with the number of its exact ``copies`` that do."""
+    return conversion_slots(staged).where(F.col("copies") > 0).drop("slot", "dedupe_key")
 
 
 def dedupe_conversions(staged: DataFrame) -> DataFrame:
     """Drop each firing of a count-once tracker that is not the first of its group; keep all others."""
-    firings = conversion_firings(staged)
-    firsts = first_firing(firings).where(counts_once())
-    return firings.where(~counts_once()).unionByName(firsts).drop("dedupe_key")
+    return repeat_rows(surviving_conversions(staged), "copies")
 
 
-def merge_conversions(deduped: DataFrame) -> DataFrame:
-    """One row per ``CONVERSION_KEY``, with the greatest value and the number of rows merged."""
-    return deduped.groupBy(*CONVERSION_KEY, "conversion_date").agg(
-        F.max("conversion_value").alias("conversion_value"), F.count("*").alias("merged_rows")
-    )
+def merged_conversions(staged: DataFrame) -> DataFrame:
+    """The surviving conversions per ``CONVERSION_KEY``, with the greatest value and the number of rows merged."""
+    by_key = surviving_conversions(staged).groupBy(*CONVERSION_KEY, "conversion_date")
+    return by_key.agg(F.max("conversion_value").alias("conversion_value"), F.sum("copies").alias("merged_rows"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.session import SKEW_SETTINGS, set_defaults
+from adloom.functions.columns import named
+from adloom.session import SKEW_SETTINGS, run_together, set_defaults
+from adloom.sources.scratch import materialize
 
 TILE_ROWS = 1_000
 # The number of keys that get tiles, and so the size of their broadcast. Smaller keys join untiled.
@@ -29,6 +32,14 @@ def fits_broadcast(df: DataFrame) -> bool:
     return True
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """A lookup whose size is known before the join starts: one that is drawn from large inputs is stored.
+
+    If it then turns out to be small, the rows that use it are never shuffled.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
@@ -51,6 +62,27 @@ def lookup_join(
     return facts.join(right, condition, how).drop(*aliases.values())
 
 
+def lookup_all(facts: DataFrame, lookups: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+    """Left-join several lookups, given by their keys, while shuffling the wide ``facts`` at most once.
+
+    If several are too large to broadcast, they are first joined to the distinct combinations of their
+    keys. ``facts`` is then read twice and must give the same rows each time.
+    """
+    sized = dict(zip(lookups, run_together(facts.sparkSession, *[partial(measured, df) for df in lookups.values()])))
+    added = [name for keys, lookup in sized.items() for name in lookup.columns if name not in keys]
+    large = [keys for keys, lookup in sized.items() if not fits_broadcast(lookup)]
+    joined = facts
+    if len(large) > 1:
+        all_keys = list(dict.fromkeys(key for keys in large for key in keys))
+        combinations = facts.select(*all_keys).distinct()
+        for keys in large:
+            combinations = lookup_join(combinations, sized.pop(keys), keys)
+        joined = lookup_join(facts, combinations, all_keys, nulls_match=True)
+    for keys, lookup in sized.items():
+        joined = lookup_join(joined, lookup, keys)
+    return joined.select(*map(named, [*facts.columns, *added]))
+
+
 def restrict_to_keys(df: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
     """The rows of ``df`` that agree with some row of ``keys`` in all of its columns."""
     return lookup_join(df, keys.distinct(), keys.columns, "left_semi", nulls_match)

@@ -20,7 +20,7 @@ from adloom.functions.times import interval
 from adloom.operators.events import USER
 from adloom.operators.intervals import event_spans, join_covering_spans
 from adloom.operators.joins import restrict_to_keys, split_by_keys
-from adloom.sources.scratch import materialize, materialize_all
+from adloom.sources.scratch import materialize
 
 LOOKBACK_DAYS = 60
 
@@ -56,13 +56,13 @@ class Journeys(NamedTuple):
 Measure = Callable[[Journeys], DataFrame]
 
 
-def converter_touches(staged: DataFrame) -> DataFrame:
+def converter_touches(staged: DataFrame, conversions: DataFrame) -> DataFrame:
     """One row per impression or click of a user who converted; ``cost_micros`` adds up its copies."""
     touches = staged.where(F.col("has_impression") | F.col("has_click"))
     campaign = F.col("campaign_id").alias("touch_campaign_id")
     facts = ("event_id", USER, "event_at", campaign, "creative_id", "supply_inventory_type", "device_type")
     return (
-        restrict_to_keys(touches, staged.where("has_conversion").select(USER))
+        restrict_to_keys(touches, conversions.select(USER))
         .fillna(False, ["has_impression", "has_click"])
         .groupBy(*facts, "has_impression", "has_click")
         .agg((F.max("cost_micros") * F.count("*")).alias("cost_micros"))
@@ -73,7 +73,8 @@ def measure_journeys(
     conversions: DataFrame, staged: DataFrame, lookback: Lookback, paired: Measure, swept: Measure
 ) -> DataFrame:
     """Apply ``paired`` to the ordinary users and ``swept`` to the others, and stack the results."""
-    conversions, touches = materialize_all(conversions, converter_touches(staged))
+    conversions = materialize(conversions)
+    touches = materialize(converter_touches(staged, conversions))
     events = conversions.select(USER, F.lit(True).alias("converts")).union(touches.select(USER, F.lit(False)))
     pairs = F.count_if("converts").cast("double") * F.greatest(F.count_if(~F.col("converts")), F.lit(1))
     sizes = events.where(F.col(USER).isNotNull()).groupBy(USER).agg(pairs.alias("pairs"))

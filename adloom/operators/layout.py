@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adloom.functions.columns import named
 from adloom.functions.numbers import amount_or_zero, from_micros, or_zero, plain_decimal
 from adloom.functions.times import UTC, start_of_day, start_of_hour, to_local
-from adloom.operators.enrichment import enrich_hierarchy, enrich_lookups, finest_level
+from adloom.operators.enrichment import enrich_log, finest_level, level_keys
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy_policy
 
 logger = logging.getLogger(__name__)
@@ -149,11 +149,11 @@ def shape_log(
 
     columns = catalog_columns(rows, layout.columns, layout.is_metric)
     level = finest_level(columns)
-    helpers = ["campaign_id"] if level == "nativead_id" and "campaign_id" not in columns else []
+    helpers = [key for key in level_keys(level) if key not in columns] if level else []
     rows = rows.select(*map(named, [*columns, *custom, *helpers, *carry]))
     metrics = [name for name in columns if layout.is_metric(name) and name not in layout.verbatim]
     rows = micros_to_currency(coerce_metrics(rows, metrics), [name for name in metrics if name in CURRENCY_COLUMNS])
     if layout.names and entities is not None:
-        rows = enrich_lookups(enrich_hierarchy(rows, entities, level), entities)
+        rows = enrich_log(rows, entities, level)
     rows = rename_columns(rows.drop(*helpers, *layout.omit), custom)
     return rename_columns(rows, layout.renames)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.numbers import exact, exact_total, total
 from adloom.operators.attribution import MODELS, end_weight, middle_weight, model_credits
-from adloom.operators.events import USER, dedupe_conversions
+from adloom.operators.events import USER, surviving_conversions
 from adloom.operators.intervals import (
     event_spans,
     join_covering_spans,
@@ -24,8 +24,8 @@ _CONVERSION = (USER, "source_event_id")
 
 def _distinct_conversions(staged: DataFrame) -> DataFrame:
     """The surviving conversions of known users, exact copies counted once."""
-    known = dedupe_conversions(staged).where(F.col(USER).isNotNull())
-    return known.select(*_CONVERSION, "campaign_id", "conversion_at", "conversion_value").distinct()
+    known = surviving_conversions(staged).where(F.col(USER).isNotNull())
+    return known.select(*_CONVERSION, "campaign_id", "conversion_at", "conversion_value")
 
 
 def credit_touching_campaigns(staged: DataFrame, lookback: Lookback = DEFAULT_LOOKBACK) -> DataFrame:

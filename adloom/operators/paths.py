@@ -13,7 +13,7 @@ from adloom.functions.numbers import exact, exact_total, from_micros
 from adloom.functions.text import UNKNOWN, distinct_value_list, join_sorted
 from adloom.functions.times import elapsed_hours, timestamp_literal
 from adloom.operators.campaigns import enrich_campaign
-from adloom.operators.events import USER, dedupe_conversions, merge_conversions
+from adloom.operators.events import USER, merged_conversions
 from adloom.operators.intervals import (
     by_period,
     event_spans,
@@ -155,7 +155,7 @@ def conversion_latency(history: DataFrame) -> DataFrame:
 
 def trace_paths(staged: DataFrame, lookback: Lookback = DEFAULT_LOOKBACK, variety: bool = True) -> DataFrame:
     """Each deduplicated conversion with its touch history, timing and path type."""
-    history = touch_history(merge_conversions(dedupe_conversions(staged)), staged, lookback, variety)
+    history = touch_history(merged_conversions(staged), staged, lookback, variety)
     return conversion_latency(classify_conversion_path(history))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adloom.functions.columns import named, row_fingerprint
 from adloom.functions.numbers import amount_or_zero, or_zero
 from adloom.functions.text import is_blank
-from adloom.operators.joins import lookup_join, repeat_rows, tiled_join
+from adloom.operators.joins import lookup_join, measured, repeat_rows, tiled_join
 
 PASS, FAIL = "pass", "fail"
 MAX_ROW_COUNT_DROP = 0.20
@@ -67,14 +67,16 @@ def mark_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def find_orphans(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The child rows with a null or unknown foreign key, listing such keys in ``orphaned_columns``.
 
-    ``parents`` maps each foreign key column to a table whose first column holds the known keys.
+    ``parents`` maps each foreign key column to a table whose first column holds the known keys. Only
+    the distinct keys are checked, so the child's rows are not shuffled unless very many keys are unknown.
     """
-    checked = child
+    keys = child.select(*parents).distinct()
     for column, parent in parents.items():
         known = parent.select(named(parent.columns[0]).alias(column)).distinct()
-        checked = lookup_join(checked, known.withColumn(f"_known_{column}", F.lit(True)), column)
+        keys = lookup_join(keys, known.withColumn(f"_known_{column}", F.lit(True)), column)
     orphaned = F.array_compact(F.array(*[F.when(F.col(f"_known_{name}").isNull(), name) for name in parents]))
-    return checked.select(*child.columns, orphaned.alias("orphaned_columns")).where("size(orphaned_columns) > 0")
+    faulty = keys.select(*parents, orphaned.alias("orphaned_columns")).where(F.size("orphaned_columns") > 0)
+    return lookup_join(child, measured(faulty), list(parents), "inner", nulls_match=True)
 
 
 def count_orphans(child: DataFrame, orphans: DataFrame, columns: Sequence[str]) -> DataFrame:

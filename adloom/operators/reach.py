@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.columns import ColumnOrName, require_columns
+from adloom.functions.columns import ColumnOrName, require_columns, row_fingerprint
 from adloom.functions.numbers import exact_total, from_micros, or_zero, total
 from adloom.operators.joins import lookup_join, tiled_join
 from adloom.operators.selection import filter_local_dates, local_date
@@ -234,19 +234,25 @@ def reach_by_level(shown: DataFrame) -> DataFrame:
 def audience_overlap(shown: DataFrame) -> DataFrame:
     """For each pair of an account's line items that share users, how many they share.
 
-    Only line items that met in some user are ever paired. A robot that saw them all is spread over
-    tiles, and tasks count their pairs before the shuffle.
+    Users are not paired up. Those who saw the same set of line items form one segment, and only a
+    segment's line items are paired, in tiles if they are many. Each such pair is a row of the result,
+    so a set is never longer than the square root of twice the result's size.
     """
-    members = materialize(shown.select(*LINE_ITEM, USER).distinct())
-    side_a, side_b = (members.withColumnRenamed("line_item_id", f"line_item_{side}") for side in "ab")
+    seen = F.sort_array(F.collect_set("line_item_id")).alias("line_items")
+    users = shown.groupBy("advertiser_id", USER).agg(seen).drop(USER)
+    segments = users.groupBy("advertiser_id", "line_items").count()
+    segment, line_item = row_fingerprint(users).alias("segment"), F.explode("line_items").alias("line_item_id")
+    members = materialize(segments.select(segment, line_item, "advertiser_id", "count"))
+    side_a = members.withColumnRenamed("line_item_id", "line_item_a")
+    side_b = members.select("segment", F.col("line_item_id").alias("line_item_b"))
     pair = ["advertiser_id", "line_item_a", "line_item_b"]
     pairs = (
-        tiled_join(side_a, side_b, ["advertiser_id", USER])
+        tiled_join(side_a, side_b, ["segment"])
         .where(F.col("line_item_a") < F.col("line_item_b"))
         .groupBy(*pair)
-        .agg(F.count("*").alias("shared_users"))
+        .agg(F.sum("count").alias("shared_users"))
     )
-    sizes = members.groupBy(*LINE_ITEM).count()
+    sizes = members.groupBy(*LINE_ITEM).sum("count")
     for side in "ab":
         keys = ["advertiser_id", f"line_item_{side}"]
         pairs = lookup_join(pairs, sizes.toDF(*keys, f"reach_{side}"), keys)
@@ -257,7 +263,7 @@ def audience_overlap(shown: DataFrame) -> DataFrame:
 
 
 def _first_exposures(exposures: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """Number each user's first ``count`` rows. Tasks discard later ones before the shuffle."""
+    """Number each user's first ``count`` rows. For counts up to 1,000, tasks drop the rest before the shuffle."""
     number = F.row_number().over(Window.partitionBy(*LINE_ITEM, USER).orderBy(*order))
     return exposures.withColumn("exposure_number", number).where(F.col("exposure_number") <= count)
 

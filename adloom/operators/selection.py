@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.columns import ColumnOrName
 from adloom.functions.times import ONE_DAY, local_day_start_utc, timestamp_literal, to_local
-from adloom.operators.joins import restrict_to_keys
+from adloom.operators.joins import measured, restrict_to_keys
 from adloom.sources.log_store import filter_utc_range
 
 # The levels below the account at which a pull can be narrowed to a list of ids.
@@ -35,7 +35,7 @@ def filter_entities(
     if level not in FILTER_LEVELS:
         return log
     if isinstance(ids, DataFrame):
-        return restrict_to_keys(log, ids.select("advertiser_id", level))
+        return restrict_to_keys(log, measured(ids.select("advertiser_id", level)))
     return log.where(F.col(level).isin(list(ids)))
 
 

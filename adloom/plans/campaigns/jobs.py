@@ -20,9 +20,9 @@ from adloom.operators.delivery import (
     undelivered_conversions,
     weekly_account_health,
 )
-from adloom.operators.events import merge_conversions
+from adloom.operators.events import merged_conversions
 from adloom.operators.paths import trace_paths
-from adloom.plans.conversions.jobs import clean_marketing_events, conversion_paths, deduped_conversions
+from adloom.plans.conversions.jobs import clean_marketing_events, conversion_paths
 from adloom.plans.defaults import AS_OF, utc_now
 from adloom.sources.scratch import output_folder
 from adloom.sources.tables import Source, load, load_all, rebuild_table
@@ -82,5 +82,5 @@ def delivery_gaps(spark: SparkSession, source: Source, as_of: date = AS_OF) -> D
 
 def conversions_without_delivery(spark: SparkSession, source: Source) -> DataFrame:
     """Account for the conversions that the daily report loses because their campaign has no row that day."""
-    conversions = merge_conversions(deduped_conversions(spark, source))
+    conversions = merged_conversions(clean_marketing_events(spark, source))
     return undelivered_conversions(conversions, load(spark, source, "daily_delivery"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adloom.functions.numbers import exact_total, from_micros, or_zero, plain_decimal, total
 from adloom.functions.text import is_present
 from adloom.functions.times import ONE_DAY, UTC, local_day_start_utc, timestamp_literal, to_local, zone_safe_bucket
-from adloom.operators.enrichment import enrich_audience, enrich_dma, enrich_lookups
+from adloom.operators.enrichment import enrich_log
 from adloom.operators.entities import account_zones, audience_dimension, hierarchy_names, of_kind, with_account_zone
 from adloom.operators.layout import Layout, localize_time, shape_log
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy_policy
@@ -193,7 +193,7 @@ def log_lookup_enrichment(spark: SparkSession, source: Source) -> DataFrame:
         auction_id request_time advertiser_id matched_cseg_and_rt audience dma dma_name
         conv_tracker_id conversion_name network_id network_name deal_id deal_name
     """.split()
-    return enrich_lookups(load(spark, source, "ad_log"), load(spark, source, "ad_entities")).select(*columns)
+    return enrich_log(load(spark, source, "ad_log"), load(spark, source, "ad_entities")).select(*columns)
 
 
 def export_custom_layout(
@@ -292,7 +292,7 @@ def audience_market_spend(spark: SparkSession, source: Source) -> DataFrame:
     entities = load(spark, source, "ad_entities")
     metrics = ("has_won", "has_click", "has_conv", "cost", "campaign_conversion_revenue")
     codes = load(spark, source, "ad_log").groupBy("advertiser_id", "matched_cseg_and_rt", "dma")
-    totals = enrich_dma(enrich_audience(codes.agg(*[total(name).alias(name) for name in metrics]), entities), entities)
+    totals = enrich_log(codes.agg(*[total(name).alias(name) for name in metrics]), entities)
     cost, revenue = from_micros(F.sum("cost")), from_micros(F.sum("campaign_conversion_revenue"))
     return totals.groupBy("advertiser_id", "audience", "dma_name").agg(
         F.sum("has_won").alias("impressions"),

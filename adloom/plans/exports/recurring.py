@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from adloom.functions.numbers import from_micros
 from adloom.functions.times import ONE_DAY
-from adloom.operators.entities import account_zones, with_account_zone
+from adloom.operators.enrichment import CODE_LOOKUPS
+from adloom.operators.entities import HIERARCHY, account_zones, with_account_zone
 from adloom.operators.joins import lookup_join
 from adloom.operators.selection import filter_entities, filter_local_dates, local_date, sample_rows
 from adloom.sources.loads import AppendTable
@@ -88,7 +89,11 @@ def incremental_extract(
         "cost",
     )
     due = rows.where(~is_daily | (local_date(zone) == yesterday)).withColumn(DELIVERY, delivery).drop("_is_daily")
-    return sample_rows(due, SAMPLE_ROWS, ["request_time", "auction_id"], per=["advertiser_id"]) if sample else due
+    if not sample:
+        return due
+    # Ties are settled by everything that is looked up, so that each reading of the sample has the same keys.
+    order = [name for name in ("request_time", "auction_id", *HIERARCHY, *CODE_LOOKUPS) if name in log.columns]
+    return sample_rows(due, SAMPLE_ROWS, order, per=["advertiser_id"])
 
 
 def _backfill_start(log: DataFrame, scope: Scope, delivered: DataFrame, last: date) -> date | None:

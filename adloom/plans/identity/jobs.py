@@ -25,6 +25,7 @@ from adloom.operators.identity import (
     resolve_identity,
     select_snapshot,
 )
+from adloom.operators.joins import measured
 from adloom.operators.reach import LINE_ITEM, USER, impressions
 from adloom.operators.selection import filter_activity, log_dates
 from adloom.plans.defaults import AS_OF
@@ -50,8 +51,8 @@ def _snapshot(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _known_devices(spark: SparkSession, source: Source, seed: int) -> DataFrame:
-    people = assign_devices(_snapshot(spark, source), seed=seed)
-    return attach_partner_id(people, load(spark, source, "partner_crosswalk"), seed)
+    people = assign_devices(_snapshot(spark, source), seed=seed).drop("candidates")
+    return measured(attach_partner_id(people, load(spark, source, "partner_crosswalk"), seed))
 
 
 def _snapshot_folders(spark: SparkSession, source: Source, graph_root: str | None) -> str:

@@ -14,11 +14,12 @@ from adloom.operators import reach, sketches
 from adloom.operators.enrichment import enrich_line_item
 from adloom.operators.ordering import order_report, rank_descending
 from adloom.operators.reach import DEFAULT_THRESHOLDS, LINE_ITEM, USER, DateWindow, bucket_name
-from adloom.operators.selection import filter_entities, local_date
+from adloom.operators.selection import filter_entities, filter_local_dates, local_date
 from adloom.plans.defaults import REPORTING_ZONE
 from adloom.sources.delimited import write_csv
+from adloom.sources.partitions import write_partitions
 from adloom.sources.scratch import materialize, output_folder
-from adloom.sources.tables import Source, load, rebuild_table
+from adloom.sources.tables import Source, load, read_like
 
 # The weeks of the reported flight, its first three weeks together, and the whole of it.
 FLIGHT_WINDOWS = (
@@ -186,21 +187,27 @@ def ad_fatigue_curve(spark: SparkSession, source: Source, last_number: int = 50)
 
 
 def approx_window_reach(
-    spark: SparkSession, source: Source, output_dir: str | None = None, zone: str = REPORTING_ZONE
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    refresh_from: date | None = None,
+    zone: str = REPORTING_ZONE,
 ) -> DataFrame:
     """Estimate line item reach per week, per month and in total from small daily sketches.
 
-    The sketches stay in ``output_dir/daily_reach``, from which ``sketches.reach_between`` answers any
-    other range of days without reading the log again.
+    The sketches stay in ``output_dir/daily_reach``. With ``refresh_from``, a run reads the log only from
+    that local date on. ``sketches.reach_between`` answers any other range of days from the same table.
     """
-    daily = sketches.daily_reach_sketches(_shown(spark, source), LINE_ITEM, zone)
-    stored = rebuild_table(daily, f"{output_folder(spark, output_dir)}/daily_reach")
+    shown = filter_local_dates(_shown(spark, source), refresh_from, None, zone)
+    daily = sketches.daily_reach_sketches(shown, LINE_ITEM, zone)
+    path = f"{output_folder(spark, output_dir)}/daily_reach"
+    write_partitions(daily, path, ["local_date"])
     periods = {
         "week": start_of_week("local_date", WEDNESDAY),
         "month": F.trunc("local_date", "month"),
         "total": F.lit(None),
     }
-    return sketches.reach_by_period(stored, LINE_ITEM, periods)
+    return sketches.reach_by_period(read_like(daily, path), LINE_ITEM, periods)
 
 
 def approx_inventory_overlap(spark: SparkSession, source: Source) -> DataFrame:

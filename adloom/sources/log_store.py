@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.times import timestamp_literal
-from adloom.sources.partitions import cluster_for_writing, partition_writer
+from adloom.sources.partitions import write_partitions
 from adloom.sources.schemas import AD_LOG, Schema, ddl
 from adloom.sources.tables import require_schema
 
@@ -26,9 +26,7 @@ def union_tagged(frames: Mapping[int | str, DataFrame], tag_column: str) -> Data
 def store_event_log(log: DataFrame, root: str) -> None:
     """Store whole days of the log; a shard's day that is already there is replaced."""
     require_schema(log, AD_LOG, "ad_log")
-    folders = ["shard", LOG_DATE]
-    dated = cluster_for_writing(log.withColumn(LOG_DATE, F.to_date("request_time")), folders)
-    partition_writer(dated, folders).parquet(root)
+    write_partitions(log.withColumn(LOG_DATE, F.to_date("request_time")), root, ["shard", LOG_DATE])
 
 
 def scan_event_log(

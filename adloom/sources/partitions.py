@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from adloom.sources.files import list_names
+from adloom.sources.tables import read_like
 
 
 def cluster_for_writing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -21,6 +22,11 @@ def partition_writer(df: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
     return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
 
 
+def write_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Replace the partitions of a Parquet table that ``df`` has rows for, creating the table if absent."""
+    partition_writer(cluster_for_writing(df, columns), columns).parquet(path)
+
+
 def replace_date_partitions(df: DataFrame, path: str, column: str, dates: Collection[date]) -> DataFrame:
     """Make the table's rows for ``dates`` equal those of ``df``, and return the whole table.
 
@@ -30,10 +36,9 @@ def replace_date_partitions(df: DataFrame, path: str, column: str, dates: Collec
     spark = df.sparkSession
     stored = set(list_names(spark, path)) & {f"{column}={day}" for day in dates}
     old_files = {folder: list_names(spark, f"{path}/{folder}") for folder in stored}
-    rows = cluster_for_writing(df.where(F.col(column).isin(list(dates))), [column])
-    partition_writer(rows, [column]).parquet(path)
+    write_partitions(df.where(F.col(column).isin(list(dates))), path, [column])
     for folder, files in old_files.items():
         # Every write names its files anew, so the same names mean that this date got no rows.
         if list_names(spark, f"{path}/{folder}") == files:
             df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return read_like(df, path)

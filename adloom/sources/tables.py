@@ -105,10 +105,15 @@ def load_all(
     return dict(zip(names, run_together(spark, *loads)))
 
 
+def read_like(df: DataFrame, path: str) -> DataFrame:
+    """The Parquet table at ``path``, which has the columns of ``df``; it may be partitioned or empty."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(named, df.columns))
+
+
 def rebuild_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored, for later steps to read."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(named, df.columns))
+    return read_like(df, path)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from adloom.functions.times import elapsed_seconds, timestamp_literal
-from adloom.operators.events import DEDUPE_GROUP, USER, conversion_firings, counts_once, first_firing, stage_events
+from adloom.operators.events import DEDUPE_GROUP, USER, conversion_slots, stage_events
 from adloom.operators.joins import restrict_to_keys
 from adloom.operators.journeys import LOOKBACK_DAYS, join_lookback_touches
 from adloom.sources.loads import IS_LIVE, AppendTable, UpsertTable
@@ -38,9 +38,8 @@ MATCHES = {
 class LiveConversions(StreamJob):
     """The conversions that survive deduplication, corrected when an earlier firing arrives late.
 
-    Every firing competes for its group's one shared ``slot``, which is shown while a count-once
-    firing holds it. A firing of any other type also has a slot of its own, which is always shown.
-    The state is one row per slot, however often a tracker fires.
+    The state is one row for each of the ``conversion_slots``, however often a tracker fires. When a slot
+    changes hands, its row in the table is replaced or removed.
     """
 
     @property
@@ -49,11 +48,8 @@ class LiveConversions(StreamJob):
         return UpsertTable(self.spark, f"{self.output_dir}/conversions", schema, (*DEDUPE_GROUP, "slot"))
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        shared = F.lit(None).cast("string")
-        slots = F.when(counts_once(), F.array(shared)).otherwise(F.array(shared, "source_event_id"))
-        claims = conversion_firings(stage_events(events)).withColumn("slot", F.explode(slots))
-        holders = first_firing(claims, "slot").withColumnRenamed("source_event_id", "event_id")
-        changes = holders.withColumn(IS_LIVE, F.col("slot").isNotNull() | counts_once())
+        holders = conversion_slots(stage_events(events)).withColumnRenamed("source_event_id", "event_id")
+        changes = holders.withColumn(IS_LIVE, F.col("copies") > 0)
         return changes.writeStream.outputMode("update").foreachBatch(self.table.upsert)
 
     def read(self) -> DataFrame:

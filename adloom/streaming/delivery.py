@@ -18,7 +18,7 @@ from adloom.operators.identity import (
     fill_rates,
     resolve_identity,
 )
-from adloom.operators.joins import lookup_join
+from adloom.operators.joins import lookup_join, measured
 from adloom.operators.layout import localize_time, micros_to_currency
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy_policy
 from adloom.operators.selection import filter_activity
@@ -72,7 +72,7 @@ class MaskedDelivery(StreamJob):
     def writer(self, log: DataFrame) -> DataStreamWriter:
         masked = with_account_zone(apply_privacy_policy(log, self.policy), account_zones(self.entities))
         local = localize_time(masked, F.col("zone_id")).withColumn("local_date", F.to_date("request_time"))
-        campaigns = of_kind(self.entities, "campaign", campaign_id="entity_id", campaign_name="name")
+        campaigns = measured(of_kind(self.entities, "campaign", campaign_id="entity_id", campaign_name="name"))
         rows = micros_to_currency(lookup_join(local, campaigns, "campaign_id").select(*MASKED_ROWS))
         return rows.writeStream.format("parquet").partitionBy("local_date").option("path", self.folder)
 

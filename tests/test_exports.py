@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from adloom.operators.enrichment import enrich_hierarchy
+from adloom.operators.enrichment import enrich_log
 from adloom.operators.entities import HIERARCHY, hierarchy_names
 from adloom.operators.layout import Layout
 from adloom.operators.selection import filter_entities, sample_rows
@@ -139,7 +139,7 @@ def test_a_sample_is_the_first_rows_overall_or_per_group(spark, source):
 def test_names_at_every_level_never_multiply_rows(spark, source, level, branches, name):
     entities = load(spark, source, "ad_entities")
     assert hierarchy_names(entities, level).count() == branches
-    named = enrich_hierarchy(load(spark, source, "ad_log"), entities, level)
+    named = enrich_log(load(spark, source, "ad_log"), entities, level)
     assert rows_of(named, "advertiser_id", HIERARCHY[level][1]) == [(1, name)] * 3 + [(7, None)]
 
 

@@ -27,8 +27,15 @@ def test_a_users_later_exposures_are_discarded_before_the_shuffle(spark, sample,
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(JOBS[name](spark, sample)))
 
 
+def test_five_large_lookups_shuffle_the_log_once(spark, awkward):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(JOBS["log_lookup_enrichment"](spark, awkward))
+    above_the_log_scan = plan[: plan.index("FileScan parquet [auction_id")]
+    assert above_the_log_scan.count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
-    "name", ["log_lookup_enrichment", "identity_fill_rates", "touchpoint_audit", "stream_masked_delivery"]
+    "name", ["log_level_export", "identity_fill_rates", "referential_integrity_checks", "stream_masked_delivery"]
 )
 def test_lookups_too_large_to_broadcast_give_the_same_result(spark, awkward, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -86,6 +86,14 @@ def test_stored_sketches_answer_any_range_of_days(spark, three_users, tmp_path):
     assert rows_of(reach_between(sketches, LINE_ITEM, date(2025, 8, 2), date(2025, 8, 30))) == [(1, 2, 4, 2)]
 
 
+def test_a_refresh_adds_new_days_to_the_stored_sketches(spark, three_users, tmp_path):
+    jobs.approx_window_reach(spark, three_users, str(tmp_path))
+    later = write_tables(tmp_path / "later", ad_log=[shown("not read", 8), shown("a", 9), shown("d", 9)])
+    periods = jobs.approx_window_reach(spark, later, str(tmp_path), refresh_from=date(2025, 8, 9))
+    whole_flight = periods.where("period_type = 'total' AND line_item_id = 2")
+    assert rows_of(whole_flight, "impressions", "approx_reach") == [(8, 4)]
+
+
 def test_inventory_overlap_is_within_three_percent_of_the_combined_reach(spark, tables):
     exact = sorted(tuple(row.values()) for row in expected_result(tables, "exact_inventory_overlap").to_pylist())
     for estimate, truth in zip(rows_of(jobs.approx_inventory_overlap(spark, tables)), exact, strict=True):
