@@ -15,6 +15,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from adloom.catalog import jobs
 from adloom.session import build_session
+from adloom.sources.files import exists
 
 
 def convert_options(target: Callable, options: Mapping[str, Any]) -> dict[str, Any]:
@@ -83,7 +84,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("adloom").setLevel(logging.INFO)
-    result = job(build_session(f"adloom {given.job}"), given.source, **options)
+    spark = build_session(f"adloom {given.job}")
+    if not exists(spark, given.source):
+        parser.error(f"there is no folder {given.source}")
+    result = job(spark, given.source, **options)
     if given.result:
         result.write.parquet(given.result)
     else:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adloom.functions.columns import named
 from adloom.session import SKEW_SETTINGS, run_together, set_defaults
 from adloom.sources.scratch import materialize
+from adloom.sources.tables import reads_at_most
 
 TILE_ROWS = 1_000
 # The number of keys that get tiles, and so the size of their broadcast. Smaller keys join untiled.
@@ -23,13 +24,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     A lookup has no more rows than its inputs have values, so their measured size is a sound test,
     whereas Spark's own estimate multiplies the sizes at every join.
     """
-    budget = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    for position in range(inputs.size()):
-        budget -= int(str(inputs.apply(position).stats().sizeInBytes()))
-        if budget < 0:
-            return False
-    return True
+    return reads_at_most(df, df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -94,9 +89,7 @@ def split_by_keys(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]
     return inside, outside
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join for results that are themselves pairs, where a key may be large on both sides.
 
     Such a key is small in bytes and huge in output, which adaptive execution cannot see. Its rows are

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +106,13 @@ def load_all(
     return dict(zip(names, run_together(spark, *loads)))
 
 
+def reads_at_most(df: DataFrame, size: int) -> bool:
+    """Whether the inputs of ``df`` hold at most ``size`` bytes together; one of unknown size never does."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(inputs.apply(position).stats().sizeInBytes())) for position in range(inputs.size()))
+    return all(total <= size for total in accumulate(sizes))
+
+
 def read_like(df: DataFrame, path: str) -> DataFrame:
     """The Parquet table at ``path``, which has the columns of ``df``; it may be partitioned or empty."""
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(named, df.columns))
