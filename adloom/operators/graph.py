@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.operators.joins import lookup_join
+from adloom.operators.joins import fits_broadcast, lookup_join
 from adloom.sources.scratch import materialize
 
 
@@ -83,8 +83,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     Edges (``a``, ``b``) are undirected, and the lowest source wins among equally near ones. The first
     hop is a join. The edges between the remaining nodes are then laid out by connected component, so
-    a component that fits a task is finished in one step however long its chains are.
-    Both inputs are read several times.
+    a component that fits a task is finished in one step however long its chains are. A larger one
+    advances by at least one hop a step and sheds its settled part until the rest fits.
+    ``sources`` is read several times.
     """
     sources = sources.select("node")
     marked = edges
@@ -104,8 +105,12 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     both_ways = F.array(*[F.struct(F.col(x).alias("node"), F.col(y).alias("next")) for x, y in ("ab", "ba")])
     arcs = materialize(inner.select("component", F.inline(both_ways)))
 
-    improved = reached
+    improved, settled_hops = reached, 1
     while not improved.isEmpty():
+        if not fits_broadcast(arcs):
+            settled = reached.where(F.col("hops") <= settled_hops).select(F.col("node").alias("next"))
+            arcs = materialize(lookup_join(arcs, settled, "next", "anti"))
+        settled_hops += 1
         offers = _spread(lookup_join(arcs, improved, "node"))
         best = (
             reached.withColumn("is_new", F.lit(False))
