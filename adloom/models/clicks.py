@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from adloom.functions.text import keyword
 from adloom.functions.times import timestamp_literal
 from adloom.models.logistic import fit_classifier
+from adloom.operators.exposures import auction_outcomes
 from adloom.operators.joins import lookup_join
-from adloom.operators.reach import auction_outcomes
 from adloom.sources.scratch import materialize
 
 INVENTORY = "supply_inventory_type"

@@ -1,4 +1,4 @@
-"""The chance of winning an opportunity, judging by the marketing that touched it."""
+"""The chance of winning an opportunity, given the marketing that touched it."""
 
 from __future__ import annotations
 

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from adloom.functions.columns import row_fingerprint
 from adloom.functions.numbers import exact_total, from_micros, total
 from adloom.functions.times import ONE_DAY, elapsed_seconds, interval, start_of_hour, timestamp_literal
+from adloom.operators.incidents import SEVERITIES, Severity, grade_incidents
 from adloom.operators.reconciliation import (
     DEFAULT_THRESHOLD_PCT,
-    SEVERITIES,
     TRAFFIC_METRICS,
-    Severity,
     audit_as_received,
     compare_audits,
     discrepancy_summary,
-    grade_incidents,
     is_discrepancy,
     reconcile,
     traffic_disagrees,

@@ -18,6 +18,7 @@ from adloom.operators.layout import Layout, localize_time, shape_log
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy_policy
 from adloom.operators.selection import filter_entities, filter_local_dates
 from adloom.plans.defaults import AS_OF, REPORTING_ZONE
+from adloom.plans.exports import layouts
 from adloom.plans.exports.recurring import Scope, receipts_in
 from adloom.plans.exports.requests import Destination, ExportRequest, read_archive, run_export
 from adloom.sources.loads import LOAD
@@ -25,50 +26,6 @@ from adloom.sources.scratch import output_folder
 from adloom.sources.tables import Source, Table, load
 from adloom.sources.warehouse import normalize_time_columns, write_string_table, write_table
 
-STANDARD_LAYOUT = Layout(
-    columns="""
-        auction_id request_time request_date request_hour advertiser_id campaign_id nativead_id
-        matched_cseg_and_rt dma conv_tracker_id network_id deal_id page zipcode ip_address user_agent
-        has_won has_click has_conv cost campaign_conversion_revenue addon_cost
-    """.split(),
-    omit="matched_cseg_and_rt dma conv_tracker_id network_id account_id campaign_group_id creative_id".split(),
-)
-COMPACT_LAYOUT = Layout(
-    columns="auction_id request_time advertiser_id campaign_id zipcode ip_address has_won has_click cost".split(),
-    names=False,
-)
-# An agency that calls line items campaigns. Its list holds a never-shared and an unknown column.
-AGENCY_LAYOUT = Layout(
-    columns="cost auction_id win_price line_item_id shoe_size campaign_id total_time_on_site user_agent".split(),
-    custom_columns={"agent_status": "CASE WHEN user_agent IS NULL THEN 'hidden' ELSE 'shared' END"},
-    renames={
-        "line_item_id": "campaign_id",
-        "campaign_id": "ad_group_id",
-        "user_agent": "browser",
-        "cost": "total_cost",
-        "shoe_size": "size",
-    },
-)
-WAREHOUSE_LAYOUT = Layout(
-    columns="""
-        auction_id advertiser_id request_time local_visit_timestamp email_event_timestamp
-        stats_imp_time stats_click_time total_time_on_site cost
-    """.split(),
-    verbatim=["total_time_on_site"],
-)
-TEXT_TABLE_LAYOUT = Layout(
-    columns="""
-        auction_id request_time advertiser_id campaign_id nativead_id network_id device_type page has_won cost
-    """.split()
-)
-GEO_LAYOUT = Layout(
-    columns="""
-        auction_id request_time advertiser_id campaign_id country region zipcode device_geo_lat device_geo_long
-    """.split(),
-    hourly=True,
-    coordinates=True,
-)
-
 
 @dataclass(frozen=True)
 class Run:
@@ -104,7 +61,7 @@ def log_level_export(
     folder = output_folder(spark, output_dir)
     if request is None:
         destination = Destination("table", Table(f"{folder}/delivered"), overwrite=True)
-        request = ExportRequest(STANDARD_LAYOUT, Scope(repull=True), destination, sample=False)
+        request = ExportRequest(layouts.STANDARD, Scope(repull=True), destination, sample=False)
     log, entities = load(spark, source, "ad_log"), load(spark, source, "ad_entities")
     return run_export(log, entities, request, f"{folder}/archive", run_date, policy)
 
@@ -113,7 +70,7 @@ def incremental_export_runs(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    request: ExportRequest = ExportRequest(COMPACT_LAYOUT),
+    request: ExportRequest = ExportRequest(layouts.COMPACT),
     runs: Sequence[Run] = ONBOARDING_RUNS,
 ) -> DataFrame:
     """Make several runs of a recurring delivery and return the archive's receipts.
@@ -135,7 +92,7 @@ def export_archive_audit(
 ) -> DataFrame:
     """Make a full delivery, read all archived CSV back, and check each file's rows and cost against its receipt."""
     folder = output_folder(spark, output_dir)
-    request = ExportRequest(STANDARD_LAYOUT, Scope(repull=True), sample=False)
+    request = ExportRequest(layouts.STANDARD, Scope(repull=True), sample=False)
     delivered = log_level_export(spark, source, folder, request, run_date)
     files = read_archive(spark, f"{folder}/archive", delivered.schema)
     found = files.groupBy(F.col("for_account").alias("advertiser_id"), "date_range").agg(
@@ -197,7 +154,7 @@ def log_lookup_enrichment(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def export_custom_layout(
-    spark: SparkSession, source: Source, layout: Layout = AGENCY_LAYOUT, policy: PrivacyPolicy = DEFAULT_POLICY
+    spark: SparkSession, source: Source, layout: Layout = layouts.AGENCY, policy: PrivacyPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Shape the log to a client's own columns, expressions and names, none of which bypasses privacy."""
     return shape_log(load(spark, source, "ad_log"), layout, policy=policy)
@@ -235,7 +192,7 @@ def export_to_warehouse_table(
     spark: SparkSession,
     source: Source,
     table: Table | None = None,
-    layout: Layout = WAREHOUSE_LAYOUT,
+    layout: Layout = layouts.WAREHOUSE,
     append_from: date = date(2025, 9, 1),
 ) -> DataFrame:
     """Load the log into a warehouse table, times as text: the history by overwrite, recent days by append.
@@ -253,7 +210,7 @@ def export_to_warehouse_table(
 
 
 def export_to_string_table(
-    spark: SparkSession, source: Source, table: Table | None = None, layout: Layout = TEXT_TABLE_LAYOUT
+    spark: SparkSession, source: Source, table: Table | None = None, layout: Layout = layouts.TEXT_TABLE
 ) -> DataFrame:
     """Replace the content of a warehouse table whose columns are all text and never null with the log."""
     table = table or Table(f"{output_folder(spark, None)}/text_table")
@@ -265,7 +222,7 @@ def export_geo_hourly(
     spark: SparkSession, source: Source, zone: str = REPORTING_ZONE, policy: PrivacyPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Export events for location studies: coordinates where allowed, the local hour, and no id of a person."""
-    return shape_log(load(spark, source, "ad_log"), GEO_LAYOUT, zone=zone, policy=policy)
+    return shape_log(load(spark, source, "ad_log"), layouts.GEO, zone=zone, policy=policy)
 
 
 def privacy_restriction_audit(

@@ -1,4 +1,4 @@
-"""What a run of a recurring delivery owes each account, judging by the receipts in its archive.
+"""What a run of a recurring delivery owes each account, according to the receipts in its archive.
 
 A run writes its receipts last, in one commit. Whatever a stopped run leaves behind therefore does not
 count as a delivery, and the next run writes it again.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.columns import require_columns
 from adloom.functions.times import WEDNESDAY, start_of_week
-from adloom.operators import reach, sketches
+from adloom.operators import exposures, reach, sketches
 from adloom.operators.enrichment import enrich_line_item
 from adloom.operators.ordering import order_report, rank_descending
 from adloom.operators.reach import DEFAULT_THRESHOLDS, LINE_ITEM, USER, DateWindow, bucket_name
@@ -173,17 +173,17 @@ def line_item_audience_overlap(spark: SparkSession, source: Source) -> DataFrame
 
 def overexposed_users(spark: SparkSession, source: Source, cap: int = 20) -> DataFrame:
     """List the users who saw a line item more than ``cap`` times, and what was spent on them beyond it."""
-    return reach.overexposure(_shown(spark, source), cap)
+    return exposures.overexposure(_shown(spark, source), cap)
 
 
 def frequency_cap_savings(spark: SparkSession, source: Source, caps: Sequence[int] = (3, 5, 10, 20, 50)) -> DataFrame:
     """Show per line item how many impressions and how much spend each frequency cap would have freed."""
-    return reach.cap_savings(_shown(spark, source), caps)
+    return exposures.cap_savings(_shown(spark, source), caps)
 
 
 def ad_fatigue_curve(spark: SparkSession, source: Source, last_number: int = 50) -> DataFrame:
     """Show how click and conversion rates change from a user's first exposure to a line item to later ones."""
-    return reach.fatigue_curve(load(spark, source, "ad_log"), last_number)
+    return exposures.fatigue_curve(load(spark, source, "ad_log"), last_number)
 
 
 def approx_window_reach(

@@ -5,19 +5,16 @@ from __future__ import annotations
 import csv
 import gzip
 import io
-import shutil
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.functions.columns import named, require_columns
 from adloom.functions.text import is_present
-from adloom.sources.files import list_names, to_uri
+from adloom.sources.assembly import assemble_files
+from adloom.sources.files import list_names
 from adloom.sources.partitions import partition_writer
 from adloom.sources.scratch import scratch_folder
 
@@ -89,11 +86,6 @@ def read_crosswalk(spark: SparkSession, folder: str, person_column: str, partner
 def _write_whole_files(
     df: DataFrame, folder: str, name: str, sep: str, bom: bool = False, per: str | None = None
 ) -> None:
-    """Format and compress in parallel, then join the finished parts behind one header.
-
-    Text files and gzip members can both be joined end to end, so all that a single file costs is one
-    copy of its bytes, on an executor.
-    """
     spark = df.sparkSession
     compressed = name.endswith(".gz")
     staging = f"{scratch_folder(spark, 'file')}/parts"
@@ -109,26 +101,4 @@ def _write_whole_files(
     line = io.StringIO()
     csv.writer(line, delimiter=sep, lineterminator="\n").writerow(c for c in df.columns if c != per)
     header = ((_BYTE_ORDER_MARK if bom else "") + line.getvalue()).encode()
-    header = gzip.compress(header, mtime=0) if compressed else header
-    staging_uri, folder_uri = (to_uri(spark, path).replace("s3a://", "s3://") for path in (staging, folder))
-
-    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, source_root = FileSystem.from_uri(staging_uri)
-        target, target_root = FileSystem.from_uri(folder_uri)
-        for batch in batches:
-            for subfolder in batch.column(0).to_pylist():
-                listing = source.get_file_info(FileSelector(source_root + subfolder))
-                parts = [entry for entry in listing if entry.base_name.startswith("part-")]
-                parts.sort(key=lambda entry: (int(entry.base_name.split("-")[1]), entry.base_name))
-                target.create_dir(target_root + subfolder)
-                # The file gets its name only when it is complete, so a retried task does no harm.
-                draft = f"{target_root}{subfolder}/.{uuid.uuid4().hex}.draft"
-                with target.open_output_stream(draft, compression=None) as output:
-                    output.write(header)
-                    for part in parts:
-                        with source.open_input_stream(part.path, compression=None) as content:
-                            shutil.copyfileobj(content, output, 8 << 20)
-                target.move(draft, f"{target_root}{subfolder}/{name}")
-            yield batch
-
-    targets.mapInArrow(join_parts, targets.schema).write.format("noop").mode("append").save()
+    assemble_files(targets, staging, folder, name, gzip.compress(header, mtime=0) if compressed else header)

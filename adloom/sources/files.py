@@ -1,7 +1,10 @@
-"""Folder listings on whatever file system the cluster is configured for."""
+"""Files and folders on whatever file system the cluster is configured for."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -45,6 +48,17 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def concatenate(spark: SparkSession, header: bytes, parts: Iterable[str], target: str) -> None:
+    """Write a file that holds the header and then the bytes of each part, replacing an earlier one."""
+    file_system, location = _resolve(spark, target)
+    with closing(file_system.create(location, True)) as output:
+        output.write(header)
+        for part in parts:
+            file_system, location = _resolve(spark, part)
+            with closing(file_system.open(location)) as content:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(content, output, 1 << 20)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that did not exist and have it removed when the application ends."""
     file_system, location = _resolve(spark, path)

@@ -48,7 +48,10 @@ def stream_reconciliation(
 def stream_masked_delivery(
     spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Deliver privacy-masked log rows continuously, in each account's local time and exactly once."""
+    """Deliver privacy-masked log rows continuously, in each account's local time and exactly once.
+
+    Only ``output_dir/delivery`` is for clients; the folders beside it may hold unmasked input.
+    """
     folder = output_folder(spark, output_dir)
     job = MaskedDelivery(spark, folder, load(spark, source, "ad_entities"))
     return job.catch_up(stream_table(spark, source, "ad_log", folder, batches, job.log_columns()))

@@ -171,6 +171,8 @@ def _identity_graph(rng: random.Random) -> list[dict]:
     for snapshot in ((2024, 12, 31, 23), (2025, 9, 8, 9), (2025, 9, 8, 10)):
         lists = [None, *(rng.choices(entries, k=rng.randrange(4)) for _ in range(40))]
         people = _draw(rng, 45, person_id=[None, "", " ", " p1 ", *(f"p{n}" for n in range(25))], devices=lists)
+        shared = [[{"id": device} for device in pair] for pair in (("d0", "d1"), ("d1",), ("d5", "d26"))]
+        people += _draw(rng, 6, person_id=["p2", "p3", "P3", "😀", "ﬁ"], devices=shared)
         rows += [row | dict(zip(("snap_year", "snap_month", "snap_day", "snap_hour"), snapshot)) for row in people]
     return rows
 

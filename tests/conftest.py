@@ -1,10 +1,12 @@
 """One Spark session for all tests, and the folders of input tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from adloom.catalog import jobs
 from adloom.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -54,3 +56,23 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_runs(request):
+    """The result and plan of each job that a selected test names, by its ``tables`` and ``job_name``.
+
+    Small jobs spend most of their time waiting, so these run in the background while other tests go on.
+    """
+    cases = [item.callspec.params for item in request.session.items if "job_name" in item.fixturenames]
+    session = request.getfixturevalue("spark").newSession() if cases else None
+    available = jobs()
+
+    def run(name, folder):
+        result = available[name](session, folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        keys = [(case["tables"], case["job_name"]) for case in cases]
+        yield {(tables, name): pool.submit(run, name, request.getfixturevalue(tables)) for tables, name in keys}
+        pool.shutdown(cancel_futures=True)

@@ -1,39 +1,22 @@
-"""Every job returns what the SQL statement beside it returns, on realistic, awkward and empty tables."""
+"""Every job runs on realistic, awkward and empty tables, and returns what the SQL statement beside it returns."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from adloom.catalog import jobs, statement_names
 from tests.support import assert_same_table, expected_result
 
-JOBS = jobs()
 # The time of a build and free text, which the statements leave out.
 UNSTATED_COLUMNS = ("updated_timestamp", "detail")
 
 
-def run_job(spark, folder, name):
-    result = JOBS[name](spark, folder)
-    return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def runs(request, spark):
-    """A folder of tables and the selected jobs' results on it. Small jobs mostly wait, so several run at once."""
-    folder = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    names = [case["name"] for case in cases if case["runs"] == request.param]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield folder, {name: pool.submit(run_job, spark, folder, name) for name in names}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job(runs, name):
-    folder, results = runs
-    actual, plan = results[name].result()
+@pytest.mark.parametrize("job_name", jobs())
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job(request, job_runs, tables, job_name):
+    actual, plan = job_runs[tables, job_name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    if name in statement_names():
+    assert actual.num_rows > 0 or tables == "empty"
+    if job_name in statement_names():
         stated = [column for column in actual.column_names if column not in UNSTATED_COLUMNS]
-        assert_same_table(actual.select(stated), expected_result(folder, name))
+        assert_same_table(actual.select(stated), expected_result(request.getfixturevalue(tables), job_name))
