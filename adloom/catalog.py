@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
@@ -16,8 +17,8 @@ _USES = "-- uses:"
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a ``jobs`` module whose first parameters are ``spark`` and ``source``."""
     found = {}
-    for path in sorted(_ROOT.rglob("jobs.py")):
-        module = import_module(".".join(path.relative_to(_ROOT.parent).with_suffix("").parts))
+    names = [module.name for module in pkgutil.walk_packages([str(_ROOT)], f"{__package__}.")]
+    for module in (import_module(name) for name in names if name.endswith(".jobs")):
         for name, job in vars(module).items():
             is_own = inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
             if is_own and list(inspect.signature(job).parameters)[:2] == ["spark", "source"]:
