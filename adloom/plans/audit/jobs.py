@@ -19,6 +19,7 @@ from adloom.operators.reconciliation import (
     audit_as_received,
     compare_audits,
     discrepancy_summary,
+    flag_discrepancies,
     is_discrepancy,
     reconcile,
     traffic_disagrees,
@@ -29,7 +30,7 @@ from adloom.plans.defaults import utc_now
 from adloom.sources.log_store import LOG_DATE, filter_utc_range, scan_event_log, store_event_log
 from adloom.sources.partitions import replace_date_partitions
 from adloom.sources.scratch import materialize, output_folder
-from adloom.sources.tables import Source, load, locate, rebuild_table
+from adloom.sources.tables import Source, Table, load, locate, rebuild_table
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +47,13 @@ def _covering(log: DataFrame, stats: DataFrame, dates: Sequence[date]) -> tuple[
     return filter_utc_range(log, start, end), stats.where(in_range)
 
 
+def _audit(spark: SparkSession, source: Source, audit_table: Table | None, threshold_pct: float) -> DataFrame:
+    """The table that ``run_audit`` keeps if one is given, and otherwise a fresh audit of the whole log."""
+    if audit_table is not None:
+        return flag_discrepancies(audit_table.read(spark), threshold_pct)
+    return reconcile(load(spark, source, "ad_log"), load(spark, source, "campaign_stats"), threshold_pct)
+
+
 def run_audit(
     log: DataFrame,
     stats: DataFrame,
@@ -92,15 +100,16 @@ def advertiser_reconciliation(
 
 
 def shard_log_ingest(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Land the log in a store laid out by shard and UTC date, and account for what each folder holds.
+    """Land whole days of the log in a store laid out by shard and UTC date, and account for those days.
 
-    The log must have exactly the declared types. A repeated row is one that equals another in
-    everything but its arrival time.
+    The store is ``output_dir/event_log``, and the log must have exactly the declared types. A repeated
+    row is one that equals another in everything but its arrival time.
     """
     log = locate(source, "ad_log").read(spark)
     root = f"{output_folder(spark, output_dir)}/event_log"
     store_event_log(log, root)
-    stored = scan_event_log(spark, root, schema=dict(log.drop(LOG_DATE).dtypes))
+    store = scan_event_log(spark, root, schema=dict(log.drop(LOG_DATE).dtypes))
+    stored = store.where(F.col(LOG_DATE).isin(log_dates(log)))
     distinct_rows = F.count_distinct(row_fingerprint(stored, ignore=["received", "shard", LOG_DATE]))
     return stored.groupBy("shard", LOG_DATE).agg(
         F.count("*").alias("row_count"),
@@ -137,18 +146,20 @@ def audit_log_restatement(
 
 
 def discrepancy_daily_summary(
-    spark: SparkSession, source: Source, threshold_pct: float = DEFAULT_THRESHOLD_PCT
+    spark: SparkSession, source: Source, audit_table: Table | None = None, threshold_pct: float = DEFAULT_THRESHOLD_PCT
 ) -> DataFrame:
     """Summarise each day's audit for the alert: how many rows are flagged, and the largest gaps."""
-    log, stats = load(spark, source, "ad_log"), load(spark, source, "campaign_stats")
-    return discrepancy_summary(reconcile(log, stats, threshold_pct))
+    return discrepancy_summary(_audit(spark, source, audit_table, threshold_pct))
 
 
 def audit_threshold_sensitivity(
-    spark: SparkSession, source: Source, thresholds_pct: Sequence[float] = (0.1, 0.25, 0.5, 1.0, 5.0)
+    spark: SparkSession,
+    source: Source,
+    audit_table: Table | None = None,
+    thresholds_pct: Sequence[float] = (0.1, 0.25, 0.5, 1.0, 5.0),
 ) -> DataFrame:
     """Show how many rows and accounts the audit would flag at other thresholds, before tightening it."""
-    audit = reconcile(load(spark, source, "ad_log"), load(spark, source, "campaign_stats"))
+    audit = _audit(spark, source, audit_table, DEFAULT_THRESHOLD_PCT)
     trials = [
         F.struct(F.lit(float(threshold)).alias("threshold_pct"), is_discrepancy(threshold).alias("flagged"))
         for threshold in thresholds_pct
@@ -195,6 +206,7 @@ def incident_severity_triage(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
+    audit_table: Table | None = None,
     severities: Sequence[Severity] = SEVERITIES,
     threshold_pct: float = DEFAULT_THRESHOLD_PCT,
 ) -> DataFrame:
@@ -203,8 +215,8 @@ def incident_severity_triage(
     Each severity gets its own folder under ``output_dir/incidents`` for a notifier to watch, and
     each incident a ready ``message``.
     """
-    log, stats = load(spark, source, "ad_log"), load(spark, source, "campaign_stats")
-    incidents = grade_incidents(materialize(reconcile(log, stats, threshold_pct)), severities, threshold_pct)
+    audit = materialize(_audit(spark, source, audit_table, threshold_pct))
+    incidents = grade_incidents(audit, severities, threshold_pct)
     facts = ["severity", "advertiser_id", F.col("audit_date").cast("string"), "cause", "cost_gap", "flagged_days"]
     message = F.format_string("[%s] Account %d on %s: %s. Cost in doubt: %.4f. Days in a row: %d.", *facts)
     path = f"{output_folder(spark, output_dir)}/incidents"

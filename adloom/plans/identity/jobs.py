@@ -20,6 +20,7 @@ from adloom.operators.identity import (
     cluster_people,
     fill_rates,
     flatten_identity_graph,
+    graph_links,
     newest_snapshot,
     resolve_device_chains,
     resolve_identity,
@@ -167,12 +168,12 @@ def merge_snapshot(links: UpsertTable, snapshot: DataFrame, number: int) -> None
     """
     if not links.is_pending(number):
         return
-    seen = {"first_snapshot": F.lit(number), "last_snapshot": F.lit(number), "snapshots_seen": F.lit(1)}
-    sightings = links.read().unionByName(flatten_identity_graph(snapshot).withColumns(seen))
+    seen = graph_links(snapshot).withColumns(dict.fromkeys(["first_snapshot", "last_snapshot"], F.lit(number)))
+    sightings = links.read().unionByName(seen, allowMissingColumns=True)
     merged = sightings.groupBy(*LINK_KEY).agg(
         F.min("first_snapshot").alias("first_snapshot"),
         F.max("last_snapshot").alias("last_snapshot"),
-        F.sum("snapshots_seen").alias("snapshots_seen"),
+        (total("snapshots_seen") + (F.max("last_snapshot") == number).cast("int")).alias("snapshots_seen"),
     )
     links.replace(merged, number)
 

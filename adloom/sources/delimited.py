@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +51,9 @@ def write_csv(df: DataFrame, path: str, default_name: str = "report.csv", bom: b
     A ``path`` that ends in ``/`` is a folder and gets ``default_name``. With ``bom`` the file starts
     with a byte-order mark, by which spreadsheets recognise UTF-8.
     """
-    folder, _, name = path.rpartition("/")
-    folder, name = folder or ".", name or default_name
+    folder, name = posixpath.dirname(path) or ".", posixpath.basename(path) or default_name
     _write_whole_files(df, folder, name, sep=",", bom=bom)
-    return f"{folder}/{name}"
+    return posixpath.join(folder, name)
 
 
 def write_psv_gz(df: DataFrame, folder: str, name: str, per: str | None = None) -> None:

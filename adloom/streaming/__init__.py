@@ -1,4 +1,4 @@
 """Structured Streaming versions of the audit, delivery, identity, reach and conversion jobs.
 
-Rows may arrive months late and still count, so no stream drops data behind a watermark.
+Rows may arrive months late and still count, so no stream has a watermark on event time.
 """

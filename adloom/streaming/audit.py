@@ -41,22 +41,25 @@ ALERTS = {
 }
 
 
+@dataclass(frozen=True)
 class HourlyTotals(StreamJob):
     """Totals per account and UTC hour, in which a redelivered row counts once.
 
     The state remembers a 16-byte digest per event, spread evenly whatever the account, and each batch
-    upserts only the hours that it changed.
+    upserts only the hours that it changed. If files land in order of arrival and rows are redelivered
+    only ``redelivered_within`` some time, such as "14 days", digests are forgotten after that long.
     """
 
+    redelivered_within: str | None = None
+
     @property
     def table(self) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.output_dir}/totals", HOURLY_TOTALS, ("advertiser_id", "hour_start"))
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        digest = row_fingerprint(log, ignore=["received"]).alias("digest")
         hour = start_of_hour("request_time").alias("hour_start")
-        events = log.select(digest, "advertiser_id", hour, *_FLAG_TOTALS.values(), "cost").dropDuplicates(["digest"])
-        totals = events.groupBy(*self.table.keys).agg(
+        hours = self._first_deliveries(log).groupBy("advertiser_id", hour)
+        totals = hours.agg(
             F.count("*").alias("event_count"),
             *[total(flag).alias(name) for name, flag in _FLAG_TOTALS.items()],
             from_micros(F.sum("cost")).alias("cost"),
@@ -66,6 +69,15 @@ class HourlyTotals(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _first_deliveries(self, log: DataFrame) -> DataFrame:
+        digest = row_fingerprint(log, ignore=["received"]).alias("digest")
+        events = log.select(digest, "advertiser_id", "request_time", "received", *_FLAG_TOTALS.values(), "cost")
+        if self.redelivered_within is None:
+            return events.dropDuplicates(["digest"])
+        # The watermark follows arrival rather than event time, so an event may still be of any age.
+        arrivals = events.withColumn("received", F.col("received").cast("timestamp_ltz"))
+        return arrivals.withWatermark("received", self.redelivered_within).dropDuplicatesWithinWatermark(["digest"])
+
 
 @dataclass(frozen=True)
 class OpenAlerts(StreamJob):

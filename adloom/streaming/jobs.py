@@ -23,11 +23,16 @@ BATCHES = 3
 
 
 def stream_hourly_totals(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    redelivered_within: str | None = None,
 ) -> DataFrame:
     """Keep hourly totals per account current, ignoring redelivered log rows and absorbing late ones."""
     folder = output_folder(spark, output_dir)
-    return HourlyTotals(spark, folder).catch_up(stream_table(spark, source, "ad_log", folder, batches))
+    job = HourlyTotals(spark, folder, redelivered_within)
+    return job.catch_up(stream_table(spark, source, "ad_log", folder, batches))
 
 
 def stream_reconciliation(

@@ -6,8 +6,16 @@ from datetime import date, datetime
 import pytest
 
 from adloom.operators.reconciliation import reconcile
-from adloom.plans.audit.jobs import audit_log_restatement, incident_severity_triage, run_audit
-from tests.support import expected_result, frame, rows_of, write_tables
+from adloom.plans.audit.jobs import (
+    advertiser_reconciliation,
+    audit_log_restatement,
+    discrepancy_daily_summary,
+    incident_severity_triage,
+    run_audit,
+    shard_log_ingest,
+)
+from adloom.sources.tables import Table
+from tests.support import assert_same_table, expected_result, frame, rows_of, write_tables
 
 
 def logged(account, day=1, shard=0, **metrics):
@@ -64,6 +72,14 @@ def test_a_run_audits_yesterday_and_replaces_only_that_day(spark, tmp_path, capl
     assert table() == [(date(2025, 8, 1), False)]
 
 
+def test_the_store_feeds_the_audit_and_the_audit_table_feeds_the_alert(spark, awkward, tmp_path):
+    shard_log_ingest(spark, awkward, str(tmp_path))
+    stored = {"ad_log": Table(f"{tmp_path}/event_log"), "campaign_stats": Table(f"{awkward}/campaign_stats.parquet")}
+    advertiser_reconciliation(spark, stored, str(tmp_path))
+    summary = discrepancy_daily_summary(spark, {}, Table(f"{tmp_path}/audit"))
+    assert_same_table(summary.toArrow(), expected_result(awkward, "discrepancy_daily_summary"))
+
+
 def test_late_rows_resolve_an_alarm_and_the_table_keeps_one_final_copy(spark, tmp_path):
     late = logged(1, has_won=1) | {"received": datetime(2025, 8, 2, 1)}
     source = write_tables(tmp_path / "source", ad_log=[late], campaign_stats=[reported(1, imp=1)])

@@ -10,7 +10,9 @@ import pytest
 from adloom.catalog import jobs
 from adloom.sources.schemas import SCHEMAS
 from adloom.sources.tables import Table
-from adloom.streaming.jobs import stream_conversion_dedupe, stream_reconciliation
+from adloom.streaming.jobs import stream_conversion_dedupe, stream_hourly_totals, stream_reconciliation
+from adloom.streaming.runner import stream_table
+from adloom.streaming.saturation import SaturationDashboard
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_same_table, expected_result, rows_of, values_of
 
@@ -19,10 +21,12 @@ ARRIVING = ("ad_log", "campaign_stats", "marketing_events")
 
 
 def land(folder, table, rows):
-    """Add one file to the landing folder of a table."""
-    (folder / table).mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / table / f"{len(list((folder / table).iterdir()))}.parquet")
-    return Table(str(folder / table))
+    """Add one file to the landing folder of a table; streams do not see it until it is complete."""
+    landing = folder / table
+    landing.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(table, rows), landing / ".draft")
+    (landing / ".draft").rename(landing / f"{len(list(landing.iterdir()))}.parquet")
+    return Table(str(landing))
 
 
 def interrupted_run(spark, job, static_folder, folder):
@@ -75,3 +79,33 @@ def test_an_earlier_firing_displaces_the_survivor(spark, tmp_path):
         live = stream_conversion_dedupe(spark, {"marketing_events": events}, f"{tmp_path}/output")
         survivors.append(values_of(live, "event_id"))
     assert survivors == [["third"], ["second"], ["first"]]
+
+
+def test_with_a_redelivery_limit_old_digests_go_but_old_events_still_count(spark, tmp_path):
+    def arrival(auction, day):
+        times = {"request_time": datetime(2025, 1, 1), "received": datetime(2025, 8, day)}
+        return {"auction_id": auction, "advertiser_id": 1, **times}
+
+    counts = []
+    for rows in ([arrival("a", 1)], [arrival("a", 2), arrival("b", 20)], [arrival("a", 21), arrival("b", 21)]):
+        source = {"ad_log": land(tmp_path, "ad_log", rows)}
+        totals = stream_hourly_totals(spark, source, f"{tmp_path}/output", redelivered_within="7 days")
+        counts += values_of(totals, "event_count")
+    assert counts == [1, 2, 3]
+
+
+def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):
+    impression = {"advertiser_id": 1, "line_item_id": 2, "uniq_imp_id": "user", "has_won": 1}
+    source = {"ad_log": land(tmp_path, "ad_log", [impression])}
+    dashboard = SaturationDashboard(spark, f"{tmp_path}/output", thresholds=[2])
+    query = dashboard.start(stream_table(spark, source, "ad_log", str(tmp_path), batches=1), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert rows_of(dashboard.read(), "reach", "reach_2_plus") == [(1, 0)]
+        land(tmp_path, "ad_log", [impression])
+        # The first wait can end on a look at the folder that began before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert rows_of(dashboard.read(), "reach", "reach_2_plus") == [(1, 1)]
+    finally:
+        query.stop()
