@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import named
-from adloom.session import SKEW_SETTINGS, run_together, set_defaults
+from adloom.session import SKEW_SETTINGS, run_together, set_defaults, task_count
 from adloom.sources.scratch import materialize
 from adloom.sources.tables import reads_at_most
 
@@ -112,23 +112,27 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
         .limit(TILED_KEYS)
     )
 
+    tile = [*keys, "_rows", "_columns"]
+
     def deal(df: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            df.join(grids, list(keys), "left")
+            df.dropna(subset=list(keys))
+            .join(grids, list(keys), "left")
             .fillna(1, ["_rows", "_columns"])
             .withColumn(own, F.pmod(F.xxhash64(*df.columns), F.col(own)) + 1)
             .withColumn(other, F.explode(F.sequence(F.lit(1), other)))
+            # Without a fixed number of tasks, the tiles would be merged again for being small.
+            .repartition(task_count(df.sparkSession), *tile)
         )
 
     dealt_left, dealt_right = deal(left, "_rows", "_columns"), deal(right, "_columns", "_rows")
-    joined = dealt_left.join(dealt_right.hint("merge"), [*keys, "_rows", "_columns"])
-    return joined.drop("_rows", "_columns")
+    return dealt_left.join(dealt_right.hint("merge"), tile).drop("_rows", "_columns")
 
 
 def repeat_rows(df: DataFrame, copies: str, chunk: int = 100_000) -> DataFrame:
     """Undo the collapsing of exact copies; a row with very many is expanded by many tasks."""
     starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(chunk))
     chunks = df.withColumn("_start", F.explode(starts))
-    spread = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *chunks.columns)
+    spread = chunks.repartition(task_count(df.sparkSession), *chunks.columns)
     size = F.least(F.col(copies) - F.col("_start"), F.lit(chunk)).cast("int")
     return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).drop(copies, "_start", "_copy")

@@ -21,7 +21,7 @@ from adloom.operators.joins import lookup_join
 from adloom.operators.selection import filter_entities, filter_local_dates, local_date, sample_rows
 from adloom.sources.loads import AppendTable
 from adloom.sources.log_store import filter_utc_range
-from adloom.sources.partitions import cluster_for_writing
+from adloom.sources.partitions import cluster_for_writing, is_small
 from adloom.sources.scratch import materialize
 
 SAMPLE, BACKFILL, DAILY = "sample", "backfill", "daily"
@@ -110,9 +110,15 @@ def _backfill_start(log: DataFrame, scope: Scope, delivered: DataFrame, last: da
 
 
 def settle_rows(rows: DataFrame) -> DataFrame:
-    """Store a run's finished rows, clustered by account, so that all its outputs agree and none shuffles."""
-    by_account = cluster_for_writing(rows.withColumn("_account", F.col(DELIVERY)["advertiser_id"]), ["_account"])
-    return materialize(by_account.drop("_account"))
+    """Store a run's finished rows, clustered by account, so that all its outputs agree and are cheap to write."""
+
+    def by_account(df: DataFrame) -> DataFrame:
+        keyed = df.withColumn("_account", F.col(DELIVERY)["advertiser_id"])
+        return cluster_for_writing(keyed, ["_account"]).drop("_account")
+
+    stored = materialize(by_account(rows))
+    # A sample or a single day of a large log is little data for very many files.
+    return by_account(stored) if is_small(stored) and not is_small(rows) else stored
 
 
 def record_run(receipts: AppendTable, rows: DataFrame) -> None:

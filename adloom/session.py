@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# A cluster that allocates executors on demand may have very few cores when a job is planned.
+MIN_CLUSTER_TASKS = 200
 
 
 def build_session(
@@ -61,6 +63,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def task_count(spark: SparkSession) -> int:
+    """The tasks for work that adaptive execution cannot size: the chosen shuffle partitions, else one per core."""
+    chosen, cores = spark.conf.get("spark.sql.shuffle.partitions", None), spark.sparkContext.defaultParallelism
+    if chosen is not None:
+        return int(chosen)
+    return cores if is_local(spark) else max(cores, MIN_CLUSTER_TASKS)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -14,12 +14,16 @@ from adloom.sources.tables import read_like, reads_at_most
 SMALL_INPUT_BYTES = 16 << 20
 
 
+def is_small(df: DataFrame) -> bool:
+    return reads_at_most(df, SMALL_INPUT_BYTES)
+
+
 def cluster_for_writing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring the rows of a small partition into one task, and spread those of a hot one over many.
 
     With little data, creating the files takes longer than filling them, so all cores share that work.
     """
-    if reads_at_most(df, SMALL_INPUT_BYTES):
+    if is_small(df):
         return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *columns)
     return df.hint("rebalance", *columns)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adloom.functions.columns import require_columns
-from adloom.session import is_local, set_defaults, temporary_defaults
+from adloom.session import set_defaults, task_count, temporary_defaults
 from adloom.sources.files import exists, is_folder
 from adloom.sources.schemas import SCHEMAS
 from adloom.sources.tables import Source, conform, locate
@@ -24,7 +24,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 MAX_FILES_PER_BATCH = 10_000
-MIN_CLUSTER_PARTITIONS = 200
 
 
 def stream_table(
@@ -80,9 +79,7 @@ class StreamJob(ABC):
         """
         set_defaults(self.spark, STATE_SETTINGS)
         writer = self.writer(*streams).option("checkpointLocation", f"{self.output_dir}/checkpoint")
-        cores = self.spark.sparkContext.defaultParallelism
-        partitions = cores if is_local(self.spark) else max(cores, MIN_CLUSTER_PARTITIONS)
-        with temporary_defaults(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        with temporary_defaults(self.spark, {"spark.sql.shuffle.partitions": str(task_count(self.spark))}):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

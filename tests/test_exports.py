@@ -1,10 +1,13 @@
 """Deliveries to clients and partners, and what they leave in their archives."""
 
 import gzip
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from adloom.functions.times import timestamp_literal
 from adloom.operators.enrichment import enrich_log
 from adloom.operators.entities import HIERARCHY, hierarchy_names
 from adloom.operators.layout import Layout
@@ -13,9 +16,11 @@ from adloom.plans.exports.jobs import log_level_export
 from adloom.plans.exports.recurring import Scope, incremental_extract, receipts_in
 from adloom.plans.exports.requests import Destination, ExportRequest, read_archive, run_export
 from adloom.plans.identity.jobs import identity_partner_export
+from adloom.sources import partitions
 from adloom.sources.delimited import read_delimited
+from adloom.sources.schemas import AD_LOG
 from adloom.sources.tables import Table, load
-from tests.support import executed_plan, rows_of, values_of, write_tables
+from tests.support import executed_plan, frame, rows_of, settings, values_of, write_tables
 
 LAYOUT = Layout(["auction_id", "request_time", "cost"])
 ENTITIES = [
@@ -100,6 +105,21 @@ def test_a_daily_run_reads_only_recent_days(spark, source, run, tmp_path):
     assert "GreaterThanOrEqual(request_time,2025-08-02T00:00)" in executed_plan(due)
 
 
+def test_a_large_account_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "SMALL_INPUT_BYTES", 0)
+    columns = {name: F.lit(None).cast(kind) for name, kind in AD_LOG.items()} | {
+        "auction_id": F.md5(F.col("id").cast("string")),
+        "advertiser_id": F.when(F.col("id") % 100 == 0, 7).otherwise(1).cast("bigint"),
+        "request_time": timestamp_literal(datetime(2025, 8, 1, 12)),
+    }
+    log, entities = spark.range(0, 20_000, 1, 8).withColumns(columns), frame(spark, "ad_entities", ENTITIES)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        rows = run_export(log, entities, ExportRequest(LAYOUT, sample=False), str(tmp_path), date(2025, 8, 3))
+    files = Counter(file.parent.parent.name for file in tmp_path.rglob("*.csv"))
+    assert files["for_account=1"] > 3 and files["for_account=7"] == 1
+    assert read_archive(spark, str(tmp_path), rows.schema).distinct().count() == 20_000
+
+
 def test_an_unknown_destination_is_rejected():
     with pytest.raises(ValueError, match="unknown destination 'pigeon'"):
         Destination("pigeon", Table("anywhere"))
