@@ -11,13 +11,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 _ROOT = Path(__file__).parent
+_JOB_PACKAGES = ("plans", "streaming", "models")
 _USES = "-- uses:"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a ``jobs`` module whose first parameters are ``spark`` and ``source``."""
     found = {}
-    names = [module.name for module in pkgutil.walk_packages([str(_ROOT)], f"{__package__}.")]
+    names = [
+        module.name
+        for package in _JOB_PACKAGES
+        for module in pkgutil.walk_packages([str(_ROOT / package)], f"{__package__}.{package}.")
+    ]
     for module in (import_module(name) for name in names if name.endswith(".jobs")):
         for name, job in vars(module).items():
             is_own = inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
@@ -27,7 +32,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def statement_names() -> set[str]:
-    return {path.stem for path in _ROOT.rglob("*.sql")}
+    return {path.stem for package in _JOB_PACKAGES for path in (_ROOT / package).rglob("*.sql")}
 
 
 def statement(name: str) -> str:

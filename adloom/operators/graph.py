@@ -15,63 +15,85 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.operators.joins import fits_broadcast, lookup_join
-from adloom.sources.scratch import materialize
+from adloom.sources.scratch import materialize, release
+
+SLICE_ROWS = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected text edges (``a``, ``b``) with one node of its ``component``.
+    """Label each ``node`` of the undirected edges (``a``, ``b``) with one node of its ``component``.
 
     Each step merges nodes into their lowest-ranked neighbours under a fresh pseudo-random ranking. A
     constant share of the nodes vanishes each time, so even a chain takes logarithmically many steps.
     """
     merges = []
     for step in count():
-        merged = materialize(_merge_neighbours(edges, step))
-        root, leader = F.col("root"), F.col("leader")
-        merges.append(merged.where("is_first").select("node", leader.alias("component")))
-        edges = merged.where(root != leader).select(root.alias("a"), leader.alias("b"))
+        merges.append(materialize(_merge_neighbours(edges, step)))
+        edges = merges[-1].where("root <> leader").select(F.col("root").alias("a"), F.col("leader").alias("b"))
         if edges.isEmpty():
             break
         edges = edges.distinct()
 
-    labels = merges.pop()
+    def leaders(merged: DataFrame) -> DataFrame:
+        return merged.where("is_first").select("node", F.col("leader").alias("component"))
+
+    last = merges.pop()
+    labels = leaders(last)
     for earlier in reversed(merges):
         onward = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        joined = lookup_join(earlier, onward, "component")
+        joined = lookup_join(leaders(earlier), onward, "component")
         labels = materialize(joined.select("node", F.coalesce("final", "component").alias("component")))
+        release(last, earlier)
+        last = labels
     return labels
 
 
+def lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and the edges between ``a`` and ``b``, the lowest node that each can reach."""
+    parent = np.arange(nodes)
+    while len(a):
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        apart = parent[a] != parent[b]
+        a, b = parent[a[apart]], parent[b[apart]]
+    return parent
+
+
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's rows in runs of about ``SLICE_ROWS``, so that its memory does not depend on its input."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= SLICE_ROWS:
+            yield pd.concat(held, ignore_index=True)
+            held, rows = [], 0
+    if rows:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _merge_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's ``root`` in every task that saw it, and its ``leader``, the lowest of those roots."""
+    """Each node's ``root`` in every slice that saw it, and its ``leader``, the lowest of those roots."""
 
     def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        ends = np.concatenate([part["a"], part["b"]])
-        by_rank = np.argsort(np.concatenate([part["rank_a"], part["rank_b"]]))
-        # Nodes are numbered by rank, so the lowest number in a tree is its root.
-        numbers = np.empty(len(ends), dtype=np.int64)
-        numbers[by_rank], nodes = pd.factorize(ends[by_rank])
-        a, b = np.split(numbers, 2)
-        parent = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(parent, grandparent := parent[parent]):
-                parent = grandparent
-            apart = parent[a] != parent[b]
-            a, b = parent[a[apart]], parent[b[apart]]
-        yield pd.DataFrame({"node": nodes, "root": nodes[parent]})
-
+        for part in _slices(batches):
+            ends = np.concatenate([part["a"], part["b"]])
+            by_rank = np.argsort(np.concatenate([part["rank_a"], part["rank_b"]]))
+            # Nodes are numbered by rank, so the lowest number in a tree is its root.
+            numbers = np.empty(len(ends), dtype=np.int64)
+            numbers[by_rank], nodes = pd.factorize(ends[by_rank])
+            yield pd.DataFrame({"node": nodes, "root": nodes[lowest_reachable(*np.split(numbers, 2), len(nodes))]})
+
+    kind = dict(edges.dtypes)["a"]
     ranked = edges.select("a", "b", *[F.xxhash64(end, F.lit(step)).alias(f"rank_{end}") for end in "ab"])
     roots = (
         ranked.withColumn("owner", F.greatest("rank_a", "rank_b"))
         .hint("rebalance", "owner")
-        .mapInPandas(local_roots, "node string, root string")
+        .sortWithinPartitions("owner")
+        .mapInPandas(local_roots, f"node {kind}, root {kind}")
     )
-    # A node has at most one row per task, so this window is small even for a hub.
+    # A node has at most one row per slice, so this window is small even for a hub.
     lowest_first = Window.partitionBy("node").orderBy(F.xxhash64("root", F.lit(step)), "root")
     return roots.withColumns(
         {"leader": F.first("root").over(lowest_first), "is_first": F.row_number().over(lowest_first) == 1}

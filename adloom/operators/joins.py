@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import named
-from adloom.session import SKEW_SETTINGS, run_together, set_defaults, task_count
+from adloom.session import run_together, task_count
 from adloom.sources.scratch import materialize
-from adloom.sources.tables import reads_at_most
+from adloom.sources.tables import is_plain_scan, reads_at_most
 
 TILE_ROWS = 1_000
 # The number of keys that get tiles, and so the size of their broadcast. Smaller keys join untiled.
@@ -42,15 +42,14 @@ def lookup_join(
 
     A lookup of checked size is broadcast. A larger one is shuffled, and adaptive execution spreads
     a hot key, null included, over many tasks. It can do so only if both sides come straight from a
-    shuffle, so the lookup is first made to forget any partitioning by the key.
+    shuffle, so a computed lookup is first made to forget any partitioning by the key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}
     right = lookup.withColumnsRenamed(aliases)
     if fits_broadcast(lookup):
         right = F.broadcast(right)
-    else:
-        set_defaults(facts.sparkSession, SKEW_SETTINGS)
+    elif not is_plain_scan(lookup):
         right = right.hint("rebalance")
     pairs = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
     condition = [ours.eqNullSafe(theirs) if nulls_match else ours == theirs for ours, theirs in pairs]

@@ -8,11 +8,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.session import is_local, run_together
-from adloom.sources.files import make_temporary_folder
+from adloom.sources.files import make_temporary_folder, remove_temporary_folder
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -43,7 +46,16 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, "step")
     df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the space of ``materialize`` results that nothing will read again; other frames are left alone."""
+    for df in frames:
+        if df in _FOLDERS:
+            remove_temporary_folder(df.sparkSession, _FOLDERS.pop(df))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

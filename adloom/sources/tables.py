@@ -113,6 +113,14 @@ def reads_at_most(df: DataFrame, size: int) -> bool:
     return all(total <= size for total in accumulate(sizes))
 
 
+def is_plain_scan(df: DataFrame) -> bool:
+    """Whether ``df`` only picks rows and columns of one table, and so has no partitioning of its own."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def read_like(df: DataFrame, path: str) -> DataFrame:
     """The Parquet table at ``path``, which has the columns of ``df``; it may be partitioned or empty."""
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(named, df.columns))
