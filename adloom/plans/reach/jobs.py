@@ -16,7 +16,7 @@ from adloom.operators.ordering import order_report, rank_descending
 from adloom.operators.reach import DEFAULT_THRESHOLDS, LINE_ITEM, USER, DateWindow, bucket_name
 from adloom.operators.selection import filter_entities, filter_local_dates, local_date
 from adloom.plans.defaults import REPORTING_ZONE
-from adloom.sources.delimited import write_csv
+from adloom.sources.delimited import write_csv, write_parts
 from adloom.sources.partitions import write_partitions
 from adloom.sources.scratch import materialize, output_folder
 from adloom.sources.tables import Source, load, read_like
@@ -111,14 +111,14 @@ def exact_frequency_table(
 ) -> DataFrame:
     """Count per line item and week the users at each exposure count.
 
-    ``output_dir/exact_frequency.csv`` has a column for every count observed; the result holds the
-    cells that are not zero as two lists.
+    The CSV parts in ``output_dir/exact_frequency`` have a column for every count observed; the result
+    holds the cells that are not zero as two lists.
     """
     week = start_of_week(local_date(zone), first_weekday).alias("week_start")
     users = reach.user_frequency(_shown(spark, source), [*LINE_ITEM, week])
     table = materialize(reach.exact_frequency(users, [*LINE_ITEM, "week_start"]))
     wide = reach.widen_exact_frequency(table.orderBy(*LINE_ITEM, "week_start"))
-    write_csv(wide, f"{output_folder(spark, output_dir)}/exact_frequency.csv")
+    write_parts(wide, f"{output_folder(spark, output_dir)}/exact_frequency")
     return table
 
 

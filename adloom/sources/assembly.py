@@ -6,62 +6,36 @@ compressed in parallel, and all that a single file costs is one streamed copy of
 
 from __future__ import annotations
 
-import logging
 import shutil
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
 
-from adloom.sources.files import concatenate, list_names, to_uri
-
-logger = logging.getLogger(__name__)
-
 
 def assemble_files(subfolders: DataFrame, staging: str, folder: str, name: str, header: bytes) -> None:
     """For each of the ``subfolders``, join its parts under ``staging`` into ``name`` under ``folder``.
 
-    A subfolder is empty text or starts with a slash. Tasks do the copying through PyArrow. On a file
-    system that only Hadoop can reach, the application streams the files itself, one after the other.
+    A subfolder is empty text or starts with a slash. Both roots are URIs for PyArrow, and tasks do the copying.
     """
-    spark = subfolders.sparkSession
-    uris = [to_uri(spark, path).replace("s3a://", "s3://") for path in (staging, folder)]
-
-    def parts_in_order(names: Iterable[str]) -> list[str]:
-        parts = [part for part in names if part.startswith("part-")]
-        return sorted(parts, key=lambda part: (int(part.split("-")[1]), part))
 
     def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (source, source_root), (target, target_root) = map(FileSystem.from_uri, uris)
+        (source, source_root), (target, target_root) = map(FileSystem.from_uri, (staging, folder))
         for batch in batches:
             for subfolder in batch.column(0).to_pylist():
                 listing = source.get_file_info(FileSelector(source_root + subfolder))
+                parts = [entry.base_name for entry in listing if entry.base_name.startswith("part-")]
                 target.create_dir(target_root + subfolder)
                 # The file gets its name only when it is complete, so a retried task does no harm.
                 draft = f"{target_root}{subfolder}/.{uuid.uuid4().hex}.draft"
                 with target.open_output_stream(draft, compression=None) as output:
                     output.write(header)
-                    for part in parts_in_order(entry.base_name for entry in listing):
+                    for part in sorted(parts, key=lambda part: (int(part.split("-")[1]), part)):
                         with source.open_input_stream(f"{source_root}{subfolder}/{part}", compression=None) as content:
                             shutil.copyfileobj(content, output, 8 << 20)
                 target.move(draft, f"{target_root}{subfolder}/{name}")
             yield batch
 
-    if all(map(_pyarrow_reaches, uris)):
-        subfolders.mapInArrow(join_parts, subfolders.schema).write.format("noop").mode("append").save()
-        return
-    for (subfolder,) in subfolders.toLocalIterator():
-        parts = [f"{staging}{subfolder}/{part}" for part in parts_in_order(list_names(spark, staging + subfolder))]
-        concatenate(spark, header, parts, f"{folder}{subfolder}/{name}")
-
-
-def _pyarrow_reaches(uri: str) -> bool:
-    try:
-        file_system, path = FileSystem.from_uri(uri)
-        file_system.get_file_info(path)
-    except (pa.ArrowException, OSError) as error:
-        logger.warning("Assembling files serially, because PyArrow cannot reach %s: %s", uri, error)
-        return False
-    return True
+    subfolders.mapInArrow(join_parts, subfolders.schema).write.format("noop").mode("append").save()

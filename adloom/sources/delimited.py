@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from adloom.functions.columns import named, require_columns
 from adloom.functions.text import is_present
 from adloom.sources.assembly import assemble_files
-from adloom.sources.files import list_names
+from adloom.sources.files import arrow_uri, list_names
 from adloom.sources.partitions import partition_writer
 from adloom.sources.scratch import scratch_folder
 
@@ -40,9 +40,15 @@ def write_csv_folders(df: DataFrame, root: str, by: Sequence[str]) -> None:
     partition_writer(df, by).options(**_WRITE_OPTIONS, header="true").csv(root)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
-    """Read files written by this module back to exactly the values that were written."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS, sep=sep, lineSep="\n").csv(path)
+def write_parts(df: DataFrame, folder: str, by: Sequence[str] = (), sep: str = ",", compression: str = "none") -> None:
+    """Replace a whole folder with delimited parts, each with a header, in a subfolder per value of ``by``."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by)
+    writer.options(**_WRITE_OPTIONS, header="true", sep=sep, compression=compression).csv(folder)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None, sep: str = ",") -> DataFrame:
+    """Read files written by this module back to exactly the values that were written; without a schema, as text."""
+    return spark.read.options(**_READ_OPTIONS, sep=sep, lineSep="\n").csv(path, schema)
 
 
 def write_csv(df: DataFrame, path: str, default_name: str = "report.csv", bom: bool = False) -> str:
@@ -89,6 +95,7 @@ def _write_whole_files(
     spark = df.sparkSession
     compressed = name.endswith(".gz")
     staging = f"{scratch_folder(spark, 'file')}/parts"
+    uris = arrow_uri(spark, staging), arrow_uri(spark, folder)
     if per:
         writer = df.write.partitionBy(per)
         targets = df.select(per).distinct().select(F.concat(F.lit(f"/{per}="), per).alias("subfolder"))
@@ -101,4 +108,4 @@ def _write_whole_files(
     line = io.StringIO()
     csv.writer(line, delimiter=sep, lineterminator="\n").writerow(c for c in df.columns if c != per)
     header = ((_BYTE_ORDER_MARK if bom else "") + line.getvalue()).encode()
-    assemble_files(targets, staging, folder, name, gzip.compress(header, mtime=0) if compressed else header)
+    assemble_files(targets, *uris, name, gzip.compress(header, mtime=0) if compressed else header)

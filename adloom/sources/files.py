@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from contextlib import closing
-
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -42,21 +41,16 @@ def numbered_folders(spark: SparkSession, folder: str, key: str) -> dict[int, st
     return found
 
 
-def to_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme spelled out, so that it means the same on every executor."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The path as PyArrow opens it on any executor. A store that PyArrow cannot reach is an error."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
-
-
-def concatenate(spark: SparkSession, header: bytes, parts: Iterable[str], target: str) -> None:
-    """Write a file that holds the header and then the bytes of each part, replacing an earlier one."""
-    file_system, location = _resolve(spark, target)
-    with closing(file_system.create(location, True)) as output:
-        output.write(header)
-        for part in parts:
-            file_system, location = _resolve(spark, part)
-            with closing(file_system.open(location)) as content:
-                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(content, output, 1 << 20)
+    uri = file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://")
+    try:
+        store, inner_path = FileSystem.from_uri(uri)
+        store.get_file_info(inner_path)
+    except (pa.ArrowException, OSError) as error:
+        raise OSError(f"tasks write whole files through PyArrow, which cannot reach {uri}") from error
+    return uri
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from weakref import WeakKeyDictionary
 
@@ -16,6 +19,7 @@ from adloom.session import is_local, run_together
 from adloom.sources.files import make_temporary_folder, remove_temporary_folder
 
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[set[DataFrame]] = ContextVar("scope")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -48,6 +52,7 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.mode("append").parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     _FOLDERS[stored] = path
+    _SCOPE.get(set()).add(stored)
     return stored
 
 
@@ -58,6 +63,28 @@ def release(*frames: DataFrame) -> None:
             remove_temporary_folder(df.sparkSession, _FOLDERS.pop(df))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``release`` all that is materialized within a block when it ends.
+
+    The block is given a function that works like ``materialize`` for results which must outlive it.
+    """
+    outer, steps = _SCOPE.get(set()), set()
+
+    def keep(df: DataFrame) -> DataFrame:
+        stored = materialize(df)
+        steps.remove(stored)
+        outer.add(stored)
+        return stored
+
+    token = _SCOPE.set(steps)
+    try:
+        yield keep
+    finally:
+        _SCOPE.reset(token)
+        release(*steps)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent results side by side."""
     return run_together(frames[0].sparkSession, *[partial(materialize, df) for df in frames])

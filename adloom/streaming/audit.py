@@ -18,22 +18,21 @@ from adloom.operators.reconciliation import (
     traffic_disagrees,
     traffic_totals,
 )
+from adloom.sources.dated import DAY, DatedTable
 from adloom.sources.loads import IS_LIVE, UpsertTable
 from adloom.sources.schemas import typed
-from adloom.streaming.runner import StreamJob
+from adloom.sources.scratch import materialize, scratch_scope
+from adloom.streaming.runner import StreamJob, first_sightings
 
-_FLAG_TOTALS = {
+_HOUR = ("advertiser_id", "hour_start")
+_SUMS = {
     "impressions": "has_won",
     "clicks": "has_click",
     "conversions": "has_conv",
     "lt_conversions": "has_ltconv",
+    "cost_micros": "cost",
 }
-HOURLY_TOTALS = {
-    "advertiser_id": "bigint",
-    "hour_start": "timestamp_ntz",
-    **typed("bigint", "event_count", *_FLAG_TOTALS),
-    "cost": "double",
-}
+HOURLY_TOTALS = {"advertiser_id": "bigint", "hour_start": "timestamp_ntz", **typed("bigint", "event_count", *_SUMS)}
 ALERTS = {
     "audit_date": "date",
     "advertiser_id": "bigint",
@@ -41,42 +40,42 @@ ALERTS = {
 }
 
 
-@dataclass(frozen=True)
 class HourlyTotals(StreamJob):
     """Totals per account and UTC hour, in which a redelivered row counts once.
 
-    The state remembers a 16-byte digest per event, spread evenly whatever the account, and each batch
-    upserts only the hours that it changed. If files land in order of arrival and rows are redelivered
-    only ``redelivered_within`` some time, such as "14 days", digests are forgotten after that long.
+    A 16-byte digest of each event is kept under its date. A batch reads the digests and totals of its own
+    dates alone, and upserts only the hours that it changed.
     """
 
-    redelivered_within: str | None = None
+    @property
+    def digests(self) -> DatedTable:
+        return DatedTable(self.spark, f"{self.output_dir}/digests", {"digest": "struct<high:bigint,low:bigint>"})
 
     @property
-    def table(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.output_dir}/totals", HOURLY_TOTALS, ("advertiser_id", "hour_start"))
+    def table(self) -> DatedTable:
+        return DatedTable(self.spark, f"{self.output_dir}/totals", HOURLY_TOTALS, _HOUR)
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        hour = start_of_hour("request_time").alias("hour_start")
-        hours = self._first_deliveries(log).groupBy("advertiser_id", hour)
-        totals = hours.agg(
-            F.count("*").alias("event_count"),
-            *[total(flag).alias(name) for name, flag in _FLAG_TOTALS.items()],
-            from_micros(F.sum("cost")).alias("cost"),
+        events = log.select(
+            row_fingerprint(log, ignore=["received"]).alias("digest"),
+            F.to_date("request_time").alias(DAY),
+            "advertiser_id",
+            start_of_hour("request_time").alias("hour_start"),
+            F.lit(1).alias("event_count"),
+            *[F.col(column).alias(name) for name, column in _SUMS.items()],
         )
-        return totals.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        return events.writeStream.foreachBatch(self._add)
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _first_deliveries(self, log: DataFrame) -> DataFrame:
-        digest = row_fingerprint(log, ignore=["received"]).alias("digest")
-        events = log.select(digest, "advertiser_id", "request_time", "received", *_FLAG_TOTALS.values(), "cost")
-        if self.redelivered_within is None:
-            return events.dropDuplicates(["digest"])
-        # The watermark follows arrival rather than event time, so an event may still be of any age.
-        arrivals = events.withColumn("received", F.col("received").cast("timestamp_ltz"))
-        return arrivals.withWatermark("received", self.redelivered_within).dropDuplicatesWithinWatermark(["digest"])
+        return self.table.read().withColumn("cost", from_micros("cost_micros")).drop("cost_micros", DAY)
+
+    def _add(self, events: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            new, days = first_sightings(events, "digest", self.digests, batch)
+            hours = self.table.read(days, before=batch).unionByName(new, allowMissingColumns=True).groupBy(*_HOUR, DAY)
+            sums = [total(name).alias(name) for name in ("event_count", *_SUMS)]
+            changed = hours.agg(*sums, F.count("digest").alias("added")).where("added > 0")
+            self.table.write(materialize(changed), days, batch)
 
 
 @dataclass(frozen=True)

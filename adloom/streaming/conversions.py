@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.functions.times import elapsed_seconds, timestamp_literal
+from adloom.functions.times import elapsed_seconds, start_of_week
 from adloom.operators.events import DEDUPE_GROUP, USER, conversion_slots, stage_events
 from adloom.operators.joins import restrict_to_keys
 from adloom.operators.journeys import LOOKBACK_DAYS, join_lookback_touches
+from adloom.sources.dated import DAY, DatedTable
 from adloom.sources.loads import IS_LIVE, AppendTable, UpsertTable
 from adloom.sources.log_store import union_tagged
 from adloom.sources.schemas import typed
-from adloom.streaming.runner import StreamJob
+from adloom.sources.scratch import materialize, scratch_scope
+from adloom.streaming.runner import StreamJob, first_sightings
 
 SURVIVORS = {
     **typed("string", "event_id", *DEDUPE_GROUP, "campaign_id"),
@@ -61,15 +62,15 @@ class ClickMatches(StreamJob):
     """Every pair of a conversion and a click of the same user within the lookback before it.
 
     A pair is written in the batch that brings its second half. Spark's own stream-to-stream join would
-    keep all of a robot's events in one state partition, so past events are kept in a table instead
-    and each batch is joined to it in tiles.
+    keep all of a robot's events in one state partition, so past events are kept in a table by week
+    instead. Each batch is joined, in tiles, to its own users' events in the weeks within its reach.
     """
 
     lookback_days: int = LOOKBACK_DAYS
 
     @property
-    def seen(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.output_dir}/events", SEEN_EVENTS)
+    def seen(self) -> DatedTable:
+        return DatedTable(self.spark, f"{self.output_dir}/events", SEEN_EVENTS)
 
     @property
     def table(self) -> AppendTable:
@@ -77,33 +78,30 @@ class ClickMatches(StreamJob):
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         relevant = stage_events(events).where(F.col(USER).isNotNull() & (F.col("has_click") | F.col("has_conversion")))
-        return relevant.select(*SEEN_EVENTS).dropDuplicates(["event_id"]).writeStream.foreachBatch(self._match)
+        week = start_of_week(F.to_date("event_at")).alias(DAY)
+        return relevant.select(*SEEN_EVENTS, week).writeStream.foreachBatch(self._match)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*MATCHES)
 
     def _match(self, events: DataFrame, batch: int) -> None:
-        self.seen.append(events, batch)
-        new = self.seen.read([batch])
-        old = self._within_reach(self.seen.read(self.seen.loads(before=batch)), new)
+        with scratch_scope():
+            new, weeks = first_sightings(events, "event_id", self.seen, batch)
+            reach = self.lookback_days + 7
+            near = [week for week in self.seen.days() if any(abs((week - own).days) < reach for own in weeks)]
+            old = materialize(restrict_to_keys(self.seen.read(near, before=batch), new.select(USER)))
+            self.table.append(self._completed_pairs(old, new), batch)
+
+    def _completed_pairs(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """New conversions meet all clicks, and old conversions only the new clicks."""
 
         def side(kind: str, partners: dict[str, DataFrame]) -> DataFrame:
             return union_tagged(partners, "completed_by").where(f"has_{kind}").select(
                 "completed_by", USER, F.col("event_id").alias(f"{kind}_id"), "event_at"
             )
 
-        # New conversions meet all clicks, and old conversions only the new clicks.
         conversions = side("conversion", {"conversion": new, "click": old})
         clicks = side("click", {"conversion": old.union(new), "click": new})
         conversions = conversions.withColumnRenamed("event_at", "conversion_at")
         pairs = join_lookback_touches(conversions, clicks, self.lookback_days).withColumnRenamed("event_at", "click_at")
-        self.table.append(pairs.withColumn("seconds_to_convert", elapsed_seconds("click_at", "conversion_at")), batch)
-
-    def _within_reach(self, history: DataFrame, new: DataFrame) -> DataFrame:
-        """The past events of the batch's users that are near enough in time; other files are skipped."""
-        first, last = new.agg(F.min("event_at"), F.max("event_at")).first()
-        if first is None:
-            return history.limit(0)
-        reach = timedelta(days=self.lookback_days)
-        near = F.col("event_at").between(timestamp_literal(first - reach), timestamp_literal(last + reach))
-        return restrict_to_keys(history.where(near), new.select(USER))
+        return pairs.withColumn("seconds_to_convert", elapsed_seconds("click_at", "conversion_at"))

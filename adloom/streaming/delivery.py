@@ -15,16 +15,17 @@ from adloom.operators.identity import (
     DEVICE_COLUMNS,
     assign_devices,
     attach_partner_id,
+    distinct_keys,
     fill_rates,
     resolve_identity,
 )
-from adloom.operators.joins import lookup_join, measured
+from adloom.operators.joins import lookup_join, measured, restrict_to_keys
 from adloom.operators.layout import localize_time, micros_to_currency
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy_policy
 from adloom.operators.selection import filter_activity
 from adloom.sources.loads import AppendTable
 from adloom.sources.schemas import AD_LOG, ddl, typed
-from adloom.sources.scratch import materialize
+from adloom.sources.scratch import materialize, scratch_scope
 from adloom.streaming.runner import StreamJob
 
 logger = logging.getLogger(__name__)
@@ -74,7 +75,9 @@ class MaskedDelivery(StreamJob):
         local = localize_time(masked, F.col("zone_id")).withColumn("local_date", F.to_date("request_time"))
         campaigns = measured(of_kind(self.entities, "campaign", campaign_id="entity_id", campaign_name="name"))
         rows = micros_to_currency(lookup_join(local, campaigns, "campaign_id").select(*MASKED_ROWS))
-        return rows.writeStream.format("parquet").partitionBy("local_date").option("path", self.folder)
+        # Ranges give a quiet date one file and spread a busy one over several tasks.
+        by_date = rows.repartitionByRange("local_date", "auction_id")
+        return by_date.writeStream.format("parquet").partitionBy("local_date").option("path", self.folder)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(ddl(MASKED_ROWS)).parquet(self.folder).select(*MASKED_ROWS)
@@ -105,7 +108,10 @@ class StitchedEvents(StreamJob):
         devices = materialize(attach_partner_id(people, self.crosswalk, self.seed))
 
         def stitch(events: DataFrame, batch: int) -> None:
-            self.table.append(resolve_identity(events, devices), batch)
+            with scratch_scope():
+                # Cutting a large device table down to the batch's own devices saves shuffling it.
+                named = measured(restrict_to_keys(devices, materialize(distinct_keys(events))))
+                self.table.append(resolve_identity(events, named), batch)
             self.batch_reports.append(fill_rates(self.table.read([batch]), ["person_id", "partner_id"]), batch)
             logger.info("Stitched batch %d; its row count and fill rates are in %s", batch, self.batch_reports.path)
 

@@ -2,6 +2,9 @@
 
 Run again with the same ``output_dir``, each resumes from its checkpoint. To keep a stream running,
 call ``start(..., every=...)`` on the job's class instead.
+
+An input that is not a folder of files is first copied, unmasked, to ``OUTPUT_DIR.work``. That folder must
+last as long as the checkpoint, and must not be shared with the recipients of ``output_dir``.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.operators.identity import DEVICE_COLUMNS, newest_snapshot
 from adloom.operators.reconciliation import DEFAULT_THRESHOLD_PCT, TRAFFIC_METRICS
 from adloom.operators.selection import ACTIVITY_FLAGS
-from adloom.sources.scratch import output_folder
+from adloom.sources.scratch import output_folder, scratch_folder
 from adloom.sources.tables import Source, load
 from adloom.streaming.audit import HourlyTotals, OpenAlerts
 from adloom.streaming.conversions import ClickMatches, LiveConversions
@@ -22,17 +25,18 @@ from adloom.streaming.saturation import VIEWER, SaturationDashboard
 BATCHES = 3
 
 
+def _folders(spark: SparkSession, output_dir: str | None) -> tuple[str, str]:
+    """A job's output folder, and apart from it the work folder for any copy of its raw input."""
+    folder = output_folder(spark, output_dir)
+    return folder, f"{folder}.work" if output_dir else scratch_folder(spark, "work")
+
+
 def stream_hourly_totals(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    batches: int = BATCHES,
-    redelivered_within: str | None = None,
+    spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep hourly totals per account current, ignoring redelivered log rows and absorbing late ones."""
-    folder = output_folder(spark, output_dir)
-    job = HourlyTotals(spark, folder, redelivered_within)
-    return job.catch_up(stream_table(spark, source, "ad_log", folder, batches))
+    folder, work = _folders(spark, output_dir)
+    return HourlyTotals(spark, folder).catch_up(stream_table(spark, source, "ad_log", work, batches))
 
 
 def stream_reconciliation(
@@ -43,39 +47,36 @@ def stream_reconciliation(
     threshold_pct: float = DEFAULT_THRESHOLD_PCT,
 ) -> DataFrame:
     """Audit the log against the stats as both arrive, raising alerts and withdrawing those that heal."""
-    folder = output_folder(spark, output_dir)
+    folder, work = _folders(spark, output_dir)
     logged, reported = zip(*TRAFFIC_METRICS.values())
-    log = stream_table(spark, source, "ad_log", folder, batches, ["advertiser_id", "request_time", *logged])
-    stats = stream_table(spark, source, "campaign_stats", folder, batches, ["user_id", "cached_hour", *reported])
+    log = stream_table(spark, source, "ad_log", work, batches, ["advertiser_id", "request_time", *logged])
+    stats = stream_table(spark, source, "campaign_stats", work, batches, ["user_id", "cached_hour", *reported])
     return OpenAlerts(spark, folder, threshold_pct).catch_up(log, stats)
 
 
 def stream_masked_delivery(
     spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Deliver privacy-masked log rows continuously, in each account's local time and exactly once.
-
-    Only ``output_dir/delivery`` is for clients; the folders beside it may hold unmasked input.
-    """
-    folder = output_folder(spark, output_dir)
+    """Deliver privacy-masked log rows continuously, in each account's local time and exactly once."""
+    folder, work = _folders(spark, output_dir)
     job = MaskedDelivery(spark, folder, load(spark, source, "ad_entities"))
-    return job.catch_up(stream_table(spark, source, "ad_log", folder, batches, job.log_columns()))
+    return job.catch_up(stream_table(spark, source, "ad_log", work, batches, job.log_columns()))
 
 
 def stream_conversion_dedupe(
     spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep a live table of deduplicated conversions, correcting it when an earlier firing arrives late."""
-    folder = output_folder(spark, output_dir)
-    return LiveConversions(spark, folder).catch_up(stream_table(spark, source, "marketing_events", folder, batches))
+    folder, work = _folders(spark, output_dir)
+    return LiveConversions(spark, folder).catch_up(stream_table(spark, source, "marketing_events", work, batches))
 
 
 def stream_audience_saturation(
     spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Feed a dashboard with each line item's exact reach and frequency buckets as impressions arrive."""
-    folder = output_folder(spark, output_dir)
-    log = stream_table(spark, source, "ad_log", folder, batches, [*VIEWER, "has_won", "request_time"])
+    folder, work = _folders(spark, output_dir)
+    log = stream_table(spark, source, "ad_log", work, batches, [*VIEWER, "has_won", "request_time"])
     return SaturationDashboard(spark, folder).catch_up(log)
 
 
@@ -83,16 +84,16 @@ def stream_identity_stitching(
     spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Attach person and partner ids to log events as they arrive, from the newest graph snapshot."""
-    folder = output_folder(spark, output_dir)
+    folder, work = _folders(spark, output_dir)
     snapshot = newest_snapshot(load(spark, source, "identity_graph"))
     job = StitchedEvents(spark, folder, snapshot, load(spark, source, "partner_crosswalk"))
     columns = ["auction_id", "request_time", "advertiser_id", *DEVICE_COLUMNS, *ACTIVITY_FLAGS]
-    return job.catch_up(stream_table(spark, source, "ad_log", folder, batches, columns))
+    return job.catch_up(stream_table(spark, source, "ad_log", work, batches, columns))
 
 
 def stream_click_conversion_match(
     spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Match conversions to the same user's clicks in the 60 days before, whichever of the two arrives first."""
-    folder = output_folder(spark, output_dir)
-    return ClickMatches(spark, folder).catch_up(stream_table(spark, source, "marketing_events", folder, batches))
+    folder, work = _folders(spark, output_dir)
+    return ClickMatches(spark, folder).catch_up(stream_table(spark, source, "marketing_events", work, batches))

@@ -6,14 +6,19 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adloom.functions.columns import require_columns
-from adloom.session import set_defaults, task_count, temporary_defaults
+from adloom.operators.joins import lookup_join
+from adloom.session import task_count, temporary_defaults
+from adloom.sources.dated import DatedTable, days_of
 from adloom.sources.files import exists, is_folder
 from adloom.sources.schemas import SCHEMAS
+from adloom.sources.scratch import materialize
 from adloom.sources.tables import Source, conform, locate
 
 # State lives on disk rather than on the heap, and only its changes are checkpointed.
@@ -24,6 +29,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 MAX_FILES_PER_BATCH = 10_000
+_STARTING = Lock()
 
 
 def stream_table(
@@ -47,11 +53,25 @@ def stream_table(
             rows_per_file = math.ceil(stored.count() / batches)
             stored.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
         stored = spark.read.schema(stored.schema).parquet(folder)
-    files_per_batch = min(max(math.ceil(len(stored.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(max(math.ceil(len(stored._jdf.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
     stream = reader.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch).load(folder)
     return conform(stream.select(*columns), SCHEMAS[name])
 
 
+def first_sightings(rows: DataFrame, key: str, seen: DatedTable, batch: int) -> tuple[DataFrame, list[date]]:
+    """The batch's rows whose ``key`` is new, once each, and the days of the batch. They are added to ``seen``.
+
+    Copies of an event share its ``day``, so only those days are searched. That is exact however late a copy
+    comes, and unlike Spark's deduplicating state it costs nothing for the days that no longer change.
+    """
+    distinct = materialize(rows.dropDuplicates([key]))
+    days = days_of(distinct)
+    repeats = materialize(lookup_join(seen.read(days, before=batch), distinct.select(key), key, "semi").select(key))
+    new = lookup_join(distinct, repeats, key, "anti")
+    seen.write(new, days, batch)
+    return new, days
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A streaming query that keeps its tables and its checkpoint under ``output_dir``.
@@ -77,9 +97,10 @@ class StreamJob(ABC):
         The first start fixes the number of state partitions for good. It is the session's number of
         shuffle partitions if that was chosen, and otherwise follows the cores.
         """
-        set_defaults(self.spark, STATE_SETTINGS)
         writer = self.writer(*streams).option("checkpointLocation", f"{self.output_dir}/checkpoint")
-        with temporary_defaults(self.spark, {"spark.sql.shuffle.partitions": str(task_count(self.spark))}):
+        # The query works in a copy of the session that is made as it starts.
+        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with _STARTING, temporary_defaults(self.spark, defaults):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

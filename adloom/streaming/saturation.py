@@ -10,37 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.functions.numbers import or_zero
 from adloom.operators.joins import restrict_to_keys
 from adloom.operators.reach import LINE_ITEM, USER, bucket_name, impressions, net_crossings
 from adloom.sources.loads import UpsertTable
 from adloom.sources.schemas import typed
+from adloom.sources.scratch import materialize, release
 from adloom.streaming.runner import StreamJob
 
 VIEWER = (*LINE_ITEM, USER)
-# A user's impressions so far, and what the batch that last saw them added.
-VIEWER_TOTALS = {
-    **typed("bigint", *LINE_ITEM),
-    USER: "string",
-    **typed("bigint", "imps", "added_imps"),
-    "added_at": "timestamp_ntz",
-}
 
 
 @dataclass(frozen=True)
 class SaturationDashboard(StreamJob):
     """Reach, impressions and heavily exposed users per line item.
 
-    A batch raises the totals of its own users. The dashboard then moves by the thresholds that those
-    users crossed, so no audience is ever counted again or held in one place.
+    A batch raises the totals of its own users in Spark's state. The dashboard then moves by the thresholds
+    that those users crossed, so no audience is ever read again or held in one place.
     """
 
     thresholds: Sequence[int] = (5, 10, 20, 50)
 
-    @property
-    def viewers(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.output_dir}/viewers", VIEWER_TOTALS, VIEWER)
-
     @property
     def table(self) -> UpsertTable:
         schema = {
@@ -52,31 +41,27 @@ class SaturationDashboard(StreamJob):
         return UpsertTable(self.spark, f"{self.output_dir}/dashboard", schema, LINE_ITEM)
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        def update(shown: DataFrame, batch: int) -> None:
-            self._count_viewers(shown, batch)
-            self._move_dashboard(self.viewers.upserted_by(batch), batch)
-
-        return impressions(log).select(*VIEWER, "has_won", "request_time").writeStream.foreachBatch(update)
+        shown = impressions(log).select(*VIEWER, "has_won", "request_time")
+        # The state gives only a user's new total. With the batch's own rows beside it, the old one follows.
+        totals = shown.groupBy(*VIEWER).agg(F.sum("has_won").alias("imps"))
+        both = totals.unionByName(shown, allowMissingColumns=True)
+        return both.writeStream.outputMode("update").foreachBatch(self._move_dashboard)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _count_viewers(self, shown: DataFrame, batch: int) -> None:
-        added = shown.groupBy(*VIEWER).agg(
-            F.sum("has_won").alias("added_imps"), F.max("request_time").alias("added_at")
+    def _move_dashboard(self, rows: DataFrame, batch: int) -> None:
+        viewers = rows.groupBy(*VIEWER).agg(
+            F.max("imps").alias("imps"), F.sum("has_won").alias("added_imps"), F.max("request_time").alias("added_at")
         )
-        known = self.viewers.read(before=batch, narrow=partial(restrict_to_keys, keys=shown.select(*VIEWER)))
-        totals = added.join(known.select(*VIEWER, "imps"), list(VIEWER), "left")
-        self.viewers.upsert(totals.withColumn("imps", or_zero("imps") + F.col("added_imps")), batch)
-
-    def _move_dashboard(self, viewers: DataFrame, batch: int) -> None:
         after, before = F.col("imps"), F.col("imps") - F.col("added_imps")
         buckets = {bucket_name(k): net_crossings(before, after, k) for k in self.thresholds}
         counts = {"reach": net_crossings(before, after, 1), "impressions": F.sum("added_imps"), **buckets}
         moves = viewers.groupBy(*LINE_ITEM).agg(
             *[count.alias(name) for name, count in counts.items()], F.max("added_at").alias("last_impression_at")
         )
-        previous = self.table.read(before=batch, narrow=partial(restrict_to_keys, keys=viewers.select(*LINE_ITEM)))
+        moves = materialize(moves)
+        previous = self.table.read(before=batch, narrow=partial(restrict_to_keys, keys=moves.select(*LINE_ITEM)))
         line_items = previous.unionByName(moves, allowMissingColumns=True).groupBy(*LINE_ITEM)
         current = line_items.agg(
             *[F.sum(name).alias(name) for name in counts],
@@ -84,3 +69,4 @@ class SaturationDashboard(StreamJob):
             F.max("last_impression_at").alias("last_impression_at"),
         )
         self.table.upsert(current, batch)
+        release(moves)
