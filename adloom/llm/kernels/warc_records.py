@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
@@ -11,6 +10,7 @@ import zstandard
 # The skippable frame that holds an archive's dictionary, by "Zstandard Compression for WARC Files 1.0".
 DICTIONARY_MAGIC = (0x184D2A5D).to_bytes(4, "little")
 _BLANK_LINE = b"\r\n\r\n"
+_READ_BYTES = 16 << 10
 
 
 def dictionary_frame(dictionary: bytes) -> bytes:
@@ -34,25 +34,39 @@ def parse_fields(head: bytes) -> dict[str, str]:
 
 def read_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
     """The WARC fields, HTTP fields and payload of each record in turn. A damaged archive raises an error."""
-    dictionary = None
-    if archive.read(4) == DICTIONARY_MAGIC:
-        stored = archive.read(int.from_bytes(archive.read(4), "little"))
-        is_compressed = stored.startswith(zstandard.FRAME_HEADER)
-        dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(stored) if is_compressed else stored)
-    else:
-        archive.seek(0)
-    frames = zstandard.ZstdDecompressor(dictionary).stream_reader(archive, read_across_frames=True)
-    stream = io.BufferedReader(frames, 1 << 16)
-    while line := stream.readline():
-        head = [line]
-        while (line := stream.readline()) not in (b"\r\n", b""):
-            head.append(line)
-        fields = parse_fields(b"".join(head))
-        block = stream.read(int(fields.get("content-length", 0)))
-        if not head[0].startswith(b"WARC/") or stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
+    record = b""
+    for frame in _frames(archive):
+        record += frame
+        head, _, rest = record.partition(_BLANK_LINE)
+        fields = parse_fields(head)
+        length = int(fields.get("content-length", 0))
+        # Other writers may spread a record over several frames.
+        if len(rest) < length + len(_BLANK_LINE):
+            continue
+        if not head.startswith(b"WARC/") or rest[length:] != _BLANK_LINE:
             raise ValueError(f"damaged WARC record {fields.get('warc-record-id', '')}")
+        http, payload, record = b"", rest[:length], b""
         if fields.get("content-type", "").startswith("application/http"):
-            http, _, payload = block.partition(_BLANK_LINE)
-            yield fields, parse_fields(http), payload
-        else:
-            yield fields, {}, block
+            http, _, payload = payload.partition(_BLANK_LINE)
+        yield fields, parse_fields(http), payload
+    if record:
+        raise ValueError("the archive ends inside a record")
+
+
+def _frames(archive: BinaryIO) -> Iterator[bytes]:
+    """The content of each frame after the dictionary."""
+    dictionary, unread = None, archive.read(4)
+    if unread == DICTIONARY_MAGIC:
+        stored, unread = archive.read(int.from_bytes(archive.read(4), "little")), b""
+        is_compressed = stored.startswith(zstandard.FRAME_HEADER)
+        dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(stored) if is_compressed else stored)
+    decompressor = zstandard.ZstdDecompressor(dictionary)
+    while unread := unread or archive.read(_READ_BYTES):
+        frame = decompressor.decompressobj()
+        parts = [frame.decompress(unread)]
+        while not frame.eof:
+            if not (unread := archive.read(_READ_BYTES)):
+                raise ValueError("the archive ends inside a frame")
+            parts.append(frame.decompress(unread))
+        unread = frame.unused_data
+        yield b"".join(parts)

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from adloom.llm.columns import attach, broadcast_if_few, text_or_empty
 from adloom.llm.kernels.arrays import SLICE_BYTES
 from adloom.llm.kernels.warc_records import dictionary_frame, format_record, read_records
-from adloom.sources.files import list_names, to_uri
+from adloom.sources.files import arrow_uri, list_names
 from adloom.sources.scratch import materialize, release
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -70,7 +70,7 @@ def write_archives(
     spark = pages.sparkSession
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    target, date = to_uri(spark, folder), f"{fetched_at:%Y-%m-%dT%H:%M:%SZ}"
+    target, date = arrow_uri(spark, folder), f"{fetched_at:%Y-%m-%dT%H:%M:%SZ}"
     file_system, path = FileSystem.from_uri(target)
     file_system.create_dir(path)
 
@@ -121,7 +121,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         rows, size = [], 0
         for uri in (uri for batch in batches for uri in batch.column(0).to_pylist()):
             shared, path = FileSystem.from_uri(uri)
-            with shared.open_input_file(path) as archive:
+            with shared.open_input_stream(path, compression=None, buffer_size=SLICE_BYTES) as archive:
                 for fields, http, payload in read_records(archive):
                     rows.append(_row(uri, fields, http, payload))
                     size += len(payload) + 1000
