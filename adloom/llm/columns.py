@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from adloom.llm.kernels.arrays import SLICE_BYTES, even_slices
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Texts are far heavier than the verdicts on them, so this many fixed-width rows are worth a broadcast.
@@ -28,6 +32,21 @@ def lower_ascii(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def sliced_udf(
+    work: Callable[[pa.Array], pa.Array], result: DataType | str, max_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
+    """A column function that applies ``work`` to one slice of a batch at a time, so memory follows the slice."""
+
+    @F.arrow_udf(result)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for part in even_slices(values, max_bytes):
+                yield work(values[part])
+
+    # Spark would evaluate a deterministic function anew for each column and filter that uses its result.
+    return apply.asNondeterministic()
+
+
 def document_identity() -> dict[str, Column]:
     """What tells documents apart even where an id is repeated or null."""
     return {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}

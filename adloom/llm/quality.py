@@ -12,20 +12,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from adloom.llm.kernels.arrays import even_slices, list_array, map_slices, run_sums, struct_array
+from adloom.llm.columns import sliced_udf
+from adloom.llm.kernels.arrays import even_slices, list_array, run_sums
+from adloom.llm.kernels.logistic import fit_logistic, sigmoid
 from adloom.llm.kernels.text_signals import TextSignals
-from adloom.sources.scratch import materialize, release
 
 GOOD, JUNK = 1, -1
 # Votes are counted by pattern, and so many labellers have at most 3 ** 12 patterns.
 MAX_LABELLERS = 12
-TRAINING_ROWS_PER_TASK = 4_000
+TRAINING_ROWS_PER_TASK = 2_000
+# Repeated words are found through hash tables, which at this size stay in the processor's cache.
+_SLICE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class LabelModel:
         """The probability that a document with each row of votes is good."""
         for_good, for_junk = self.on_good / (1 - self.on_junk), (1 - self.on_good) / self.on_junk
         evidence = (votes == GOOD) @ np.log(for_good) + (votes == JUNK) @ np.log(for_junk)
-        return _sigmoid(np.log(self.good_share / (1 - self.good_share)) + evidence)
+        return sigmoid(np.log(self.good_share / (1 - self.good_share)) + evidence)
 
     @classmethod
     def fit(cls, votes: np.ndarray, documents: np.ndarray, steps: int = 200) -> LabelModel:
@@ -101,58 +101,55 @@ class QualityModel:
     intercept: float
 
 
+def fit_label_model(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS) -> tuple[LabelModel, int]:
+    """Fit the label model on the votes of all documents that have words, and count those."""
+    if not 0 < len(labellers) <= MAX_LABELLERS:
+        raise ValueError(f"give from 1 to {MAX_LABELLERS} labellers")
+
+    def vote(texts: pa.Array) -> pa.Array:
+        return list_array(_votes(TextSignals(texts), labellers).ravel(), np.arange(len(texts) + 1) * len(labellers))
+
+    votes = _with_words(docs).select(sliced_udf(vote, "array<tinyint>", _SLICE_BYTES)("text").alias("votes"))
+    patterns = sorted(votes.groupBy("votes").count().collect())
+    documents = np.array([count for _, count in patterns], dtype=np.int64)
+    model = LabelModel.fit(np.array([votes for votes, _ in patterns]).reshape(-1, len(labellers)), documents)
+    return model, int(documents.sum())
+
+
 def fit_quality_model(
     docs: DataFrame,
     labellers: Sequence[Labeller] = LABELLERS,
     training_rows: int = 20_000,
     dimensions: int = 1 << 16,
-    regularization: float = 1e-5,
+    penalty: float = 1e-5,
 ) -> QualityModel:
-    """Fit the label model on the votes of all documents, and the scorer on at most ``training_rows`` whole ones.
+    """Fit the label model on all documents, and the scorer on a random ``training_rows`` whole ones at most.
 
-    Texts without words take no part, and repeated rows count each time. With no words at all, the scorer
-    gives every text the prior share of good documents.
+    Several tasks each fit a share of the sample, and their weights are averaged. Texts without words take no
+    part, and repeated rows count each time. With no words at all, every text gets the prior share of good ones.
     """
-    if not 0 < len(labellers) <= MAX_LABELLERS:
-        raise ValueError(f"give from 1 to {MAX_LABELLERS} labellers")
-
-    def votes_of(signals: TextSignals) -> np.ndarray:
-        measured = signals.measurements()
-        return np.stack([labeller.vote(measured) for labeller in labellers], axis=1).astype(np.int8)
-
-    def vote_slice(texts: pa.Array) -> pa.Array:
-        return list_array(votes_of(TextSignals(texts)).ravel(), np.arange(len(texts) + 1) * len(labellers))
-
-    @F.arrow_udf("array<tinyint>")
-    def vote(texts: pa.Array) -> pa.Array:
-        return map_slices(vote_slice, texts)
-
-    worded = docs.select("doc_id", "text").where(F.col("text").rlike(r"\S"))
-    patterns = sorted(worded.select(vote("text").alias("votes")).groupBy("votes").count().collect())
-    documents = np.array([count for _, count in patterns], dtype=float)
-    labels = LabelModel.fit(np.array([votes for votes, _ in patterns]).reshape(-1, len(labellers)), documents)
-
-    def examples(batches):
-        for texts in (batch["text"][part] for batch in batches for part in even_slices(batch["text"])):
-            signals = TextSignals(texts)
-            features, posterior = _sparse_vectors(*signals.features(dimensions), dimensions), labels.posterior(votes_of(signals))
-            # A soft label is a good and a junk example, each weighted by its probability.
-            for label, weight in ((1.0, posterior), (0.0, 1 - posterior)):
-                yield pa.record_batch({"features": features, "label": np.full(len(texts), label), "weight": weight})
-
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(int(documents.sum()), 1)))
-    # Aiming a little low leaves the limit, which would favour the first files, almost nothing to cut.
-    sample = worded.where(draw < 0.95 * training_rows).select("text")
-    schema = StructType().add("features", VectorUDT()).add("label", "double").add("weight", "double")
-    drawn = materialize(sample.mapInArrow(examples, schema))
-    rows = drawn.count() // 2
-    if not rows:
+    labels, documents = fit_label_model(docs, labellers)
+    tasks = max(1, -(-min(documents, training_rows) // TRAINING_ROWS_PER_TASK))
+
+    def fit(share: pa.Table) -> pa.Table:
+        texts = share.sort_by("draw")["text"][: training_rows // tasks]
+        cells, targets = [], []
+        for part in even_slices(texts, _SLICE_BYTES):
+            signals = TextSignals(texts[part])
+            cells.append(_frequencies(*signals.features(dimensions), part.start, dimensions))
+            targets.append(labels.posterior(_votes(signals, labellers)))
+        weights = fit_logistic(*map(np.concatenate, [*zip(*cells), targets]), dimensions, penalty)
+        return pa.table({"feature": np.arange(len(weights)), "weight": weights, "rows": [len(texts)] * len(weights)})
+
+    drawn = _with_words(docs).select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    sample = drawn.where(F.pmod("draw", F.lit(max(documents, 1))) < training_rows)
+    shares = sample.withColumn("task", F.pmod(F.xxhash64("draw"), F.lit(tasks))).groupBy("task")
+    fitted = shares.applyInArrow(fit, "feature long, weight double, rows long")
+    averaged = fitted.groupBy("feature").agg((F.sum(F.col("weight") * F.col("rows")) / F.sum("rows")).alias("weight"))
+    weights = averaged.toArrow().sort_by("feature")["weight"].to_numpy()
+    if not len(weights):
         return QualityModel(labels, np.zeros(dimensions), np.log(labels.good_share / (1 - labels.good_share)))
-    bounded = drawn.limit(2 * training_rows) if rows > training_rows else drawn
-    trainer = LogisticRegression(weightCol="weight", regParam=regularization, standardization=False, maxIter=40)
-    fitted = trainer.fit(bounded.repartition(-(-min(rows, training_rows) // TRAINING_ROWS_PER_TASK)))
-    release(drawn)
-    return QualityModel(labels, fitted.coefficients.toArray(), fitted.intercept)
+    return QualityModel(labels, weights[:-1], weights[-1])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -163,33 +160,28 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     """
     weights, intercept = model.weights, model.intercept
 
-    def score_slice(texts: pa.Array) -> pa.Array:
+    def score(texts: pa.Array) -> pa.Array:
         features, offsets = TextSignals(texts).features(len(weights))
         words = np.diff(offsets)
         margin = run_sums(weights[features].sum(axis=0), offsets) / np.maximum(words, 1) + intercept
-        return pa.array(np.where(words > 0, _sigmoid(margin), 0.0))
+        return pa.array(np.where(words > 0, sigmoid(margin), 0.0))
+
+    scored = docs.withColumn("quality", sliced_udf(score, "double", _SLICE_BYTES)("text"))
+    return scored.withColumn("keep", F.col("quality") >= threshold)
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return map_slices(score_slice, texts)
 
-    # A deterministic function would be evaluated once more for a filter on its result.
-    return docs.withColumn("quality", score.asNondeterministic()("text")).withColumn("keep", F.col("quality") >= threshold)
+def _with_words(docs: DataFrame) -> DataFrame:
+    return docs.where(F.col("text").rlike(r"\S"))
 
 
-def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margin))
+def _votes(signals: TextSignals, labellers: Sequence[Labeller]) -> np.ndarray:
+    measured = signals.measurements()
+    return np.stack([labeller.vote(measured) for labeller in labellers], axis=1).astype(np.int8)
 
 
-def _sparse_vectors(features: np.ndarray, offsets: np.ndarray, dimensions: int) -> pa.StructArray:
-    """How often each text has each feature per word, in the layout of Spark's sparse vectors."""
+def _frequencies(features: np.ndarray, offsets: np.ndarray, first_row: int, dimensions: int) -> tuple[np.ndarray, ...]:
+    """The rows, columns and values of a sparse matrix of how often per word each text has each feature."""
     words = np.diff(offsets)
     cells, counts = np.unique(features + np.repeat(np.arange(len(words)), words) * dimensions, return_counts=True)
-    texts, indices = np.divmod(cells, dimensions)
-    starts = np.searchsorted(texts, np.arange(len(offsets)))
-    return struct_array(
-        type=np.zeros(len(words), np.int8),
-        size=np.full(len(words), dimensions, np.int32),
-        indices=list_array(indices.astype(np.int32), starts),
-        values=list_array(counts / words[texts], starts),
-    )
+    texts, columns = np.divmod(cells, dimensions)
+    return texts + first_row, columns, counts / words[texts]
