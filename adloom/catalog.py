@@ -38,11 +38,14 @@ def statement_names() -> set[str]:
 def statement(name: str) -> str:
     """The DuckDB statement in ``NAME.sql``, over views named like the input tables.
 
-    It is written for clarity rather than scale, as an independent check on the Spark job. Statements
-    named on its ``-- uses:`` line are included as common table expressions.
+    It is written for clarity rather than scale, as an independent check on the Spark job.
     """
     (path,) = _ROOT.rglob(f"{name}.sql")
-    text = path.read_text(encoding="utf-8")
+    return with_used_statements(path.read_text(encoding="utf-8"))
+
+
+def with_used_statements(text: str) -> str:
+    """A statement that includes those named on its ``-- uses:`` line as common table expressions."""
     uses = [used for line in text.splitlines() if line.startswith(_USES) for used in line.removeprefix(_USES).split()]
     if not uses:
         return text

@@ -12,14 +12,16 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.columns import any_of, named
+from adloom.functions.columns import named
 from adloom.functions.numbers import or_zero, total
+from adloom.operators.entities import of_kind
 from adloom.operators.profiling import (
     MAX_ROW_COUNT_DROP,
     PASS,
     REVENUE_TOLERANCE,
     daily_row_counts,
     find_orphans,
+    invalid_values,
     is_missing,
     mismatching_amounts,
     profile_missing_values,
@@ -137,22 +139,27 @@ class UniqueKey(Check):
 
 
 @dataclass(frozen=True)
-class ValidValues(Check):
-    """Every value is exactly one of ``values``. The detail shows the first ``examples`` of the others."""
+class ValidValues(RowCheck):
+    """Every value is exactly one of ``values`` or, given an ``entity_kind``, the code of such an entity.
+
+    Its failures are all the other values, each with its number of rows.
+    """
 
     name = "valid_values"
+    detail = "Distinct invalid values: %d; rows without a value: %d."
     values: tuple[str, ...]
-    examples: int = 20
+    entity_kind: str | None = None
 
-    def run(self, tables: Tables, as_of: date) -> DataFrame:
-        value = named(self.column)
-        invalid = tables[self.table].where(~any_of([value.isin(*self.values)]))
-        shown = invalid.select(value.cast("string").alias("value")).dropna().distinct()
-        stacked = invalid.agg(F.count("*").alias("rows")).unionByName(
-            shown.orderBy("value").limit(self.examples), allowMissingColumns=True
-        )
-        examples = F.to_json(F.sort_array(F.collect_list("value")))
-        return stacked.agg(_finding(total("rows"), "Invalid values include: %s.", examples))
+    def needs(self) -> list[tuple[str, str]]:
+        return super().needs() + [("ad_entities", name) for name in ("kind", "code") if self.entity_kind]
+
+    def failing_rows(self, tables: Tables) -> DataFrame:
+        codes = of_kind(tables["ad_entities"], self.entity_kind, code="code") if self.entity_kind else None
+        return invalid_values(tables[self.table], self.column, self.values, codes)
+
+    def count(self, failing_rows: DataFrame) -> DataFrame:
+        nulls = total(F.when(F.col("invalid_value").isNull(), F.col("row_count")))
+        return failing_rows.agg(_finding(total("row_count"), self.detail, F.count("invalid_value"), nulls))
 
 
 @dataclass(frozen=True)

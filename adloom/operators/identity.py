@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.functions.numbers import total
 from adloom.functions.text import is_present
 from adloom.operators.graph import connected_components, nearest_sources
 from adloom.operators.joins import lookup_join, restrict_to_keys
@@ -99,6 +100,14 @@ def resolve_identity(log: DataFrame, devices: DataFrame, columns: Sequence[str]
     return log.withColumns(added).drop(*matches.values())
 
 
+def resolve_combinations(
+    combinations: DataFrame, snapshot: DataFrame, crosswalk: DataFrame, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Both hops for those distinct combinations of device ids that lead to a person."""
+    devices = attach_partner_id(assign_devices(snapshot, combinations, seed), crosswalk, seed)
+    return resolve_identity(combinations, devices).where(F.col("person_id").isNotNull())
+
+
 def stitch_rows(
     rows: DataFrame, log: DataFrame, snapshot: DataFrame, crosswalk: DataFrame, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -107,22 +116,21 @@ def stitch_rows(
     The hops are made for the log's distinct combinations of device ids, which are far fewer and narrower
     than its rows, and with only that part of the graph which they name.
     """
-    combinations = log.select(*DEVICE_COLUMNS).distinct()
-    devices = attach_partner_id(assign_devices(snapshot, combinations, seed), crosswalk, seed)
-    resolved = materialize(resolve_identity(combinations, devices).where(F.col("person_id").isNotNull()))
+    resolved = materialize(resolve_combinations(log.select(*DEVICE_COLUMNS).distinct(), snapshot, crosswalk, seed))
     return lookup_join(rows, resolved, DEVICE_COLUMNS, nulls_match=True)
 
 
-def fill_rates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, how many rows have a value and how many lack one, from a single pass."""
-    rows = F.count("*")
+def fill_rates(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Per column, how many rows have a value and how many lack one. A row may stand for ``weight`` rows."""
+    each = F.col(weight) if weight else F.lit(1)
+    rows, filled = total(each), {name: total(F.when(F.col(name).isNotNull(), each)) for name in columns}
     figures = [
         F.struct(
             F.lit(name).alias("column_name"),
             rows.alias("total_rows"),
-            F.count(name).alias("filled_rows"),
-            (rows - F.count(name)).alias("unfilled_rows"),
-            F.try_divide(F.count(name), rows).alias("fill_rate"),
+            filled[name].alias("filled_rows"),
+            (rows - filled[name]).alias("unfilled_rows"),
+            F.try_divide(filled[name], rows).alias("fill_rate"),
         )
         for name in columns
     ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from adloom.functions.columns import named
 from adloom.functions.numbers import amount_or_zero, from_micros, or_zero, plain_decimal
 from adloom.functions.times import UTC, start_of_day, start_of_hour, to_local
+from adloom.operators.custom_columns import with_custom_columns
 from adloom.operators.enrichment import enrich_log, finest_level, level_keys
+from adloom.operators.log_catalog import DEFAULT_CATALOG, LogCatalog
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy_policy
 
 logger = logging.getLogger(__name__)
@@ -33,59 +35,26 @@ CURRENCY_COLUMNS = (
     "en_pl_margin",
 )
 
-# The log's naming rule: a metric starts with one of these words, or holds one of the measure words.
-_METRIC_FAMILIES = {"en", "has", "projected", "stats"}
-_MEASURE_WORDS = set(
-    "cost deduped diff floor margin multiplier pacing price rate reduction revenue score viewability weight".split()
-)
-# Names that do not follow the rule.
-_METRIC_ENDINGS = ("unique_imp", "time_on_site", "view_50v_2s", "view_m")
-_DIMENSION_ENDINGS = ("_tracker", "_session", "company_revenue")
-
-
-def is_metric(name: str) -> bool:
-    """Whether a log column is a number to be summed, rather than a dimension to group by."""
-    words = name.split("_")
-    measures = words[0] in _METRIC_FAMILIES or not _MEASURE_WORDS.isdisjoint(words)
-    return (measures or name.endswith(_METRIC_ENDINGS)) and not name.endswith(_DIMENSION_ENDINGS)
-
 
 @dataclass(frozen=True)
 class Layout:
     """The columns of a log export.
 
-    ``columns`` are log columns, ``request_date`` or ``request_hour``; ids and codes among them bring
-    their ``names`` along. ``custom_columns`` are SQL expressions over the masked log. ``omit`` removes
-    columns that were needed only to look a name up, and metrics in ``verbatim`` stay as logged.
-    ``renames`` come last. ``hourly`` cuts the event time to the hour, and ``coordinates`` trades all
-    ids of a person for the device's position.
+    ``columns`` are looked up in the ``catalog``, and others are dropped; ids and codes among them bring
+    their ``names`` along. ``custom_columns`` are SQL expressions over the catalog's masked columns.
+    ``omit`` removes columns that were needed only to look a name up, and ``renames`` come last.
+    ``hourly`` cuts the event time to the hour, and ``coordinates`` trades all ids of a person for the
+    device's position.
     """
 
     columns: Sequence[str]
     custom_columns: Mapping[str, str] = field(default_factory=dict)
     omit: Sequence[str] = ()
-    verbatim: Sequence[str] = ()
     renames: Mapping[str, str] = field(default_factory=dict)
     names: bool = True
     hourly: bool = False
     coordinates: bool = False
-    is_metric: Callable[[str], bool] = is_metric
-
-
-def catalog_columns(
-    log: DataFrame, requested: Iterable[str], is_metric: Callable[[str], bool] = is_metric
-) -> list[str]:
-    """The requested names that the log has: dimensions first, then metrics, each in request order."""
-    available = set(log.columns)
-    return sorted((name for name in dict.fromkeys(requested) if name in available), key=is_metric)
-
-
-def with_custom_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Append columns given as SQL. Subqueries are refused, since one could read the unmasked log."""
-    result = df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
-    if expressions and not result._jdf.queryExecution().analyzed().subqueries().isEmpty():
-        raise ValueError("a custom column may use only the columns of its own row")
-    return result
+    catalog: LogCatalog = DEFAULT_CATALOG
 
 
 def rename_columns(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
@@ -142,16 +111,17 @@ def shape_log(
     Without ``entities`` no names are added. Columns in ``carry`` pass through for the caller's use.
     """
     rows = apply_privacy_policy(log, policy, layout.coordinates, hourly_in=zone if layout.hourly else None)
+    visible = layout.catalog.resolve(rows, rows.columns)
     # Custom columns get their real names last, so that none can shadow a column that is still needed.
     custom = {f"_custom_{position}": name for position, name in enumerate(layout.custom_columns)}
-    rows = with_custom_columns(rows, dict(zip(custom, layout.custom_columns.values())))
+    rows = with_custom_columns(rows, dict(zip(custom, layout.custom_columns.values())), visible)
     rows = derive_time_buckets(rows if layout.hourly else localize_time(rows, zone))
 
-    columns = catalog_columns(rows, layout.columns, layout.is_metric)
+    columns = layout.catalog.resolve(rows, layout.columns)
     level = finest_level(columns)
     helpers = [key for key in level_keys(level) if key not in columns] if level else []
     rows = rows.select(*map(named, [*columns, *custom, *helpers, *carry]))
-    metrics = [name for name in columns if layout.is_metric(name) and name not in layout.verbatim]
+    metrics = [name for name in columns if name in layout.catalog.metrics]
     rows = micros_to_currency(coerce_metrics(rows, metrics), [name for name in metrics if name in CURRENCY_COLUMNS])
     if layout.names and entities is not None:
         rows = enrich_log(rows, entities, level)

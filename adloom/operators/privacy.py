@@ -81,6 +81,10 @@ class PrivacyPolicy:
         """The log columns that the rules look at, which a pull must read even if it does not deliver them."""
         return [*_RESTRICTION_INPUTS, "region", "ip_address_sha256", *self.conversion_flags]
 
+    def masks(self, name: str) -> bool:
+        """Whether a column is shared with some of its values blanked, hashed or shortened."""
+        return name.lower() in map(str.lower, ("ip_address", *self.identifiers, *self.postal_codes))
+
     def reasons(self) -> dict[str, Column]:
         """The reasons for restricting a row, each true or false and never null."""
         return {

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.columns import named, row_fingerprint
+from adloom.functions.columns import any_of, named, row_fingerprint
 from adloom.functions.numbers import amount_or_zero, or_zero
 from adloom.functions.text import is_blank
 from adloom.operators.joins import lookup_join, measured, repeat_rows, tiled_join
@@ -96,6 +96,17 @@ def count_orphans(child: DataFrame, orphans: DataFrame, columns: Sequence[str])
     )
 
 
+def invalid_values(df: DataFrame, column: str, values: Sequence[str], known: DataFrame | None = None) -> DataFrame:
+    """Every ``invalid_value`` of a column, null included, with its ``row_count``.
+
+    Valid are the listed ``values`` and those in the only column of ``known``.
+    """
+    value = named(column)
+    unlisted = df.where(~any_of([value.isin(*values)])).groupBy(value.cast("string").alias("invalid_value"))
+    counts = unlisted.agg(F.count("*").alias("row_count"))
+    return counts if known is None else counts.join(known.toDF("invalid_value").distinct(), "invalid_value", "anti")
+
+
 def daily_row_counts(df: DataFrame, time: str) -> DataFrame:
     """The ``row_count`` per ``snapshot_date``; rows without a time are left out."""
     days = df.where(F.col(time).isNotNull()).groupBy(F.to_date(time).alias("snapshot_date"))

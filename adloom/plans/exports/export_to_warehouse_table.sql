@@ -23,5 +23,7 @@ SELECT auction_id, advertiser_id, strftime(request_time, '%Y-%m-%d %H:%M:%S') AS
            AS stats_imp_time,
        if(count(click_at) OVER () * 10 > count(*) OVER () * 7, strftime(click_at, '%Y-%m-%d %H:%M:%S'), click::VARCHAR)
            AS stats_click_time,
-       total_time_on_site, coalesce(cost, 0) / 1e6 AS cost
+       coalesce(try_cast(if(regexp_full_match(total_time_on_site, '-?[0-9]+(\.[0-9]+)?'), total_time_on_site, NULL)
+                         AS DOUBLE), 0) AS total_time_on_site,
+       coalesce(cost, 0) / 1e6 AS cost
 FROM parsed

@@ -9,18 +9,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import exact_total, from_micros, or_zero, plain_decimal, total
+from adloom.functions.numbers import from_micros, plain_decimal, total
 from adloom.functions.text import is_present
 from adloom.functions.times import ONE_DAY, UTC, local_day_start_utc, timestamp_literal, to_local, zone_safe_bucket
 from adloom.operators.enrichment import enrich_log
 from adloom.operators.entities import account_zones, audience_dimension, hierarchy_names, of_kind, with_account_zone
 from adloom.operators.layout import Layout, localize_time, shape_log
+from adloom.operators.log_catalog import DEFAULT_CATALOG, LogCatalog, audit_columns
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy_policy
 from adloom.operators.selection import filter_entities, filter_local_dates
 from adloom.plans.defaults import AS_OF, REPORTING_ZONE
 from adloom.plans.exports import layouts
 from adloom.plans.exports.recurring import Scope, receipts_in
-from adloom.plans.exports.requests import Destination, ExportRequest, read_archive, run_export
+from adloom.plans.exports.requests import Destination, ExportRequest, run_export
 from adloom.sources.loads import LOAD
 from adloom.sources.scratch import output_folder
 from adloom.sources.tables import Source, Table, load
@@ -87,24 +88,11 @@ def incremental_export_runs(
     return receipts.select("advertiser_id", run_number, "run_mode", "end_date", "row_count", "cost")
 
 
-def export_archive_audit(
-    spark: SparkSession, source: Source, output_dir: str | None = None, run_date: date = AS_OF
+def export_catalog_audit(
+    spark: SparkSession, source: Source, catalog: LogCatalog = DEFAULT_CATALOG, policy: PrivacyPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Make a full delivery, read all archived CSV back, and check each file's rows and cost against its receipt."""
-    folder = output_folder(spark, output_dir)
-    request = ExportRequest(layouts.STANDARD, Scope(repull=True), sample=False)
-    delivered = log_level_export(spark, source, folder, request, run_date)
-    files = read_archive(spark, f"{folder}/archive", delivered.schema)
-    found = files.groupBy(F.col("for_account").alias("advertiser_id"), "date_range").agg(
-        F.count("*").alias("file_rows"), exact_total("cost").alias("file_cost")
-    )
-    receipts = receipts_in(spark, f"{folder}/archive").read()
-    promised = receipts.groupBy("advertiser_id", F.concat_ws("_", "start_date", "end_date").alias("date_range")).agg(
-        F.max_by("row_count", LOAD).alias("receipt_rows"), F.max_by("cost", LOAD).alias("receipt_cost")
-    )
-    same_rows = F.col("file_rows").eqNullSafe(F.col("receipt_rows"))
-    same_cost = F.round(or_zero("file_cost") - or_zero("receipt_cost"), 6) == 0
-    return promised.join(found, ["advertiser_id", "date_range"], "full").withColumn("is_intact", same_rows & same_cost)
+    """Show for each stored log column whether a client can get it, and how many of its values are held back."""
+    return audit_columns(load(spark, source, "ad_log"), catalog, policy)
 
 
 def privacy_safe_log(spark: SparkSession, source: Source, policy: PrivacyPolicy = DEFAULT_POLICY) -> DataFrame:

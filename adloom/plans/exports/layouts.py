@@ -33,8 +33,7 @@ WAREHOUSE = Layout(
     columns="""
         auction_id advertiser_id request_time local_visit_timestamp email_event_timestamp
         stats_imp_time stats_click_time total_time_on_site cost
-    """.split(),
-    verbatim=["total_time_on_site"],
+    """.split()
 )
 
 TEXT_TABLE = Layout(

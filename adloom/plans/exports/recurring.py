@@ -1,23 +1,25 @@
 """What a run of a recurring delivery owes each account, according to the receipts in its archive.
 
 A run writes its receipts last, in one commit. Whatever a stopped run leaves behind therefore does not
-count as a delivery, and the next run writes it again.
+count as a delivery, and the next run writes it again. A run that is repeated after it completed
+delivers the same dates as it did the first time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.numbers import from_micros
-from adloom.functions.times import ONE_DAY
+from adloom.functions.times import ONE_DAY, timestamp_literal
 from adloom.operators.enrichment import CODE_LOOKUPS
 from adloom.operators.entities import HIERARCHY, account_zones, with_account_zone
-from adloom.operators.joins import lookup_join
+from adloom.operators.joins import lookup_join, restrict_to_keys
 from adloom.operators.selection import filter_entities, filter_local_dates, local_date, sample_rows
 from adloom.sources.loads import AppendTable
 from adloom.sources.log_store import filter_utc_range
@@ -35,6 +37,7 @@ RECEIPT = {
     "end_date": "date",
     "row_count": "bigint",
     "cost": "double",
+    "run_date": "date",
 }
 
 
@@ -68,27 +71,26 @@ def incremental_extract(
 ) -> DataFrame:
     """The raw log rows that are due, each with its account's ``zone_id`` and its ``DELIVERY``.
 
-    An account that was delivered before gets yesterday; any other gets all its dates. A sample is the
-    first few rows of each account's full delivery.
+    An account that was delivered before gets yesterday; any other gets all its dates, from the start of
+    the request or else from its own first date. A sample is the first few rows of each account's full
+    delivery. Old days are read only if some account is due a backfill, and then only for those accounts.
     """
-    yesterday, last = run_date - ONE_DAY, scope.last_date(run_date)
+    yesterday, last, zone = run_date - ONE_DAY, scope.last_date(run_date), F.col("zone_id")
     log = filter_entities(log, scope.accounts, scope.filter_level, scope.filter_ids)
-    history = receipts.read([] if scope.repull or sample else None)
-    delivered = history.where(F.col("run_mode") != SAMPLE).select("advertiser_id").distinct()
-
-    first = _backfill_start(log, scope, delivered, last) or max(yesterday, scope.start_date or date.min)
-    zone = F.col("zone_id")
-    rows = filter_local_dates(with_account_zone(log, account_zones(entities)), first, last, zone)
-    rows = lookup_join(rows, delivered.withColumn("_is_daily", F.lit(True)), "advertiser_id")
-    is_daily = F.col("_is_daily").isNotNull()
+    log = filter_utc_range(log, scope.start_date and scope.start_date - ONE_DAY, last + 2 * ONE_DAY)
+    history = receipts.read([] if scope.repull or sample else None).where(F.col("run_mode") != SAMPLE)
+    plan = materialize(_plan_run(log, account_zones(entities), scope, history, run_date))
+    firsts = dict(plan.groupBy("run_mode").agg(F.min("start_date")).collect()) or {DAILY: yesterday}
+
+    def due_in(mode: str) -> DataFrame:
+        rows = lookup_join(log, plan.where(F.col("run_mode") == mode), "advertiser_id", "inner")
+        return filter_local_dates(rows, max(firsts[mode], scope.start_date or date.min), last, zone)
+
+    mode = F.lit(SAMPLE).alias("run_mode") if sample else "run_mode"
     delivery = F.struct(
-        "advertiser_id",
-        F.when(is_daily, DAILY).otherwise(SAMPLE if sample else BACKFILL).alias("run_mode"),
-        F.when(is_daily, yesterday).otherwise(first).alias("start_date"),
-        F.lit(last).alias("end_date"),
-        "cost",
+        "advertiser_id", mode, "start_date", F.lit(last).alias("end_date"), local_date(zone).alias("local_date"), "cost"
     )
-    due = rows.where(~is_daily | (local_date(zone) == yesterday)).withColumn(DELIVERY, delivery).drop("_is_daily")
+    due = reduce(DataFrame.union, map(due_in, firsts)).withColumn(DELIVERY, delivery).drop("run_mode", "start_date")
     if not sample:
         return due
     # Ties are settled by everything that is looked up, so that each reading of the sample has the same keys.
@@ -96,34 +98,58 @@ def incremental_extract(
     return sample_rows(due, SAMPLE_ROWS, order, per=["advertiser_id"])
 
 
-def _backfill_start(log: DataFrame, scope: Scope, delivered: DataFrame, last: date) -> date | None:
-    """The first date of this run's backfills, or None if there are none and old days need not be read."""
-    if scope.accounts is not None and filter_entities(delivered, scope.accounts).count() == len(set(scope.accounts)):
-        return None
-    in_range = filter_utc_range(log, scope.start_date and scope.start_date - ONE_DAY, last + 2 * ONE_DAY)
-    accounts = in_range.groupBy("advertiser_id").agg(F.min(F.to_date("request_time")).alias("first_date"))
-    (earliest,) = accounts.join(delivered, "advertiser_id", "left_anti").agg(F.min("first_date")).first()
-    if earliest is None:
-        return None
-    # West of Greenwich, the first rows fall on the local date before.
-    return scope.start_date or earliest - ONE_DAY
+def _plan_run(log: DataFrame, zones: DataFrame, scope: Scope, history: DataFrame, run_date: date) -> DataFrame:
+    """Each account's ``run_mode``, ``start_date`` and ``zone_id``."""
+    is_repeat = F.bool_or((F.col("run_mode") == BACKFILL) & F.col("run_date").eqNullSafe(run_date))
+    known = history.groupBy("advertiser_id").agg(is_repeat.alias("is_repeat"))
+    daily, repeats = (known.where(F.col("is_repeat") == repeat).select("advertiser_id") for repeat in (False, True))
+
+    (covered,) = history.agg(F.max("end_date")).first()
+    if covered is not None:
+        owed = _possible_newcomers(log, scope, covered).union(repeats).join(daily, "advertiser_id", "anti")
+        owed = materialize(owed)
+        log = log.limit(0) if owed.isEmpty() else restrict_to_keys(log, owed)
+    backfills = log.groupBy("advertiser_id").agg(F.min("request_time").alias("request_time"))
+    accounts = with_account_zone(backfills.unionByName(daily, allowMissingColumns=True), zones)
+    is_daily, first = F.col("request_time").isNull(), scope.start_date or local_date(F.col("zone_id"))
+    return accounts.select(
+        "advertiser_id",
+        F.when(is_daily, DAILY).otherwise(BACKFILL).alias("run_mode"),
+        F.when(is_daily, run_date - ONE_DAY).otherwise(first).alias("start_date"),
+        "zone_id",
+    )
+
+
+def _possible_newcomers(log: DataFrame, scope: Scope, covered: date) -> DataFrame:
+    """The accounts that may be waiting for their first delivery.
+
+    Earlier runs served every account that had a row up to the ``covered`` date. Any other account's rows are
+    therefore later, or have arrived since.
+    """
+    if scope.accounts is not None:
+        named = F.explode(F.lit(list(scope.accounts)).cast("array<bigint>"))
+        return log.sparkSession.range(1).select(named.alias("advertiser_id"))
+    since = timestamp_literal(covered)
+    return log.where((F.col("request_time") >= since) | (F.col("received") >= since)).select("advertiser_id").distinct()
 
 
-def settle_rows(rows: DataFrame) -> DataFrame:
-    """Store a run's finished rows, clustered by account, so that all its outputs agree and are cheap to write."""
+def _by_account(rows: DataFrame) -> DataFrame:
+    """Cluster a run's rows by account, so that each gets few files and a large one is still written by many tasks."""
+    keyed = rows.withColumn("_account", F.col(DELIVERY)["advertiser_id"])
+    return cluster_for_writing(keyed, ["_account"]).drop("_account")
 
-    def by_account(df: DataFrame) -> DataFrame:
-        keyed = df.withColumn("_account", F.col(DELIVERY)["advertiser_id"])
-        return cluster_for_writing(keyed, ["_account"]).drop("_account")
 
-    stored = materialize(by_account(rows))
+def settle_rows(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``store`` a run's finished rows by account, so that all its outputs agree and are cheap to write."""
+    stored = store(_by_account(rows))
     # A sample or a single day of a large log is little data for very many files.
-    return by_account(stored) if is_small(stored) and not is_small(rows) else stored
+    return _by_account(stored) if is_small(stored) and not is_small(rows) else stored
 
 
-def record_run(receipts: AppendTable, rows: DataFrame) -> None:
+def record_run(receipts: AppendTable, rows: DataFrame, run_date: date) -> None:
     """Complete a run by writing a receipt for each ``DELIVERY`` among the rows that it wrote."""
     deliveries = rows.select(f"{DELIVERY}.*").groupBy("advertiser_id", "run_mode", "start_date", "end_date")
     cost = F.when(F.col("run_mode") != SAMPLE, from_micros(F.sum("cost")))
     run_number = max(receipts.loads(newest=1), default=0) + 1
-    receipts.append(deliveries.agg(F.count("*").alias("row_count"), cost.alias("cost")), run_number)
+    totals = deliveries.agg(F.count("*").alias("row_count"), cost.alias("cost"), F.lit(run_date).alias("run_date"))
+    receipts.append(totals, run_number)

@@ -13,8 +13,9 @@ from adloom.operators.layout import Layout, shape_log
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy
 from adloom.plans.exports.recurring import DELIVERY, Scope, incremental_extract, receipts_in, record_run, settle_rows
 from adloom.sources.delimited import read_delimited, write_csv_folders
+from adloom.sources.scratch import scratch_scope
 from adloom.sources.tables import Table
-from adloom.sources.warehouse import write_string_table, write_table
+from adloom.sources.warehouse import normalize_time_columns, write_once, write_string_table, write_table
 
 # What each kind of destination receives.
 DESTINATION_KINDS = {
@@ -27,7 +28,11 @@ DESTINATION_KINDS = {
 
 @dataclass(frozen=True)
 class Destination:
-    """Where a client takes delivery. A table is appended to unless ``overwrite`` is set."""
+    """Where a client takes delivery.
+
+    Unless ``overwrite`` is set, a table keeps earlier deliveries. Its rows then also carry ``for_account``
+    and their local date as ``for_date``, by which a retry or a repull never doubles a day.
+    """
 
     kind: str
     target: Table
@@ -44,9 +49,12 @@ class Destination:
             _write_account_folders(rows, self.target.path, sample)
         elif self.kind == "text_table":
             write_string_table(rows.drop(DELIVERY), self.target)
+        elif self.overwrite:
+            write_table(rows.drop(DELIVERY), self.target, overwrite=True, normalize_times=self.kind == "warehouse")
         else:
-            as_text = self.kind == "warehouse"
-            write_table(rows.drop(DELIVERY), self.target, self.overwrite, sample, normalize_times=as_text)
+            typed = normalize_time_columns(rows) if self.kind == "warehouse" else rows
+            days = {"for_account": F.col(DELIVERY)["advertiser_id"], "for_date": F.col(DELIVERY)["local_date"]}
+            write_once(typed.withColumns(days).drop(DELIVERY), self.target, list(days), sample)
 
 
 @dataclass(frozen=True)
@@ -94,10 +102,11 @@ def run_export(
     """
     receipts = receipts_in(log.sparkSession, archive_dir)
     sample = not receipts.loads(newest=1) if request.sample is None else request.sample
-    due = incremental_extract(log, entities, request.scope, receipts, run_date, sample)
-    rows = settle_rows(shape_log(due, request.layout, entities, F.col("zone_id"), policy, carry=[DELIVERY]))
+    with scratch_scope() as keep:
+        due = incremental_extract(log, entities, request.scope, receipts, run_date, sample)
+        rows = settle_rows(shape_log(due, request.layout, entities, F.col("zone_id"), policy, [DELIVERY]), keep)
     _write_account_folders(rows, archive_dir, sample)
     if request.destination is not None and not rows.isEmpty():
         request.destination.deliver(rows, sample)
-    record_run(receipts, rows)
+    record_run(receipts, rows, run_date)
     return rows.drop(DELIVERY)

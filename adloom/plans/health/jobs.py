@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from adloom.operators.checks import (
     run_checks,
 )
 from adloom.operators.entities import of_kind
+from adloom.operators.gate import GATE_CHECKS, PUBLISHED, QUARANTINED, judge_opportunities
 from adloom.operators.privacy import apply_privacy_policy
 from adloom.operators.profiling import (
     FAIL,
@@ -43,8 +44,11 @@ from adloom.operators.profiling import (
 )
 from adloom.plans.defaults import AS_OF
 from adloom.session import run_together
+from adloom.sources.loads import UpsertTable
 from adloom.sources.log_store import union_tagged
-from adloom.sources.scratch import output_folder
+from adloom.sources.partitions import replace_date_partitions
+from adloom.sources.schemas import OPPORTUNITIES
+from adloom.sources.scratch import materialize, output_folder, release
 from adloom.sources.tables import Source, load, load_all, rebuild_table
 
 logger = logging.getLogger(__name__)
@@ -98,6 +102,14 @@ LOG_ENTITY_KINDS = {
     "campaign_id": "campaign",
     "nativead_id": "creative",
 }
+# An empty code means that a log row has no market, tracker or deal.
+VALUE_CHECKS = (
+    ValidValues("opportunities", "stage_name", STAGES),
+    ValidValues("ad_log", "dma", ("",), entity_kind="market"),
+    ValidValues("ad_log", "conv_tracker_id", ("",), entity_kind="tracker"),
+    ValidValues("ad_log", "deal_id", ("",), entity_kind="deal"),
+)
+WATCHED_TABLES = ("ad_log", "campaign_stats", "marketing_events", "opportunities")
 FEED_TIMES = {
     "ad_log": "request_time",
     "campaign_stats": "cached_hour",
@@ -109,8 +121,8 @@ FEED_TIMES = {
 def run_monitor(tables: Tables, checks: Sequence[Check], as_of: date, output_dir: str) -> DataFrame:
     """Run the checks, log the score and the failures, and return the results with that score.
 
-    The results go to ``output_dir/check_results``, and the rows that fail a revenue or foreign key
-    check to ``output_dir/failures``.
+    The results go to ``output_dir/check_results``, and to ``output_dir/failures`` go the rows that fail
+    a revenue or foreign key check and all invalid values.
     """
     results = rebuild_table(run_checks(tables, checks, as_of, f"{output_dir}/failures"), f"{output_dir}/check_results")
     passed, failed, score = health_score(results).first()
@@ -140,6 +152,57 @@ def warehouse_health_monitor(
     return reporting_health_monitor(spark, source, output_dir, as_of, WAREHOUSE_CHECKS)
 
 
+def invalid_value_report(
+    spark: SparkSession, source: Source, output_dir: str | None = None, checks: Sequence[ValidValues] = VALUE_CHECKS
+) -> DataFrame:
+    """List every value that breaks a valid-values check, with its rows, in the table ``output_dir/invalid_values``.
+
+    Null is invalid too. It gets no row, but counts in ``failed_rows``, which like ``invalid_value_count``
+    describes the whole check.
+    """
+    tables = load_all(spark, source, [table for check in checks for table, _ in check.needs()])
+    key = ["table_name", "column_name"]
+    labelled = [check.failing_rows(tables).select(F.lit(check.table), F.lit(check.column), "*") for check in checks]
+    found = materialize(reduce(DataFrame.union, labelled).toDF(*key, "invalid_value", "row_count"))
+    totals = found.groupBy(*key).agg(
+        F.sum("row_count").alias("failed_rows"), F.count("invalid_value").alias("invalid_value_count")
+    )
+    # The totals have one row per check.
+    report = found.dropna(subset="invalid_value").join(F.broadcast(totals), key)
+    stored = rebuild_table(report, f"{output_folder(spark, output_dir)}/invalid_values")
+    release(found)
+    return stored
+
+
+def gate_table(spark: SparkSession, output_dir: str, disposition: str) -> UpsertTable:
+    """The opportunities that the gate last ``published`` or ``quarantined``. A new version counts once complete."""
+    reasons = {"failed_checks": "array<string>"} if disposition == QUARANTINED else {}
+    return UpsertTable(spark, f"{output_dir}/{disposition}", {**OPPORTUNITIES, **reasons}, ["opportunity_id"])
+
+
+def opportunity_quality_gate(
+    spark: SparkSession, source: Source, output_dir: str | None = None, tolerance: float = REVENUE_TOLERANCE
+) -> DataFrame:
+    """Publish the opportunities that pass every row-level check, and quarantine the others with their reasons.
+
+    ``gate_table`` reads either part. Nothing is published unless both together hold all rows of the input.
+    """
+    feed, accounts, billing = load_all(spark, source, ["opportunities", "crm_accounts", "revenue_source"]).values()
+    required, folder = REQUIRED_FIELDS["opportunities"], output_folder(spark, output_dir)
+    judged = materialize(judge_opportunities(feed, accounts, billing, required, STAGES, tolerance))
+    published, quarantine = (gate_table(spark, folder, disposition) for disposition in (PUBLISHED, QUARANTINED))
+    version, passes = max(quarantine.loads(), default=0) + 1, F.col("disposition") == PUBLISHED
+
+    quarantine.replace(judged.where(~passes), version)
+    failing = [F.count_if(F.array_contains("failed_checks", name)) for name in GATE_CHECKS]
+    passed, *failed = judged.agg(F.count_if(passes), *failing).first()
+    logger.info("%d rows pass; failing rows per check: %s", passed, dict(zip(GATE_CHECKS, failed)))
+    if (held := passed + quarantine.read().count()) != (given := feed.count()):
+        raise RuntimeError(f"not publishing: the gate holds {held} rows, but the feed has {given}")
+    published.replace(judged.where(passes), version)
+    return judged
+
+
 def revenue_mismatches(spark: SparkSession, source: Source, tolerance: float = REVENUE_TOLERANCE) -> DataFrame:
     """List the opportunities whose reported amount differs from the billed one by more than the tolerance."""
     opportunities, billing = load(spark, source, "opportunities"), load(spark, source, "revenue_source")
@@ -197,6 +260,29 @@ def row_count_drop_checks(
     return row_count_drops(union_tagged(counts, "table_name"), max_drop)
 
 
+def record_volumes(tables: Tables, history_dir: str, run_date: date, max_drop: float = MAX_ROW_COUNT_DROP) -> DataFrame:
+    """Store each table's size under ``run_date``, replacing that date alone, and judge the whole stored history.
+
+    Earlier sizes come from the history, so a reload that loses rows of every day shows, although no day stands out.
+    """
+    sizes = union_tagged({name: df.agg(F.count("*").alias("row_count")) for name, df in tables.items()}, "table_name")
+    dated = sizes.withColumn("snapshot_date", F.lit(run_date))
+    return row_count_drops(replace_date_partitions(dated, history_dir, "snapshot_date", [run_date]), max_drop)
+
+
+def table_volume_check(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    run_date: date = AS_OF,
+    tables: Sequence[str] = WATCHED_TABLES,
+    max_drop: float = MAX_ROW_COUNT_DROP,
+) -> DataFrame:
+    """Record the tables' sizes in ``output_dir/volumes``, and fail those that shrank too much since the run before."""
+    history = f"{output_folder(spark, output_dir)}/volumes"
+    return record_volumes(load_all(spark, source, tables), history, run_date, max_drop)
+
+
 def account_feed_freshness(
     spark: SparkSession, source: Source, as_of: date = AS_OF, max_age_days: int = MAX_AGE_DAYS
 ) -> DataFrame:

@@ -31,6 +31,7 @@ from adloom.operators.reach import LINE_ITEM, USER, impressions
 from adloom.operators.selection import filter_activity, log_dates
 from adloom.plans.defaults import AS_OF
 from adloom.plans.exports.recurring import Scope
+from adloom.plans.identity.corrections import run_corrections
 from adloom.plans.identity.partner import CrosswalkFile, run_partner_export
 from adloom.session import run_together
 from adloom.sources.loads import UpsertTable
@@ -161,6 +162,36 @@ def snapshot_number(snapshot: Sequence[int]) -> int:
     return year * 1_000_000 + month * 10_000 + day * 100 + hour
 
 
+def _snapshots(graph: DataFrame) -> dict[int, DataFrame]:
+    """The graph's snapshots by ``snapshot_number``, oldest first: one per hour of the calendar at most."""
+    found = sorted(graph.select(*LEVEL_COLUMNS).distinct().collect())
+    return {snapshot_number(snapshot): select_snapshot(graph, snapshot) for snapshot in found}
+
+
+def partner_id_corrections(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    old: int | None = None,
+    new: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Tell the partner which delivered events gain, lose or change their partner id under a new graph snapshot.
+
+    Snapshots are named like 2025090810. ``new`` is by default the newest and ``old`` the one before it, or an
+    empty graph. The files go to ``output_dir/corrections/OLD_NEW``, which only the same pair replaces.
+    """
+    graph = load(spark, source, "identity_graph")
+    snapshots = {0: graph.limit(0), **_snapshots(graph)}
+    new = max(snapshots) if new is None else new
+    old = max((number for number in snapshots if number < new), default=0) if old is None else old
+    if unknown := {old, new} - set(snapshots):
+        raise ValueError(f"the graph has no snapshot {min(unknown)}")
+    log, crosswalk = load(spark, source, "ad_log"), load(spark, source, "partner_crosswalk")
+    folder = f"{output_folder(spark, output_dir)}/corrections/{old}_{new}"
+    return run_corrections(log, snapshots[old], snapshots[new], crosswalk, folder, seed=seed)
+
+
 def merge_snapshot(links: UpsertTable, snapshot: DataFrame, number: int) -> None:
     """Upsert a snapshot into the table of links, unless that has been done before.
 
@@ -185,8 +216,8 @@ def identity_snapshot_merge(spark: SparkSession, source: Source, output_dir: str
     """
     graph = load(spark, source, "identity_graph")
     links = UpsertTable(spark, f"{output_folder(spark, output_dir)}/links", LINK_HISTORY, LINK_KEY)
-    for snapshot in sorted(graph.select(*LEVEL_COLUMNS).distinct().collect(), key=snapshot_number):
-        merge_snapshot(links, select_snapshot(graph, snapshot), snapshot_number(snapshot))
+    for number, snapshot in _snapshots(graph).items():
+        merge_snapshot(links, snapshot, number)
     newest = max(links.loads(), default=0)
     status = F.when(F.col("last_snapshot") < newest, "retired").when(F.col("first_snapshot") == newest, "new")
     return links.read().withColumn("status", status.otherwise("kept"))

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.operators.enrichment import enrich_log
 from adloom.operators.identity import DEFAULT_SEED, DEVICE_COLUMNS, fill_rates, stitch_rows
 from adloom.operators.layout import Layout, shape_log
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy
@@ -17,6 +18,7 @@ from adloom.operators.selection import filter_activity
 from adloom.plans.exports.recurring import DELIVERY, Scope, incremental_extract, receipts_in, record_run, settle_rows
 from adloom.session import run_together
 from adloom.sources.delimited import read_crosswalk, write_psv_gz
+from adloom.sources.scratch import materialize, scratch_scope
 from adloom.sources.snapshots import read_latest_snapshot
 from adloom.sources.tables import rebuild_table
 
@@ -90,13 +92,13 @@ def run_partner_export(
     spark = log.sparkSession
     receipts, last = receipts_in(spark, output_dir), scope.last_date(run_date)
     partner_ids = crosswalk.read(spark)
-    due = incremental_extract(filter_activity(log), entities, scope, receipts, run_date)
-    layout = Layout([*_LOG_COLUMNS, *DEVICE_COLUMNS])
-    shape = partial(shape_log, due, layout, zone=F.col("zone_id"), policy=policy, carry=[DELIVERY])
-
-    snapshot = read_latest_snapshot(spark, graph_root)
-    stitched = stitch_rows(shape(entities=entities), shape(entities=None), snapshot, partner_ids, seed)
-    stitched = settle_rows(stitched.drop(*DEVICE_COLUMNS))
+    layout, snapshot = Layout([*_LOG_COLUMNS, *DEVICE_COLUMNS]), read_latest_snapshot(spark, graph_root)
+    with scratch_scope() as keep:
+        due = incremental_extract(filter_activity(log), entities, scope, receipts, run_date)
+        # Names and ids are looked up by keys drawn from this narrow extract, so the log's rows are read only once.
+        extract = materialize(shape_log(due, layout, zone=F.col("zone_id"), policy=policy, carry=[DELIVERY]))
+        named = enrich_log(extract, entities, "nativead_id")
+        stitched = settle_rows(stitch_rows(named, extract, snapshot, partner_ids, seed).drop(*DEVICE_COLUMNS), keep)
     export = project_partner_export(stitched)
 
     files = export.withColumn("for_account", F.col("advertiser_id"))
@@ -108,5 +110,5 @@ def run_partner_export(
     )
     for hop in hops.take(2):
         logger.info("%d of %d rows have a %s", hop.filled_rows, hop.total_rows, hop.column_name)
-    record_run(receipts, stitched)
+    record_run(receipts, stitched, run_date)
     return export

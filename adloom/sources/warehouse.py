@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 from adloom.functions.columns import named
 from adloom.functions.times import format_seconds, from_epoch_micros, strict_timestamp
+from adloom.operators.joins import lookup_join
+from adloom.sources.scratch import materialize, release
 from adloom.sources.tables import Table
 
 # Log columns that hold times, whatever their names suggest.
@@ -78,6 +80,25 @@ def write_table(
     table.write(rows, "overwrite" if overwrite or sample else "append")
 
 
+def write_once(df: DataFrame, table: Table, keys: Sequence[str], sample: bool = False) -> None:
+    """Add rows to a table so that repeating the write doubles no combination of ``keys``.
+
+    In a folder the keys are partitions, which are replaced. A catalog or database table cannot forget rows, so
+    it is sent only the keys that it lacks. A ``sample`` replaces the whole table, and the first real rows
+    replace the sample, which such a table knows by its null keys.
+    """
+    if table.path and not table.name:
+        writer = df.write.format(table.format).options(**table.options).mode("overwrite").partitionBy(*keys)
+        writer.option("partitionOverwriteMode", "static" if sample else "dynamic").save(table.path)
+    elif sample:
+        table.write(df.withColumns({key: F.when(F.lit(False), F.col(key)) for key in keys}), "overwrite")
+    else:
+        table.write(df.limit(0), "append")
+        present = materialize(table.read(df.sparkSession).select(*keys).dropna().distinct())
+        table.write(lookup_join(df, present, keys, "anti"), "overwrite" if present.isEmpty() else "append")
+        release(present)
+
+
 def as_text(df: DataFrame) -> DataFrame:
     """Every column as text and never null. Amounts are written without an exponent."""
 

@@ -9,6 +9,7 @@ import pytest
 from adloom.catalog import jobs
 from adloom.session import build_session
 from tests.awkward import awkward_tables
+from tests.plans import plan_recording, watched_session
 from tests.support import write_tables
 
 # The tests are many short queries, so the JVM is set up for a quick start rather than for peak speed.
@@ -60,19 +61,23 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session", autouse=True)
 def job_runs(request):
-    """The result and plan of each job that a selected test names, by its ``tables`` and ``job_name``.
+    """The result and plans of each job that a selected test names, by its ``tables`` and ``job_name``.
 
     Small jobs spend most of their time waiting, so these run in the background while other tests go on.
     """
     cases = [item.callspec.params for item in request.session.items if "job_name" in item.fixturenames]
-    session = request.getfixturevalue("spark").newSession() if cases else None
+    shared = request.getfixturevalue("spark").newSession() if cases else None
     available = jobs()
 
-    def run(name, folder):
+    def run(name, folder, is_watched):
+        session, plans = watched_session(shared) if is_watched else (shared, [])
         result = available[name](session, folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), [*plans, result._jdf.queryExecution().executedPlan().toString()]
 
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with plan_recording(), ThreadPoolExecutor(max_workers=5) as pool:
         keys = [(case["tables"], case["job_name"]) for case in cases]
-        yield {(tables, name): pool.submit(run, name, request.getfixturevalue(tables)) for tables, name in keys}
+        yield {
+            (tables, name): pool.submit(run, name, request.getfixturevalue(tables), tables == "awkward")
+            for tables, name in keys
+        }
         pool.shutdown(cancel_futures=True)

@@ -13,8 +13,14 @@ from adloom.operators.checks import (
     run_checks,
 )
 from adloom.operators.profiling import row_count_drops
-from adloom.plans.health.jobs import referential_integrity_checks, run_monitor
-from tests.support import frame, rows_of, values_of
+from adloom.plans.health.jobs import (
+    gate_table,
+    opportunity_quality_gate,
+    record_volumes,
+    referential_integrity_checks,
+    run_monitor,
+)
+from tests.support import frame, rows_of, values_of, write_tables
 
 AS_OF = date(2025, 9, 9)
 
@@ -27,7 +33,43 @@ def test_keys_and_values(spark):
     tables = {"t": frame(spark, {"key": "string"}, [("a",), ("a",), ("b",), (None,), (None,)])}
     checks = [UniqueKey("t", "key"), ValidValues("t", "key", ("a",))]
     assert outcomes(tables, checks) == [("t", "duplicate_primary_key", "fail", 4), ("t", "valid_values", "fail", 3)]
-    assert values_of(run_checks(tables, checks[1:], AS_OF), "detail") == ['Invalid values include: ["b"].']
+
+
+def test_all_invalid_values_are_delivered(spark, tmp_path):
+    tables = {"t": frame(spark, {"key": "string"}, [("a",), (None,), *((f"bad{n}",) for n in range(500))])}
+    results = run_checks(tables, [ValidValues("t", "key", ("a",))], AS_OF, str(tmp_path))
+    assert values_of(results, "detail") == ["Distinct invalid values: 500; rows without a value: 1."]
+    assert spark.read.parquet(f"{tmp_path}/valid_values/t/key").dropna().count() == 500
+
+
+def test_a_table_that_shrank_since_the_recorded_run_fails_until_it_is_reloaded(spark, tmp_path):
+    def run(day, rows):
+        results = record_volumes({"t": spark.range(rows)}, str(tmp_path), date(2025, 9, day))
+        return [row[1:] for row in rows_of(results, "snapshot_date", "previous_count", "status", "failed_rows")]
+
+    assert run(1, 180) == [(None, "pass", 0)]
+    assert run(2, 139) == [(None, "pass", 0), (180, "fail", 139)]
+    assert run(2, 144) == [(None, "pass", 0), (180, "pass", 0)]
+
+
+def test_the_gate_replaces_its_tables_but_a_stopped_run_publishes_nothing(spark, tmp_path):
+    def run(name, *stages):
+        deal = {"account_id": "a", "amount": 1.0, "updated_at": datetime(2025, 9, 1)}
+        deals = [deal | {"opportunity_id": f"{name}{n}", "stage_name": stage} for n, stage in enumerate(stages)]
+        source = write_tables(tmp_path / name, opportunities=deals, crm_accounts=[("a",), ("a",)])
+        opportunity_quality_gate(spark, source, f"{tmp_path}/gate")
+
+    def held():
+        tables = [gate_table(spark, f"{tmp_path}/gate", part) for part in ("published", "quarantined")]
+        return [values_of(table.read(), "opportunity_id") for table in tables]
+
+    run("first", "Discovery", "Daydream")
+    assert held() == [["first0"], ["first1"]]
+    run("second", "Discovery")
+    (tmp_path / "gate/published/full/load=2/_SUCCESS").unlink()
+    assert held()[0] == ["first0"]
+    run("third", "Daydream", "Discovery")
+    assert held() == [["third1"], ["third0"]]
 
 
 def test_freshness_counts_calendar_days(spark):

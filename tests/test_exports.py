@@ -2,6 +2,7 @@
 
 import gzip
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -12,15 +13,17 @@ from adloom.operators.enrichment import enrich_log
 from adloom.operators.entities import HIERARCHY, hierarchy_names
 from adloom.operators.layout import Layout
 from adloom.operators.selection import filter_entities, sample_rows
+from adloom.plans.exports import layouts
 from adloom.plans.exports.jobs import log_level_export
-from adloom.plans.exports.recurring import Scope, incremental_extract, receipts_in
+from adloom.plans.exports.recurring import Scope
 from adloom.plans.exports.requests import Destination, ExportRequest, read_archive, run_export
 from adloom.plans.identity.jobs import identity_partner_export
 from adloom.sources import partitions
 from adloom.sources.delimited import read_delimited
 from adloom.sources.schemas import AD_LOG
 from adloom.sources.tables import Table, load
-from tests.support import executed_plan, frame, rows_of, settings, values_of, write_tables
+from tests.plans import watched_session
+from tests.support import frame, rows_of, settings, values_of, write_tables
 
 LAYOUT = Layout(["auction_id", "request_time", "cost"])
 ENTITIES = [
@@ -98,11 +101,50 @@ def test_a_request_ends_on_its_end_date_and_an_empty_run_leaves_the_table_alone(
     assert rows_of(table.read(spark)) == [("first", "2025-08-01 08:00:00", 1.5)]
 
 
-def test_a_daily_run_reads_only_recent_days(spark, source, run, tmp_path):
-    run(3, ExportRequest(LAYOUT, Scope([1]), sample=False))
-    log, entities = load(spark, source, "ad_log"), load(spark, source, "ad_entities")
-    due = incremental_extract(log, entities, Scope([1]), receipts_in(spark, f"{tmp_path}/archive"), date(2025, 8, 4))
-    assert "GreaterThanOrEqual(request_time,2025-08-02T00:00)" in executed_plan(due)
+def log_scans(plans):
+    return [line for plan in plans for line in plan.splitlines() if "FileScan" in line and "ad_log.parquet" in line]
+
+
+@pytest.mark.parametrize("scope", [Scope(), Scope([1])], ids=["all accounts", "named accounts"])
+def test_every_scan_of_a_daily_run_has_a_lower_time_bound(spark, source, run, tmp_path, scope):
+    request = ExportRequest(layouts.STANDARD, scope, sample=False)
+    run(4, request)
+    session, plans = watched_session(spark)
+    log_level_export(session, source, str(tmp_path), request, date(2025, 8, 5))
+    assert log_scans(plans)
+    assert all("GreaterThanOrEqual(request_time,2025-08-03T00:00)" in scan for scan in log_scans(plans))
+
+
+def test_the_partner_export_reads_its_rows_from_the_log_once(spark, source):
+    session, plans = watched_session(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    identity_partner_export(session, source, run_date=date(2025, 8, 4))
+    accounts, extract = log_scans(plans)
+    assert "duid" not in accounts and "auction_id" not in accounts and "auction_id" in extract
+
+
+def test_a_newcomer_whose_old_rows_arrive_late_is_backfilled_under_its_own_dates(spark, run, tmp_path):
+    request = ExportRequest(LAYOUT, sample=False)
+    run(4, request)
+    late = {"advertiser_id": 8, "request_time": datetime(2025, 7, 2, 5), "received": datetime(2025, 8, 4, 9)}
+    grown = write_tables(tmp_path / "grown", ad_log=[*LOG, late], ad_entities=ENTITIES)
+    assert log_level_export(spark, grown, str(tmp_path), request, date(2025, 8, 5)).count() == 1
+    log_level_export(spark, grown, str(tmp_path), replace(request, scope=Scope(repull=True)), date(2025, 8, 5))
+    assert csv_folders(tmp_path / "archive/deliveries/for_account=8") == ["date_range=2025-07-02_2025-08-04"]
+
+
+@pytest.mark.parametrize("in_catalog", [False, True], ids=["folder", "catalog"])
+def test_no_retry_doubles_a_clients_table(spark, run, tmp_path, in_catalog):
+    table = Table(name="retried_delivery") if in_catalog else Table(str(tmp_path / "client"))
+    request = ExportRequest(LAYOUT, destination=Destination("table", table))
+    run(3, request)
+    run(3, request)
+    # The backfill stops between the delivery and its receipt.
+    (tmp_path / "archive/receipts/load=2/_SUCCESS").unlink()
+    for day in (3, 4, 4):
+        run(day, request)
+    run(4, replace(request, scope=Scope(repull=True)))
+    assert values_of(table.read(spark), "auction_id") == sorted(row["auction_id"] for row in LOG)
 
 
 def test_a_large_account_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
@@ -168,9 +210,9 @@ def test_the_partner_gets_a_backfill_then_daily_files(spark, source, tmp_path):
         rows = identity_partner_export(spark, source, str(tmp_path), date(2025, 8, day), Scope(**scope), prefix="ADS")
         return values_of(rows, "event_id")
 
-    assert run_on(3) == ["first", "last second"]
+    assert run_on(3) == run_on(3) == ["first", "last second"]
     assert run_on(4) == ["next day"]
-    assert run_on(4, repull=True) == ["first", "last second", "next day"]
+    assert run_on(4, repull=True) == run_on(4) == ["first", "last second", "next day"]
     files = sorted(file for file in (tmp_path / "deliveries").rglob("*") if file.is_file())
     assert [f"{file.parent.name}/{file.name}" for file in files] == [
         "for_account=1/ADS_20250802.psv.gz",

@@ -14,8 +14,8 @@ UNSTATED_COLUMNS = ("updated_timestamp", "detail")
 @pytest.mark.parametrize("job_name", jobs())
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_job(request, job_runs, tables, job_name):
-    actual, plan = job_runs[tables, job_name].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    actual, plans = job_runs[tables, job_name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
     assert actual.num_rows > 0 or tables == "empty"
     if job_name in statement_names():
         stated = [column for column in actual.column_names if column not in UNSTATED_COLUMNS]

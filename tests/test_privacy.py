@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import SchemaError
-from adloom.operators.layout import Layout, is_metric, rename_columns, shape_log
+from adloom.operators.layout import Layout, rename_columns, shape_log
+from adloom.operators.log_catalog import LogCatalog, audit_columns
 from adloom.operators.privacy import DEFAULT_POLICY, apply_privacy_policy
 from tests.support import frame, rows_of
 
@@ -97,8 +98,37 @@ def test_renames_do_not_chain_and_warn_about_absent_columns(spark, caplog):
         rename_columns(df, {"a": "B"})
 
 
-def test_metrics_are_told_from_dimensions_by_name():
-    metrics = "has_won en_tp stats_vcomp_25 addon_cost bid_floor line_item_has_conversion_deduped unique_imp view_m"
-    dimensions = "addon_costs has_session has_conversion_tracker b2b_company_revenue video_max_bitrate view_depth"
-    assert all(map(is_metric, metrics.split()))
-    assert not any(map(is_metric, dimensions.split()))
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "explode(array(1, 2))",
+        "max(auction_id) OVER ()",
+        "count(*)",
+        "reflect('java.lang.System', 'getProperty', 'user.home')",
+        "upper(JAVA_METHOD('java.lang.System', 'lineSeparator'))",
+        "try_reflect('java.lang.System', 'lineSeparator')",
+        "transform(array(1), n -> IDENTIFIER('ref' || 'lect')('java.lang.System', 'lineSeparator'))",
+        "rand()",
+        "current_user()",
+        "now()",
+        "'${env:HOME}'",
+        "1 IN (SELECT 1)",
+        "shard + 1",
+        "to_json(struct(*))",
+    ],
+)
+def test_an_expression_that_leaves_its_row_or_the_catalog_is_refused(spark, sql):
+    with pytest.raises(ValueError, match="its own row"):
+        shape_log(visit(spark), Layout(["cost"], {"extra": sql}))
+
+
+def test_only_declared_columns_go_out_and_only_declared_metrics_become_numbers(spark):
+    log = visit(spark).withColumns({"price_tier": F.lit("gold"), "score": F.lit("7"), "new_email": F.lit("secret")})
+    layout = Layout(["score", "price_tier", "new_email", "shard"], renames={"new_email": "contact"})
+    assert shape_log(log, layout).columns == []
+    catalog = LogCatalog(dimensions=("price_tier",), metrics=("score",))
+    assert rows_of(shape_log(log, replace(layout, catalog=catalog))) == [("gold", 7.0)]
+    assert rows_of(audit_columns(log, catalog).where("column_name IN ('new_email', 'price_tier')")) == [
+        ("new_email", "undeclared", "unlisted", 1, 1, 0, 0),
+        ("price_tier", "dimension", "open", 1, 0, 0, 1),
+    ]
