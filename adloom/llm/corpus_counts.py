@@ -8,15 +8,21 @@ as compressed arrays. A very common n-gram costs one entry per block, and needs
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.llm.kernels.arrays import SLICE_BYTES, even_slices, offsets_of, run_offsets, sum_by_key
+from adloom.llm.kernels.words import split_words
+from adloom.session import temporary_defaults
 from adloom.sources.scratch import materialize
 
 KEYS_PER_RANGE = 1_000_000
@@ -28,27 +34,53 @@ _QUESTIONS = "asker long, range long, keys binary, counts binary"
 _ANSWERS = "asker long, range long, totals binary"
 
 
+class Block(NamedTuple):
+    """Some documents without their texts, and their words: row i has ``hashes[offsets[i]:offsets[i + 1]]``."""
+
+    rows: pa.RecordBatch
+    hashes: np.ndarray
+    offsets: np.ndarray
+
+
+Counter = Callable[[Block], tuple[np.ndarray, np.ndarray]]
+
+
 def store_blocks(docs: DataFrame, block_bytes: int = SLICE_BYTES) -> DataFrame:
-    """Store the rows as compressed blocks of whole texts, so that every pass and retry sees the same blocks."""
+    """Store whole documents in numbered blocks, so that every pass and every retry sees the same ones.
+
+    Each ``text`` is split once, and kept as numbers in its block's vocabulary, in about half the space.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        for batch in batches:
-            for part in even_slices(batch["text"], block_bytes):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-                    writer.write(batch[part])
-                yield pa.record_batch({"bytes": [batch[part].nbytes], "rows": [sink.getvalue().to_pybytes()]})
+        for part in (batch[rows] for batch in batches for rows in even_slices(batch["text"], block_bytes)):
+            words, sink = split_words(part["text"]), pa.BufferOutputStream()
+            numbers, vocabulary = pd.factorize(words.hashes())
+            rows = part.drop_columns(["text"]).append_column("words", pa.array(words.counts()))
+            with pa.ipc.new_stream(sink, rows.schema) as writer:
+                writer.write(rows)
+            yield pa.record_batch(
+                {
+                    "words": [len(numbers)],
+                    "rows": [sink.getvalue().to_pybytes()],
+                    "vocabulary": [vocabulary.tobytes()],
+                    "numbers": _pack(numbers, np.array([0, len(numbers)])),
+                }
+            )
 
-    return materialize(docs.mapInArrow(cut, "bytes long, rows binary").withColumn("block", F.monotonically_increasing_id()))
+    blocks = docs.mapInArrow(cut, "words long, rows binary, vocabulary binary, numbers binary")
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def open_block(rows: pa.BinaryScalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+def open_blocks(stored: pa.RecordBatch | pa.Table) -> Iterator[Block]:
+    for at in range(stored.num_rows):
+        rows = pa.ipc.open_stream(stored["rows"][at].as_py()).read_next_batch()
+        vocabulary = np.frombuffer(stored["vocabulary"][at].as_py(), np.uint64)
+        (numbers,) = _unpack(stored["numbers"][at : at + 1])
+        yield Block(rows, vocabulary[numbers.view(np.int64)], offsets_of(rows["words"].to_numpy()))
 
 
-def corpus_bytes(blocks: DataFrame) -> int:
-    return blocks.agg(F.sum("bytes")).first()[0] or 0
+def corpus_words(blocks: DataFrame) -> int:
+    return blocks.agg(F.sum("words")).first()[0] or 0
 
 
 def key_mask(expected_keys: int, spare_bits: int) -> np.uint64:
@@ -57,32 +89,42 @@ def key_mask(expected_keys: int, spare_bits: int) -> np.uint64:
     return np.uint64((1 << 64) - (1 << 64 - bits))
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark delete a query's shuffle files when it ends, rather than at some later garbage collection."""
+    return temporary_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def map_with_totals(
     blocks: DataFrame,
-    count: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-    finish: Callable[[pa.RecordBatch, np.ndarray], pa.Table],
+    counters: Sequence[Counter],
+    finish: Callable[[Block, np.ndarray], pa.Table],
     schema: str,
     expected_keys: int,
 ) -> DataFrame:
     """The rows that ``finish(block, totals)`` makes of every block.
 
-    ``count(block)`` gives the block's distinct keys, which are sorted uint64 hashes, and a count for each.
-    ``totals`` holds the sums over all blocks, in the same order. ``expected_keys`` only sizes the tasks.
+    A counter gives some of a block's distinct keys, which are sorted uint64 hashes, and a count for each. Its
+    keys lie above those of the counters before it. The counters take turns, so only one's keys are on disk at a
+    time. ``totals`` holds the sums over all blocks for all keys, in order. ``expected_keys`` only sizes the tasks.
     """
     finest = math.ceil(math.log2(max(expected_keys / KEYS_PER_RANGE, 2)))
     first = min(finest, FAN_OUT_BITS)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(count: Counter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, rows in zip(batch["block"].to_pylist(), batch["rows"]):
-                yield from _questions(block, *count(open_block(rows)), first).to_batches()
+            for number, block in zip(batch["block"].to_pylist(), open_blocks(batch)):
+                yield from _questions(number, *count(block), first).to_batches()
 
-    def resume(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(open_block(block["rows"][0]), _totals(answers))
+    def resume(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        return finish(*open_blocks(stored), _totals(answers.sort_by("turn")))
 
-    stored = blocks.select("block", "rows")
-    answers = _answer(stored.mapInArrow(ask, _QUESTIONS), first, finest)
-    return stored.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(resume, schema)
+    turns = [
+        _answer(blocks.mapInArrow(partial(ask, count), _QUESTIONS), first, finest).withColumn("turn", F.lit(turn))
+        for turn, count in enumerate(counters)
+    ]
+    with freeing_shuffles(blocks.sparkSession):
+        answers = reduce(DataFrame.union, map(materialize, turns))
+    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(resume, schema)
 
 
 def _answer(questions: DataFrame, bits: int, finest: int) -> DataFrame:
@@ -135,14 +177,20 @@ def _totals(answers: pa.Table) -> np.ndarray:
 
 
 def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Compress each run of numbers with their bytes sorted by significance, which puts the zeros together."""
-    compress, digits = zstandard.ZstdCompressor(level=1).compress, numbers.astype("<u8").view(np.uint8).reshape(-1, 8)
-    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
-    runs = (digits[start:end, :width].T.tobytes() for start, end in zip(offsets, offsets[1:]))
-    return pa.array([bytes([width]) + compress(run) for run in runs], pa.binary())
+    """Compress each run of numbers one byte position at a time, since some are all zeros and others all noise."""
+    compressor, digits = zstandard.ZstdCompressor(level=1), numbers.astype("<u8").view(np.uint8).reshape(-1, 8)
+    planes = [digits[:, place].tobytes() for place in range(-(-int(numbers.max(initial=1)).bit_length() // 8))]
+
+    def packed(start: int, end: int) -> bytes:
+        frame, parts = compressor.compressobj(len(planes) * (end - start)), [bytes([len(planes)])]
+        for plane in planes:
+            parts += frame.compress(plane[start:end]), frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        return b"".join([*parts, frame.flush()])
+
+    return pa.array(map(packed, offsets.tolist(), offsets[1:].tolist()), pa.binary())
 
 
-def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
+def _unpack(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     decompress, runs = zstandard.ZstdDecompressor().decompress, []
     for packed in column.to_pylist():
         planes = np.frombuffer(decompress(packed[1:]), np.uint8).reshape(packed[0], -1)

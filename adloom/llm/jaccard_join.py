@@ -20,16 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.llm.columns import attach, broadcast_if_few, document_identity, spare_name
-from adloom.llm.corpus_counts import corpus_bytes, key_mask, map_with_totals, store_blocks
-from adloom.llm.kernels.arrays import flatten_lists, list_array, map_slices, run_offsets, run_sums
+from adloom.llm.columns import attach, broadcast_if_few, document_identity, sliced_udf, spare_name
+from adloom.llm.corpus_counts import Block, corpus_words, key_mask, map_with_totals, store_blocks
+from adloom.llm.kernels.arrays import flatten_lists, list_array, run_offsets, run_sums
 from adloom.llm.kernels.shingles import JaccardSpace, ShingleSets
+from adloom.llm.kernels.words import split_words
 from adloom.llm.tiles import TILE, deal_into_tiles, map_groups, tile_sides
 from adloom.operators.graph import connected_components
 from adloom.operators.joins import lookup_join
 from adloom.sources.scratch import materialize, release
 
-BYTES_PER_SHINGLE = 6
 # A block is what one task compares with another: so many documents, or so many shingles.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 256, 1_000_000
 PIVOT_CANDIDATES = 32
@@ -96,23 +96,23 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
 def _profiles(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     """For each row, the ``node`` that names its set, its shared rare shingles, and how rare its shingles are."""
     blocks = store_blocks(texts)
-    expected_keys = corpus_bytes(blocks) // BYTES_PER_SHINGLE
+    expected_keys = corpus_words(blocks)
     # Counts only put the shingles in an order, and the join is exact under any order, so short hashes will do.
     mask = key_mask(expected_keys, spare_bits=8)
 
-    def count(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.sort(ShingleSets.of(block["text"], width).values & mask)
+    def count(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.sort(ShingleSets.of(block.hashes, block.offsets, width).values & mask)
         runs = run_offsets(keys)
         return keys[runs[:-1]], np.diff(runs)
 
-    def profile(block: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
-        sets = ShingleSets.of(block["text"], width)
+    def profile(block: Block, totals: np.ndarray) -> pa.Table:
+        sets = ShingleSets.of(block.hashes, block.offsets, width)
         frequencies = totals[np.unique(sets.values & mask, return_inverse=True)[1]]
         prefixes = sets.shared_prefixes(frequencies, similarity)
         return pa.table(
             {
-                "doc_id": block["doc_id"],
-                "text_hash": block["text_hash"],
+                "doc_id": block.rows["doc_id"],
+                "text_hash": block.rows["text_hash"],
                 "n_shingles": sets.sizes(),
                 "node": sets.fingerprints(),
                 "rarity": (run_sums(1 / frequencies, sets.offsets) / np.maximum(sets.sizes(), 1)).astype(np.float32),
@@ -120,7 +120,7 @@ def _profiles(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
             }
         )
 
-    profiles = materialize(map_with_totals(blocks, count, profile, _PROFILES, expected_keys))
+    profiles = materialize(map_with_totals(blocks, [count], profile, _PROFILES, expected_keys))
     release(blocks)
     return profiles
 
@@ -148,19 +148,16 @@ def _first_regions(profiles: DataFrame) -> DataFrame:
 def _sets_of(regions: DataFrame, profiles: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The ``shingles`` of each ``node`` in a region, taken from one of its documents."""
 
-    def shingle_slice(part: pa.Array) -> pa.Array:
-        sets = ShingleSets.of(part, width)
+    def shingle(part: pa.Array) -> pa.Array:
+        words = split_words(part)
+        sets = ShingleSets.of(words.hashes(), words.offsets, width)
         return list_array(sets.values.view(np.int64), sets.offsets)
 
-    @F.arrow_udf("array<long>")
-    def shingles(column: pa.Array) -> pa.Array:
-        return map_slices(shingle_slice, column)
-
     sources = profiles.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("source"))
     wanted = materialize(sources.join(regions, "node", "semi").select("node", "source.*"))
     found = attach(texts, broadcast_if_few(wanted), document_identity(), "wanted").dropna(subset="wanted")
     distinct = found.select("wanted.node", "text").dropDuplicates(["node"])
-    sets = materialize(distinct.select("node", shingles("text").alias("shingles")))
+    sets = materialize(distinct.select("node", sliced_udf(shingle, "array<long>")("text").alias("shingles")))
     release(wanted)
     return sets
 

@@ -8,9 +8,8 @@ import numpy as np
 import pandas as pd
 
 from adloom.llm.kernels.arrays import sum_by_key
-from adloom.llm.kernels.words import Words, extend_hash
+from adloom.llm.kernels.words import extend_hash
 
-MAX_ORDER = 7
 _LANE_TOKENS = 128
 
 
@@ -32,48 +31,59 @@ class Smoothing(NamedTuple):
         return self.novelty / (self.novelty + np.sqrt(context_counts))
 
 
-def token_keys(words: Words) -> np.ndarray:
-    """One stream for all texts, with an end token after each. The stream's first end token stands for a start."""
-    return _tagged(np.insert(words.hashes(), words.offsets, 0), 1)
+def length_bits(order: int) -> int:
+    """How many leading bits of an n-gram's key give its length. The rest are a hash."""
+    return (order - 1).bit_length()
 
 
-def _tagged(hashes: np.ndarray, length: int) -> np.ndarray:
-    return hashes & ~np.uint64(MAX_ORDER) | np.uint64(length)
+def token_keys(words: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+    """One stream for all texts, with an end token after each. The stream's first end token stands for a start."""
+    return np.insert(words, offsets, 0) >> length_bits(order)
 
 
 class NGrams:
-    """The distinct n-grams of some texts as sorted ``keys``, with their ``counts`` in the training texts."""
-
-    def __init__(self, words: Words, is_training: np.ndarray, order: int, mask: np.uint64):
-        stream, sizes = token_keys(words), words.counts() + 1
-        self.offsets = words.offsets + np.arange(len(words.offsets))
-        history = np.append(1, np.arange(len(stream) - 1) - np.repeat(self.offsets[:-1], sizes) + 2)
-        trains = np.append(False, np.repeat(is_training, sizes))
-        ends, keys, hashes = [np.arange(len(stream))], [stream], stream
-        for length in range(2, order + 1):
-            hashes = _tagged(extend_hash(np.roll(hashes, 1), stream) & mask, length)
-            ends.append(np.flatnonzero(history >= length))
-            keys.append(hashes[ends[-1]])
-        self.keys, self.counts, numbers = sum_by_key(np.concatenate(keys), trains[np.concatenate(ends)])
-        # Row k holds the number of the n-gram of k + 1 tokens that ends at each position, or -1.
-        self.ending_at = np.full((order, len(stream)), -1, dtype=np.int32)
-        for row, positions in zip(self.ending_at, ends):
-            row[positions], numbers = numbers[: len(positions)], numbers[len(positions) :]
+    """The n-grams of some texts, up to ``order`` tokens long. None reaches across the start of a text."""
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, order: int, mask: np.uint64):
+        self._stream, self._order, self._mask = token_keys(words, offsets, order), order, mask
+        self.offsets = offsets + np.arange(len(offsets))
+        since_start = np.arange(self.offsets[-1]) - np.repeat(self.offsets[:-1], np.diff(self.offsets))
+        self._longest = np.append(1, since_start + 2)
+
+    def _keys(self, length: int) -> np.ndarray:
+        keys, bits = self._stream, length_bits(self._order)
+        for extra in range(1, length):
+            keys = (extend_hash(np.roll(keys, 1), self._stream) >> bits | np.uint64(extra << 64 - bits)) & self._mask
+        return keys[self._longest >= length]
+
+    def count(self, length: int, is_training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct keys of one length, and how often each occurs in the training texts."""
+        trains = np.append(False, np.repeat(is_training, np.diff(self.offsets)))
+        return sum_by_key(self._keys(length), trains[self._longest >= length])[:2]
+
+    def numbered(self) -> np.ndarray:
+        """In row k, the place among all sorted keys of the k + 1 tokens that end at each position, or -1."""
+        ending_at, known = np.full((self._order, len(self._stream)), -1, dtype=np.int32), 0
+        for length, row in enumerate(ending_at, 1):
+            distinct, places = np.unique(self._keys(length), return_inverse=True)
+            row[self._longest >= length] = known + places
+            known += len(distinct)
+        return ending_at
 
 
 class BackoffAutomaton:
-    """The part of the corpus's automaton that some texts can reach.
+    """The part of the corpus's automaton that some texts can reach, from their ``NGrams.numbered`` and counts.
 
     Every n-gram seen in training is a state, entered by an arc from its context. Its failure arc leads to the
     n-gram without its first token, and finally to the root, which takes any token.
     """
 
-    def __init__(self, ngrams: NGrams, counts: np.ndarray, smoothing: Smoothing):
-        tokens, self._order = ngrams.ending_at[0], len(ngrams.ending_at)
+    def __init__(self, ending_at: np.ndarray, counts: np.ndarray, smoothing: Smoothing):
+        tokens, self._order = ending_at[0], len(ending_at)
         self._root = size = len(counts)
         source, label, self._failure = np.full(size, size), np.arange(size), np.full(size + 1, size, dtype=np.int32)
         probability = smoothing.token_probability(counts)
-        for shorter, longer in zip(ngrams.ending_at, ngrams.ending_at[1:]):
+        for shorter, longer in zip(ending_at, ending_at[1:]):
             at = np.flatnonzero((longer >= 0) & (counts[longer] > 0))
             state, context, suffix = longer[at], shorter[at - 1], shorter[at]
             backoff, share = smoothing.backoff(counts[context]), counts[state] / np.maximum(counts[context], counts[state])
@@ -84,8 +94,7 @@ class BackoffAutomaton:
         self._arcs = pd.Index(source[seen] * size + label[seen])
         self._arc_weight = np.log10(probability[seen])
         # The longest n-grams are never contexts, and an end token leads back to the start.
-        is_longest = ngrams.keys[seen] & np.uint64(MAX_ORDER) == self._order
-        self._arc_target = np.where(is_longest, self._failure[seen], seen)
+        self._arc_target = np.where(seen > ending_at[:-1].max(initial=-1), self._failure[seen], seen)
         self._arc_target[label[seen] == tokens[0]] = tokens[0] if self._order > 1 else self._root
         self._failure_weight = np.log10(np.append(smoothing.backoff(counts), smoothing.token_probability(0)))
 

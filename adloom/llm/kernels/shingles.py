@@ -12,7 +12,7 @@ import pyarrow as pa
 import xxhash
 
 from adloom.llm.kernels.arrays import expand_ranges, offsets_of, run_offsets, run_sums
-from adloom.llm.kernels.words import extend_hash, split_words
+from adloom.llm.kernels.words import extend_hash
 
 # Distances are rounded, so every bound that is drawn from the triangle inequality is widened by this much.
 _SLACK = 1e-9
@@ -25,16 +25,15 @@ class ShingleSets(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, width: int) -> ShingleSets:
-        """The distinct runs of ``width`` words in each text. Fewer words, but not none, are one shingle."""
-        words = split_words(texts)
-        counts, padding = words.counts(), width - 1
-        padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], padding), 0)
+    def of(cls, words: np.ndarray, texts: np.ndarray, width: int) -> ShingleSets:
+        """The distinct runs of ``width`` word hashes between the offsets of ``texts``. A shorter text is one run."""
+        counts, padding = np.diff(texts), width - 1
+        padded = np.insert(words, np.repeat(texts[1:], padding), 0)
         hashes = padded
         for ahead in range(1, width):
             hashes = extend_hash(hashes[:-1], padded[ahead:])
         sizes = np.where(counts > 0, np.maximum(counts - padding, 1), 0)
-        hashes = hashes[expand_ranges(words.offsets[:-1] + padding * np.arange(len(counts)), sizes)]
+        hashes = hashes[expand_ranges(texts[:-1] + padding * np.arange(len(counts)), sizes)]
         offsets = offsets_of(sizes)
         for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
             hashes[start:end].sort()

@@ -7,6 +7,7 @@ the corpus-wide counts of its own n-grams, builds the states that it can reach,
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,12 +15,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.llm.corpus_counts import corpus_bytes, key_mask, map_with_totals, open_block, store_blocks
+from adloom.llm.corpus_counts import (
+    Block,
+    corpus_words,
+    freeing_shuffles,
+    key_mask,
+    map_with_totals,
+    open_blocks,
+    store_blocks,
+)
 from adloom.llm.kernels.arrays import SLICE_BYTES, run_sums
-from adloom.llm.kernels.automaton import MAX_ORDER, BackoffAutomaton, NGrams, Smoothing, token_keys
-from adloom.llm.kernels.words import split_words
+from adloom.llm.kernels.automaton import BackoffAutomaton, NGrams, Smoothing, length_bits, token_keys
+from adloom.sources.scratch import scratch_scope
 
-BYTES_PER_WORD = 6
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -34,7 +42,7 @@ def score_documents(
     """Learn from every document that is not ``held_out``, and score all of them.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token. They are
-    told apart by 61-bit hashes. Longer n-grams get shorter hashes, sized so that one in 2 ** ``spare_bits``
+    told apart by hashes of over 60 bits. Longer n-grams get shorter hashes, sized so that one in 2 ** ``spare_bits``
     shares its count with another. ``novelty`` is explained in ``kernels.automaton.Smoothing``. For each row:
 
     ``doc_id``, ``held_out``
@@ -48,50 +56,55 @@ def score_documents(
     * With nothing to learn from, all tokens are unknown and both scores are 0.
     * Other columns are ignored, and an empty table gives an empty result.
     """
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
+    if not 1 <= order <= 8:
+        raise ValueError("the order must be from 1 to 8")
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    blocks = store_blocks(rows, block_bytes)
-    smoothing = Smoothing(*_training_totals(blocks), novelty)
-    expected_keys = corpus_bytes(blocks) * max(order - 1, 1) // BYTES_PER_WORD
-    mask = key_mask(expected_keys, spare_bits)
+    with scratch_scope() as keep, freeing_shuffles(docs.sparkSession):
+        blocks = store_blocks(rows, block_bytes)
+        scored = keep(_score_blocks(blocks, order, Smoothing(*_training_totals(blocks, order), novelty), spare_bits))
+    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
-    def ngrams_of(block: pa.RecordBatch) -> NGrams:
-        return NGrams(split_words(block["text"]), ~block["held_out"].to_numpy(zero_copy_only=False), order, mask)
 
-    def count(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        ngrams = ngrams_of(block)
-        return ngrams.keys, ngrams.counts
+def _score_blocks(blocks: DataFrame, order: int, smoothing: Smoothing, spare_bits: int) -> DataFrame:
+    expected_keys = corpus_words(blocks) << length_bits(order)
+    mask = key_mask(expected_keys, spare_bits)
+
+    def count(length: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        return NGrams(block.hashes, block.offsets, order, mask).count(length, _is_training(block))
 
-    def score(block: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
-        ngrams = ngrams_of(block)
-        tokens, offsets = ngrams.ending_at[0], ngrams.offsets
-        counts = totals[tokens[1:]]
+    def score(block: Block, totals: np.ndarray) -> pa.Table:
+        ngrams = NGrams(block.hashes, block.offsets, order, mask)
+        ending_at, offsets = ngrams.numbered(), ngrams.offsets
+        counts, weights = totals[ending_at[0]], BackoffAutomaton(ending_at, totals, smoothing).traverse(ending_at[0])
         return pa.table(
             {
-                "doc_id": block["doc_id"],
-                "held_out": block["held_out"],
+                "doc_id": block.rows["doc_id"],
+                "held_out": block.rows["held_out"],
                 "n_tokens": np.diff(offsets),
-                "n_known": run_sums(counts > 0, offsets),
-                "train_tokens": np.full(block.num_rows, smoothing.tokens),
-                "base_score": run_sums(np.log10(smoothing.token_probability(counts)), offsets),
-                "score": run_sums(BackoffAutomaton(ngrams, totals, smoothing).traverse(tokens)[1:], offsets),
+                "n_known": run_sums(counts[1:] > 0, offsets),
+                "train_tokens": np.full(block.rows.num_rows, smoothing.tokens),
+                "base_score": run_sums(np.log10(smoothing.token_probability(counts[1:])), offsets),
+                "score": run_sums(weights[1:], offsets),
             }
         )
 
-    scored = map_with_totals(blocks, count, score, _SCORES, expected_keys)
-    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    counters = [partial(count, length) for length in range(1, order + 1)]
+    return map_with_totals(blocks, counters, score, _SCORES, expected_keys)
+
+
+def _is_training(block: Block) -> np.ndarray:
+    return ~block.rows["held_out"].to_numpy(zero_copy_only=False)
 
 
-def _training_totals(blocks: DataFrame) -> tuple[int, int]:
+def _training_totals(blocks: DataFrame, order: int) -> tuple[int, int]:
     """The number of training tokens, and of distinct ones."""
 
     def vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (open_block(rows) for batch in batches for rows in batch["rows"]):
-            tokens = token_keys(split_words(block["text"].filter(~block["held_out"].to_numpy(zero_copy_only=False))))
-            which, distinct = pd.factorize(tokens[1:].view(np.int64))
+        for block in (block for batch in batches for block in open_blocks(batch)):
+            trains = np.repeat(_is_training(block), np.diff(block.offsets) + 1)
+            which, distinct = pd.factorize(token_keys(block.hashes, block.offsets, order)[1:][trains].view(np.int64))
             yield pa.record_batch({"token": distinct, "count": np.bincount(which)})
 
-    counts = blocks.select("rows").mapInArrow(vocabularies, "token long, count long")
+    counts = blocks.mapInArrow(vocabularies, "token long, count long")
     tokens, distinct = counts.agg(F.sum("count"), F.count_distinct("token")).first()
     return tokens or 0, distinct
