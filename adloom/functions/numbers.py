@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import ColumnOrName, as_column
@@ -54,6 +56,38 @@ def exact_total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     return usual + outsized
 
 
+@dataclass(frozen=True)
+class Denominations:
+    """Writes doubles of any size as decimals that can be added and taken away again without error.
+
+    An amount is counted in that of the ``units`` which suits its magnitude: a power of 2^32, an infinity or NaN.
+    There are at most 35 such units, and ordinary data needs only the unit 1.
+    """
+
+    units: tuple[float, ...]
+
+    @staticmethod
+    def _unit_of(amount: Column) -> Column:
+        power = F.least(F.floor(F.log2(F.greatest(F.abs(amount), F.lit(1.0))) / 32), F.lit(31))
+        return F.when(F.abs(amount) < math.inf, F.pow(2.0**32, power)).otherwise(amount)
+
+    @classmethod
+    def of(cls, df: DataFrame, amount: str) -> Denominations:
+        """The units that a column needs."""
+        return cls(tuple(df.agg(F.sort_array(F.collect_set(cls._unit_of(F.col(amount))))).first()[0]) or (1.0,))
+
+    def split(self, name: str, amount: Column, share: Column | float = 1.0) -> dict[str, Column]:
+        """A column per unit, all starting with ``name``, that together hold a ``share`` of the amount."""
+        counts = [amount / unit if math.isfinite(unit) else F.lit(1.0) for unit in self.units]
+        parts = [F.when(self._unit_of(amount) == unit, count * share) for unit, count in zip(self.units, counts)]
+        return {f"{name}_{place}": exact(part) for place, part in enumerate(parts)}
+
+    def join(self, name: str) -> Column:
+        """The double that sums of the columns of ``split`` stand for."""
+        counts = [F.col(f"{name}_{place}").cast("double") for place in range(len(self.units))]
+        return sum(F.when(count != 0, count * unit).otherwise(0.0) for unit, count in zip(self.units, counts))
+
+
 def plain_decimal(text: ColumnOrName) -> Column:
     """The number in text such as ``12`` or ``-0.5``; null for exponents, units, spaces and junk."""
     text = as_column(text)

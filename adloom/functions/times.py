@@ -64,11 +64,6 @@ def elapsed_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.floor(elapsed_seconds(start, end) / 3600)
 
 
-def hour_number(time: ColumnOrName) -> Column:
-    """Hours since 1970: a cheap bucket that never falls as time goes on."""
-    return F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)
-
-
 def strict_date(text: ColumnOrName) -> Column:
     """The date in text that is exactly a real ``yyyy-MM-dd``, else null."""
     text = as_column(text)

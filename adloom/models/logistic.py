@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adloom.functions.numbers import total
 
@@ -19,6 +21,24 @@ ROWS_PER_TASK = 500_000
 DECIMALS = 6
 
 
+class SparseAssembler(Transformer):
+    """Adds ``features``, a sparse vector, from a column of structs (``index``, ``value``) that is sorted or null."""
+
+    def __init__(self, entries: str, size: int):
+        super().__init__()
+        self._entries, self._size = entries, max(size, 1)
+
+    def getInputCols(self) -> list[str]:
+        return [self._entries]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        entries = F.coalesce(self._entries, F.array())
+        parts = {"type": F.lit(0), "size": F.lit(self._size), "indices": entries["index"], "values": entries["value"]}
+        # Of the built-in functions, only the parsers can make a sparse vector from its stored form.
+        stored = F.to_json(F.struct(F.struct(*[part.alias(name) for name, part in parts.items()]).alias("vector")))
+        return dataset.withColumn("features", F.from_json(stored, StructType().add("vector", VectorUDT()))["vector"])
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A fitted model, or just a base rate where the examples did not show both outcomes."""

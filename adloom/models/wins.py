@@ -4,26 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import any_of
-from adloom.models.logistic import fit_classifier
+from adloom.models.logistic import SparseAssembler, fit_classifier
 from adloom.operators.attribution import LOST, WON
 from adloom.operators.joins import lookup_join
+from adloom.operators.sequencing import number_rows
 from adloom.sources.scratch import materialize, materialize_all
 
-# The channels that touch the most deals get a feature each; all others share one.
-MODELLED_CHANNELS = 32
 PENALTY = 8.0
 
 
 def predict_wins(touchpoints: DataFrame, deals: DataFrame, train_before: date) -> DataFrame:
     """Learn from the deals closed before a date, and give the others a ``win_probability``.
 
-    The features are the logarithms of a deal's touches per channel, so that one with thousands does
-    not outweigh the rest. Nothing about a deal's own stage or dates enters its score.
+    Every channel of a training deal is a feature: the logarithm of a deal's touches there, so that
+    one with thousands does not outweigh the rest. Nothing about a deal's own stage or dates enters its score.
     ``baseline_probability``, for comparison, is the mean training win rate of its touches' channels.
     """
     won = F.when(F.col("stage_name") == WON, True).when(F.col("stage_name") == LOST, False)
@@ -33,26 +31,25 @@ def predict_wins(touchpoints: DataFrame, deals: DataFrame, train_before: date) -
         touchpoints.groupBy("opportunity_id", "channel").agg(F.count("*").alias("touches")),
     )
     touches = F.col("touches")
-    channels = (
+    rates = materialize(
         lookup_join(mix, outcomes.where("is_training"), "opportunity_id", "inner")
-        .groupBy("channel")
-        .agg(F.count("*").alias("deals"), (F.sum(touches * F.col("won").cast("int")) / F.sum(touches)).alias("rate"))
+        .groupBy(F.lit(0).alias("everything"), "channel")
+        .agg((F.sum(touches * F.col("won").cast("int")) / F.sum(touches)).alias("rate"))
     )
-    modelled = [row.channel for row in channels.orderBy(F.desc("deals"), "channel").take(MODELLED_CHANNELS)]
+    channels = number_rows(rates, ["everything"], ["channel"], "number", "channels")
     (overall,) = outcomes.where("is_training").agg(F.avg(F.col("won").cast("int"))).first()
 
-    groups = [F.col("channel").eqNullSafe(channel) for channel in modelled]
-    groups.append(~any_of(groups))
-    features = {f"channel_{n}": F.log1p(F.sum(F.when(group, touches))) for n, group in enumerate(groups)}
+    entry = F.struct((F.col("number") - 1).alias("index"), F.log1p(touches).alias("value"))
+    entries = F.sort_array(F.collect_list(F.when(F.col("number").isNotNull(), entry)))
     baseline = F.sum(touches * F.coalesce("rate", F.lit(overall))) / F.sum(touches)
     per_deal = (
         lookup_join(mix, channels, "channel", nulls_match=True)
         .groupBy("opportunity_id")
-        .agg(baseline.alias("baseline_probability"), *[value.alias(name) for name, value in features.items()])
+        .agg(baseline.alias("baseline_probability"), entries.alias("entries"))
     )
-    defaults = {"baseline_probability": overall or 0.0, **dict.fromkeys(features, 0.0)}
-    examples = materialize(outcomes.join(per_deal, "opportunity_id", "left").fillna(defaults))
+    examples = outcomes.join(per_deal, "opportunity_id", "left").fillna({"baseline_probability": overall or 0.0})
+    examples = materialize(examples)
 
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    assembler = SparseAssembler("entries", rates.count())
     classifier = fit_classifier(examples.where("is_training"), assembler, "won", PENALTY)
-    return classifier.score(examples.where("NOT is_training"), "win_probability").drop("is_training", *features)
+    return classifier.score(examples.where("NOT is_training"), "win_probability").drop("is_training", "entries")

@@ -89,8 +89,8 @@ def dedupe_touches(touches: DataFrame) -> DataFrame:
 
 def sequence_touches(touches: DataFrame) -> DataFrame:
     """Add ``touch_sequence`` and ``touch_count`` per opportunity: by date, undated ones last, then id."""
-    day = F.coalesce(F.unix_date("touch_date"), F.lit(2**31 - 1))
-    return number_rows(touches, ["opportunity_id"], day, ["touchpoint_id"], "touch_sequence", "touch_count")
+    order = [F.isnull("touch_date"), "touch_date", "touchpoint_id"]
+    return number_rows(touches, ["opportunity_id"], order, "touch_sequence", "touch_count")
 
 
 def touch_sequences(touches: DataFrame, deals: DataFrame) -> DataFrame:

@@ -7,16 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import exact_total, from_micros, or_zero, total
+from adloom.functions.numbers import from_micros, or_zero, total
 from adloom.operators.joins import lookup_join
 from adloom.operators.reach import LINE_ITEM, USER, impressions
+from adloom.operators.sequencing import number_rows
 from adloom.sources.scratch import materialize
 
 
 def _first_exposures(exposures: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """Number each user's first ``count`` rows. For counts up to 1,000, tasks drop the rest before the shuffle."""
-    number = F.row_number().over(Window.partitionBy(*LINE_ITEM, USER).orderBy(*order))
-    return exposures.withColumn("exposure_number", number).where(F.col("exposure_number") <= count)
+    """Number each user's first ``count`` rows.
+
+    Up to a count that the session sets, Spark's tasks drop the rest before the shuffle. Beyond it they would
+    not, so a heavy user is then numbered in blocks.
+    """
+    viewer = [*LINE_ITEM, USER]
+    if count <= int(exposures.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        number = F.row_number().over(Window.partitionBy(*viewer).orderBy(*order))
+        return exposures.withColumn("exposure_number", number).where(F.col("exposure_number") <= count)
+    numbered = number_rows(materialize(exposures), viewer, order, "exposure_number", "_exposures").drop("_exposures")
+    number = F.col("exposure_number")
+    return numbered.where(number <= count).withColumn("exposure_number", number.cast("int"))
 
 
 def overexposure(shown: DataFrame, cap: int) -> DataFrame:
@@ -43,15 +53,23 @@ def overexposure(shown: DataFrame, cap: int) -> DataFrame:
 
 
 def cap_savings(shown: DataFrame, caps: Sequence[int]) -> DataFrame:
-    """Per line item and ``cap``, the impressions beyond it, valued at each user's own average cost."""
-    users = shown.groupBy(*LINE_ITEM, USER).agg(F.sum("has_won").alias("imps"), F.sum("cost").alias("cost"))
-    excess = F.greatest(F.col("imps") - F.col("cap"), F.lit(0))
-    trials = users.withColumn("cap", F.explode(F.lit(sorted(set(caps))))).groupBy(*LINE_ITEM, "cap")
+    """Per line item and ``cap``, the impressions after each user's first ``cap``, and what exactly those cost.
+
+    They are all impressions less the early ones, so only the early ones need numbering.
+    """
+    viewer, cap = [*LINE_ITEM, USER], F.col("cap")
+    rows = shown.select(*viewer, "request_time", or_zero("cost").alias("cost"))
+    sums = F.count("*").alias("imps"), F.sum("cost").alias("cost")
+    early = _first_exposures(rows, ["request_time", "cost"], max(caps) + 1).groupBy(*LINE_ITEM, "exposure_number")
+    totals = early.agg(*sums).unionByName(rows.groupBy(*LINE_ITEM).agg(*sums), allowMissingColumns=True)
+    number, imps = F.col("exposure_number"), F.col("imps")
+    sign = F.when(number.isNull(), 1).when(number <= cap, -1).otherwise(0)
+    trials = totals.withColumn("cap", F.explode(F.lit(sorted(set(caps))))).groupBy(*LINE_ITEM, "cap")
     return trials.agg(
-        F.count_if(excess > 0).alias("capped_users"),
-        F.sum(excess).alias("saved_impressions"),
-        (F.sum(excess) / F.sum("imps")).alias("saved_share"),
-        exact_total(from_micros("cost") * excess / F.col("imps")).alias("saved_cost"),
+        total(F.when(number == cap + 1, imps)).alias("capped_users"),
+        F.sum(sign * imps).alias("saved_impressions"),
+        (F.sum(sign * imps) / F.sum(F.when(number.isNull(), imps))).alias("saved_share"),
+        from_micros(F.sum(sign * F.col("cost"))).alias("saved_cost"),
     )
 
 

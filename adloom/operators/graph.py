@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.operators.joins import fits_broadcast, lookup_join
-from adloom.sources.scratch import materialize, release
+from adloom.sources.scratch import materialize, release, scratch_scope
 
 SLICE_ROWS = 500_000
 
@@ -104,35 +104,78 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Give each ``node`` that can reach one of ``sources`` its ``hops`` to the nearest, the ``anchor``.
 
     Edges (``a``, ``b``) are undirected, and the lowest source wins among equally near ones. The first
-    hop is a join. The edges between the remaining nodes are then laid out by connected component, so
-    a component that fits a task is finished in one step however long its chains are. A larger one
-    advances by at least one hop a step and sheds its settled part until the rest fits.
-    ``sources`` is read several times.
+    hop is a join. Chains among the remaining nodes are then contracted into single long arcs, in
+    logarithmically many steps, and only their junctions are searched. ``sources`` is read several times.
     """
     sources = sources.select("node")
     marked = edges
     for end in "ab":
         marked = lookup_join(marked, sources.select(F.col("node").alias(end), F.lit(1).alias(f"_{end}")), end)
-    marked = materialize(marked.where(F.col("_a").isNull() | F.col("_b").isNull()))
     a_is_source, b_is_source = F.col("_a").isNotNull(), F.col("_b").isNotNull()
 
-    first_hop = marked.where(a_is_source | b_is_source).select(
-        F.when(a_is_source, F.col("b")).otherwise(F.col("a")).alias("node"),
-        F.when(a_is_source, F.col("a")).otherwise(F.col("b")).alias("anchor"),
+    with scratch_scope() as keep:
+        marked = materialize(marked.where(~a_is_source | ~b_is_source))
+        first_hop = marked.where(a_is_source | b_is_source).select(
+            F.when(a_is_source, F.col("b")).otherwise(F.col("a")).alias("node"),
+            F.when(a_is_source, F.col("a")).otherwise(F.col("b")).alias("anchor"),
+        )
+        seeds = materialize(first_hop.groupBy("node").agg(F.lit(1).alias("hops"), F.min("anchor").alias("anchor")))
+
+        both_ways = F.array(*[F.struct(F.col(x).alias("node"), F.col(y).alias("next")) for x, y in ("ab", "ba")])
+        inner = marked.where(~a_is_source & ~b_is_source & (F.col("a") != F.col("b")))
+        walks = _walk_chains(materialize(inner.select(F.inline(both_ways)).distinct()), seeds)
+        long_arcs = walks.where("NOT in_chain AND node <> end").selectExpr("node", "end AS next", "length")
+        junctions = _search(long_arcs, seeds)
+
+        ends = lookup_join(walks.where("in_chain"), junctions.withColumnRenamed("node", "end"), "end", "inner")
+        nearer = F.min(F.struct((F.col("hops") + F.col("length")).alias("hops"), "anchor"))
+        reached = keep(junctions.union(ends.groupBy("node").agg(nearer.alias("best")).select("node", "best.*")))
+    return reached.unionByName(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("anchor")))
+
+
+def _walk_chains(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Follow each arc to the first junction, its ``end``, doubling the ``length`` covered with every step.
+
+    A node is ``in_chain`` if it has exactly two neighbours and is no seed. Walks around a ring without any
+    junction never end and are left out; nothing reaches such a ring.
+    """
+    neighbours = arcs.groupBy("node").agg(
+        F.count("*").alias("degree"), F.min("next").alias("a"), F.max("next").alias("b")
     )
-    reached = first_hop.groupBy("node").agg(F.lit(1).alias("hops"), F.min("anchor").alias("anchor"))
+    links = materialize(lookup_join(neighbours.where("degree = 2"), seeds, "node", "anti"))
+    walks = lookup_join(arcs, links.select("node", F.lit(True).alias("in_chain")), "node")
+    walks = lookup_join(walks, links.withColumnRenamed("node", "next"), "next").selectExpr(
+        "node", "next", "in_chain IS NOT NULL AS in_chain", "next AS end", "if(a = node, b, a) AS onward", "1 AS length"
+    )
+    walks, unfinished = materialize(walks), None
+    while (still := walks.where("onward IS NOT NULL").count()) not in (0, unfinished):
+        rest = walks.where("in_chain").selectExpr(
+            "node AS end", "next AS onward", "struct(end, onward, length) AS rest"
+        )
+        doubled = lookup_join(walks.where("onward IS NOT NULL"), rest, ["end", "onward"]).selectExpr(
+            "node", "next", "in_chain", "rest.end", "rest.onward", "length + rest.length"
+        )
+        earlier, walks, unfinished = walks, materialize(walks.where("onward IS NULL").union(doubled)), still
+        release(earlier)
+    return walks.where("onward IS NULL")
+
 
-    inner = marked.where(~a_is_source & ~b_is_source).select("a", "b")
-    inner = lookup_join(inner, connected_components(inner).withColumnRenamed("node", "a"), "a")
-    both_ways = F.array(*[F.struct(F.col(x).alias("node"), F.col(y).alias("next")) for x, y in ("ab", "ba")])
-    arcs = materialize(inner.select("component", F.inline(both_ways)))
+def _search(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Spread the seeds' ``hops`` and ``anchor`` along arcs that have a ``length``.
 
-    improved, settled_hops = reached, 1
-    while not improved.isEmpty():
+    The arcs are laid out by connected component, so a component that fits a task is finished in one step.
+    A larger one advances by at least one arc a step and sheds its settled part until the rest fits.
+    """
+    components = connected_components(arcs.where("node < next").selectExpr("node AS a", "next AS b"))
+    arcs = materialize(lookup_join(arcs, components, "node"))
+    state = reached = improved = seeds.select("node", "hops", "anchor")
+    for settled_hops in count(1):
+        if improved.isEmpty():
+            return reached
         if not fits_broadcast(arcs):
             settled = reached.where(F.col("hops") <= settled_hops).select(F.col("node").alias("next"))
-            arcs = materialize(lookup_join(arcs, settled, "next", "anti"))
-        settled_hops += 1
+            earlier, arcs = arcs, materialize(lookup_join(arcs, settled, "next", "anti"))
+            release(earlier)
         offers = _spread(lookup_join(arcs, improved, "node"))
         best = (
             reached.withColumn("is_new", F.lit(False))
@@ -140,43 +183,42 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min(F.struct("hops", "anchor", "is_new")).alias("best"))
         )
-        state = materialize(best.select("node", "best.*"))
+        earlier, state = state, materialize(best.select("node", "best.*"))
+        release(earlier)
         reached, improved = state.drop("is_new"), state.where("is_new").drop("is_new")
-    return reached.unionByName(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("anchor")))
 
 
 def _spread(arcs: DataFrame) -> DataFrame:
     """Carry the known ``hops`` and ``anchor`` of some nodes as far as each task's own arcs lead."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        numbers, nodes = pd.factorize(np.concatenate([part["node"], part["next"]]))
-        tails, heads = np.split(numbers, 2)
-        seeded = part["anchor"].notna().to_numpy()
-        anchor_numbers, anchors = pd.factorize(part["anchor"].to_numpy()[seeded], sort=True)
-        # One number orders labels by hops and then by anchor.
-        one_hop, unreached = max(len(anchors), 1), np.iinfo(np.int64).max
-        labels = np.full(len(nodes), unreached)
-        labels[tails[seeded]] = part["hops"].to_numpy()[seeded].astype(np.int64) * one_hop + anchor_numbers
-
-        heads = heads[np.argsort(tails)]
-        degree = np.bincount(tails, minlength=len(nodes))
-        first_arc = np.cumsum(degree) - degree
-        frontier = np.unique(tails[seeded])
-        while len(frontier):
-            fan = degree[frontier]
-            within = np.arange(fan.sum()) - np.repeat(np.cumsum(fan) - fan, fan)
-            targets = heads[np.repeat(first_arc[frontier], fan) + within]
-            offered = np.repeat(labels[frontier], fan) + one_hop
-            better = offered < labels[targets]
-            np.minimum.at(labels, targets[better], offered[better])
-            frontier = np.unique(targets[better])
-
-        found = labels != unreached
-        hops, anchor = np.divmod(labels[found], one_hop)
-        yield pd.DataFrame({"node": nodes[found], "hops": hops.astype(np.int32), "anchor": anchors[anchor]})
-
-    return arcs.hint("rebalance", "component").mapInPandas(search, "node string, hops int, anchor string")
+        for part in _slices(batches):
+            numbers, nodes = pd.factorize(np.concatenate([part["node"], part["next"]]))
+            tails, heads = np.split(numbers, 2)
+            seeded = part["anchor"].notna().to_numpy()
+            anchor_numbers, anchors = pd.factorize(part["anchor"].to_numpy()[seeded], sort=True)
+            # One number orders labels by hops and then by anchor.
+            one_hop, unreached = max(len(anchors), 1), np.iinfo(np.int64).max
+            labels = np.full(len(nodes), unreached)
+            labels[tails[seeded]] = part["hops"].to_numpy()[seeded].astype(np.int64) * one_hop + anchor_numbers
+
+            by_tail = np.argsort(tails)
+            heads, costs = heads[by_tail], part["length"].to_numpy(np.int64)[by_tail] * one_hop
+            degree = np.bincount(tails, minlength=len(nodes))
+            first_arc = np.cumsum(degree) - degree
+            frontier = np.unique(tails[seeded])
+            while len(frontier):
+                fan = degree[frontier]
+                within = np.arange(fan.sum()) - np.repeat(np.cumsum(fan) - fan, fan)
+                leaving = np.repeat(first_arc[frontier], fan) + within
+                targets, offered = heads[leaving], np.repeat(labels[frontier], fan) + costs[leaving]
+                better = offered < labels[targets]
+                np.minimum.at(labels, targets[better], offered[better])
+                frontier = np.unique(targets[better])
+
+            found = labels != unreached
+            hops, anchor = np.divmod(labels[found], one_hop)
+            yield pd.DataFrame({"node": nodes[found], "hops": hops.astype(np.int32), "anchor": anchors[anchor]})
+
+    laid_out = arcs.hint("rebalance", "component").sortWithinPartitions("component")
+    return laid_out.mapInPandas(search, "node string, hops int, anchor string")

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import any_of
-from adloom.functions.numbers import exact_total, or_zero
-from adloom.operators.reconciliation import ACCOUNT_DAY, DEFAULT_THRESHOLD_PCT, METRICS
+from adloom.functions.numbers import MICROS_PER_UNIT, exact_total, or_zero
+from adloom.operators.reconciliation import ACCOUNT_DAY, DEFAULT_THRESHOLD_PCT, METRICS, is_off, metric_variances
 
 
 @dataclass(frozen=True)
@@ -38,41 +38,41 @@ def grade_incidents(
 
     Severity follows the money in doubt, its share of the whole platform's day, and how many days in a
     row the account has had an incident. Each shard is audited against the account's whole stats, so
-    an account that moves shards is flagged although its shards add up; that gets the lowest severity.
-    ``audit`` is read twice.
+    an account that moves shards is flagged even if their sum passes the audit's own test; that gets the
+    lowest severity. ``audit`` is read twice.
     """
-    days = audit.groupBy(*ACCOUNT_DAY).agg(
+    micros = {name: F.round(F.col(name) * MICROS_PER_UNIT).cast("bigint") for name in ("log_cost", "stats_cost")}
+    days = audit.withColumns(micros).groupBy(*ACCOUNT_DAY).agg(
+        F.count("*").alias("shards"),
         F.bool_or(F.col("automation_flag") | F.col("stats_missing")).alias("is_incident"),
         F.bool_or("stats_missing").alias("stats_missing"),
-        *[exact_total(f"log_{metric}").alias(f"log_{metric}") for metric in METRICS],
+        *[F.sum(f"log_{metric}").alias(f"log_{metric}") for metric in METRICS],
         *[or_zero(F.max(f"stats_{metric}")).alias(f"stats_{metric}") for metric in METRICS],
     )
     # One row per date, so the calendar bounds this broadcast.
     platform = F.broadcast(audit.groupBy("audit_date").agg(exact_total("log_cost").alias("platform_cost")))
 
-    def gap(metric: str) -> Column:
-        return F.abs(F.col(f"stats_{metric}") - F.col(f"log_{metric}"))
-
     def day_number(*keys: str) -> Column:
         return F.row_number().over(Window.partitionBy("advertiser_id", *keys).orderBy("audit_date"))
 
-    off = [F.when(gap(m) * 100 > F.abs(f"log_{m}") * threshold_pct, m) for m in METRICS]
+    off = [F.when(is_off(metric, threshold_pct), metric) for metric in METRICS]
+    cost_gap = F.abs(F.col("stats_cost") - F.col("log_cost"))
     incidents = (
-        days.where("is_incident")
+        metric_variances(days.where("is_incident"))
         .join(platform, "audit_date")
         .withColumn("streak", F.date_sub("audit_date", day_number()))
         .withColumns(
             {
                 "metrics_off": F.concat_ws(", ", *off),
-                "cost_gap": F.bround(gap("cost"), 6),
-                "platform_cost_pct": or_zero(F.try_divide(gap("cost") * 100, F.abs("platform_cost"))),
+                "cost_gap": F.bround(cost_gap, 6),
+                "platform_cost_pct": or_zero(F.try_divide(cost_gap * 100, F.abs("platform_cost"))),
                 "flagged_days": day_number("streak"),
             }
         )
     )
     cause = (
         F.when(F.col("stats_missing"), "stats missing")
-        .when(F.col("metrics_off") == "", "shards add up")
+        .when((F.col("metrics_off") == "") & (F.col("shards") > 1), "shards add up")
         .otherwise("totals differ")
     )
 

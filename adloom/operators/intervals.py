@@ -2,7 +2,7 @@
 
 Joining each conversion to every earlier touch of its user is quadratic for a robot with millions of
 both. Here an event becomes a *span*, the closed stretch of time during which it counts, and totals
-are swept along each key's timeline. The work is linear in the rows and split by the hour.
+are swept along each key's timeline. The work is linear in the rows and split into even blocks.
 """
 
 from __future__ import annotations
@@ -10,16 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import ColumnOrName
-from adloom.functions.times import hour_number, interval
+from adloom.functions.times import interval
 from adloom.operators.joins import tiled_join
-from adloom.operators.sequencing import Measures, accumulate
+from adloom.operators.sequencing import Measures, accumulate, sorted_blocks
 
 # The order of timeline rows at one instant, which makes both ends of a span inclusive.
 _OPENS, _POINT, _CLOSES = -1, 0, 1
+_ORDER = ["_time", "_phase"]
 
 
 def period_number(time: ColumnOrName, days: int) -> Column:
@@ -113,7 +116,7 @@ def totals_over_spans(
     """
     swept = _sweep(
         points.select(*keys, time, *sums),
-        _span_ends(spans).select(*keys, *by, "_time", "_phase"),
+        _span_ends(spans).select(*dict.fromkeys([*keys, *by]), *_ORDER),
         keys,
         time,
         forward=dict.fromkeys(sums, F.sum),
@@ -125,6 +128,42 @@ def totals_over_spans(
     return swept.groupBy(*by).agg(*signed).fillna(0, list(sums))
 
 
+def count_covering_spans(
+    points: DataFrame, spans: DataFrame, keys: Sequence[str], time: str, point_label: str, span_label: str
+) -> DataFrame:
+    """For each two text labels, the ``pairs`` of a point and a span of its key that contains its ``time``.
+
+    Each block of the timeline starts with the number of spans that are open before it. A span then counts for
+    the block's later points where it opens, and against them where it closes. Labels must not be null.
+    """
+    ends = _span_ends(spans).select(*keys, F.col(span_label).alias("label"), *_ORDER)
+    timeline = _timeline(points.select(*keys, F.col(point_label).alias("label"), time), ends, time)
+    rows = sorted_blocks(timeline.drop(time), keys, _ORDER).withColumn("change", -F.col("_phase").cast("bigint"))
+
+    by_block = Window.partitionBy(*keys, "label").orderBy("_block")
+    changes = rows.where("change <> 0").groupBy(*keys, "label", "_block").agg(F.sum("change").alias("change"))
+    openings = (
+        changes.withColumns({"change": F.sum("change").over(by_block), "until": F.lead("_block").over(by_block)})
+        .where("change > 0")
+        .withColumn("_block", F.explode(F.sequence(F.col("_block") + 1, "until")))
+        .drop("until")
+    )
+
+    def count(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(_ORDER, na_position="first")
+        codes, labels = pd.factorize(block["label"])
+        change, found = block["change"].to_numpy(), []
+        for code in np.unique(codes[change == 0]):
+            later_points = np.cumsum(((change == 0) & (codes == code))[::-1])[::-1]
+            pairs = np.bincount(codes, change * later_points).astype(np.int64)
+            found += [(labels[code], labels[other], pairs[other]) for other in np.flatnonzero(pairs)]
+        return pd.DataFrame(found, columns=[point_label, span_label, "pairs"])
+
+    blocks = rows.unionByName(openings, allowMissingColumns=True).groupBy(*keys, "_block")
+    counts = blocks.applyInPandas(count, f"{point_label} string, {span_label} string, pairs bigint")
+    return counts.groupBy(point_label, span_label).agg(F.sum("pairs").alias("pairs"))
+
+
 def _span_ends(spans: DataFrame) -> DataFrame:
     ends = spans.withColumn("_phase", F.explode(F.lit([_OPENS, _CLOSES])))
     opens = F.col("_phase") == _OPENS
@@ -140,6 +179,9 @@ def _sweep(
     backward: Measures,
     keep: Column,
 ) -> DataFrame:
+    return accumulate(_timeline(points, ends, time), keys, _ORDER, forward, backward, keep)
+
+
+def _timeline(points: DataFrame, ends: DataFrame, time: str) -> DataFrame:
     marked = points.withColumns({"_time": F.col(time), "_phase": F.lit(_POINT)})
-    timeline = marked.unionByName(ends, allowMissingColumns=True)
-    return accumulate(timeline, keys, hour_number("_time"), ["_time", "_phase"], forward, backward, keep)
+    return marked.unionByName(ends, allowMissingColumns=True)

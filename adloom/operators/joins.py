@@ -14,8 +14,6 @@ from adloom.sources.scratch import materialize
 from adloom.sources.tables import is_plain_scan, reads_at_most
 
 TILE_ROWS = 1_000
-# The number of keys that get tiles, and so the size of their broadcast. Smaller keys join untiled.
-TILED_KEYS = 100_000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -101,22 +99,17 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     def tiles(on_side: Column) -> Column:
         return F.greatest(F.ceil(F.count_if(on_side) / tile_rows), F.lit(1))
 
-    area = F.col("_rows") * F.col("_columns")
-    grids = F.broadcast(
+    grids = measured(
         sides.dropna(subset=list(keys))
         .groupBy(*keys)
         .agg(tiles(F.col("is_left")).alias("_rows"), tiles(~F.col("is_left")).alias("_columns"))
-        .where(area > 1)
-        .orderBy(area.desc(), *keys)
-        .limit(TILED_KEYS)
+        .where(F.col("_rows") * F.col("_columns") > 1)
     )
-
     tile = [*keys, "_rows", "_columns"]
 
     def deal(df: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            df.dropna(subset=list(keys))
-            .join(grids, list(keys), "left")
+            lookup_join(df.dropna(subset=list(keys)), grids, keys)
             .fillna(1, ["_rows", "_columns"])
             .withColumn(own, F.pmod(F.xxhash64(*df.columns), F.col(own)) + 1)
             .withColumn(other, F.explode(F.sequence(F.lit(1), other)))

@@ -8,7 +8,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from adloom.functions.columns import named
 from adloom.functions.numbers import amount_or_zero, from_micros, or_zero, plain_decimal

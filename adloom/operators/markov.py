@@ -7,20 +7,16 @@ enters channel c with probability N[start, c] / N[c, c], and goes on to win with
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.numbers import exact_total, or_zero
 from adloom.operators.attribution import WON, normalize_weights
 from adloom.operators.joins import lookup_join, tiled_join
-from adloom.sources.scratch import materialize
+from adloom.sources.scratch import materialize, release
 
 # Channels carry a prefix, so that none can be mistaken for one of the three fixed states.
 START, WIN, LOSS, CHANNEL_PREFIX = "start", "win", "loss", "channel:"
-# Up to this many states the matrix is inverted directly; beyond, by repeated squaring in Spark.
-DIRECT_STATES = 1_000
 _NEGLIGIBLE = 1e-14
 
 
@@ -55,14 +51,13 @@ def step_probabilities(steps: DataFrame) -> DataFrame:
     return normalize_weights(steps, ["source"], "steps", "probability")
 
 
-def removal_effects(steps: DataFrame, direct_states: int = DIRECT_STATES) -> DataFrame:
+def removal_effects(steps: DataFrame) -> DataFrame:
     """Each channel's removal effect, and its share of the won amount in proportion to that effect."""
     steps = materialize(steps)
     source, target, weight = F.col("source"), F.col("target"), F.col("weight")
-    won = exact_total(F.when(target == WIN, F.col("amount")))
-    states, won_amount = steps.agg(F.count_distinct("source"), won).first()
+    (won_amount,) = steps.agg(exact_total(F.when(target == WIN, F.col("amount")))).first()
     chain = step_probabilities(steps).select("source", "target", F.col("probability").alias("weight"))
-    visits = _visits_by_inversion(chain) if states <= direct_states else _visits_by_squaring(chain)
+    visits = _expected_visits(chain)
 
     per_state = visits.groupBy(F.when(source == START, target).otherwise(source).alias("state")).agg(
         F.max(F.when(source == START, weight)).alias("from_start"),
@@ -83,31 +78,22 @@ def removal_effects(steps: DataFrame, direct_states: int = DIRECT_STATES) -> Dat
     )
 
 
-def _visits_by_inversion(chain: DataFrame) -> DataFrame:
-    """The start's row, the win's column and the diagonal of N, for a chain of checked size."""
-    sources, targets, weights = (column.to_pylist() for column in chain.toArrow().columns)
-    states = sorted({START, WIN, *sources, *targets})
-    index = {state: position for position, state in enumerate(states)}
-    transitions = np.zeros((len(states), len(states)))
-    transitions[[index[state] for state in sources], [index[state] for state in targets]] = weights
-    visits = np.linalg.inv(np.eye(len(states)) - transitions)
-    cells = sorted({cell for state in states for cell in ((START, state), (state, state), (state, WIN))})
-    rows = [{"source": a, "target": b, "weight": visits[index[a], index[b]]} for a, b in cells]
-    return chain.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+def _expected_visits(chain: DataFrame) -> DataFrame:
+    """N as (I + P)(I + P^2)(I + P^4)..., until no walk of that length is left.
 
-
-def _visits_by_squaring(chain: DataFrame) -> DataFrame:
-    """N as (I + P)(I + P^2)(I + P^4)..., until no walk of that length is left."""
-
-    def product(left: DataFrame, right: DataFrame) -> DataFrame:
-        terms = tiled_join(left.toDF("source", "via", "x"), right.toDF("via", "target", "y"), ["via"])
-        return terms.select("source", "target", (F.col("x") * F.col("y")).alias("weight"))
+    A cell holds the product so far as ``weight`` and the next power of P as ``power``, so one join advances both.
+    """
 
     def summed(terms: DataFrame) -> DataFrame:
-        return materialize(terms.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-
-    visits = summed(chain.select("source", F.col("source").alias("target"), F.lit(1.0).alias("weight")).distinct())
-    power = summed(chain)
-    while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
-        visits, power = summed(visits.union(product(visits, power))), summed(product(power, power))
-    return visits
+        sums = [F.sum(name).alias(name) for name in ("weight", "power")]
+        return materialize(terms.groupBy("source", "target").agg(*sums))
+
+    identity = chain.selectExpr("source", "source AS target", "1D AS weight", "0D AS power").distinct()
+    cells = summed(identity.union(chain.selectExpr("source", "target", "0D", "weight")))
+    while not cells.where(F.col("power") > _NEGLIGIBLE).isEmpty():
+        onward = cells.where("power > 0").selectExpr("source AS via", "target", "power AS factor")
+        terms = tiled_join(cells.withColumnRenamed("target", "via"), onward, ["via"])
+        products = terms.selectExpr("source", "target", "weight * factor", "power * factor")
+        earlier, cells = cells, summed(cells.withColumn("power", F.lit(0.0)).union(products))
+        release(earlier)
+    return cells

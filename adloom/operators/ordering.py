@@ -17,10 +17,6 @@ def order_report(report: DataFrame, by: str, keys: Sequence[str], sections: Sequ
 
 
 def rank_descending(report: DataFrame, within: Sequence[str], by: str, tie_break: str, name: str) -> DataFrame:
-    """Number rows from 1 by a positive measure, largest first and nulls last.
-
-    A very large group is ranked in narrow bands of the measure. ``report`` should be stored.
-    """
-    band = F.coalesce(F.floor(-F.log2(by) * 1024), F.lit(2**62))
-    ranked = number_rows(report, within, band, [-F.col(by), tie_break], name, "_ranked")
+    """Number rows from 1 by a measure, largest first and nulls last. ``report`` should be stored."""
+    ranked = number_rows(report, within, [F.isnull(by), -F.col(by), tie_break], name, "_ranked")
     return ranked.withColumn(name, F.col(name).cast("int")).drop("_ranked")

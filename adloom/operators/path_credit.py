@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import exact, exact_total, total
+from adloom.functions.numbers import Denominations, exact_total, total
 from adloom.operators.attribution import MODELS, end_weight, middle_weight, model_credits
 from adloom.operators.events import USER, surviving_conversions
 from adloom.operators.intervals import (
+    count_covering_spans,
     event_spans,
-    join_covering_spans,
     presence_spans,
     totals_at_points,
     totals_over_spans,
 )
+from adloom.operators.joins import tiled_join
 from adloom.operators.journeys import DEFAULT_LOOKBACK, Journeys, Lookback, measure_journeys
+from adloom.sources.log_store import union_tagged
 from adloom.sources.scratch import materialize
 
 TOUCHING = "touch_campaign_id"
@@ -68,7 +70,11 @@ def _swept_credits(journeys: Journeys) -> DataFrame:
     paths = materialize(paths.where(F.col("length") > 0))
 
     value, length = F.col("conversion_value"), F.col("length")
-    shares = {"served": F.lit(1), "even_touch": exact(value / length), "weighted": exact(value * middle_weight(length))}
+    money = Denominations.of(paths, "conversion_value")
+    weights = {"even_touch": 1 / length, "weighted": middle_weight(length)}
+    shares = {"served": F.lit(1)}
+    for model, weight in weights.items():
+        shares |= money.split(model, value, weight)
     # A campaign's disjoint spans meet each conversion once, which counts its distinct conversions.
     campaign_spans = presence_spans(touches, [USER, TOUCHING], "event_at", days).withColumn("is_touch", F.lit(False))
     all_spans = spans.withColumn("is_touch", F.lit(True)).unionByName(campaign_spans, allowMissingColumns=True)
@@ -80,11 +86,11 @@ def _swept_credits(journeys: Journeys) -> DataFrame:
         TOUCHING,
         F.when(is_touch, F.col("served")).alias("touches"),
         F.when(~is_touch, F.col("served")).alias("conversions"),
-        *[F.when(is_touch, F.col(model)).alias(model) for model in ("even_touch", "weighted")],
+        *[F.when(is_touch, money.join(model)).alias(model) for model in weights],
     )
-    bonus = exact(value * (end_weight(length) - middle_weight(length))).alias("weighted")
+    bonus = (value * (end_weight(length) - middle_weight(length))).alias("weighted")
     for end in ("first", "last"):
-        ends = paths.select(f"{end}.{TOUCHING}", exact(value).alias(f"{end}_touch"), bonus)
+        ends = paths.select(f"{end}.{TOUCHING}", value.alias(f"{end}_touch"), bonus)
         credits = credits.unionByName(ends, allowMissingColumns=True)
     return credits
 
@@ -93,26 +99,40 @@ def campaign_assists(staged: DataFrame, lookback: Lookback = DEFAULT_LOOKBACK) -
     """For each two campaigns, the conversions of one whose users the other had touched."""
     assists = measure_journeys(_distinct_conversions(staged), staged, lookback, _paired_assists, _swept_assists)
     pair = [F.col(TOUCHING).alias("assisting_campaign_id"), F.col("campaign_id").alias("converting_campaign_id")]
-    return assists.groupBy(*pair).agg(
-        F.count("*").alias("assisted_conversions"),
-        F.count_if(F.col("clicks") > 0).alias("click_assisted_conversions"),
+    totals = assists.where(F.col(TOUCHING) != F.col("campaign_id")).groupBy(*pair).agg(
+        total("assisted").alias("assisted_conversions"),
+        total("click_assisted").alias("click_assisted_conversions"),
         exact_total("conversion_value").alias("assisted_value"),
-        F.sum("touches").alias("touches"),
+        total("touches").alias("touches"),
     )
+    return totals.where(F.col("touches") > 0)
 
 
 def _paired_assists(journeys: Journeys) -> DataFrame:
-    across = journeys.pairs().where(F.col(TOUCHING) != F.col("campaign_id"))
-    assists = across.groupBy(*_CONVERSION, TOUCHING, "campaign_id", "conversion_value")
-    return assists.agg(F.count("*").alias("touches"), F.count_if("has_click").alias("clicks")).drop(*_CONVERSION)
+    assists = journeys.pairs().groupBy(*_CONVERSION, TOUCHING, "campaign_id", "conversion_value")
+    clicked = F.bool_or("has_click").cast("int").alias("click_assisted")
+    return assists.agg(F.count("*").alias("touches"), F.lit(1).alias("assisted"), clicked).drop(*_CONVERSION)
 
 
 def _swept_assists(journeys: Journeys) -> DataFrame:
-    """A conversion meets each assisting campaign once, through its spans; a sweep then counts the touches."""
-    conversions, touches, days = journeys
-    presence = presence_spans(touches, [USER, TOUCHING], "event_at", days)
-    met = join_covering_spans(conversions, presence, [USER], "conversion_at", days)
-    assists = materialize(met.where(F.col(TOUCHING) != F.col("campaign_id")).drop("source_event_id"))
-    counts = {"touches": F.lit(1), "clicks": F.col("has_click").cast("int")}
-    spans = event_spans(touches, "event_at", days).withColumns(counts)
-    return totals_at_points(assists, spans, [USER, TOUCHING], "conversion_at", list(counts)).drop(USER, "conversion_at")
+    """Rows that add up to the same totals, and grow with a user's events plus their pairs of campaigns.
+
+    A campaign is present for a few disjoint spans, within which the conversions of each other campaign are totalled.
+    """
+    conversions, touches = journeys.conversions.dropna(subset="campaign_id"), journeys.touches.dropna(subset=TOUCHING)
+    kinds = {"assisted": touches, "click_assisted": touches.where("has_click")}
+    presence = presence_spans(union_tagged(kinds, "kind"), [USER, TOUCHING, "kind"], "event_at", journeys.days)
+    spans = tiled_join(materialize(presence), conversions.select(USER, "campaign_id").distinct(), [USER])
+    money = Denominations.of(conversions, "conversion_value")
+    sums = {"served": F.lit(1), **money.split("value", F.col("conversion_value"))}
+    pair = [TOUCHING, "campaign_id"]
+    served = totals_over_spans(
+        spans, conversions.withColumns(sums), [USER, "campaign_id"], "conversion_at", list(sums), [*pair, "kind"]
+    ).select(
+        *pair,
+        *[F.when(F.col("kind") == kind, F.col("served")).alias(kind) for kind in kinds],
+        F.when(F.col("kind") == "assisted", money.join("value")).alias("conversion_value"),
+    )
+    touch_spans = event_spans(touches, "event_at", journeys.days)
+    counted = count_covering_spans(conversions, touch_spans, [USER], "conversion_at", "campaign_id", TOUCHING)
+    return served.unionByName(counted.withColumnRenamed("pairs", "touches"), allowMissingColumns=True)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import exact, exact_total, from_micros
+from adloom.functions.numbers import Denominations, exact_total, from_micros
 from adloom.functions.text import UNKNOWN, distinct_value_list, join_sorted
 from adloom.functions.times import elapsed_hours, timestamp_literal
 from adloom.operators.campaigns import enrich_campaign
@@ -89,7 +89,9 @@ def _paired_history(journeys: Journeys, variety: bool) -> DataFrame:
 
 def _swept_history(journeys: Journeys, variety: bool) -> DataFrame:
     conversions, touches, days = journeys
-    measures = {"touch_cost": exact("cost_micros")}
+    money = Denominations.of(touches, "cost_micros")
+    costs = money.split("touch_cost", F.col("cost_micros"))
+    measures = dict(costs)
     for kind in _KINDS:
         measures[f"{kind}_touch_count"] = F.col(f"has_{kind}").cast("bigint")
     sums = list(measures)
@@ -104,7 +106,7 @@ def _swept_history(journeys: Journeys, variety: bool) -> DataFrame:
 
     history = totals_at_points(conversions, spans, [USER], "conversion_at", sums, list(firsts), list(lasts))
     in_window = {name: F.when(F.col(f"{kind}_touch_count") > 0, F.col(name)) for name, kind in times.items()}
-    history = history.withColumns(in_window)
+    history = history.withColumns({**in_window, "touch_cost": money.join("touch_cost")}).drop(*costs)
     return _with_value_lists(history, touches, days) if variety else history
 
 

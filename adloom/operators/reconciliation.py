@@ -73,11 +73,14 @@ def metric_variances(totals: DataFrame) -> DataFrame:
     return totals.withColumns(columns)
 
 
-def is_discrepancy(threshold_pct: float) -> Column:
+def is_off(metric: str, threshold_pct: float) -> Column:
     """Whether a metric of an audit row is off by more than the threshold, or has stats but was never logged."""
-    off = [F.abs(f"{metric}_pct") > threshold_pct for metric in METRICS]
-    unlogged = [(F.col(f"log_{metric}") == 0) & (F.col(f"{metric}_diff") != 0) for metric in METRICS]
-    return any_of(off + unlogged)
+    unlogged = (F.col(f"log_{metric}") == 0) & (F.col(f"{metric}_diff") != 0)
+    return any_of([F.abs(f"{metric}_pct") > threshold_pct, unlogged])
+
+
+def is_discrepancy(threshold_pct: float) -> Column:
+    return any_of(is_off(metric, threshold_pct) for metric in METRICS)
 
 
 def flag_discrepancies(variances: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD_PCT) -> DataFrame:

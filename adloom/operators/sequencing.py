@@ -7,8 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from adloom.functions.columns import ColumnOrName
+from adloom.functions.columns import ColumnOrName, named
 from adloom.operators.joins import split_by_keys
+from adloom.session import task_count
 from adloom.sources.scratch import materialize
 
 # Column name to F.sum, F.min or F.max: an aggregate that can be applied to its own results.
@@ -17,10 +18,20 @@ Measures = Mapping[str, Callable[[str], Column]]
 MAX_WINDOW_ROWS = 100_000
 
 
+def sorted_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Store the rows with a ``_block`` number that never falls along ``order`` within a key.
+
+    Blocks are sampled ranges, so they are about equally large however the rows bunch up. Even rows that tie in
+    the order are parted, unless they are alike in every column.
+    """
+    tie_break = F.xxhash64(*map(named, df.columns))
+    ranges = df.repartitionByRange(task_count(df.sparkSession), *keys, *order, tie_break)
+    return materialize(ranges.withColumn("_block", F.spark_partition_id()))
+
+
 def accumulate(
     df: DataFrame,
     keys: Sequence[str],
-    block: Column,
     order: Sequence[ColumnOrName],
     forward: Measures,
     backward: Measures | None = None,
@@ -28,15 +39,15 @@ def accumulate(
 ) -> DataFrame:
     """Replace each measure by its running aggregate within ``keys``, the row itself included.
 
-    ``forward`` measures run from a key's first row, ``backward`` ones from its last. Rows are ordered
-    by ``block``, such as the hour, and then by ``order``. Each block is totalled, the totals are run
-    up per key, and each block is then sorted on its own behind an opening balance. One task thus sees
-    one block's rows or one row per block, however large the key.
+    ``forward`` measures run from a key's first row in ``order``, ``backward`` ones from its last. Each
+    of the ``sorted_blocks`` is totalled, the totals are run up per key, and each block is then sorted
+    on its own behind an opening balance. One task thus sees one block's rows or one row per block,
+    however large the key.
 
     Only rows for which ``keep`` holds are returned. ``df`` is read twice.
     """
     backward = backward or {}
-    rows = df.withColumns({"_block": block, "_keep": F.lit(True) if keep is None else keep})
+    rows = sorted_blocks(df, keys, order).withColumn("_keep", F.lit(True) if keep is None else keep)
 
     def run(part: DataFrame, ascending: WindowSpec, descending: WindowSpec, last_row: int) -> DataFrame:
         return part.withColumns(
@@ -68,13 +79,12 @@ def accumulate(
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
-    block: Column,
     order: Sequence[ColumnOrName],
     number: str,
     count: str,
     max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
-    """Add each row's ``number`` within ``keys``, from 1 by ``block`` and ``order``, and the key's ``count``.
+    """Add each row's ``number`` within ``keys``, from 1 in ``order``, and the key's ``count``.
 
     Ordinary keys go through a plain window and larger ones through ``accumulate``. Finding out whether
     there are any runs a job, so ``df`` should be stored.
@@ -82,7 +92,7 @@ def number_rows(
 
     def by_window(rows: DataFrame) -> DataFrame:
         whole = Window.partitionBy(*keys)
-        position = F.row_number().over(whole.orderBy(block, *order)).cast("bigint")
+        position = F.row_number().over(whole.orderBy(*order)).cast("bigint")
         return rows.withColumns({number: position, count: F.count("*").over(whole)})
 
     hot = df.groupBy(*keys).count().where(F.col("count") > max_window_rows).drop("count")
@@ -90,5 +100,5 @@ def number_rows(
         return by_window(df)
     large, ordinary = split_by_keys(df, materialize(hot))
     ones = large.withColumns(dict.fromkeys([number, count], F.lit(1)))
-    from_both_ends = accumulate(ones, keys, block, order, {number: F.sum}, {count: F.sum})
+    from_both_ends = accumulate(ones, keys, order, {number: F.sum}, {count: F.sum})
     return by_window(ordinary).union(from_both_ends.withColumn(count, F.col(number) + F.col(count) - 1))

@@ -58,7 +58,11 @@ def archive_masked_log(log: DataFrame, archive_dir: str, policy: PrivacyPolicy =
 
 
 def roll_out_policy(
-    spark: SparkSession, archive_dir: str, output_dir: str, policy: PrivacyPolicy, previous: PrivacyPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str,
+    policy: PrivacyPolicy,
+    previous: PrivacyPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Bring a masked log from the ``previous`` policy into line with a tighter one, without the raw log.
 

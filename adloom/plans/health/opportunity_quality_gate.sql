@@ -4,7 +4,8 @@ WITH numbered AS (
            count(*) OVER (PARTITION BY opportunity_id) AS versions
     FROM opportunities
 ), compared AS (
-    SELECT o.*, bool_or(abs(coalesce(amount, 0) - coalesce(if(isnan(amount_source), 0, amount_source), 0)) > 1) AS is_off
+    SELECT o.*,
+           bool_or(abs(coalesce(amount, 0) - coalesce(if(isnan(amount_source), 0, amount_source), 0)) > 1) AS is_off
     FROM numbered o LEFT JOIN revenue_source r ON o.opportunity_id = r.opportunity_id GROUP BY ALL
 )
 SELECT * EXCLUDE (number, versions, is_off, is_known),

@@ -45,8 +45,8 @@ class DatedTable:
         reader = self.spark.read.schema(ddl({**schema, _VERSION: "bigint"})).option("basePath", self.path)
         rows = reader.parquet(*folders)
         if self.keys:
-            values = F.struct(*[name for name in schema if name not in self.keys])
-            rows = rows.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("newest")).select(*self.keys, "newest.*")
+            newest = F.max_by(F.struct(*[name for name in schema if name not in self.keys]), _VERSION)
+            rows = rows.groupBy(*self.keys).agg(newest.alias("newest")).select(*self.keys, "newest.*")
         return rows.select(*schema)
 
     def write(self, rows: DataFrame, days: Iterable[date], batch: int) -> None:

@@ -37,7 +37,8 @@ def test_a_lost_part_and_an_altered_cost_fail_the_audit(spark, tmp_path):
 def test_a_rollout_rewrites_only_changed_dates_and_survives_a_stop(spark, tmp_path, stop_at):
     visit = {"advertiser_id": 1, "device_id": "device", "ip_address": "address", "ip_address_sha256": "hash"}
     places = [(1, "de", 1), (1, "us", 0), (2, "us", 0), (3, "br", 0)]
-    log = frame(spark, "ad_log", [visit | {"request_time": datetime(2025, 8, d), "country": c, "has_conv": n} for d, c, n in places])
+    rows = [visit | {"request_time": datetime(2025, 8, day), "country": code, "has_conv": n} for day, code, n in places]
+    log = frame(spark, "ad_log", rows)
     archive_masked_log(log, f"{tmp_path}/log")
     before, store = set(tmp_path.glob("log/*/*.parquet")), archives.rebuild_table
 
@@ -53,7 +54,8 @@ def test_a_rollout_rewrites_only_changed_dates_and_survives_a_stop(spark, tmp_pa
     if stop_at:
         with mock.patch.object(archives, "rebuild_table", store_or_stop), pytest.raises(InterruptedError):
             roll_out()
-    assert roll_out() == roll_out() == [(date(2025, 8, 1), 1, 2, 1), (date(2025, 8, 2), 0, 1, 1), (date(2025, 8, 3), 0, 0, 0)]
+    effects = [(date(2025, 8, 1), 1, 2, 1), (date(2025, 8, 2), 0, 1, 1), (date(2025, 8, 3), 0, 0, 0)]
+    assert roll_out() == roll_out() == effects
     expected = apply_privacy_policy(log, TIGHTER)
     assert rows_of(spark.read.parquet(f"{tmp_path}/log"), *expected.columns) == rows_of(expected)
     assert {file.parent.name for file in before if not file.exists()} == {"log_date=2025-08-01"}
@@ -65,7 +67,8 @@ def test_corrections_are_kept_per_pair_of_snapshots(spark, tmp_path):
     log = [{"auction_id": "a|1", "advertiser_id": 5, "has_won": 1, "request_duid_sha256": "phone"}] * 2
 
     def run(crosswalk, **snapshots):
-        source = write_tables(tmp_path / str(len(crosswalk)), identity_graph=graph, ad_log=log, partner_crosswalk=crosswalk)
+        folder = tmp_path / str(len(crosswalk))
+        source = write_tables(folder, identity_graph=graph, ad_log=log, partner_crosswalk=crosswalk)
         return partner_id_corrections(spark, source, str(tmp_path), **snapshots).schema
 
     def written(pair):

@@ -111,13 +111,22 @@ def test_removal_effects_equal_those_of_removing_each_channel_in_turn(spark, req
     np.testing.assert_allclose([row[1:] for row in actual], expected, rtol=1e-8)
 
 
-def test_a_chain_too_large_to_invert_gives_the_same_effects(spark):
+def test_removal_effects_of_a_small_chain(spark):
     a, b = "channel:a", "channel:b"
     moves = [("start", a, 3, 0.0), ("start", b, 1, 0.0), (a, a, 1, 0.0), (a, b, 1, 0.0), (a, "loss", 2, 7.0)]
-    steps = frame(spark, STEPS, [*moves, (b, "win", 1, 90.0), (b, "loss", 1, 5.0)])
-    for direct_states in (10, 0):
-        effects = rows_of(removal_effects(steps, direct_states))
-        np.testing.assert_allclose([row[1:] for row in effects], [(0.25, 0.5, 30), (0.25, 1, 60)])
+    effects = rows_of(removal_effects(frame(spark, STEPS, [*moves, (b, "win", 1, 90.0), (b, "loss", 1, 5.0)])))
+    np.testing.assert_allclose([row[1:] for row in effects], [(0.25, 0.5, 30), (0.25, 1, 60)])
+
+
+def test_removal_effects_of_over_a_thousand_channels(spark):
+    # Each channel is entered equally often, repeats itself half the time, and wins in proportion to its number.
+    moves = []
+    for n in range(1200):
+        channel = f"channel:{n:04}"
+        moves += [("start", channel, 1, 0.0), (channel, channel, 1200, 0.0)]
+        moves += [(channel, "win", n, 0.0), (channel, "loss", 1200 - n, 0.0)]
+    effects = rows_of(removal_effects(frame(spark, STEPS, moves)), "channel", "removal_effect")
+    np.testing.assert_allclose([effect for _, effect in effects], np.arange(1200) / sum(range(1200)))
 
 
 def test_without_wins_nothing_is_credited(spark):

@@ -110,6 +110,13 @@ def test_incidents_are_graded_by_money_and_persistence(spark, tmp_path):
     assert len(list((tmp_path / "incidents").glob("severity=P?"))) == 3
 
 
+def test_a_gap_that_only_the_audits_rounding_flags_is_not_blamed_on_shards(spark, tmp_path):
+    # 60 micros are 0.4% of 15,000, but the audit rounds them to 100, which is 0.67%.
+    log = [logged(1, cost=15_000), logged(2, cost=7_500), logged(2, shard=1, cost=7_500)]
+    source = write_tables(tmp_path, ad_log=log, campaign_stats=[reported(n, cost=15_060) for n in (1, 2)])
+    assert rows_of(incident_severity_triage(spark, source), "cause", "metrics_off") == [("totals differ", "cost")] * 2
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_every_discrepancy_becomes_exactly_one_incident(spark, request, tables):
     folder = request.getfixturevalue(tables)

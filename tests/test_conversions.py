@@ -1,5 +1,6 @@
 """Conversion paths: their edges, busy users, and the kept model."""
 
+import math
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from adloom.operators.delivery import delivery_quality
 from adloom.operators.events import CONVERSION_KEY, dedupe_conversions, stage_events
 from adloom.operators.journeys import Lookback
-from adloom.operators.path_credit import credit_touching_campaigns
+from adloom.operators.path_credit import campaign_assists, credit_touching_campaigns
 from adloom.operators.paths import PATH_MODEL, trace_paths
 from adloom.plans.conversions import jobs
 from adloom.sources.schemas import MARKETING_EVENTS
@@ -58,6 +59,19 @@ def test_sweeping_gives_what_joining_all_pairs_gives(spark, awkward, job, max_pa
     assert_same_table(result.toArrow(), expected_result(awkward, job.__name__))
 
 
+@pytest.mark.parametrize("measure", [trace_paths, credit_touching_campaigns, campaign_assists])
+def test_sweeping_accepts_amounts_of_any_size(spark, measure):
+    events = []
+    for number, amount in enumerate([2.5, 1e21, 0.125, math.inf, -3e300, 7e9, -math.inf, 4.0]):
+        moment = NOON + timedelta(days=40 * number)
+        click = {"event_type": "click", "campaign_id": f"c{number}", "cost_micros": amount}
+        events += [click | {"event_at": moment - timedelta(hours=hours)} for hours in range(number % 3 + 1)]
+        conversion = {"event_type": "conversion", "campaign_id": "goal", "conversion_value": amount}
+        events.append(conversion | {"event_at": moment})
+    swept, paired = (measure(staged(spark, *events), Lookback(max_pairs=limit)).toArrow() for limit in (0, 10_000))
+    assert_same_table(swept, paired)
+
+
 def test_a_robot_with_a_billion_pairs_is_credited_in_full(spark):
     size, number = 45_000, F.col("id")
     columns = {name: F.lit(None).cast(kind) for name, kind in MARKETING_EVENTS.items()} | {

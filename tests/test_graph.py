@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from adloom.operators import graph
 from adloom.operators.graph import connected_components, nearest_sources
 from tests.support import frame, rows_of, settings
 
@@ -21,7 +22,9 @@ def tangled_edges(chain_length):
     chain = [f"c{n}" for n in rng.sample(range(chain_length), chain_length)]
     hub = [("hub", f"s{n}") for n in range(150)]
     scattered = [(f"s{rng.randrange(400)}", f"s{rng.randrange(400)}") for _ in range(150)]
-    return [*zip(chain, chain[1:]), *hub, *hub[:5], *scattered, ("😀", "ﬁ"), ("ﬁ", ""), ("", "😀"), ("loop", "loop")]
+    odd = [("😀", "ﬁ"), ("ﬁ", ""), ("", "😀"), ("loop", "loop")]
+    ring = [(f"r{n}", f"r{(n + 1) % 5}") for n in range(5)]
+    return [*zip(chain, chain[1:]), *ring, *hub, *hub[:5], *scattered, *odd]
 
 
 def search(edges, sources):
@@ -50,11 +53,14 @@ def test_components(spark, tasks):
         assert nodes == set(search(edges, [component]))
 
 
-@pytest.mark.parametrize("tasks, chain_length", [({}, 3000), (TINY_TASKS, 12)], ids=["long chain", "tiny tasks"])
-def test_nearest_sources(spark, tasks, chain_length):
-    edges, sources = tangled_edges(chain_length), ["c0", "c7", "s3", "s390", "s250", "😀", "ﬁ", "alone"]
+@pytest.mark.parametrize("tasks", [{}, TINY_TASKS], ids=["large tasks", "tiny tasks"])
+def test_nearest_sources_take_few_steps_along_a_long_chain(spark, tasks, monkeypatch):
+    edges, sources = tangled_edges(3000), ["c0", "c7", "s3", "s390", "s250", "😀", "ﬁ", "alone"]
+    steps, store = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df: steps.append(df.sparkSession) or store(df))
     with settings(spark, tasks):
         nearest = nearest_sources(
             frame(spark, {"a": "string", "b": "string"}, edges), frame(spark, {"node": "string"}, zip(sources))
         )
         assert rows_of(nearest) == sorted((node, *label) for node, label in search(edges, sources).items())
+    assert steps.count(spark) < 50

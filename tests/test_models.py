@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from adloom.catalog import statement
 from adloom.models import jobs
 from adloom.models.logistic import evaluate_scores
 from adloom.models.saturation import forecast_reach
@@ -51,19 +52,59 @@ def test_the_click_model_beats_the_inventory_rate_and_repeats(spark, large, tmp_
         FROM ad_log GROUP BY 1 HAVING shown_at >= DATE '2025-09-01' ORDER BY 1"""
     assert [row[:3] for row in predictions] == query(large, held_out)
     assert all(0 < row[3] < 1 for row in predictions)
+    inventory_rates = """
+        WITH shown AS (
+            SELECT min(request_time) FILTER (has_won = 1) < DATE '2025-09-01' AS trains, max(has_click) = 1 AS clicked,
+                   min(supply_inventory_type) FILTER (has_won = 1) AS inventory
+            FROM ad_log GROUP BY auction_id)
+        SELECT coalesce(clicked, false), avg(clicked::INT) FILTER (trains) OVER (PARTITION BY inventory)
+        FROM shown QUALIFY NOT trains"""
+    baseline = area_under_roc(*zip(*query(large, inventory_rates)))
+    assert area_under_roc(*list(zip(*predictions))[2:]) > baseline > 0.5
     figures = quality(spark, tmp_path).set_index("scorer")
-    assert figures.area_under_roc["model"] > figures.area_under_roc["baseline"] > 0.5
     assert figures.log_loss["model"] < figures.log_loss["baseline"]
     assert rows_of(jobs.click_propensity_model(spark, large)) == predictions
 
 
+def win_model_against_channel_rates(folder, predictions):
+    """The areas under the curve of the model and of the mean training win rate of a deal's channels."""
+    channel_rates = f"""
+        WITH deals AS (
+            SELECT opportunity_id, (stage_name = 'Closed Won')::INT AS won,
+                   stage_name IN ('Closed Won', 'Closed Lost') AND close_date < DATE '2025-06-01' AS trains,
+                   avg(won) FILTER (trains) OVER () AS overall
+            FROM ({statement("current_opportunities")})
+        ), touches AS (
+            SELECT opportunity_id, avg(won) FILTER (trains) OVER (PARTITION BY channel) AS rate
+            FROM touchpoints JOIN deals USING (opportunity_id))
+        SELECT opportunity_id, avg(coalesce(rate, overall))
+        FROM deals LEFT JOIN touches USING (opportunity_id) GROUP BY 1"""
+    rates = dict(query(folder, channel_rates))
+    deals, outcomes, scores = zip(*rows_of(predictions.dropna()))
+    return area_under_roc(outcomes, scores), area_under_roc(outcomes, [rates[deal] for deal in deals])
+
+
+def test_the_win_model_finds_a_signal_that_lies_in_rare_channels(spark, tmp_path):
+    rng, deals, touches = random.Random(8), [], []
+    for n in range(4000):
+        rare = rng.randrange(80)
+        stage = "Closed Won" if rng.random() < (0.85 if rare % 2 else 0.15) else "Closed Lost"
+        deals.append({"opportunity_id": str(n), "stage_name": stage, "close_date": f"2025-0{5 + n % 2}-15"})
+        channels = [f"rare{rare}", *(f"common{rng.randrange(40)}" for _ in range(3))]
+        touches += [{"opportunity_id": str(n), "channel": channel} for channel in channels]
+    source = write_tables(tmp_path, opportunities=deals, touchpoints=touches)
+    model, baseline = win_model_against_channel_rates(source, jobs.opportunity_win_model(spark, source))
+    assert model > baseline - 0.02 > 0.8
+
+
 def test_the_win_model_holds_up_against_the_channel_rates(spark, large, tmp_path):
     predictions = jobs.opportunity_win_model(spark, large, str(tmp_path))
     deals = latest_opportunities(load(spark, large, "opportunities"))
     training = deals.where("stage_name IN ('Closed Won', 'Closed Lost') AND close_date < DATE '2025-06-01'")
     assert rows_of(predictions, "opportunity_id") == rows_of(deals.exceptAll(training), "opportunity_id")
+    model, baseline = win_model_against_channel_rates(large, predictions)
+    assert model > max(baseline - 0.02, 0.6)
     figures = quality(spark, tmp_path).set_index("scorer")
-    assert figures.area_under_roc["model"] > max(figures.area_under_roc["baseline"] - 0.02, 0.6)
     assert figures.log_loss["model"] < figures.log_loss["baseline"]
 
 

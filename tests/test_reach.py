@@ -58,10 +58,27 @@ def test_the_client_report_counts_users_afresh_in_each_window(spark, three_users
     ]
 
 
+def test_a_cap_saves_what_the_later_exposures_cost(spark, tmp_path):
+    log = [shown("a", day, cost=cost) for day, cost in ((1, 9_000_000), (2, 500_000), (3, 250_000))]
+    source = write_tables(tmp_path, ad_log=[*log, shown("b", 1, cost=7)])
+    expected = [(1, 1, 2, 0.5, 0.75), (2, 1, 1, 0.25, 0.25), (3, 0, 0, 0.0, 0.0), (2000, 0, 0, 0.0, 0.0)]
+    for caps in ([1, 2, 3], [1, 2, 3, 2000]):
+        assert [row[2:] for row in rows_of(jobs.frequency_cap_savings(spark, source, caps))] == expected[: len(caps)]
+
+
+def test_cap_savings_equal_the_excess_cost_of_the_overexposed(spark, data_root):
+    source = str(data_root / "sf0.1")
+    excess = jobs.overexposed_users(spark, source).groupBy("advertiser_id", "line_item_id").sum("excess_cost")
+    saved = jobs.frequency_cap_savings(spark, source, [20]).where("capped_users > 0")
+    expected = [(*key, pytest.approx(cost)) for *key, cost in rows_of(excess)]
+    assert expected and rows_of(saved, "advertiser_id", "line_item_id", "saved_cost") == expected
+
+
 def test_the_wide_table_has_a_column_for_each_count_observed(spark, three_users, tmp_path):
     jobs.exact_frequency_table(spark, three_users, str(tmp_path))
-    assert [row[1:3] + row[6:] for row in read_csv(tmp_path / "exact_frequency.csv")] == [
-        ["line_item_id", "week_start", "1x", "3x"],
+    parts = [read_csv(path) for path in sorted((tmp_path / "exact_frequency").glob("*.csv"))]
+    assert all(part[0][6:] == ["1x", "3x"] for part in parts)
+    assert [row[1:3] + row[6:] for part in parts for row in part[1:]] == [
         ["2", "2025-07-30", "2", "0"],
         ["2", "2025-08-06", "1", "1"],
         ["3", "2025-07-30", "1", "0"],

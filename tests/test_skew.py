@@ -1,14 +1,16 @@
 """The primitives that keep a hot key from landing in one task."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adloom.operators.joins import fits_broadcast, lookup_join, repeat_rows, tiled_join
-from adloom.operators.sequencing import accumulate, number_rows
-from adloom.sources.scratch import materialize
+from adloom.operators.sequencing import accumulate, number_rows, sorted_blocks
+from adloom.sources.scratch import materialize, release, scratch_scope
 from tests.support import executed_plan, frame, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -78,7 +80,7 @@ def test_running_aggregates_in_blocks_equal_those_of_one_window(ordered_rows):
     rows = ordered_rows.withColumns(dict.fromkeys(["sum", "max", "min_after"], F.col("x")))
     keep = F.col("position") % 7 == 0
     forward, backward = {"sum": F.sum, "max": F.max}, {"min_after": F.min}
-    actual = accumulate(rows, ["key"], F.floor(F.col("position") / 5), ["position"], forward, backward, keep)
+    actual = accumulate(rows, ["key"], ["position"], forward, backward, keep)
 
     up, down = (Window.partitionBy("key").orderBy(order) for order in (F.asc("position"), F.desc("position")))
     windows = {"sum": F.sum("x").over(up), "max": F.max("x").over(up), "min_after": F.min("x").over(down)}
@@ -87,7 +89,24 @@ def test_running_aggregates_in_blocks_equal_those_of_one_window(ordered_rows):
 
 def test_hot_keys_are_numbered_like_the_others(ordered_rows):
     def numbered(max_window_rows):
-        block = F.col("position") % 3
-        return rows_of(number_rows(ordered_rows, ["key"], block, ["x", "position"], "number", "of", max_window_rows))
+        order = [F.col("position") % 3, "x", "position"]
+        return rows_of(number_rows(ordered_rows, ["key"], order, "number", "of", max_window_rows))
 
     assert numbered(0) == numbered(50) == numbered(1000)
+
+
+def test_a_burst_at_a_single_instant_is_spread_over_blocks(spark):
+    burst = spark.range(8000).select(F.lit("robot").alias("user"), F.lit(0).alias("time"), "id")
+    sizes = [size for _, size in rows_of(sorted_blocks(burst, ["user"], ["time"]).groupBy("_block").count())]
+    assert len(sizes) == 8 and max(sizes) < 1500
+
+
+def test_a_scope_frees_its_steps_but_neither_its_result_nor_an_input(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given = spark.read.parquet(f"{tmp_path}/input")
+    with scratch_scope() as keep:
+        step = materialize(given)
+        result, step_file = keep(step), Path(urlparse(step.inputFiles()[0]).path)
+        release(given)
+        assert step_file.exists()
+    assert not step_file.parent.exists() and result.count() == given.count() == 3

@@ -113,12 +113,16 @@ def test_a_csv_file_can_start_with_a_byte_order_mark(spark, tmp_path):
     assert Path(path).read_bytes() == b"\xef\xbb\xbf1+\n"
 
 
-@pytest.mark.parametrize("only_hadoop", [False, True])
-def test_each_group_gets_one_compressed_file_however_many_tasks_hold_it(spark, tmp_path, only_hadoop):
+def test_a_store_that_tasks_cannot_reach_is_refused_before_any_work(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./outbox", tmp_path.as_uri())
+    with pytest.raises(OSError, match="cannot reach viewfs"):
+        write_psv_gz(spark.range(1).select(F.raise_error("computed").cast("string")), "viewfs://tests/outbox", "events")
+
+
+def test_each_group_gets_one_compressed_file_however_many_tasks_hold_it(spark, tmp_path):
     for rows in (90, 40):
         df = spark.range(0, rows, 1, 5).select((F.col("id") % 2 - 1).alias("account"), "id", F.lit("a|b").alias("x"))
-        write_psv_gz(df, "viewfs://tests/outbox" if only_hadoop else str(tmp_path), "events", per="account")
+        write_psv_gz(df, str(tmp_path), "events", per="account")
     files = sorted(str(file.relative_to(tmp_path)) for file in tmp_path.glob("*/*") if file.suffix != ".crc")
     assert files == ["account=-1/events.psv.gz", "account=0/events.psv.gz"]
     lines = gzip.decompress((tmp_path / files[0]).read_bytes()).decode().splitlines()

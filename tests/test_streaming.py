@@ -1,20 +1,28 @@
 """Streams that are stopped, replayed and fed in another order still reach the batch result."""
 
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from adloom.catalog import jobs
+from adloom.sources.dated import DatedTable
 from adloom.sources.schemas import SCHEMAS
 from adloom.sources.tables import Table
-from adloom.streaming.jobs import stream_conversion_dedupe, stream_hourly_totals, stream_reconciliation
+from adloom.streaming.jobs import (
+    stream_conversion_dedupe,
+    stream_hourly_totals,
+    stream_masked_delivery,
+    stream_reconciliation,
+)
 from adloom.streaming.runner import stream_table
 from adloom.streaming.saturation import SaturationDashboard
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_table, expected_result, rows_of, values_of
+from tests.plans import watched_session
+from tests.support import arrow_table, assert_same_table, expected_result, frame, rows_of, values_of, write_tables
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 ARRIVING = ("ad_log", "campaign_stats", "marketing_events")
@@ -81,17 +89,40 @@ def test_an_earlier_firing_displaces_the_survivor(spark, tmp_path):
     assert survivors == [["third"], ["second"], ["first"]]
 
 
-def test_with_a_redelivery_limit_old_digests_go_but_old_events_still_count(spark, tmp_path):
-    def arrival(auction, day):
-        times = {"request_time": datetime(2025, 1, 1), "received": datetime(2025, 8, day)}
-        return {"auction_id": auction, "advertiser_id": 1, **times}
-
-    counts = []
-    for rows in ([arrival("a", 1)], [arrival("a", 2), arrival("b", 20)], [arrival("a", 21), arrival("b", 21)]):
-        source = {"ad_log": land(tmp_path, "ad_log", rows)}
-        totals = stream_hourly_totals(spark, source, f"{tmp_path}/output", redelivered_within="7 days")
-        counts += values_of(totals, "event_count")
-    assert counts == [1, 2, 3]
+def test_a_batch_reads_no_more_as_history_grows_and_no_copy_is_too_late(spark, tmp_path):
+    def event(auction, day):
+        return {"auction_id": auction, "advertiser_id": 1, "request_time": datetime(2025, 8, day)}
+
+    for day in range(1, 31):
+        log = land(tmp_path, "ad_log", [event("new", day), event("new", max(day - 1, 1))])
+    session, plans = watched_session(spark)
+    stream_hourly_totals(session, {"ad_log": log}, f"{tmp_path}/output", batches=30)
+    folders_read = re.findall(r"InMemoryFileIndex\((\d+) paths\)\[[^,\]]*/output/", "".join(plans))
+    assert len(folders_read) >= 29 and max(map(int, folders_read)) == 1
+
+    land(tmp_path, "ad_log", [event("new", 1), event("late", 1)])
+    totals = stream_hourly_totals(spark, {"ad_log": log}, f"{tmp_path}/output")
+    assert [count for _, count in rows_of(totals, "hour_start", "event_count")] == [2] + [1] * 29
+
+
+def test_a_busy_day_is_compacted_and_a_replay_changes_nothing(spark, tmp_path):
+    day, schema = date(2025, 8, 1), {"key": "int", "value": "int"}
+    table = DatedTable(spark, str(tmp_path), schema, ["key"], max_changes=2)
+    for batch in (0, 1, 2, 2, 3):
+        table.write(frame(spark, {**schema, "day": "date"}, [(batch % 3, batch, day)]), [day], batch)
+    assert rows_of(table.read(), "key", "value") == [(0, 3), (1, 1), (2, 2)]
+    assert rows_of(table.read(before=2), "key", "value") == [(0, 0), (1, 1)]
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_no_masked_identifier_reaches_the_output_folder(spark, tmp_path):
+    visit = {"request_time": datetime(2025, 8, 1), "country": "us", "device_dnt": 1, "ip_address": "203.0.113.9"}
+    session = spark.newSession()
+    before = session.conf.getAll
+    stream_masked_delivery(session, write_tables(tmp_path / "source", ad_log=[visit]), f"{tmp_path}/output")
+    contents = [str(pq.ParquetFile(file).read().to_pylist()) for file in (tmp_path / "output").rglob("*.parquet")]
+    assert contents and "203.0.113.9" not in "".join(contents)
+    assert session.conf.getAll == before
 
 
 def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):
