@@ -137,6 +137,25 @@ def fill_rates(df: DataFrame, columns: Sequence[str], weight: str | None = None)
     return df.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
+def verified_accuracy(snapshot: DataFrame, verifications: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How often a panel's latest word on a device is among its people, and is the pick, by their number.
+
+    Devices that the graph lacks have 0 ``candidates``. ``listed_share`` is the best that any pick could do.
+    """
+    reports = verifications.withColumns({name: F.trim(name) for name in ("device_id", "person_id")})
+    latest = F.max_by("person_id", F.struct("verified_at", "verification_id")).alias("verified_id")
+    verified = reports.where(is_present("device_id") & is_present("person_id")).groupBy("device_id").agg(latest)
+    links = lookup_join(flatten_identity_graph(snapshot), verified, "device_id", "inner")
+    is_right = F.col("person_id") == F.col("verified_id")
+    devices = links.unionByName(verified, allowMissingColumns=True).groupBy("device_id").agg(
+        F.count("person_id").alias("candidates"),
+        F.bool_or(is_right).alias("listed"),
+        F.min_by(is_right, F.when(is_right.isNotNull(), seeded_rank("device_id", "person_id", seed))).alias("picked"),
+    )
+    shares = [(F.count_if(name) / F.count("*")).alias(f"{name}_share") for name in ("listed", "picked")]
+    return devices.groupBy("candidates").agg(F.count("*").alias("verified_devices"), *shares)
+
+
 def cluster_people(snapshot: DataFrame) -> DataFrame:
     """Group people who are connected through shared devices, by chains of any length.
 

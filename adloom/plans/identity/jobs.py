@@ -25,6 +25,7 @@ from adloom.operators.identity import (
     resolve_device_chains,
     resolve_identity,
     select_snapshot,
+    verified_accuracy,
 )
 from adloom.operators.joins import measured
 from adloom.operators.reach import LINE_ITEM, USER, impressions
@@ -156,6 +157,11 @@ def identity_collision_profile(spark: SparkSession, source: Source) -> DataFrame
     return histogram.withColumn("key_share", F.col("key_count") / all_keys)
 
 
+def identity_panel_accuracy(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Check the graph, and the seeded pick among a device's people, against a panel's verified users."""
+    return verified_accuracy(_snapshot(spark, source), load(spark, source, "device_verifications"), seed)
+
+
 def snapshot_number(snapshot: Sequence[int]) -> int:
     """A snapshot's year, month, day and hour as one number, such as 2025090810."""
     year, month, day, hour = snapshot

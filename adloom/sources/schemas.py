@@ -58,6 +58,13 @@ IDENTITY_GRAPH: Schema = {
 
 PARTNER_CROSSWALK: Schema = typed("string", "person_id", "partner_id")
 
+# A panel's reports of who really uses a device of the identity graph.
+DEVICE_VERIFICATIONS: Schema = {
+    "verification_id": "bigint",
+    **typed("string", "device_id", "person_id"),
+    "verified_at": "timestamp_ntz",
+}
+
 MARKETING_EVENTS: Schema = {
     **typed("string", "event_id", "anonymous_user_id", "auction_id", "campaign_id", "line_item_id"),
     **typed("string", "creative_id", "conversion_tracker_id", "conversion_event_id", "order_id"),
@@ -107,6 +114,7 @@ SCHEMAS: Mapping[str, Schema] = {
     "ad_entities": AD_ENTITIES,
     "identity_graph": IDENTITY_GRAPH,
     "partner_crosswalk": PARTNER_CROSSWALK,
+    "device_verifications": DEVICE_VERIFICATIONS,
     "marketing_events": MARKETING_EVENTS,
     "dim_campaigns": DIM_CAMPAIGNS,
     "daily_delivery": DAILY_DELIVERY,

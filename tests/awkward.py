@@ -60,6 +60,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             opportunity_id=[None, "other", *(row["opportunity_id"] for row in opportunities)],
             amount_source=[None, NAN, 0.0, -0.0, 99.0, 101.0, 101.01],
         ),
+        "device_verifications": _device_verifications(rng),
     }
 
 
@@ -271,3 +272,9 @@ def _touchpoints(rng: random.Random) -> list[dict]:
         touch_date=[*DATE_TEXTS, *["2025-05-20", "2025-07-31", "2025-08-01", "2025-08-02", "2025-12-01"] * 5],
     )
     return [{"touchpoint_id": f"t{n}", **row} for n, row in enumerate(rows)]
+
+
+def _device_verifications(rng: random.Random) -> list[dict]:
+    people, times = [None, "", " p1 ", "P2", *(f"p{n}" for n in range(20))], [datetime(2025, 8, n) for n in (1, 2)]
+    rows = _draw(rng, 150, device_id=[*DEVICES, *(f"e{n}" for n in range(40))], person_id=people, verified_at=times)
+    return [row | {"verification_id": number} for number, row in enumerate(rows)]
