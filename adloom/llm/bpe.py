@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.llm.kernels.arrays import binary_parts, list_array, map_slices, offsets_of
+from adloom.llm.columns import sliced_udf, with_fields
+from adloom.llm.kernels.arrays import binary_parts, flatten_lists, list_array, offsets_of
 from adloom.llm.kernels.pieces import character_classes, split_pieces
 from adloom.llm.kernels.transducer import Transducer, compile_merges
 from adloom.llm.kernels.utf8 import stream_utf8
@@ -21,6 +23,7 @@ from adloom.llm.kernels.utf8 import stream_utf8
 # A vocabulary is broadcast. The largest public ones have a tenth of this size.
 MAX_VOCABULARY_BYTES = 32 << 20
 DECODE_CHUNK = 4096
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,54 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary.from_ranks({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
+class _Codec:
+    """A worker's transducer and tables for one vocabulary."""
+
+    def __init__(self, ranks: Mapping[bytes, int], merges: Mapping[int, tuple[int, int]]):
+        self._transducer, self._classes = Transducer(ranks, merges), character_classes()
+        self._spellings = pa.array([*sorted(ranks, key=ranks.get), "\ufffd".encode()])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        pieces = split_pieces(texts, self._classes)
+        distinct = pieces.values.dictionary_encode()
+        tokens = self._transducer.encode(distinct.dictionary).take(distinct.indices)
+        return list_array(tokens.values, tokens.offsets.take(pieces.offsets))
+
+    def decode(self, lists: pa.Array, chunk: int = DECODE_CHUNK) -> pa.Array:
+        unknown = pa.scalar(len(self._spellings) - 1, pa.uint32())
+        ids = pc.min_element_wise(lists.flatten().view(pa.uint32()), unknown)
+        data, token_starts = binary_parts(self._spellings.take(ids))
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).tolist()
+
+        def text(first: int, end: int) -> str:
+            cuts = token_starts[[*range(first, end, chunk), end]]
+            return "".join(stream_utf8(data[start:stop].tobytes() for start, stop in zip(cuts, cuts[1:])))
+
+        return pa.array(map(text, offsets, offsets[1:]), pa.string())
+
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        lists = self.encode(texts)
+        ids, offsets = flatten_lists(lists)
+        runs = (ids[start:end].astype("<u4") for start, end in zip(offsets, offsets[1:]))
+        digests = pa.array([hashlib.sha256(run).hexdigest() for run in runs])
+        return pa.StructArray.from_arrays([lists, digests, self.decode(lists)], ["token_ids", "ids_sha256", "decoded"])
+
+
+def _codec_udf(
+    df: DataFrame, vocabulary: Vocabulary, work: Callable[[_Codec, pa.Array], pa.Array], result: str
+) -> Callable[..., Column]:
+    tables = df.sparkSession.sparkContext.broadcast({"ranks": vocabulary.ranks, "merges": vocabulary.merges})
+
+    def apply(values: pa.Array) -> pa.Array:
+        # A worker keeps a broadcast between tasks, and with it the arcs that earlier tasks built.
+        shared = tables.value
+        if "codec" not in shared:
+            shared["codec"] = _Codec(shared["ranks"], shared["merges"])
+        return work(shared["codec"], values)
+
+    return sliced_udf(apply, result, _SLICE_BYTES)
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``. The names of special tokens are ordinary text.
 
@@ -54,25 +105,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Ids, repeated rows and other columns do not matter; a column named ``token_ids`` is replaced. A null or empty
     text has no tokens, and an empty table gives an empty result. Time is linear in a text, even a single word.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(
-        {"ranks": vocabulary.ranks, "merges": vocabulary.merges, "classes": character_classes()}
-    )
-
-    def encode_slice(texts: pa.Array) -> pa.Array:
-        # A worker keeps a broadcast between tasks, and with it the arcs that earlier tasks built.
-        shared = tables.value
-        if "transducer" not in shared:
-            shared["transducer"] = Transducer(shared["ranks"], shared["merges"])
-        pieces = split_pieces(texts, shared["classes"])
-        distinct = pieces.values.dictionary_encode()
-        tokens = shared["transducer"].encode(distinct.dictionary).take(distinct.indices)
-        return list_array(tokens.values, tokens.offsets.take(pieces.offsets))
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return map_slices(encode_slice, texts)
-
-    return docs.withColumn("token_ids", encode("text"))
+    return docs.withColumn("token_ids", _codec_udf(docs, vocabulary, _Codec.encode, "array<int>")("text"))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, chunk: int = DECODE_CHUNK) -> DataFrame:
@@ -81,23 +114,14 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, chunk: int = DECOD
     A null or empty list gives an empty text. Bytes that are no UTF-8, and ids that are null or not in the
     vocabulary, become U+FFFD. A column named ``decoded`` is replaced.
     """
-    size = len(vocabulary.ranks)
-    spellings = pa.array([*sorted(vocabulary.ranks, key=vocabulary.ranks.get), "�".encode()])
-    table = encoded.sparkSession.sparkContext.broadcast(spellings)
-
-    def decode_slice(lists: pa.Array) -> pa.Array:
-        ids = pc.min_element_wise(lists.flatten().view(pa.uint32()), pa.scalar(size, pa.uint32()))
-        data, token_starts = binary_parts(table.value.take(ids))
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).tolist()
-
-        def text(first: int, end: int) -> str:
-            cuts = token_starts[[*range(first, end, chunk), end]]
-            return "".join(stream_utf8(data[start:stop].tobytes() for start, stop in zip(cuts, cuts[1:])))
+    decode = _codec_udf(encoded, vocabulary, lambda codec, lists: codec.decode(lists, chunk), "string")
+    return encoded.withColumn("decoded", decode(F.col("token_ids").try_cast("array<int>")))
 
-        return pa.array(map(text, offsets, offsets[1:]), pa.string())
 
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        return map_slices(decode_slice, lists)
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts`` and ``decode_tokens`` in one pass, to verify an encoding as it is made.
 
-    return encoded.withColumn("decoded", decode(F.col("token_ids").try_cast("array<int>")))
+    It also adds, or replaces, ``ids_sha256``: the digest of the ids as little-endian unsigned 32-bit integers.
+    """
+    fields = "token_ids array<int>, ids_sha256 string, decoded string"
+    return with_fields(docs, _codec_udf(docs, vocabulary, _Codec.round_trip, fields)("text"))

@@ -7,7 +7,6 @@ for all test phrases. The corpus is never shuffled.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 

@@ -14,17 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.llm.columns import let
-from adloom.llm.kernels.arrays import flatten_lists, list_array, map_slices
+from adloom.llm.columns import let, sliced_udf
+from adloom.llm.kernels.arrays import flatten_lists, list_array
 from adloom.llm.kernels.projections import HashTables, unit_rows
 from adloom.llm.tiles import TILE, deal_into_tiles, map_groups, tile_sides
 from adloom.operators.graph import connected_components, lowest_reachable
 from adloom.operators.joins import lookup_join
-from adloom.sources.scratch import materialize, release
+from adloom.sources.scratch import materialize, release, scratch_scope
 
 BLOCK_VECTORS = 512
 # Buckets with more vectors than this are searched for a clique.
 CROWD = 32
+_LINKS = "node long, partners long, root long"
 
 
 def embedding_duplicates(
@@ -44,9 +45,22 @@ def embedding_duplicates(
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("the cosine and the recall must lie between 0 and 1")
     rows = vectors.select("vec_id", "label", "embedding").withColumn("fingerprint", _fingerprint())
+    with scratch_scope() as keep:
+        linked = keep(_linked_vectors(rows.dropna(subset="fingerprint"), min_cosine, recall, seed))
+    named = lookup_join(linked, linked.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
+    component_id = F.coalesce("component_id", "vec_id")
+    return lookup_join(rows, named, "fingerprint").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component_id.cast("long").alias("component_id"),
+        F.coalesce(F.col("vec_id") == component_id, F.lit(False)).alias("kept"),
+    )
+
+
+def _linked_vectors(rows: DataFrame, min_cosine: float, recall: float, seed: int) -> DataFrame:
+    """For each ``fingerprint`` that has links, their number, its ``first_id`` and its ``component``."""
     nodes = materialize(
-        rows.dropna(subset="fingerprint")
-        .groupBy("fingerprint", F.xxhash64("label", F.size("embedding")).alias("scope"), "embedding")
+        rows.groupBy("fingerprint", F.xxhash64("label", F.size("embedding")).alias("scope"), "embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -56,23 +70,12 @@ def embedding_duplicates(
     cliques = _cliques(entries, nodes, min_cosine)
     links = materialize(_compare(entries, cliques, nodes, tables, min_cosine).union(_clique_links(cliques)))
     components = connected_components(links.where("node <> root").selectExpr("node AS a", "root AS b"))
-
-    linked = (
-        nodes.select("node", "fingerprint", "copies", "first_id")
-        .join(links.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
+    return (
+        nodes.join(links.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
         .join(components, "node", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.coalesce("partners", F.lit(0)))
         .where("n_links > 0")
-    )
-    linked = materialize(linked.select("fingerprint", "n_links", "first_id", F.coalesce("component", "node").alias("component")))
-    release(nodes, entries, cliques, links, components)
-    named = lookup_join(linked, linked.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
-    component_id = F.coalesce("component_id", "vec_id")
-    return lookup_join(rows, named, "fingerprint").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component_id.cast("long").alias("component_id"),
-        F.coalesce(F.col("vec_id") == component_id, F.lit(False)).alias("kept"),
+        .select("fingerprint", "n_links", "first_id", F.coalesce("component", "node").alias("component"))
     )
 
 
@@ -94,11 +97,8 @@ def _shared_buckets(nodes: DataFrame, tables: HashTables) -> DataFrame:
             buckets[alike] = tables.buckets(unit_rows(values[offsets[alike, None] + np.arange(length)]))
         return list_array(buckets.ravel(), np.arange(len(embeddings) + 1) * tables.tables)
 
-    @F.arrow_udf("array<long>")
-    def buckets_of(embeddings: pa.Array) -> pa.Array:
-        return map_slices(hash_slice, embeddings, max_bytes=1 << 17)
-
-    hashed = nodes.select("node", "scope", buckets_of.asNondeterministic()("embedding").alias("buckets"))
+    buckets_of = sliced_udf(hash_slice, "array<long>", max_bytes=1 << 17)
+    hashed = nodes.select("node", "scope", buckets_of("embedding").alias("buckets"))
     entries = hashed.select("node", "scope", F.posexplode("buckets").alias("table", "bucket"))
     entries = materialize(entries.select("node", "table", F.xxhash64("scope", "bucket").alias("group")))
     crowds = materialize(entries.groupBy("group").agg(F.count("*").alias("crowd")).where("crowd > 1"))
@@ -120,9 +120,7 @@ def _cliques(entries: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFra
     centres = sums.groupBy("clan").agg(F.sort_array(F.collect_list(F.struct("pos", "col")))["col"].alias("centre"))
     half_angle = math.sqrt((1 + min_cosine) / 2) + 1e-9
     is_close = _dot(F.col("unit"), F.col("centre")) > half_angle * F.sqrt(_dot(F.col("centre"), F.col("centre")))
-    cliques = materialize(lookup_join(crowded, centres, "clan").where(is_close).select("node", "copies", "clan"))
-    release(crowded)
-    return cliques
+    return materialize(lookup_join(crowded, centres, "clan").where(is_close).select("node", "copies", "clan"))
 
 
 def _dot(left: Column, right: Column) -> Column:
@@ -166,6 +164,7 @@ def _compare(
         roots = lowest_reachable(a, b, tile.num_rows)
         yield pa.record_batch({"node": names[linked], "partners": partners[linked], "root": names[roots[linked]]})
 
-    members = lookup_join(entries.drop("crowd"), cliques.drop("copies"), "node").withColumn("load", F.lit(1 / BLOCK_VECTORS))
-    tiles = deal_into_tiles(members).join(nodes.select("node", "scope", "copies", "embedding"), "node")
-    return map_groups(tiles, [*TILE, "scope", "table"], ["block", "node"], compare, "node long, partners long, root long")
+    members = lookup_join(entries.drop("crowd"), cliques.drop("copies"), "node")
+    tiles = deal_into_tiles(members.withColumn("load", F.lit(1 / BLOCK_VECTORS)))
+    filled = tiles.join(nodes.select("node", "scope", "copies", "embedding"), "node")
+    return map_groups(filled, [*TILE, "scope", "table"], ["block", "node"], compare, _LINKS)

@@ -28,7 +28,7 @@ from adloom.llm.kernels.words import split_words
 from adloom.llm.tiles import TILE, deal_into_tiles, map_groups, tile_sides
 from adloom.operators.graph import connected_components
 from adloom.operators.joins import lookup_join
-from adloom.sources.scratch import materialize, release
+from adloom.sources.scratch import materialize, release, scratch_scope
 
 # A block is what one task compares with another: so many documents, or so many shingles.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 256, 1_000_000
@@ -37,7 +37,9 @@ PIVOT_CANDIDATES = 32
 MIN_SHRINKAGE = 0.9
 
 _PROFILES = "doc_id long, text_hash long, n_shingles long, node binary, rarity float, prefix array<long>"
-_CELLS = "parent long, pivot binary, node binary, is_linked boolean, rarity float, load double, reach double, limit double"
+_CELLS = """
+    parent long, pivot binary, node binary, is_linked boolean, rarity float, load double, reach double, limit double
+"""
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -57,18 +59,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
         raise ValueError("the similarity must be above 0 and at most 1, and a shingle needs a word")
     limit = Fraction(similarity).limit_denominator(10**6)
     texts = docs.select(F.col("doc_id").cast("long"), "text").withColumns(document_identity())
-    profiles = _profiles(texts, shingle_words, limit)
-    regions = _first_regions(profiles)
-    sets = _sets_of(regions, profiles, texts, shingle_words)
-    links = _join_regions(regions, sets, limit)
-    components = connected_components(links)
-    release(regions, sets, links)
-
-    rows = lookup_join(profiles.drop("prefix", "rarity"), components, "node")
+    with scratch_scope() as keep:
+        profiles = _profiles(texts, shingle_words, limit)
+        regions = _first_regions(profiles)
+        links = _join_regions(regions, _sets_of(regions, profiles, texts, shingle_words), limit)
+        labelled = lookup_join(profiles, connected_components(links), "node")
+        component = F.coalesce("component", "node").alias("component")
+        rows = keep(labelled.select("doc_id", "text_hash", "n_shingles", component))
+
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
-    rows = materialize(rows.select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component")))
-    release(profiles, components)
-    totals = rows.dropna(subset="component").groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("size"))
+    groups = rows.dropna(subset="component").groupBy("component")
+    totals = groups.agg(F.min(rank).alias("first"), F.count("*").alias("size"))
     first = F.coalesce("first", rank)
     return lookup_join(rows, totals.where("size > 1"), "component").select(
         "doc_id",
@@ -185,24 +186,22 @@ def _join_regions(regions: DataFrame, sets: DataFrame, similarity: Fraction) ->
         merged = np.flatnonzero((labels != points) & (known == points))
         yield pa.record_batch({"a": tile["node"].take(merged), "b": tile["node"].take(labels[merged])})
 
-    in_tiles = map_groups(deal_into_tiles(members).join(sets, "node"), TILE, ["block", "node"], join, "a binary, b binary")
+    tiles = deal_into_tiles(members).join(sets, "node")
     to_pivots = reduce(DataFrame.union, levels).where("is_linked AND node <> pivot").select("node", "pivot")
-    links = materialize(in_tiles.union(to_pivots))
-    release(*levels)
-    return links
+    return map_groups(tiles, TILE, ["block", "node"], join, "a binary, b binary").union(to_pivots)
 
 
 def _cut(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Cut each region into Voronoi cells. A large one is dealt to many tasks, which all get its pivot candidates."""
-    totals = members.groupBy("region").agg(
-        F.count("*").alias("rows"), F.sum("load").alias("total"), F.min(F.struct("rarity", "node"))["node"].alias("centre")
-    )
+    centre = F.min(F.struct("rarity", "node"))["node"].alias("centre")
+    totals = members.groupBy("region").agg(F.count("*").alias("rows"), F.sum("load").alias("total"), centre)
     draw, parts = F.xxhash64("region", "node"), F.ceil("total")
     is_candidate = (F.col("node") == F.col("centre")) | (F.pmod(draw, "rows") < PIVOT_CANDIDATES)
+    visited = F.when(is_candidate, F.sequence(F.lit(0), parts - 1)).otherwise(F.array("own_part"))
     dealt = (
         lookup_join(members, materialize(totals), "region", "inner")
         .withColumns({"is_candidate": is_candidate, "own_part": F.pmod(F.xxhash64("node"), parts)})
-        .withColumn("part", F.explode(F.when(is_candidate, F.sequence(F.lit(0), parts - 1)).otherwise(F.array("own_part"))))
+        .withColumn("part", F.explode(visited))
         .withColumns({"is_own": F.col("part") == F.col("own_part"), "limit": F.col("total") * MIN_SHRINKAGE})
         .drop("rows", "total", "centre", "own_part")
     )

@@ -86,7 +86,8 @@ class BackoffAutomaton:
         for shorter, longer in zip(ending_at, ending_at[1:]):
             at = np.flatnonzero((longer >= 0) & (counts[longer] > 0))
             state, context, suffix = longer[at], shorter[at - 1], shorter[at]
-            backoff, share = smoothing.backoff(counts[context]), counts[state] / np.maximum(counts[context], counts[state])
+            backoff = smoothing.backoff(counts[context])
+            share = counts[state] / np.maximum(counts[context], counts[state])
             probability[state] = (1 - backoff) * share + backoff * probability[suffix]
             source[state], label[state], self._failure[state] = context, tokens[at], suffix
 

@@ -76,5 +76,6 @@ class TextSignals:
         for classes in (self._first, self._second, self._before_last, self._last):
             outline = outline << 3 | classes
         repetition = self._stutters << 1 | self._pair_seen
-        described = [extend_hash(kind.view(np.uint64), np.uint64(seed)) for seed, kind in enumerate((outline, repetition))]
+        kinds = enumerate((outline, repetition))
+        described = [extend_hash(values.view(np.uint64), np.uint64(kind)) for kind, values in kinds]
         return (np.stack([self._hashes, *described]) % np.uint64(dimensions)).view(np.int64), self._words.offsets

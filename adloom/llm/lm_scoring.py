@@ -28,7 +28,9 @@ from adloom.llm.kernels.arrays import SLICE_BYTES, run_sums
 from adloom.llm.kernels.automaton import BackoffAutomaton, NGrams, Smoothing, length_bits, token_keys
 from adloom.sources.scratch import scratch_scope
 
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = """
+    doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double
+"""
 
 
 def score_documents(

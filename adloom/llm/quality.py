@@ -126,7 +126,7 @@ def fit_quality_model(
     """Fit the label model on all documents, and the scorer on a random ``training_rows`` whole ones at most.
 
     Several tasks each fit a share of the sample, and their weights are averaged. Texts without words take no
-    part, and repeated rows count each time. With no words at all, every text gets the prior share of good ones.
+    part. A repeated row votes each time but is sampled once. With no words at all, every text gets the prior.
     """
     labels, documents = fit_label_model(docs, labellers)
     tasks = max(1, -(-min(documents, training_rows) // TRAINING_ROWS_PER_TASK))
@@ -142,7 +142,7 @@ def fit_quality_model(
         return pa.table({"feature": np.arange(len(weights)), "weight": weights, "rows": [len(texts)] * len(weights)})
 
     drawn = _with_words(docs).select("text", F.xxhash64("doc_id", "text").alias("draw"))
-    sample = drawn.where(F.pmod("draw", F.lit(max(documents, 1))) < training_rows)
+    sample = drawn.where(F.pmod("draw", F.lit(max(documents, 1))) < training_rows).dropDuplicates(["draw"])
     shares = sample.withColumn("task", F.pmod(F.xxhash64("draw"), F.lit(tasks))).groupBy("task")
     fitted = shares.applyInArrow(fit, "feature long, weight double, rows long")
     averaged = fitted.groupBy("feature").agg((F.sum(F.col("weight") * F.col("rows")) / F.sum("rows")).alias("weight"))

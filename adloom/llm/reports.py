@@ -5,20 +5,17 @@ The reports carry digests instead of texts, token ids and payloads, so that two
 
 from __future__ import annotations
 
-import hashlib
 import os
 from datetime import datetime, time
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.llm.bpe import decode_tokens, encode_texts, read_vocabulary
+from adloom.llm.bpe import encode_and_decode, read_vocabulary
 from adloom.llm.columns import text_or_empty
 from adloom.llm.decontamination import find_contamination
 from adloom.llm.embedding_dedup import embedding_duplicates
 from adloom.llm.jaccard_join import near_duplicate_groups
-from adloom.llm.kernels.arrays import flatten_lists
 from adloom.llm.line_dedup import drop_repeated_lines
 from adloom.llm.lm_scoring import score_documents
 from adloom.llm.quality import fit_quality_model, score_quality
@@ -45,20 +42,9 @@ def embedding_near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source: Source, rank_file: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its ids (as little-endian uint32) and of their decoding."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        ids, offsets = flatten_lists(lists)
-        runs = (ids[start:end].astype("<u4") for start, end in zip(offsets, offsets[1:]))
-        return pa.array([hashlib.sha256(run).hexdigest() for run in runs], pa.string())
-
-    vocabulary = read_vocabulary(rank_file or default_rank_file())
-    return decode_tokens(encode_texts(load(spark, source, "documents"), vocabulary), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    coded = encode_and_decode(load(spark, source, "documents"), read_vocabulary(rank_file or default_rank_file()))
+    tokens, decoded = F.size("token_ids").cast("long"), F.sha2("decoded", 256)
+    return coded.select("doc_id", tokens.alias("n_tokens"), "ids_sha256", decoded.alias("decoded_sha256"))
 
 
 def repeated_lines(spark: SparkSession, source: Source) -> DataFrame:

@@ -133,10 +133,12 @@ def peak_entropy(candidate: Column, chars: CharacterClass) -> Column:
             counts, entering, leaving = state["counts"], symbols[at], F.get(symbols, at - chars.window)
             lost = F.coalesce(F.get(gain, F.get(counts, leaving) - 1), F.lit(0))
             total = state["total"] + gain[counts[entering]] - lost
+
+            def recounted(count: Column, symbol: Column) -> Column:
+                return F.when(symbol == entering, count + 1).when(symbol == leaving, count - 1).otherwise(count)
+
             updated = F.struct(
-                F.transform(
-                    counts, lambda n, symbol: F.when(symbol == entering, n + 1).when(symbol == leaving, n - 1).otherwise(n)
-                ).alias("counts"),
+                F.transform(counts, recounted).alias("counts"),
                 total.alias("total"),
                 F.least(state["lowest"], F.when(at >= chars.window - 1, total)).alias("lowest"),
             )

@@ -54,8 +54,8 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    position = F.array(F.xxhash64(key), F.xxhash64(identity))
-    keys = materialize(records.select(position.alias("position"), F.greatest(size, F.lit(1)).cast("long").alias("size")))
+    position, weight = F.array(F.xxhash64(key), F.xxhash64(identity)), F.greatest(size, F.lit(1)).cast("long")
+    keys = materialize(records.select(position.alias("position"), weight.alias("size")))
     ranges = _plan_ranges(keys, shards, tolerance) or [KeyRange((_LOWEST, _LOWEST), (_LOWEST, _LOWEST), 0, 1)]
     release(keys)
 

@@ -61,7 +61,7 @@ def lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
 
 
 def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A task's rows in runs of about ``SLICE_ROWS``, so that its memory does not depend on its input."""
+    """A task's rows in runs of about ``SLICE_ROWS``. They must be fully sorted, so that a retry cuts alike."""
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
@@ -90,7 +90,7 @@ def _merge_neighbours(edges: DataFrame, step: int) -> DataFrame:
     roots = (
         ranked.withColumn("owner", F.greatest("rank_a", "rank_b"))
         .hint("rebalance", "owner")
-        .sortWithinPartitions("owner")
+        .sortWithinPartitions("owner", "rank_a", "rank_b")
         .mapInPandas(local_roots, f"node {kind}, root {kind}")
     )
     # A node has at most one row per slice, so this window is small even for a hub.
@@ -220,5 +220,5 @@ def _spread(arcs: DataFrame) -> DataFrame:
             hops, anchor = np.divmod(labels[found], one_hop)
             yield pd.DataFrame({"node": nodes[found], "hops": hops.astype(np.int32), "anchor": anchors[anchor]})
 
-    laid_out = arcs.hint("rebalance", "component").sortWithinPartitions("component")
+    laid_out = arcs.hint("rebalance", "component").sortWithinPartitions("component", "node", "next", "length")
     return laid_out.mapInPandas(search, "node string, hops int, anchor string")

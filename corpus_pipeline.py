@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.llm.bpe import decode_tokens, encode_texts, read_vocabulary
+from adloom.llm.bpe import encode_and_decode, read_vocabulary
 from adloom.llm.columns import text_or_empty
 from adloom.llm.decontamination import find_contamination
 from adloom.llm.jaccard_join import drop_near_duplicates
@@ -70,8 +70,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The ids take the place of the text. The new columns, and ``decoded``, displace any of the same names.
     """
-    vocabulary = read_vocabulary(default_rank_file())
-    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    decoded = encode_and_decode(docs, read_vocabulary(default_rank_file()))
     checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.col("decoded") == text_or_empty()}
     return decoded.withColumns(checks).drop("decoded", "text")
 

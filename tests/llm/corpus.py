@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import combinations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import frame
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "an be ción de é en er ge ing la ment ñ on ou que re sch st th tion ü ver".split()
 _FUNCTION_WORDS = "the of and a to in is it".split()
@@ -65,8 +66,7 @@ def odd_documents() -> list[tuple]:
 
 def documents(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -> DataFrame:
     """Rows of ``doc_id`` and ``text``, with further columns whose names the operators use themselves."""
-    table = pa.table({"doc_id": pa.array([r[0] for r in rows], pa.int64()), "text": pa.array([r[1] for r in rows], pa.string())})
-    return with_clashes(spark.createDataFrame(table).repartition(partitions))
+    return with_clashes(frame(spark, {"doc_id": "bigint", "text": "string"}, rows).repartition(partitions))
 
 
 def with_clashes(df: DataFrame) -> DataFrame:

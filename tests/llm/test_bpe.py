@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adloom.llm.bpe import Vocabulary, decode_tokens, encode_texts, read_vocabulary
+from adloom.llm.bpe import Vocabulary, decode_tokens, encode_and_decode, encode_texts, read_vocabulary
 from adloom.llm.kernels.pieces import SPLIT_PATTERN, character_classes, split_pieces
 from adloom.llm.kernels.transducer import Transducer
 from adloom.llm.kernels.utf8 import stream_utf8
@@ -17,6 +17,7 @@ from tests.llm.corpus import assert_passes_through, bag, documents, odd_document
 
 CLASSES = character_classes()
 TRICKY = st.text(alphabet="'strevmldSa1²  \n\t\x1c\x85 \0!é漢😀", max_size=14)
+EDGE_BYTES = st.sampled_from(b"a\x80\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe6\xed\xf0\xf1\xf4\xff")
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,9 @@ def test_pieces_are_the_matches_of_the_split_pattern(texts):
     assert split_pieces(pa.array(texts, pa.string()), CLASSES).to_pylist() == plain
 
 
-@pytest.mark.parametrize(("file", "max_arcs"), [("byte_bpe_50k", 10**6), ("byte_bpe_50k", 50), ("byte_bpe_multi_50k", 10**6)])
+@pytest.mark.parametrize(
+    "file, max_arcs", [("byte_bpe_50k", 10**6), ("byte_bpe_50k", 50), ("byte_bpe_multi_50k", 10**6)]
+)
 def test_the_transducer_agrees_with_merging_by_rank(file, max_arcs):
     vocabulary, chance = read_vocabulary(default_rank_file().replace("byte_bpe_50k", file)), random.Random(5)
     alphabets = ["a", "ab", "=-", "0", "01", " .", "etaoinshr", "éñü漢字😀ß", "ÃÂ"]
@@ -52,7 +55,7 @@ def test_lookahead_stays_bounded_along_an_endless_word(vocabulary):
 
 
 @settings(max_examples=600, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe6\xed\xf0\xf1\xf4\xff"), max_size=4).map(bytes)))
+@given(st.lists(st.lists(EDGE_BYTES, max_size=4).map(bytes)))
 def test_streamed_bytes_decode_as_they_do_at_once(chunks):
     assert "".join(stream_utf8(chunks)) == b"".join(chunks).decode(errors="replace")
 
@@ -67,6 +70,7 @@ def test_odd_rows_encode_like_the_library_and_decode_exactly(spark, vocabulary):
     encode = library(vocabulary).encode_ordinary
     plain = Counter((doc_id, tuple(encode(text or "")), text or "") for doc_id, text in rows)
     assert bag(result, "doc_id", "token_ids", "decoded") == plain
+    assert bag(encode_and_decode(documents(spark, rows), vocabulary), "doc_id", "token_ids", "decoded") == plain
     assert_passes_through(result, "token_ids", "decoded")
 
 

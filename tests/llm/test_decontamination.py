@@ -80,5 +80,6 @@ def test_overlapping_windows_become_one_span_to_cut(spark):
 
 
 def test_empty_tables(spark):
-    assert bag(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])), "n_words", "n_hit") == {(2, 0): 1}
+    unmatched = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
+    assert bag(unmatched, "n_words", "n_hit") == {(2, 0): 1}
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []

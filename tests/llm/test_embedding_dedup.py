@@ -36,7 +36,8 @@ def all_pairs(rows):
 
     groups, links = groups_of(len(rows), are_linked)
     firsts = [smallest_id(rows, group) for group in groups]
-    return Counter((row[0], n, first, row[0] is not None and row[0] == first) for row, n, first in zip(rows, links, firsts))
+    ids = [row[0] for row in rows]
+    return Counter((own, n, first, own is not None and own == first) for own, n, first in zip(ids, links, firsts))
 
 
 def test_crowds_and_odd_rows_agree_with_all_pairs(spark, monkeypatch):
@@ -46,8 +47,9 @@ def test_crowds_and_odd_rows_agree_with_all_pairs(spark, monkeypatch):
     loose = turned(centres[[0] * 40 + [1] * 50], random.uniform(0.9, 0.995, (90, 1)), random)
     rows = [(number, vector, 1) for number, vector in enumerate(np.concatenate([centres, tight, loose]).tolist())]
     first = rows[2][1]
-    rows += [(None, first, 1), (300, first, 2), (301, first, None), (302, first, None), rows[5], rows[50], (None, None, 1)]
-    rows += [(303, [1e200 * x for x in first], 1), (304, [-x for x in first], 1), (305, [*first, 0.0], 1), (5, first, 1)]
+    rows += [(None, first, 1), (300, first, 2), (301, first, None), (302, first, None), (None, None, 1)]
+    rows += [(303, [1e200 * x for x in first], 1), (304, [-x for x in first], 1), (305, [*first, 0.0], 1)]
+    rows += [rows[5], rows[50], (5, first, 1)]
     for number, broken in enumerate([None, [], [0.0] * 24, [None, *first[1:]], [math.nan, 1.0], [math.inf, 1.0]]):
         rows += [(400 + number, broken, 1), (500 + number, broken, 1)]
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 32)

@@ -42,7 +42,8 @@ def families():
 )
 def test_linked_points_always_share_a_cell(sets, similarity, reach):
     points = ShingleSets(np.array([n for own in sets for n in sorted(own)]), offsets_of([len(own) for own in sets]))
-    cells = [set(cell.members) for cell in JaccardSpace(points, similarity).voronoi_cells(range(0, len(sets), 3), reach)]
+    space = JaccardSpace(points, similarity)
+    cells = [set(cell.members) for cell in space.voronoi_cells(range(0, len(sets), 3), reach)]
     for a, b in combinations(range(len(sets)), 2):
         if len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
             assert any({a, b} <= cell for cell in cells)
@@ -90,6 +91,6 @@ def test_tiles_hold_each_needed_pair_once_and_spread_a_large_clan(spark, loose):
     dealt = deal_into_tiles(spark.createDataFrame(members, "group long, node long, clan long, load double"))
     for low, high, block, node in rows_of(dealt, "low", "high", "block", "node"):
         tiles.setdefault((low, high), []).append((block, node))
-    pairs = [tuple(sorted((a, b))) for key, rows in tiles.items() for (x, a), (y, b) in combinations(rows, 2) if (x, y) == key]
-    assert sorted(pairs) == [(a, b) for a, b in combinations(range(100), 2) if a < loose]
+    pairs = [(a, b) for key, rows in tiles.items() for (x, a), (y, b) in combinations(rows, 2) if (x, y) == key]
+    assert sorted(map(sorted, pairs)) == [[a, b] for a, b in combinations(range(100), 2) if a < loose]
     assert max(map(len, tiles.values()), default=0) < 35

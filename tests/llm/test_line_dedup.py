@@ -47,7 +47,8 @@ def test_limits_count_documents_and_code_points(spark):
 def test_odd_rows_and_a_hot_line_agree_with_brute_force(spark):
     chance, pool = random.Random(1), [prose(seed, 6) for seed in range(150)]
     rows = [(doc_id, "\n".join([*chance.choices(pool, k=3), FOOTER])) for doc_id in range(120)]
-    rows += [*odd_documents(), (None, f"x\n{FOOTER}"), (7, f"{FOOTER}\ny"), rows[3], (8, "\n".join([FOOTER, "z"] * 50_000))]
+    rows += [*odd_documents(), (None, f"x\n{FOOTER}"), (7, f"{FOOTER}\ny"), rows[3]]
+    rows += [(8, "\n".join([FOOTER, "z"] * 50_000))]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert cleaned(spark, rows) == expected(rows)
 

@@ -59,7 +59,7 @@ def assert_like_the_plain_model(spark, rows, order, **options):
     plain = sorted((model.row(*row) for row in marked), key=lambda row: (row[0] is not None, row))
     result = scored(spark, rows, order=order, spare_bits=40, **options)
     assert [row[:5] for row in result] == [row[:5] for row in plain]
-    assert [value for row in result for value in row[5:]] == pytest.approx([value for row in plain for value in row[5:]])
+    assert [row[5:] for row in result] == [pytest.approx(row[5:]) for row in plain]
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 5])

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -35,7 +37,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         removed[name], docs = planted(docs) - planted(kept), kept
     assert list(removed.values()) == [set(range(100, 115)), {200}, {300, 301}, {400}]
     assert bag(docs.where("doc_id = 201"), "text", "n_chars") == {(prose(201, 50), len(prose(201, 50))): 1}
-    assert bag(docs.where("doc_id IS NULL OR doc_id = 9004"), "text") == {(prose(n, 30 + n // 903 * 10),): 1 for n in range(901, 905)}
+    assert bag(docs.where("doc_id IS NULL"), "text") == {(prose(901, 30),): 1, (prose(902, 30),): 1}
+    assert bag(docs.where("doc_id = 9004"), "text") == {(prose(903, 40),): 1, (prose(904, 40),): 1}
 
     tokens = STAGES[-1][1](spark, docs, folder)
     assert bag(tokens.where("round_trips AND n_tokens > 0"), "doc_id") == bag(docs, "doc_id")
@@ -44,3 +47,11 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = run(spark, write_inputs(tmp_path))
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "round_trips"] and result.count() == 0
+
+
+def test_the_stages_after_the_filter_keep_null_and_blank_texts(spark, tmp_path):
+    rows = [(None, None), (1, None), (1, None), (2, ""), (3, " \n")]
+    docs, folder = documents(spark, rows), write_inputs(tmp_path)
+    for _, stage in STAGES[1:-1]:
+        assert bag(stage(spark, docs, folder), "doc_id", "text") == Counter(rows)
+    assert bag(STAGES[-1][1](spark, docs, folder), "n_tokens", "round_trips") == {(0, True): len(rows)}

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from adloom.llm.quality import GOOD, JUNK, LabelModel, fit_quality_model, score_quality
 from tests.llm.corpus import assert_passes_through, bag, documents, odd_documents, prose
@@ -31,7 +30,7 @@ def test_expectation_maximisation_recovers_accuracies_without_labels():
 def test_held_out_accuracy_against_hand_labels(spark, sample):
     docs, labels = (spark.read.parquet(f"{sample}/{name}.parquet") for name in ("documents", "labels"))
     model = fit_quality_model(docs.join(labels, "doc_id", "anti"), training_rows=400)
-    judged = score_quality(docs.join(labels.select("doc_id", (F.col("quality") == 1).alias("is_good")), "doc_id"), model)
+    judged = score_quality(docs.join(labels.selectExpr("doc_id", "quality = 1 AS is_good"), "doc_id"), model)
     outcomes = bag(judged, "is_good", "keep")
     assert outcomes[True, False] <= 0.005 * outcomes[True, True]
     assert outcomes[False, True] <= 0.03 * outcomes[False, False]

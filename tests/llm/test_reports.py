@@ -44,8 +44,8 @@ def test_a_report_matches_its_sql(spark, sample, report):
 
 def test_token_round_trip(spark, sample, texts):
     encode = library(read_vocabulary(reports.default_rank_file())).encode_ordinary
-    encoded = [(doc_id, encode(text), text) for doc_id, text in texts]
-    plain = [(n, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text.encode())) for n, ids, text in encoded]
+    encoded = [(doc_id, encode(text), sha256(text.encode())) for doc_id, text in texts]
+    plain = [(n, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), digest) for n, ids, digest in encoded]
     assert rows_of(reports.token_round_trip(spark, sample)) == sorted(plain)
 
 
@@ -64,7 +64,8 @@ def test_language_model_scores(spark, sample, texts):
     model = PlainModel([text for _, held_out, text in marked if not held_out], 3)
     result = rows_of(reports.language_model_scores(spark, sample), *COLUMNS)
     for row, plain in zip(result, (model.row(*row) for row in marked), strict=True):
-        assert row[:5] == plain[:5] and row[5] == pytest.approx(plain[5]) and row[6] == pytest.approx(plain[6], rel=1e-3)
+        assert row[:5] == plain[:5] and row[5] == pytest.approx(plain[5])
+        assert row[6] == pytest.approx(plain[6], rel=1e-3)
 
 
 def test_secret_findings(spark, sample, texts):
@@ -81,7 +82,8 @@ def test_secret_findings(spark, sample, texts):
 
 def test_shard_layout(spark, sample, texts):
     result = rows_of(reports.shard_layout(spark, sample))
-    assert [row[:4] for row in result] == sorted((n, len(t.encode()) + 8, zlib.crc32(t.encode()), "bytes") for n, t in texts)
+    plain = [(doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes") for doc_id, text in texts]
+    assert [row[:4] for row in result] == sorted(plain)
     sizes = [sum(row[1] for row in result if row[4] == shard) for shard in range(24)]
     assert max(abs(size - sum(sizes) / 24) for size in sizes) <= max(row[1] for row in result)
 

@@ -53,7 +53,7 @@ def test_incremental_entropy_equals_a_count_of_every_window(spark, chars):
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
     chance = random.Random(4)
-    texts = ["".join(chance.choices(chars.alphabet[: chance.randint(1, 66)], k=chance.randint(20, 90))) for _ in range(60)]
+    texts = ["".join(chance.choices(chars.alphabet[:size], k=chance.randint(20, 90))) for size in range(1, 67)]
     peaks = documents(spark, list(enumerate(texts))).select("doc_id", peak_entropy(F.col("text"), chars))
     plain = [max(entropy(text[at : at + chars.window]) for at in range(len(text) - chars.window + 1)) for text in texts]
     assert [peak for _, peak in rows_of(peaks)] == pytest.approx(plain, abs=1e-7)
@@ -65,7 +65,8 @@ def test_a_random_stretch_is_found_even_in_padding(spark):
 
 
 def test_the_allow_list_silences_entropy_but_not_known_shapes(spark):
-    harmless = ["QuickBrownFoxJumpsOverLazyDogs", string.ascii_letters, f"{RANDOM_KEY}EXAMPLE", "31415926535897932384626"]
+    harmless = ["QuickBrownFoxJumpsOverLazyDogs", string.ascii_letters, f"{RANDOM_KEY}EXAMPLE"]
+    harmless += ["31415926535897932384626"]
     assert kinds_in(spark, [*harmless, "password=example-value"]) == [[], [], [], [], ["assign"]]
     assert all(kinds_in(spark, harmless, allow_list=()))
 

@@ -19,7 +19,8 @@ def archive(spark, folder, rows, partitions=3):
 
 def small_pages():
     """Made-up pages that share a template."""
-    return [(n, f"https://example.org/{n}", f"<html><nav>{prose(0, 80)}</nav><p>{prose(n, 20)}</p>") for n in range(300)]
+    menu = f"<html><nav>{prose(0, 80)}</nav>"
+    return [(n, f"https://example.org/{n}", f"{menu}<p>{prose(n, 20)}</p>") for n in range(300)]
 
 
 def test_odd_pages_come_back_exactly_and_copies_become_revisits(spark, tmp_path):
@@ -39,7 +40,8 @@ def test_odd_pages_come_back_exactly_and_copies_become_revisits(spark, tmp_path)
     columns = ("page_id", "stated_bytes", "stated_digest", "record_type", "payload", "refers_to")
     assert bag(records, *columns) == Counter(plain(page_id, (html or "").encode()) for page_id, _, html in rows)
     assert set(bag(records.where("page_id >= 50"), "url")) == {("a%20b%0D%0AWARC-Type:%20x",), ("",), ("é",), (None,)}
-    assert set(bag(records.where("refers_to = 39"), "refers_to_record")) == set(bag(records.where("page_id = 39"), "record_id"))
+    (response,) = bag(records.where("page_id = 39"), "record_id")
+    assert set(bag(records.where("refers_to = 39"), "refers_to_record")) == {response}
 
 
 def test_a_file_is_a_dictionary_frame_and_then_one_frame_per_record(spark, tmp_path):
@@ -47,7 +49,8 @@ def test_a_file_is_a_dictionary_frame_and_then_one_frame_per_record(spark, tmp_p
     (content,) = (path.read_bytes() for path in tmp_path.glob("*.warc.zst"))
     assert content[:4] == b"\x5d\x2a\x4d\x18"
     end = 8 + int.from_bytes(content[4:8], "little")
-    decompressor, rest, records = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content[8:end])), content[end:], []
+    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content[8:end]))
+    rest, records = content[end:], []
     while rest:
         frame = decompressor.decompressobj()
         records.append(frame.decompress(rest))

@@ -116,6 +116,7 @@ def test_a_busy_day_is_compacted_and_a_replay_changes_nothing(spark, tmp_path):
 
 
 def test_no_masked_identifier_reaches_the_output_folder(spark, tmp_path):
+    # A made-up visitor who does not want to be tracked.
     visit = {"request_time": datetime(2025, 8, 1), "country": "us", "device_dnt": 1, "ip_address": "203.0.113.9"}
     session = spark.newSession()
     before = session.conf.getAll
