@@ -68,11 +68,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row ``token_ids``, ``n_tokens`` and whether they decode to its text, null counting as empty.
 
-    The ids take the place of the text. The new columns, and ``decoded``, displace any of the same names.
+    The ids take the place of the text. The new columns displace any of the same names, and columns named
+    ``decoded`` or ``ids_sha256`` are dropped.
     """
     decoded = encode_and_decode(docs, read_vocabulary(default_rank_file()))
     checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.col("decoded") == text_or_empty()}
-    return decoded.withColumns(checks).drop("decoded", "text")
+    return decoded.withColumns(checks).drop("decoded", "ids_sha256", "text")
 
 
 STAGES = [
