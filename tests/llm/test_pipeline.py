@@ -54,4 +54,5 @@ def test_the_stages_after_the_filter_keep_null_and_blank_texts(spark, tmp_path):
     docs, folder = documents(spark, rows), write_inputs(tmp_path)
     for _, stage in STAGES[1:-1]:
         assert bag(stage(spark, docs, folder), "doc_id", "text") == Counter(rows)
-    assert bag(STAGES[-1][1](spark, docs, folder), "n_tokens", "round_trips") == {(0, True): len(rows)}
+    tokens = bag(STAGES[-1][1](spark, docs, folder), "doc_id", "n_tokens", "round_trips")
+    assert tokens == {(None, 0, True): 1, (1, 0, True): 2, (2, 0, True): 1, (3, 2, True): 1}
