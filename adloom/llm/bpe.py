@@ -23,7 +23,8 @@ from adloom.llm.kernels.utf8 import stream_utf8
 # A vocabulary is broadcast. The largest public ones have a tenth of this size.
 MAX_VOCABULARY_BYTES = 32 << 20
 DECODE_CHUNK = 4096
-_SLICE_BYTES = 2 << 20
+# Encoding takes about 45 bytes of working memory for each byte of text.
+_SLICE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)

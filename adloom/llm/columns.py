@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from adloom.llm.kernels.arrays import SLICE_BYTES, even_slices
+from adloom.llm.kernels.memory import return_free_memory
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Texts are far heavier than the verdicts on them, so this many fixed-width rows are worth a broadcast.
@@ -40,6 +41,7 @@ def sliced_udf(
     @F.arrow_udf(result)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
+            return_free_memory()
             for part in even_slices(values, max_bytes):
                 yield work(values[part])
 
