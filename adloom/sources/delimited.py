@@ -8,16 +8,18 @@ import io
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.functions.columns import named, require_columns
 from adloom.functions.text import is_present
+from adloom.operators.joins import restrict_to_keys
 from adloom.sources.assembly import assemble_files
-from adloom.sources.files import arrow_uri, list_names
+from adloom.sources.files import arrow_uri, list_names, mounted_path
+from adloom.sources.folders import fill_new_folders
 from adloom.sources.partitions import partition_writer
-from adloom.sources.scratch import scratch_folder
+from adloom.sources.scratch import scratch_folder, scratch_scope
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty field and empty text is "".
 _DIALECT = {
@@ -35,9 +37,21 @@ _BYTE_ORDER_MARK = "\ufeff"
 def write_csv_folders(df: DataFrame, root: str, by: Sequence[str]) -> None:
     """Write CSV parts with headers into one folder per value of ``by``, replacing those folders.
 
-    Unless ``df`` is clustered by those columns, every task writes a part into every folder.
+    Unless ``df`` is clustered by those columns, every task writes a part into every folder. On a mounted
+    file system, tasks create the new folders themselves. ``df`` is read once more for any others, and
+    should therefore be stored.
     """
-    partition_writer(df, by).options(**_WRITE_OPTIONS, header="true").csv(root)
+    spark = df.sparkSession
+    with scratch_scope():
+        if mounted := mounted_path(spark, root):
+            names = spark.range(0, 1, 1, 1).select(*[F.lit(name) for name in df.columns if name not in by])
+            header = _lines(names).first().line.encode()
+            left = fill_new_folders(_lines(df, by), mounted, len(by), header, ".csv").toDF("_subfolder")
+            if left.isEmpty():
+                return
+            df = restrict_to_keys(df.withColumn("_subfolder", _subfolder(by)), left, nulls_match=True)
+            df = df.drop("_subfolder")
+        partition_writer(df, by).options(**_WRITE_OPTIONS, header="true").csv(root)
 
 
 def write_parts(df: DataFrame, folder: str, by: Sequence[str] = (), sep: str = ",", compression: str = "none") -> None:
@@ -89,6 +103,21 @@ def read_crosswalk(spark: SparkSession, folder: str, person_column: str, partner
     )
 
 
+def _subfolder(by: Sequence[str]) -> Column:
+    return F.concat(F.lit(""), *[F.concat(F.lit(f"/{name}="), named(name).cast("string")) for name in by])
+
+
+def _lines(df: DataFrame, by: Sequence[str] = (), sep: str = ",") -> DataFrame:
+    """Each row's ``line`` as Spark's writer formats it, and its ``subfolder``, by which a task's rows are sorted."""
+    values = [named(name) for name in df.columns if name not in by]
+    if len(values) == 1:
+        # A lone null makes a blank line, which the writer leaves out and on which to_csv fails.
+        df = df.where(values[0].isNotNull())
+    line = F.concat(F.to_csv(F.struct(*values), {**_WRITE_OPTIONS, "sep": sep}), F.lit("\n"))
+    ordered = df.sortWithinPartitions(*map(named, by)) if by else df
+    return ordered.select(_subfolder(by).alias("subfolder"), line.alias("line"))
+
+
 def _write_whole_files(
     df: DataFrame, folder: str, name: str, sep: str, bom: bool = False, per: str | None = None
 ) -> None:

@@ -53,6 +53,13 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return uri
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The absolute path by which the operating system knows a location; None for one in any other store."""
+    file_system, location = _resolve(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that did not exist and have it removed when the application ends."""
     file_system, location = _resolve(spark, path)
