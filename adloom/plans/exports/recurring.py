@@ -134,9 +134,12 @@ def _possible_newcomers(log: DataFrame, scope: Scope, covered: date) -> DataFram
 
 
 def _by_account(rows: DataFrame) -> DataFrame:
-    """Cluster a run's rows by account, so that each gets few files and a large one is still written by many tasks."""
+    """Cluster a run's rows by account, so that each gets few files and a large one is still written by many tasks.
+
+    An account's rows repeat its ids and names, so side by side they are also cheaper to store, read and copy.
+    """
     keyed = rows.withColumn("_account", F.col(DELIVERY)["advertiser_id"])
-    return cluster_for_writing(keyed, ["_account"]).drop("_account")
+    return cluster_for_writing(keyed, ["_account"]).sortWithinPartitions("_account").drop("_account")
 
 
 def settle_rows(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:

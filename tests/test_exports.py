@@ -4,6 +4,7 @@ import gzip
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,6 +163,13 @@ def test_a_large_account_is_written_by_several_tasks(spark, tmp_path, monkeypatc
     assert read_archive(spark, str(tmp_path), rows.schema).distinct().count() == 20_000
 
 
+def test_an_accounts_rows_are_delivered_side_by_side(spark, tmp_path):
+    log = [{"advertiser_id": n % 100, "request_time": datetime(2025, 8, 1)} for n in range(300)]
+    log_level_export(spark, write_tables(tmp_path / "source", ad_log=log), str(tmp_path))
+    delivered = spark.read.parquet(f"{tmp_path}/delivered").select("advertiser_id").collect()
+    assert [len(list(rows)) for _, rows in groupby(delivered)] == [3] * 100
+
+
 def test_an_unknown_destination_is_rejected():
     with pytest.raises(ValueError, match="unknown destination 'pigeon'"):
         Destination("pigeon", Table("anywhere"))
