@@ -12,7 +12,7 @@ from adloom.functions.numbers import exact_total, or_zero
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy_policy
 from adloom.plans.exports.recurring import SAMPLE, receipts_in
 from adloom.sources.delimited import read_delimited
-from adloom.sources.files import exists, list_names
+from adloom.sources.files import any_file, exists, list_names
 from adloom.sources.loads import LOAD
 from adloom.sources.log_store import LOG_DATE
 from adloom.sources.partitions import cluster_for_writing, partition_writer, write_partitions
@@ -35,7 +35,9 @@ def audit_deliveries(spark: SparkSession, archive_dir: str, cost_column: str | N
     """
     folder, key = f"{archive_dir}/deliveries", ["advertiser_id", "date_range"]
     nothing = empty_table(spark, typed("string", "for_account", "date_range", cost_column or "cost"))
-    files = read_delimited(spark, folder, schema=None) if list_names(spark, folder) else nothing
+    # One header names the columns. To pick it, Spark would go through all the files again, one after another.
+    part = any_file(spark, folder)
+    files = read_delimited(spark, folder, read_delimited(spark, part, schema=None).schema) if part else nothing
     cost = exact_total(named(cost_column).try_cast("double")) if cost_column else F.lit(None).cast("double")
     found = files.groupBy(F.col("for_account").cast("bigint").alias("advertiser_id"), "date_range").agg(
         F.count("*").alias("file_rows"), cost.alias("file_cost")

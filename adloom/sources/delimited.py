@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from adloom.functions.columns import named, require_columns
 from adloom.functions.text import is_present
 from adloom.operators.joins import restrict_to_keys
+from adloom.session import task_count, temporary_defaults
 from adloom.sources.assembly import assemble_files
 from adloom.sources.files import arrow_uri, list_names, mounted_path
 from adloom.sources.folders import fill_new_folders
@@ -62,7 +63,10 @@ def write_parts(df: DataFrame, folder: str, by: Sequence[str] = (), sep: str = "
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None, sep: str = ",") -> DataFrame:
     """Read files written by this module back to exactly the values that were written; without a schema, as text."""
-    return spark.read.options(**_READ_OPTIONS, sep=sep, lineSep="\n").csv(path, schema)
+    # Left to itself, Spark lists each subfolder in a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    with temporary_defaults(spark, listing):
+        return spark.read.options(**_READ_OPTIONS, sep=sep, lineSep="\n").csv(path, schema)
 
 
 def write_csv(df: DataFrame, path: str, default_name: str = "report.csv", bom: bool = False) -> str:

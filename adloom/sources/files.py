@@ -31,6 +31,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """Some file with content at any depth under a folder, hidden ones aside. The search ends at the first."""
+    file_system, location = _resolve(spark, folder)
+    for status in file_system.listStatus(location) if file_system.exists(location) else ():
+        path = status.getPath()
+        if path.getName().startswith((".", "_")):
+            continue
+        if status.isFile() and status.getLen():
+            return path.toString()
+        if status.isDirectory() and (found := any_file(spark, path.toString())):
+            return found
+    return None
+
+
 def numbered_folders(spark: SparkSession, folder: str, key: str) -> dict[int, str]:
     """The paths of the subfolders named ``key=NUMBER``, by number."""
     found = {}

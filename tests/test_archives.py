@@ -13,6 +13,7 @@ from adloom.plans.exports.archives import archive_masked_log, audit_deliveries,
 from adloom.plans.exports.jobs import log_level_export
 from adloom.plans.exports.requests import ExportRequest
 from adloom.plans.identity.jobs import partner_id_corrections
+from adloom.session import task_count
 from adloom.sources.delimited import read_delimited
 from tests.support import frame, rows_of, write_tables
 
@@ -33,6 +34,22 @@ def test_a_lost_part_and_an_altered_cost_fail_the_audit(spark, tmp_path):
     assert findings == [(1, 1.5, True), (2, None, False), (3, 1.4, False)]
 
 
+def test_the_audit_does_not_start_a_task_per_account(spark, tmp_path):
+    for account in range(60):
+        folder = tmp_path / f"deliveries/for_account={account}/date_range=2025-08-01_2025-08-02"
+        folder.mkdir(parents=True)
+        (folder / "part-0.csv").write_text("auction_id,cost\na,1.5\n" if account == 30 else "")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        audit = audit_deliveries(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of(audit, "advertiser_id", "file_rows", "file_cost", "is_intact") == [(30, 1, 1.5, False)]
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= task_count(spark)
+
+
 @pytest.mark.parametrize("stop_at", [None, "effects", "staging", "redeliveries"])
 def test_a_rollout_rewrites_only_changed_dates_and_survives_a_stop(spark, tmp_path, stop_at):
     visit = {"advertiser_id": 1, "device_id": "device", "ip_address": "address", "ip_address_sha256": "hash"}
