@@ -1,4 +1,4 @@
-"""Joining the part files of a Spark write into the single file that a recipient asked for.
+"""Joining the lines of many tasks into the single file that a recipient asked for.
 
 Text files and gzip members can both be joined end to end. The rows are therefore formatted and
 compressed in parallel, and all that a single file costs is one streamed copy of its bytes.
@@ -6,36 +6,79 @@ compressed in parallel, and all that a single file costs is one streamed copy of
 
 from __future__ import annotations
 
-import shutil
+import gzip
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from adloom.sources.files import arrow_uri, remove_temporary_folder
+from adloom.sources.folders import text_by_subfolder
+from adloom.sources.scratch import scratch_folder
 
-def assemble_files(subfolders: DataFrame, staging: str, folder: str, name: str, header: bytes) -> None:
-    """For each of the ``subfolders``, join its parts under ``staging`` into ``name`` under ``folder``.
+_COPY_BYTES = 8 << 20
 
-    A subfolder is empty text or starts with a slash. Both roots are URIs for PyArrow, and tasks do the copying.
+
+def assemble_files(lines: DataFrame, folder: str, name: str, header: bytes, single: bool = False) -> None:
+    """Write each ``line``, in order, into the file ``name`` in its ``subfolder`` of ``folder``; gzip if named so.
+
+    A subfolder starts with a slash. A ``single`` file lies in ``folder`` itself and is written even without lines.
     """
+    spark, compressed = lines.sparkSession, name.endswith(".gz")
+    staging = scratch_folder(spark, "file")
+    uris = arrow_uri(spark, staging), arrow_uri(spark, folder)
+    opening = gzip.compress(header, mtime=0) if compressed else header
 
     def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (source, source_root), (target, target_root) = map(FileSystem.from_uri, (staging, folder))
+        (source, _), (target, target_root) = map(FileSystem.from_uri, uris)
         for batch in batches:
-            for subfolder in batch.column(0).to_pylist():
-                listing = source.get_file_info(FileSelector(source_root + subfolder))
-                parts = [entry.base_name for entry in listing if entry.base_name.startswith("part-")]
-                target.create_dir(target_root + subfolder)
+            for row in batch.to_pylist():
+                place = target_root + row["subfolder"]
+                target.create_dir(place)
                 # The file gets its name only when it is complete, so a retried task does no harm.
-                draft = f"{target_root}{subfolder}/.{uuid.uuid4().hex}.draft"
+                draft = f"{place}/.{uuid.uuid4().hex}.draft"
                 with target.open_output_stream(draft, compression=None) as output:
-                    output.write(header)
-                    for part in sorted(parts, key=lambda part: (int(part.split("-")[1]), part)):
-                        with source.open_input_stream(f"{source_root}{subfolder}/{part}", compression=None) as content:
-                            shutil.copyfileobj(content, output, 8 << 20)
-                target.move(draft, f"{target_root}{subfolder}/{name}")
+                    output.write(opening)
+                    for part in row["parts"]:
+                        with source.open_input_file(part["file"]) as content:
+                            for start in range(part["start"], part["end"], _COPY_BYTES):
+                                output.write(content.read_at(min(_COPY_BYTES, part["end"] - start), start))
+                target.move(draft, f"{place}/{name}")
             yield batch
 
-    subfolders.mapInArrow(join_parts, subfolders.schema).write.format("noop").mode("append").save()
+    parts = _stage_parts(lines, uris[0], compressed)
+    in_order = F.sort_array(F.collect_list(F.struct("task", "start", "end", "file"))).alias("parts")
+    if single:
+        files = parts.agg(F.lit("").alias("subfolder"), in_order)
+    else:
+        files = parts.repartition(spark.sparkContext.defaultParallelism, "subfolder").groupBy("subfolder").agg(in_order)
+    files.mapInArrow(join_parts, files.schema).write.format("noop").mode("append").save()
+    remove_temporary_folder(spark, staging)
+
+
+def _stage_parts(lines: DataFrame, staging: str, compressed: bool) -> DataFrame:
+    """Have each task write one file, however many subfolders it serves, and list the byte range of each."""
+
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(staging)
+        task, file, parts = TaskContext.get().partitionId(), f"{root}/{uuid.uuid4().hex}", []
+        with store.open_output_stream(file, compression=None) as output:
+            for subfolder, texts in text_by_subfolder(batches):
+                start = output.tell()
+                output.writelines(_gzip_member(texts) if compressed else texts)
+                parts.append({"subfolder": subfolder, "task": task, "start": start, "end": output.tell(), "file": file})
+        if parts:
+            yield pa.RecordBatch.from_pylist(parts)
+
+    return lines.mapInArrow(write_parts, "subfolder string, task bigint, start bigint, `end` bigint, file string")
+
+
+def _gzip_member(texts: Iterable[pa.Buffer]) -> Iterator[bytes]:
+    compressor = zlib.compressobj(wbits=16 + zlib.MAX_WBITS)
+    yield from map(compressor.compress, texts)
+    yield compressor.flush()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import gzip
 import io
 import posixpath
 from collections.abc import Sequence
@@ -17,10 +16,10 @@ from adloom.functions.text import is_present
 from adloom.operators.joins import restrict_to_keys
 from adloom.session import task_count, temporary_defaults
 from adloom.sources.assembly import assemble_files
-from adloom.sources.files import arrow_uri, list_names, mounted_path
+from adloom.sources.files import list_names, mounted_path
 from adloom.sources.folders import fill_new_folders
 from adloom.sources.partitions import partition_writer
-from adloom.sources.scratch import scratch_folder, scratch_scope
+from adloom.sources.scratch import scratch_scope
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty field and empty text is "".
 _DIALECT = {
@@ -84,8 +83,7 @@ def write_psv_gz(df: DataFrame, folder: str, name: str, per: str | None = None)
     """Write ``NAME.psv.gz``: one gzip pipe-separated file with a header, replacing an earlier one.
 
     With ``per``, a column of whole numbers, each of its values gets a file in the subfolder
-    ``per=VALUE``, and the column itself is left out. ``df`` is then read twice, and should be stored
-    and clustered by that column.
+    ``per=VALUE``, and the column itself is left out. ``df`` should then be clustered by that column.
     """
     _write_whole_files(df, folder, f"{name}.psv.gz", sep="|", per=per)
 
@@ -125,20 +123,7 @@ def _lines(df: DataFrame, by: Sequence[str] = (), sep: str = ",") -> DataFrame:
 def _write_whole_files(
     df: DataFrame, folder: str, name: str, sep: str, bom: bool = False, per: str | None = None
 ) -> None:
-    spark = df.sparkSession
-    compressed = name.endswith(".gz")
-    staging = f"{scratch_folder(spark, 'file')}/parts"
-    uris = arrow_uri(spark, staging), arrow_uri(spark, folder)
-    if per:
-        writer = df.write.partitionBy(per)
-        targets = df.select(per).distinct().select(F.concat(F.lit(f"/{per}="), per).alias("subfolder"))
-        targets = targets.repartition(spark.sparkContext.defaultParallelism, "subfolder")
-    else:
-        writer = df.write
-        targets = spark.range(0, 1, 1, 1).select(F.lit("").alias("subfolder"))
-    writer.options(**_WRITE_OPTIONS, sep=sep, compression="gzip" if compressed else "none").csv(staging)
-
     line = io.StringIO()
     csv.writer(line, delimiter=sep, lineterminator="\n").writerow(c for c in df.columns if c != per)
     header = ((_BYTE_ORDER_MARK if bom else "") + line.getvalue()).encode()
-    assemble_files(targets, *uris, name, gzip.compress(header, mtime=0) if compressed else header)
+    assemble_files(_lines(df, [per] if per else [], sep), folder, name, header, single=not per)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adloom.functions.columns import SchemaError
+from adloom.sources import assembly, scratch
 from adloom.sources.delimited import read_crosswalk, read_delimited, write_csv, write_psv_gz
 from adloom.sources.loads import UpsertTable
 from adloom.sources.log_store import scan_event_log, store_event_log, union_tagged
@@ -129,6 +130,18 @@ def test_each_group_gets_one_compressed_file_however_many_tasks_hold_it(spark, t
     assert lines == ["id|x", *(f'{n}|"a|b"' for n in range(0, 40, 2))]
 
 
+def test_a_task_stages_one_file_however_many_groups_it_holds(spark, tmp_path, monkeypatch):
+    own, shared_root = spark.newSession(), scratch._shared_root
+    monkeypatch.setattr(scratch, "_shared_root", lambda used: f"{tmp_path}/steps" if used is own else shared_root(used))
+    monkeypatch.setattr(assembly, "remove_temporary_folder", lambda *_: None, raising=False)
+    df = own.range(0, 100, 1, 2).select((F.col("id") % 50).alias("account"), "id")
+    write_psv_gz(df, f"{tmp_path}/outbox", "events", per="account")
+    assert sum(path.is_file() for path in tmp_path.glob("steps/*/**/*")) == 2
+    for account in range(50):
+        content = gzip.decompress((tmp_path / f"outbox/account={account}/events.psv.gz").read_bytes())
+        assert content.decode() == f"id\n{account}\n{account + 50}\n"
+
+
 def test_the_crosswalk_folder_must_hold_exactly_one_file(spark, tmp_path):
     with pytest.raises(ValueError, match="found 0"):
         read_crosswalk(spark, str(tmp_path), "who", "their.key")
