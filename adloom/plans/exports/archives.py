privacy_policy_rollout: decode whole archive rows only once

Symptom: A rollout read every column of the archive three times, shuffled the changed dates and encoded them twice.
Evidence: On 0.10 GB, counting the effects, staging and publishing each decoded all 47 columns of 649,482 rows, and staging shuffled 266 MB that already lay by date.
Fix: The effects read only the columns they compare. The copy that makes a restart safe is now made of the files as they are (of rows, where PyArrow cannot reach the store), and the dates are rewritten from it once, without a shuffle.
Effect: at 1 GB of input CPU 1396 -> 754 s, shuffle 5.37 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 3.35 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 3954 -> 2990 s, shuffle 32.25 -> 16.23 GB, spill 0.00 -> 0.00 GB, read 38.56 -> 20.10 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1148 -> 986 s, shuffle 5.38 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 3.35 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -15,7 +15,7 @@ from adloom.sources.delimited import read_delimited
 from adloom.sources.files import any_file, exists, list_names
 from adloom.sources.loads import LOAD
 from adloom.sources.log_store import LOG_DATE
-from adloom.sources.partitions import cluster_for_writing, partition_writer, write_partitions
+from adloom.sources.partitions import copy_date_partitions, write_partitions
 from adloom.sources.schemas import typed
 from adloom.sources.tables import empty_table, rebuild_table
 
@@ -71,7 +71,7 @@ def roll_out_policy(
     Only dates in which some value changes are rewritten. The result tells the effect per account and date, and
     those to deliver again are listed in ``output_dir/POLICY_DIGEST/redeliveries``.
 
-    The effect is recorded before the archive is touched, and the new dates are staged before any is replaced.
+    The effect is recorded before the archive is touched, and the dates are rewritten from a staged copy of their files.
     A rollout that is repeated, or restarted at any point, therefore ends with the same archive and list.
     """
     folder = f"{output_dir}/{hashlib.sha256(repr((previous, policy)).encode()).hexdigest()[:16]}"
@@ -80,30 +80,30 @@ def roll_out_policy(
     def is_done(step: str) -> bool:
         return exists(spark, f"{step}/_SUCCESS")
 
+    report = spark.read.parquet(effects) if is_done(effects) else None
     if not is_done(staging) and not is_done(redeliveries):
         archive = spark.read.parquet(archive_dir if list_names(spark, archive_dir) else f"{archive_dir}/_columns")
-        if not is_done(effects):
-            rebuild_table(_effects(archive, policy, previous), effects)
-        changed = spark.read.parquet(effects).where("needs_redelivery").select(LOG_DATE).distinct().collect()
-        rewritten = apply_privacy_policy(archive.where(F.col(LOG_DATE).isin([day for (day,) in changed])), policy)
-        rebuild_table(cluster_for_writing(rewritten, [LOG_DATE]), staging)
-    report = spark.read.parquet(effects)
+        if report is None:
+            report = rebuild_table(_effects(archive, policy, previous), effects)
+        changed = report.where("needs_redelivery").select(LOG_DATE).distinct().collect()
+        # Spark removes a date before it moves the new one in. Without a copy, a stop in between would lose that date.
+        copy_date_partitions(archive, archive_dir, LOG_DATE, [day for (day,) in changed], staging)
     if not is_done(redeliveries):
-        staged = spark.read.parquet(staging)
-        partition_writer(staged, [LOG_DATE]).parquet(archive_dir)
+        if list_names(spark, staging):
+            write_partitions(apply_privacy_policy(spark.read.parquet(staging), policy), archive_dir, [LOG_DATE])
         rebuild_table(report.where("needs_redelivery").select("advertiser_id", LOG_DATE), redeliveries)
-        # A later, tighter policy must not find a looser copy here.
-        rebuild_table(spark.createDataFrame([], staged.schema), staging)
+    # The copy is under the looser policy, and must not outlast the rollout.
+    rebuild_table(report.limit(0), staging)
     return report
 
 
 def _effects(archive: DataFrame, policy: PrivacyPolicy, previous: PrivacyPolicy) -> DataFrame:
     newly = policy.is_restricted() & ~previous.is_restricted()
-    marked = archive.withColumns({"_before": F.struct(*map(named, archive.columns)), "_newly": newly})
+    marked = archive.withColumns({f"_before_{name}": named(name) for name in archive.columns} | {"_newly": newly})
     after = apply_privacy_policy(marked, policy)
     value = {name: named(name) if name in after.columns else F.lit(None) for name in {*archive.columns, *REMAINING}}
     touched = [name for name in archive.columns if policy.masks(name) or name not in after.columns]
-    changed = F.count_if(any_of(~F.col("_before")[name].eqNullSafe(value[name]) for name in touched))
+    changed = F.count_if(any_of(~named(f"_before_{name}").eqNullSafe(value[name]) for name in touched))
     return after.groupBy("advertiser_id", LOG_DATE).agg(
         F.count("*").alias("row_count"),
         F.count_if("_newly").alias("newly_restricted_rows"),

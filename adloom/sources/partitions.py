@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
+from pyarrow.fs import FileSystem, copy_files
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from adloom.sources.files import list_names
-from adloom.sources.tables import read_like, reads_at_most
+from adloom.session import task_count
+from adloom.sources.files import arrow_uri, list_names
+from adloom.sources.tables import is_stored_by, read_like, reads_at_most, rebuild_table
 
 SMALL_INPUT_BYTES = 16 << 20
 
@@ -22,7 +25,10 @@ def cluster_for_writing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring the rows of a small partition into one task, and spread those of a hot one over many.
 
     With little data, creating the files takes longer than filling them, so all cores share that work.
+    Rows that are read from the same partitions lie together already, and are not shuffled.
     """
+    if is_stored_by(df, columns):
+        return df
     if is_small(df):
         return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *columns)
     return df.hint("rebalance", *columns)
@@ -53,3 +59,34 @@ def replace_date_partitions(df: DataFrame, path: str, column: str, dates: Collec
         if list_names(spark, f"{path}/{folder}") == files:
             df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
     return read_like(df, path)
+
+
+def copy_date_partitions(table: DataFrame, path: str, column: str, dates: Collection[date], copy_path: str) -> None:
+    """Make ``copy_path`` hold some dates of the ``table`` at ``path``. The copy is marked ``_SUCCESS`` once complete.
+
+    Tasks copy the files without decoding them. Only in a store that PyArrow cannot reach are the rows written anew.
+    """
+    spark = table.sparkSession
+    try:
+        uris = arrow_uri(spark, path), arrow_uri(spark, copy_path)
+    except OSError:
+        rebuild_table(table.where(F.col(column).isin(list(dates))), copy_path, [column])
+        return
+
+    def copy(files: Iterable[tuple[str, str]]) -> list:
+        (source, source_root), (target, target_root) = map(FileSystem.from_uri, uris)
+        for folder, name in files:
+            place = f"{target_root}/{folder}"
+            target.create_dir(place)
+            # The file gets its name only when it is complete, so a retried task does no harm.
+            draft = f"{place}/.{uuid.uuid4().hex}.draft"
+            copy_files(f"{source_root}/{folder}/{name}", draft, source, target, use_threads=False)
+            target.move(draft, f"{place}/{name}")
+        return []
+
+    folders = [f"{column}={day}" for day in dates]
+    files = [(folder, name) for folder in folders for name in list_names(spark, f"{path}/{folder}")]
+    tasks = spark.sparkContext.parallelize(files, min(len(files), task_count(spark)) or 1)
+    # The tasks return no rows. Run as a write, they start from an empty folder, and Spark marks it when all are done.
+    copying = spark.createDataFrame(tasks.mapPartitions(copy), table.schema)
+    copying.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(copy_path)

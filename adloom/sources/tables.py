@@ -121,6 +121,18 @@ def is_plain_scan(df: DataFrame) -> bool:
     return plan.children().isEmpty()
 
 
+def is_stored_by(df: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether ``df`` is a plain scan of files that are partitioned by just these columns, which it leaves unchanged."""
+    if not is_plain_scan(df):
+        return False
+    plan = df.select(*columns)._jdf.queryExecution().analyzed()
+    table = plan.collectLeaves().head()
+    if table.nodeName() != "LogicalRelation" or table.relation().getClass().getSimpleName() != "HadoopFsRelation":
+        return False
+    stored_by = table.relation().partitionSchema().fieldNames()
+    return set(stored_by) == set(columns) and plan.outputSet().subsetOf(table.outputSet())
+
+
 def read_like(df: DataFrame, path: str) -> DataFrame:
     """The Parquet table at ``path``, which has the columns of ``df``; it may be partitioned or empty."""
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(named, df.columns))

@@ -1,9 +1,11 @@
 """Auditing delivered files, tightening a masked log, and correcting a partner's ids."""
 
+import re
 from dataclasses import replace
 from datetime import date, datetime
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from adloom.operators.layout import Layout
@@ -14,7 +16,9 @@ from adloom.plans.exports.jobs import log_level_export
 from adloom.plans.exports.requests import ExportRequest
 from adloom.plans.identity.jobs import partner_id_corrections
 from adloom.session import task_count
+from adloom.sources import partitions
 from adloom.sources.delimited import read_delimited
+from tests.plans import watched_session
 from tests.support import frame, rows_of, write_tables
 
 TIGHTER = replace(DEFAULT_POLICY, allowed_countries=("us",))
@@ -79,6 +83,48 @@ def test_a_rollout_rewrites_only_changed_dates_and_survives_a_stop(spark, tmp_pa
     assert rows_of(spark.read.parquet(f"{tmp_path}/rollouts/*/redeliveries")) == [(1, date(2025, 8, 1))]
 
 
+def odd_log(spark):
+    """Made-up visits: one that comes twice, one with empty text, one without an account, one without a country."""
+    visit = {"advertiser_id": 1, "country": "de", "device_id": "device", "request_time": datetime(2025, 8, 1)}
+    other_day = visit | {"request_time": datetime(2025, 8, 2)}
+    rows = [visit, visit, visit | {"device_id": ""}, other_day | {"advertiser_id": None}, other_day | {"country": None}]
+    return frame(spark, "ad_log", rows)
+
+
+def test_a_rollout_reads_whole_rows_once_and_does_not_shuffle_them(spark, tmp_path):
+    archive_masked_log(odd_log(spark), f"{tmp_path}/masked log")
+    session, plans = watched_session(spark)
+    report = roll_out_policy(session, f"{tmp_path}/masked log", f"{tmp_path}/past rollouts", TIGHTER)
+    (rewrite,) = [plan for plan in plans if re.search(r"FileScan parquet \[auction_id", plan)]
+    assert "Exchange" not in rewrite
+    assert rows_of(report, "advertiser_id", "row_count", "changed_rows") == [(None, 1, 1), (1, 1, 0), (1, 3, 3)]
+
+
+@pytest.mark.parametrize("reachable", [True, False])
+def test_a_date_lost_by_a_stopped_rollout_is_restored(spark, tmp_path, monkeypatch, reachable):
+    log, arguments = odd_log(spark), (spark, f"{tmp_path}/log", f"{tmp_path}/rollouts", TIGHTER)
+    archive_masked_log(log, f"{tmp_path}/log")
+    if not reachable:
+        monkeypatch.setattr(partitions, "arrow_uri", mock.Mock(side_effect=OSError))
+    with mock.patch.object(partitions, "partition_writer", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            roll_out_policy(*arguments)
+    for file in tmp_path.glob("log/log_date=2025-08-01/*"):
+        file.unlink()
+    roll_out_policy(*arguments)
+    expected = apply_privacy_policy(log, TIGHTER)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/log"), *expected.columns) == rows_of(expected)
+    assert not any(pq.read_metadata(file).num_rows for file in tmp_path.glob("rollouts/*/staging/**/*.parquet"))
+
+
+def test_a_rollout_that_changes_nothing_touches_no_file(spark, tmp_path):
+    archive_masked_log(odd_log(spark), f"{tmp_path}/log")
+    before, policy = set(tmp_path.glob("log/*/*")), replace(DEFAULT_POLICY, blocked_networks=(211, 212))
+    report = roll_out_policy(spark, f"{tmp_path}/log", f"{tmp_path}/rollouts", policy)
+    assert rows_of(report, "needs_redelivery") == [(False,)] * 3
+    assert set(tmp_path.glob("log/*/*")) == before
+
+
 def test_corrections_are_kept_per_pair_of_snapshots(spark, tmp_path):
     graph = [(person, [{"id": "phone"}], 2025, 9, day, 0) for day, person in ((1, "ann"), (2, "bob"), (10, "cy"))]
     log = [{"auction_id": "a|1", "advertiser_id": 5, "has_won": 1, "request_duid_sha256": "phone"}] * 2

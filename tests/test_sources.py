@@ -13,13 +13,13 @@ from adloom.sources import assembly, scratch
 from adloom.sources.delimited import read_crosswalk, read_delimited, write_csv, write_psv_gz
 from adloom.sources.loads import UpsertTable
 from adloom.sources.log_store import scan_event_log, store_event_log, union_tagged
-from adloom.sources.partitions import replace_date_partitions
+from adloom.sources.partitions import cluster_for_writing, copy_date_partitions, replace_date_partitions
 from adloom.sources.scratch import materialize
 from adloom.sources.snapshots import latest_snapshot_folder, read_latest_snapshot, write_snapshots
-from adloom.sources.tables import Table, conform, load, read_table
+from adloom.sources.tables import Table, conform, load, read_table, rebuild_table
 from adloom.sources.warehouse import is_time_like, normalize_time_columns, write_string_table, write_table
 from tests.awkward import TEXTS
-from tests.support import frame, rows_of, values_of
+from tests.support import executed_plan, frame, rows_of, values_of
 
 # Text made up to break a CSV writer.
 HARD_TEXTS = [*TEXTS, '"', '""', '",', "\\\"", "\r", "a\rb", "\n", "#first", "null", "\x00", "\\N", "x" * 20_000]
@@ -184,6 +184,25 @@ def test_a_text_table_is_replaced_and_never_null(spark, tmp_path):
     assert rows_of(table.read(spark)) == [("", "0.000012"), ("-5", "20000000.0"), ("6", "1.0E-30")]
 
 
+def test_only_rows_that_change_their_partitions_are_shuffled_for_writing(spark, tmp_path):
+    stored = rebuild_table(frame(spark, {"value": "int", "part": "int"}, [(1, 1), (2, 1)]), str(tmp_path), ["part"])
+
+    def is_shuffled(df, column):
+        return "Exchange" in executed_plan(cluster_for_writing(df, [column]))
+
+    assert not is_shuffled(stored.where("value > 1").withColumn("value", F.lit(0)), "part")
+    assert is_shuffled(stored, "value") and is_shuffled(stored.withColumn("part", F.col("value")), "part")
+
+
+def test_a_copy_of_dates_keeps_nothing_of_an_earlier_attempt(spark, tmp_path):
+    rows = [(day, date(2025, 8, day)) for day in (1, 2, 3)]
+    table = rebuild_table(frame(spark, {"value": "int", "day": "date"}, rows), f"{tmp_path}/table", ["day"])
+    for wanted in (rows[:2], rows[1:]):
+        copy_date_partitions(table, f"{tmp_path}/table", "day", [day for _, day in wanted], f"{tmp_path}/copy")
+        assert rows_of(spark.read.parquet(f"{tmp_path}/copy")) == wanted
+        assert (tmp_path / "copy/_SUCCESS").exists()
+
+
 def test_upserts_are_repeatable_compacted_and_invisible_until_complete(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"], max_changes=2)
 
