stream_conversion_dedupe: let the table keep the earliest firing

Symptom: The stream spent far more CPU on its state store than on reading the events.
Evidence: On 0.02 GB the stateful stages took 3.6 of 5.3 JVM CPU seconds, sorting each batch three more times and committing twelve RocksDB stores, after which the table's reader compared the same rows again.
Fix: Each batch is deduplicated on its own and upserted into a table in which the earliest firing wins, whichever batch brought it, so no state store is needed. Spark refuses existing checkpoints of this stream; start it again with a new output_dir.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 457 -> 204 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 101 -> 36 MB; at 6 GB of input CPU 584 -> 348 s, shuffle 0.57 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.84 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 101 -> 75 MB; with hot keys, at 1 GB of input CPU 447 -> 198 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 36 MB.

@@ -14,7 +14,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.operators.joins import lookup_join
+from adloom.operators.joins import fits_broadcast, lookup_join, split_by_keys
 from adloom.sources.files import exists, numbered_folders
 from adloom.sources.schemas import Schema, ddl
 from adloom.sources.tables import empty_table
@@ -61,6 +61,10 @@ class UpsertTable:
 
     Readers take each key's newest row. After ``max_changes`` loads the next one is written as a full
     copy, so reads stay short; loads before the newest full copy are kept only as history.
+
+    With ``first_by``, readers take each key's first row in that order instead, whichever load brought it.
+    Deletions compete like any other row, so they carry those columns too and stay in the full copies.
+    Such a table is changed only through ``upsert``.
     """
 
     spark: SparkSession
@@ -68,10 +72,11 @@ class UpsertTable:
     schema: Schema
     keys: Sequence[str]
     max_changes: int = 16
+    first_by: Sequence[str] = ()
 
     @property
     def _copies(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/full", self.schema)
+        return AppendTable(self.spark, f"{self.path}/full", self._changes.schema if self.first_by else self.schema)
 
     @property
     def _changes(self) -> AppendTable:
@@ -103,7 +108,8 @@ class UpsertTable:
             changes = changes.withColumn(IS_LIVE, F.lit(True))
         self._changes.append(changes, load)
         if len(self._current_loads(load + 1)[1]) > self.max_changes:
-            self.replace(self.read(before=load + 1), load)
+            content = self._first_rows if self.first_by else self.read
+            self.replace(content(before=load + 1), load)
 
     def restate(self, rows: DataFrame, scope: Narrowing, load: int) -> None:
         """Make ``rows`` the content of that part of the table which ``scope``, a filter on the keys, selects."""
@@ -116,6 +122,8 @@ class UpsertTable:
         ``narrow`` may filter on the keys. It runs before versions are compared, so the other keys
         are never shuffled; nor is the full copy, as long as the changes to it are small.
         """
+        if self.first_by:
+            return self._first_rows(before, narrow).where(IS_LIVE).select(*self.schema)
         copy, later = self._current_loads(before)
         unchanged = narrow(self._copies.read(copy)).select(*self.schema)
         if not later:
@@ -132,6 +140,23 @@ class UpsertTable:
         """The rows that one load inserted or updated."""
         return self._changes.read([load]).where(IS_LIVE).select(*self.schema)
 
+    def _first_rows(self, before: float, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """Each key's first row by ``first_by``, live or not."""
+        copy, later = self._current_loads(before)
+        copied, changes = narrow(self._copies.read(copy)).drop(LOAD), narrow(self._changes.read(later)).drop(LOAD)
+        if not later:
+            return copied
+        others = [name for name in changes.columns if name not in (*self.keys, *self.first_by)]
+        first = F.min(F.struct(*self.first_by, *others)).alias("first")
+
+        def with_changes(rows: DataFrame) -> DataFrame:
+            return rows.union(changes).groupBy(*self.keys).agg(first).select(*self.keys, "first.*")
+
+        if copy and fits_broadcast(changes):
+            contested, unchanged = split_by_keys(copied, changes.select(*self.keys).distinct())
+            return unchanged.unionByName(with_changes(contested))
+        return with_changes(copied)
+
     def _current_loads(self, before: float) -> tuple[list[int], list[int]]:
         """The newest full copy, if there is one, and the changes since."""
         copy = self._copies.loads(before, newest=1)

@@ -24,6 +24,15 @@ SURVIVORS = {
     "conversion_at": "timestamp_ntz",
     "conversion_value": "double",
 }
+# What ``conversion_slots`` reads of a staged event.
+SLOT_INPUTS = """
+    event_id anonymous_user_id conversion_tracker_id conversion_event_id order_id campaign_id
+    event_at event_date conversion_value conversion_count_type has_conversion
+""".split()
+# The order in which it ranks a slot's firings. All but the first two only part rows that share an id but differ.
+FIRING_ORDER = """
+    conversion_at event_id conversion_event_id campaign_id order_id conversion_value conversion_count_type
+""".split()
 SEEN_EVENTS = {
     **typed("string", "event_id", USER),
     "event_at": "timestamp_ntz",
@@ -39,22 +48,27 @@ MATCHES = {
 class LiveConversions(StreamJob):
     """The conversions that survive deduplication, corrected when an earlier firing arrives late.
 
-    The state is one row for each of the ``conversion_slots``, however often a tracker fires. When a slot
-    changes hands, its row in the table is replaced or removed.
+    A batch upserts one row for each of its ``conversion_slots``, however often a tracker fires. The table keeps
+    a slot's earliest row, so a late firing replaces or removes the survivor without any state in the stream.
     """
 
     @property
     def table(self) -> UpsertTable:
-        schema = {**SURVIVORS, "slot": "string"}
-        return UpsertTable(self.spark, f"{self.output_dir}/conversions", schema, (*DEDUPE_GROUP, "slot"))
+        schema = {**SURVIVORS, **typed("string", "slot", "conversion_event_id", "order_id", "conversion_count_type")}
+        keys = (*DEDUPE_GROUP, "slot")
+        return UpsertTable(self.spark, f"{self.output_dir}/conversions", schema, keys, first_by=FIRING_ORDER)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        holders = conversion_slots(stage_events(events)).withColumnRenamed("source_event_id", "event_id")
-        changes = holders.withColumn(IS_LIVE, F.col("copies") > 0)
-        return changes.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        # Spark hands neither filters nor columns down from within a batch to the stream's scan.
+        conversions = stage_events(events).where("has_conversion").select(*SLOT_INPUTS)
+        return conversions.writeStream.foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("slot")
+        return self.table.read().select(*SURVIVORS)
+
+    def _upsert(self, conversions: DataFrame, batch: int) -> None:
+        holders = conversion_slots(conversions).withColumnRenamed("source_event_id", "event_id")
+        self.table.upsert(holders.withColumn(IS_LIVE, F.col("copies") > 0), batch)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from adloom.sources.snapshots import latest_snapshot_folder, read_latest_snapsho
 from adloom.sources.tables import Table, conform, load, read_table, rebuild_table
 from adloom.sources.warehouse import is_time_like, normalize_time_columns, write_string_table, write_table
 from tests.awkward import TEXTS
-from tests.support import executed_plan, frame, rows_of, values_of
+from tests.support import executed_plan, frame, rows_of, settings, values_of
 
 # Text made up to break a CSV writer.
 HARD_TEXTS = [*TEXTS, '"', '""', '",', "\\\"", "\r", "a\rb", "\n", "#first", "null", "\x00", "\\N", "x" * 20_000]
@@ -224,3 +224,21 @@ def test_upserts_are_repeatable_compacted_and_invisible_until_complete(spark, tm
     assert table.is_pending(5) and not table.is_pending(3)
     with pytest.raises(ValueError, match="older"):
         table.is_pending(-1)
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["10m", "-1"])
+def test_the_first_row_wins_in_any_order_of_loads_and_a_deletion_outlasts_compaction(spark, tmp_path, broadcast_up_to):
+    table = UpsertTable(spark, str(tmp_path), {"key": "string", "at": "int"}, ["key"], max_changes=1, first_by=["at"])
+
+    def upsert(load_number, *rows):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to}):
+            table.upsert(frame(spark, {**table.schema, "is_live": "boolean"}, rows), load_number)
+            return rows_of(table.read())
+
+    assert rows_of(table.read()) == []
+    assert upsert(0, ("a", 5, True), ("b", 5, True), (None, 5, True)) == [(None, 5), ("a", 5), ("b", 5)]
+    assert upsert(1, ("a", 3, False), ("b", 6, False), (None, 7, True)) == [(None, 5), ("b", 5)]
+    assert (tmp_path / "full/load=1/_SUCCESS").exists()
+    for _ in ("first try", "replay"):
+        assert upsert(2, ("a", 4, True), (None, 2, True)) == [(None, 2), ("b", 5)]
+    assert upsert(3, ("a", 1, True)) == [(None, 2), ("a", 1), ("b", 5)]

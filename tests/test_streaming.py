@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from adloom.catalog import jobs
+from adloom.operators.events import conversion_slots, stage_events
 from adloom.sources.dated import DatedTable
 from adloom.sources.schemas import SCHEMAS
 from adloom.sources.tables import Table
@@ -89,6 +90,30 @@ def test_an_earlier_firing_displaces_the_survivor(spark, tmp_path):
     assert survivors == [["third"], ["second"], ["first"]]
 
 
+def test_conversions_are_deduplicated_across_batches_without_a_state_store(spark, tmp_path):
+    # Made-up firings with null and empty keys, and ids that repeat with the same or with other values.
+    choices = {
+        "event_id": ["a", "b"],
+        "event_at": [None, datetime(2025, 8, 1), datetime(2025, 8, 2)],
+        "anonymous_user_id": [None, "", "ann", "bob", "cy"],
+        "conversion_tracker_id": [None, "tracker"],
+        "order_id": [None, "key"],
+        "conversion_event_id": [None, "key", "other"],
+        "campaign_id": [None, "campaign"],
+        "conversion_value": [None, float("nan"), 1.0],
+        "conversion_count_type": [None, " Once", "once", "other"],
+        "has_conversion": [True],
+    }
+    pick = random.Random(3).choice
+    rows = [{name: pick(values) for name, values in choices.items()} for _ in range(600)]
+    for part in (rows[:200], rows[200:400], rows[350:]):
+        events = land(tmp_path, "marketing_events", part)
+    live = stream_conversion_dedupe(spark, {"marketing_events": events}, f"{tmp_path}/output")
+    at_once = conversion_slots(stage_events(frame(spark, "marketing_events", rows))).where("copies > 0")
+    assert rows_of(live) == rows_of(at_once.withColumnRenamed("source_event_id", "event_id"), *live.columns)
+    assert not list(tmp_path.glob("output/checkpoint/state/*"))
+
+
 def test_a_batch_reads_no_more_as_history_grows_and_no_copy_is_too_late(spark, tmp_path):
     def event(auction, day):
         return {"auction_id": auction, "advertiser_id": 1, "request_time": datetime(2025, 8, day)}
