@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,17 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
+def presorted(table: DataFrame, key: str) -> DataFrame:
+    """A stored table with one row per ``key``, shuffled and sorted once for all later joins on it.
+
+    Unless it is small, it stays on the executors' disks until ``unpersist``. A lost part is read again from the table.
+    """
+    if fits_broadcast(table):
+        return table
+    by_key = table.repartition(task_count(table.sparkSession), key).sortWithinPartitions(key)
+    return by_key.persist(StorageLevel.DISK_ONLY)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
@@ -75,9 +87,14 @@ def lookup_all(facts: DataFrame, lookups: Mapping[tuple[str, ...], DataFrame]) -
     return joined.select(*map(named, [*facts.columns, *added]))
 
 
-def restrict_to_keys(df: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
-    """The rows of ``df`` that agree with some row of ``keys`` in all of its columns."""
-    return lookup_join(df, keys.distinct(), keys.columns, "left_semi", nulls_match)
+def restrict_to_keys(
+    df: DataFrame, keys: DataFrame, nulls_match: bool = False, are_distinct: bool = False
+) -> DataFrame:
+    """The rows of ``df`` that agree with some row of ``keys`` in all of its columns.
+
+    Keys that ``are_distinct`` already are spared the shuffles that would make them so.
+    """
+    return lookup_join(df, keys if are_distinct else keys.distinct(), keys.columns, "left_semi", nulls_match)
 
 
 def split_by_keys(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

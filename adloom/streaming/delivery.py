@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from adloom.operators.identity import (
     fill_rates,
     resolve_identity,
 )
-from adloom.operators.joins import lookup_join, measured, restrict_to_keys
+from adloom.operators.joins import lookup_join, measured, presorted, restrict_to_keys
 from adloom.operators.layout import localize_time, micros_to_currency
 from adloom.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy_policy
 from adloom.operators.selection import filter_activity
@@ -94,6 +94,8 @@ class StitchedEvents(StreamJob):
     snapshot: DataFrame
     crosswalk: DataFrame
     seed: int = DEFAULT_SEED
+    # The device tables that ``catch_up`` frees once its query has ended.
+    _held: list[DataFrame] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @property
     def table(self) -> AppendTable:
@@ -105,12 +107,13 @@ class StitchedEvents(StreamJob):
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         people = assign_devices(self.snapshot, seed=self.seed).drop("candidates")
-        devices = materialize(attach_partner_id(people, self.crosswalk, self.seed))
+        devices = presorted(materialize(attach_partner_id(people, self.crosswalk, self.seed)), "device_id")
+        self._held.append(devices)
 
         def stitch(events: DataFrame, batch: int) -> None:
             with scratch_scope():
                 # Cutting a large device table down to the batch's own devices saves shuffling it.
-                named = measured(restrict_to_keys(devices, materialize(distinct_keys(events))))
+                named = measured(restrict_to_keys(devices, materialize(distinct_keys(events)), are_distinct=True))
                 self.table.append(resolve_identity(events, named), batch)
             self.batch_reports.append(fill_rates(self.table.read([batch]), ["person_id", "partner_id"]), batch)
             logger.info("Stitched batch %d; its row count and fill rates are in %s", batch, self.batch_reports.path)
@@ -120,3 +123,10 @@ class StitchedEvents(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read().select(*STITCHED_ROWS)
+
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        try:
+            return super().catch_up(*streams)
+        finally:
+            while self._held:
+                self._held.pop().unpersist()

@@ -4,18 +4,23 @@ import random
 import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from adloom.catalog import jobs
 from adloom.operators.events import conversion_slots, stage_events
+from adloom.operators.identity import DEVICE_COLUMNS
+from adloom.operators.joins import restrict_to_keys
 from adloom.sources.dated import DatedTable
 from adloom.sources.schemas import SCHEMAS
 from adloom.sources.tables import Table
+from adloom.streaming import delivery
 from adloom.streaming.jobs import (
     stream_conversion_dedupe,
     stream_hourly_totals,
+    stream_identity_stitching,
     stream_masked_delivery,
     stream_reconciliation,
 )
@@ -114,6 +119,37 @@ def test_conversions_are_deduplicated_across_batches_without_a_state_store(spark
     assert not list(tmp_path.glob("output/checkpoint/state/*"))
 
 
+def test_a_large_device_table_is_not_shuffled_again_for_each_batch(spark, tmp_path):
+    # Made-up people, and events with known, unknown, empty and null devices that come again in the second batch.
+    graph = [(person, [{"id": device}], 2025, 9, 1, 0) for person, device in (("ann", "phone"), ("bob", "tv"))]
+    pairs = [("phone", "tv"), ("unknown", "tv"), (None, "phone"), ("", ""), (None, None)]
+    events = [dict(zip(DEVICE_COLUMNS, pair), auction_id=str(n), has_won=1) for n, pair in enumerate(pairs)]
+    static = write_tables(tmp_path / "static", identity_graph=graph, partner_crosswalk=[("ann", "A")])
+    source = {name: Table(f"{static}/{name}.parquet") for name in SCHEMAS}
+    for _ in range(2):
+        source["ad_log"] = land(tmp_path, "ad_log", events)
+    session, tables, shuffled = spark.newSession(), [], []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def watched(devices, keys, **options):
+        restricted = restrict_to_keys(devices, keys, **options)
+        plan = restricted._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+        shuffled.append(re.findall(r"Exchange hashpartitioning\((\w+).*ENSURE_REQUIREMENTS", plan))
+        tables.append(devices)
+        return restricted
+
+    with mock.patch.object(delivery, "restrict_to_keys", watched):
+        stitched = stream_identity_stitching(session, source, f"{tmp_path}/output")
+    assert shuffled == [["_lookup_device_id"]] * 2
+    assert not tables[0].storageLevel.useDisk
+    request, associated = DEVICE_COLUMNS
+    matched = [("0", "ann", request, "A"), ("1", "bob", associated, None), ("2", "ann", associated, "A")]
+    expected = [*matched, ("3", None, None, None), ("4", None, None, None)]
+    assert rows_of(stitched, "auction_id", "person_id", "match_source", "partner_id") == sorted(expected * 2)
+    rates = spark.read.parquet(f"{tmp_path}/output/fill_rates").where("column_name = 'person_id'")
+    assert rows_of(rates, "load", "total_rows", "fill_rate") == [(0, 5, 0.6), (1, 5, 0.6)]
+
+
 def test_a_batch_reads_no_more_as_history_grows_and_no_copy_is_too_late(spark, tmp_path):
     def event(auction, day):
         return {"auction_id": auction, "advertiser_id": 1, "request_time": datetime(2025, 8, day)}
